@@ -1,6 +1,6 @@
 """From text to lexemes and search documents.
 
-Folding and tokenizing are native. Stemming has no Spark function, so the token lists pass through
+Folding and tokenizing are native. Stemming has no Spark function, so the word lists pass through
 one Arrow UDF, which also numbers them. A search document is thus a function of its row alone.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
 from shelfscout.functions.kernels.lexemes import Lexicon, group_by_lexeme, place_lexemes
-from shelfscout.functions.text import fold_lower, tokens
+from shelfscout.functions.text import words
 
 # A search document is three parallel lists: its distinct lexemes, the ascending positions of each,
 # and the weight letters of those positions.
@@ -34,10 +34,10 @@ def product_fields() -> dict[str, Column]:
     }
 
 
-def lexemes_of_tokens(token_lists: Column, config: TextConfig) -> Column:
-    """The (passage, pos, lexeme, replaced) of all kept tokens in a list of token lists.
+def lexemes_of_words(word_lists: Column, config: TextConfig) -> Column:
+    """The (passage, pos, lexeme, replaced) of all kept tokens in a list of word lists.
 
-    ``passage`` is the index of the token list. Stop words leave gaps in ``pos``, each passage
+    ``passage`` is the index of the word list. Stop words leave gaps in ``pos``, each passage
     counts on from the last lexeme before it, and no synonym rule spans two passages.
     """
     lexicon, synonyms = Lexicon(config.stop_words), dict(config.synonyms)
@@ -46,23 +46,23 @@ def lexemes_of_tokens(token_lists: Column, config: TextConfig) -> Column:
     def to_lexemes(rows: pa.Array) -> pa.Array:
         return place_lexemes(rows, lexicon, synonyms)
 
-    return to_lexemes(token_lists)
+    return to_lexemes(word_lists)
 
 
 def analyze_passages(passages: Column, config: TextConfig) -> Column:
-    """:func:`lexemes_of_tokens` for a list of raw texts."""
-    return lexemes_of_tokens(_token_lists(passages), config)
+    """:func:`lexemes_of_words` for a list of raw texts."""
+    return lexemes_of_words(F.transform(passages, words), config)
 
 
 def analyze(text: Column, config: TextConfig) -> Column:
-    """:func:`lexemes_of_tokens` for one raw text, read as plain words."""
+    """:func:`lexemes_of_words` for one raw text, read as plain words."""
     return analyze_passages(F.array(text), config)
 
 
 def lexeme_of(token: Column, config: TextConfig) -> Column:
     """The lexeme of a single token, before any synonym rule; null for a stop word."""
-    placed = lexemes_of_tokens(F.array(F.array(token)), config.without_synonyms())
-    return F.get(placed["lexeme"], 0)
+    placed = lexemes_of_words(F.array(F.array(token)), config.without_synonyms())
+    return F.get(F.filter(placed, lambda found: found["pos"] == 1), 0)["lexeme"]
 
 
 def search_document(fields: Mapping[str, Column], config: TextConfig) -> Column:
@@ -73,8 +73,4 @@ def search_document(fields: Mapping[str, Column], config: TextConfig) -> Column:
     def to_document(rows: pa.Array) -> pa.Array:
         return group_by_lexeme(place_lexemes(rows, lexicon, synonyms), weights)
 
-    return to_document(_token_lists(F.array(*fields.values())))
-
-
-def _token_lists(passages: Column) -> Column:
-    return F.transform(passages, lambda text: tokens(fold_lower(text)))
+    return to_document(F.transform(F.array(*fields.values()), words))

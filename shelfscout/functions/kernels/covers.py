@@ -9,7 +9,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from shelfscout.functions.kernels.ragged import lengths_of, offsets_of, owners_of, run_starts
+from shelfscout.functions.kernels.ragged import (
+    joined,
+    lengths_of,
+    offsets_of,
+    owners_of,
+    run_starts,
+)
 
 # What an occurrence counts in the name, the brand, the category and the description.
 WEIGHT_VALUES = {"A": 1.0, "B": 0.4, "C": 0.2, "D": 0.1}
@@ -26,7 +32,7 @@ def cover_density(terms: pa.ListArray) -> pa.FloatArray:
     begin, end = _minimal(*_spans(row_of_term << 32 | grp.to_numpy(), shift.to_numpy(), term, pos))
 
     entries, first = np.unique(row_of_term[term] << 32 | pos, return_index=True)
-    letters = np.frombuffer("".join(weights.drop_null().to_numpy(False)).encode(), np.uint8)
+    letters = np.frombuffer(joined(weights).encode(), np.uint8)
     inverse_sum = offsets_of(1 / np.array([*WEIGHT_VALUES.values()])[letters[first] - ord("A")])
     low, high = np.searchsorted(entries, begin), np.searchsorted(entries, end, "right")
     harmonic_mean = (high - low) / (inverse_sum[high] - inverse_sum[low])

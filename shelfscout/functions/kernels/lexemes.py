@@ -1,4 +1,4 @@
-"""Turn a batch of token lists into positioned lexemes. Each distinct token is stemmed once."""
+"""Turn a batch of word lists into positioned lexemes. Each distinct token is stemmed once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from shelfscout.functions.kernels.ragged import (
     lengths_of,
@@ -45,16 +44,22 @@ class Lexicon(dict):
 
 
 def place_lexemes(rows: pa.ListArray, lexicon: Lexicon, synonyms: Rules) -> pa.ListArray:
-    """Per row, a list of token lists (passages) in and (passage, pos, lexeme, replaced) out.
+    """Per row, lists of words (passages) in, and (passage, pos, lexeme, replaced) out.
 
-    Stop words leave gaps, and each passage counts on from the last lexeme before it.
+    A hyphenated compound takes a position, and then each of its parts does. Stop words leave
+    gaps, and each passage counts on from the last lexeme before it.
     """
     passages = rows.flatten()
-    tokens = passages.flatten().dictionary_encode()
-    lexemes = [lexicon[token] for token in tokens.dictionary.to_pylist()]
-    code, passage = tokens.indices.to_numpy(), owners_of(lengths_of(passages))
+    words = passages.flatten().dictionary_encode()
+    spelt = [[w, *w.split("-")] if "-" in w else [w] for w in words.dictionary.to_pylist()]
+    lexemes = [lexicon[token] for tokens in spelt for token in tokens]
+    widths, word = np.array([*map(len, spelt)], np.int64), words.indices.to_numpy()
+    width, unreplaced = widths[word], len(lexemes)
+    code = ranges(offsets_of(widths)[word], width)
+    passage = np.repeat(owners_of(lengths_of(passages)), width)
     if synonyms:
-        code, passage, lexemes = _rewrite(code, passage, lexemes, _in_compound(tokens), synonyms)
+        in_compound = np.repeat(width > 1, width)
+        code, passage, lexemes = _rewrite(code, passage, lexemes, in_compound, synonyms)
     lexemes = pa.array(lexemes, pa.string())
 
     kept = np.flatnonzero(lexemes.is_valid().to_numpy(zero_copy_only=False)[code])
@@ -70,7 +75,7 @@ def place_lexemes(rows: pa.ListArray, lexicon: Lexicon, synonyms: Rules) -> pa.L
         "passage": (passage - first_passage).astype(np.int32),
         "pos": (pos + before[passage] - before[first_passage]).astype(np.int32),
         "lexeme": lexemes.take(code),
-        "replaced": code >= len(tokens.dictionary),
+        "replaced": code >= unreplaced,
     }
     return nest(pa.StructArray.from_arrays([*fields.values()], list(fields)), row, len(rows))
 
@@ -93,15 +98,6 @@ def group_by_lexeme(rows: pa.ListArray, weights: str) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, list(columns))
 
 
-def _in_compound(tokens: pa.DictionaryArray) -> np.ndarray:
-    """Flag each hyphenated token and the parts that follow it."""
-    hyphens = pc.count_substring(tokens.dictionary, "-").take(tokens.indices).to_numpy()
-    compounds = np.flatnonzero(hyphens)
-    flags = np.zeros(len(tokens), bool)
-    flags[ranges(compounds, hyphens[compounds] + 2)] = True
-    return flags
-
-
 def _rewrite(
     code: np.ndarray, passage: np.ndarray, lexemes: list, protected: np.ndarray, synonyms: Rules
 ) -> tuple[np.ndarray, np.ndarray, list]:

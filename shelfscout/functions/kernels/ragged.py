@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def lengths_of(lists: pa.ListArray) -> np.ndarray:
@@ -34,3 +35,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def nest(values: pa.Array, row_of: np.ndarray, rows: int) -> pa.ListArray:
     """One list per row, from flat values that are ordered by row."""
     return pa.ListArray.from_arrays(offsets_of(np.bincount(row_of, minlength=rows)), values)
+
+
+def joined(texts: pa.StringArray) -> str:
+    """All the texts as one, without nulls."""
+    present = texts.drop_null()
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(present)], present), "")[0].as_py()

@@ -6,52 +6,73 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfscout.functions.kernels.ragged import offsets_of, owners_of, ranges, run_starts
+from shelfscout.functions.kernels.ragged import joined, offsets_of, owners_of, ranges, run_starts
+
+# Pairs are scored this many at a time, so that the working arrays stay in the processor's cache.
+_SLICE = 2000
 
 
 def best_run_similarity(texts: pa.StringArray, names: pa.StringArray) -> pa.DoubleArray:
     """The greatest Jaccard index of each text's trigrams and an unbroken run of its name's.
 
-    Both sides come as padded words. A best run starts where a stretch of shared trigrams starts,
-    so the n-th pass tries the n-th such start of every pair.
+    Both sides come as padded words.
     """
-    texts, names = (side.fill_null("").dictionary_encode() for side in (texts, names))
-    text, name = texts.indices.to_numpy().astype(np.int64), names.indices.to_numpy()
+    best = np.zeros(len(texts))
+    for start in range(0, len(texts), _SLICE):
+        part = slice(start, start + _SLICE)
+        best[part] = _score(texts[part].dictionary_encode(), names[part].dictionary_encode())
+    return pa.array(best)
+
+
+def _score(texts: pa.DictionaryArray, names: pa.DictionaryArray) -> np.ndarray:
+    text, name = texts.indices.to_numpy(), names.indices.to_numpy()
     text_owner, text_grams = _trigrams(texts.dictionary)
     name_owner, name_grams = _trigrams(names.dictionary)
-    codes = pa.array(np.append(text_grams, name_grams)).dictionary_encode().indices.to_numpy()
-    wanted = pc.unique(text_owner << 32 | codes[: len(text_grams)])
-    text_size = np.bincount(wanted.to_numpy() >> 32, minlength=len(texts.dictionary))[text]
-    name_codes = codes[len(text_grams) :]
-    name_length = np.bincount(name_owner, minlength=len(names.dictionary))
-
-    pair = owners_of(name_length[name])
-    place = ranges(offsets_of(name_length)[name], name_length[name])
-    shared = pc.is_in(text[pair] << 32 | name_codes[place], wanted).to_numpy(zero_copy_only=False)
-    since_last = _distance_to_equal(name_owner << 32 | name_codes)[place]
+    codes = pa.array(np.append(name_grams, text_grams)).dictionary_encode().indices.to_numpy()
+    name_codes, text_codes = np.split(codes, [len(name_grams)])
+    text_keys = np.sort(text_owner << 32 | text_codes)
+    text_size = np.bincount(text_keys[run_starts(text_keys)] >> 32, minlength=len(texts))
+
+    # A table of which text has which trigram. Those that no name has share its last column.
+    width = name_codes.max(initial=0) + 2
+    has = np.zeros((len(texts.dictionary), width), bool)
+    has[text_owner, np.minimum(text_codes, width - 1)] = True
+    name_length = np.bincount(name_owner, minlength=len(names))
+    length = name_length[name]
+    place = ranges(offsets_of(name_length)[name], length)
+    shared = has.take(np.repeat(text * np.int64(width), length) + name_codes.take(place))
+    since_last = _distance_to_equal(name_owner << 32 | name_codes).take(place)
+    return _best_runs(shared, since_last, length, text_size[text])
+
+
+def _best_runs(
+    shared: np.ndarray, since_last: np.ndarray, name_length: np.ndarray, text_size: np.ndarray
+) -> np.ndarray:
+    """A best run starts a stretch of shared trigrams; the n-th pass tries each pair's n-th one."""
     hits = np.flatnonzero(shared)
-    stop = np.zeros(len(texts), np.int64)
-    np.maximum.at(stop, pair[hits], hits + 1)
-    starts = hits[np.diff(hits + pair[hits], prepend=-2) > 1]
+    pair = owners_of(name_length).take(hits)
+    stop = np.zeros(len(text_size), np.int64)
+    np.maximum.at(stop, pair, hits + 1)
+    opens = np.diff(hits + pair, prepend=-2) > 1
+    starts, pair = hits[opens], pair[opens]
 
-    best = np.zeros(len(texts))
+    best = np.zeros(len(text_size))
     while len(starts):
-        turn = run_starts(pair[starts])
-        start, starts = starts[turn], np.delete(starts, turn)
-        active = pair[start]
+        turn = run_starts(pair)
+        start, active = starts[turn], pair[turn]
+        starts, pair = np.delete(starts, turn), np.delete(pair, turn)
         length = stop[active] - start
         cell, first = ranges(start, length), offsets_of(length)[:-1]
-        fresh = since_last[cell] > cell - np.repeat(start, length)
-        common = _running_count(fresh & shared[cell], first, length)
-        extra = _running_count(fresh & ~shared[cell], first, length)
-        jaccard = common / (np.repeat(text_size[active], length) + extra)
-        best[active] = np.maximum(best[active], np.maximum.reduceat(jaccard, first))
-    return pa.array(best)
+        fresh, hit = since_last.take(cell) > cell - np.repeat(start, length), shared.take(cell)
+        common = _running_count(fresh & hit, first, length, 0)
+        either = _running_count(fresh & ~hit, first, length, text_size[active])
+        best[active] = np.maximum(best[active], np.maximum.reduceat(common / either, first))
+    return best
 
 
 def _trigrams(padded: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The trigram sequences of all texts: each trigram's text and its three packed code points."""
-    points = np.frombuffer("".join(padded.to_numpy(False)).encode("utf-32-le"), "<u4").astype(np.int64)
+    points = np.frombuffer(joined(padded).encode("utf-32-le"), "<u4").astype(np.int64)
     owner = owners_of(pc.utf8_length(padded).to_numpy())
     is_space = points == ord(" ")
     valid = (owner[:-2] == owner[2:]) & ~(is_space[1:-1] & is_space[2:])
@@ -67,7 +88,9 @@ def _distance_to_equal(keys: np.ndarray) -> np.ndarray:
     return distance
 
 
-def _running_count(flags: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The running number of set flags, restarting with each list."""
+def _running_count(
+    flags: np.ndarray, first: np.ndarray, length: np.ndarray, initial: np.ndarray | int
+) -> np.ndarray:
+    """The running number of set flags, which restarts from ``initial`` with each list."""
     total = np.cumsum(flags)
-    return total - np.repeat(total[first] - flags[first], length)
+    return total - np.repeat(total[first] - flags[first] - initial, length)

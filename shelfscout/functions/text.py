@@ -92,26 +92,22 @@ def escape_html(text: Column) -> Column:
     return text
 
 
-def tokens(folded: Column) -> Column:
-    """The tokens of a folded, lower-cased text: a compound comes whole and then part by part."""
+def words(text: Column) -> Column:
+    """The folded, lower-cased words of a text. A hyphenated compound of letter words is one."""
+    return find_all(fold_lower(or_empty(text)), f"{COMPOUND}|{WORD}")
 
-    def expand(chunk: Column) -> Column:
-        whole_and_parts = F.concat(F.array(chunk), F.split(chunk, "-"))
-        return F.when(chunk.contains("-"), whole_and_parts).otherwise(F.array(chunk))
 
-    return F.flatten(F.transform(_chunks(folded), expand))
+def tokens_of(word: Column) -> Column:
+    """The (token, kind) of one of :func:`words`: a 'word', or a 'compound' and each 'part'."""
 
+    def typed(token: Column, kind: str) -> Column:
+        return F.struct(token.alias("token"), F.lit(kind).alias("kind"))
 
-def token_kinds(folded: Column) -> Column:
-    """'word', 'compound' or 'part' for each element of :func:`tokens`."""
+    parts = F.transform(F.split(word, "-"), lambda part: typed(part, "part"))
+    compound = F.concat(F.array(typed(word, "compound")), parts)
+    return F.when(word.contains("-"), compound).otherwise(F.array(typed(word, "word")))
 
-    def kinds(chunk: Column) -> Column:
-        parts = F.array_repeat(F.lit("part"), F.size(F.split(chunk, "-")))
-        compound = F.array_prepend(parts, "compound")
-        return F.when(chunk.contains("-"), compound).otherwise(F.array(F.lit("word")))
 
-    return F.flatten(F.transform(_chunks(folded), kinds))
-
-
-def _chunks(folded: Column) -> Column:
-    return find_all(or_empty(folded), f"{COMPOUND}|{WORD}")
+def tokens(text: Column) -> Column:
+    """All (token, kind) of a text, in order."""
+    return F.flatten(F.transform(words(text), tokens_of))

@@ -1,83 +1,95 @@
 """Typo-tolerant search: products whose names resemble a text by trigram word similarity.
 
 Texts are compared with the name table, not with products, so a name that a third of the catalogue
-bears costs no more than any other.
+bears costs no more than any other. Requests need the columns ``q``, ``scope`` and ``max_hits``;
+results are given per distinct search, under its :func:`fuzzy_key`.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscout import tuning
 from shelfscout.functions.trigrams import padded_words, trigram_set, word_similarity
 from shelfscout.operators.index import SearchIndex
 from shelfscout.operators.joins import fan_out_join, rarest_first, verify
 from shelfscout.operators.ordering import top_k
-from shelfscout.operators.overlap import overlap_join, overlap_probes, prefix
+from shelfscout.operators.overlap import overlap_bound, overlap_join, overlap_probes, raise_overlap
 from shelfscout.operators.requests import digest, in_scope, scopes_of, with_scope
-from shelfscout.sources.scratch import measure
+from shelfscout.sources.scratch import Measured, materialize, measure
 
 MIN_SIMILARITY = Fraction(2, 5)
 
+# Each slice of the name table is this many times as large as all before it.
+SLICE_GROWTH = 12
+# Only this many of a search's best names are looked at to set its bar.
+BAR_DEPTH = 1000
+
 
 def fuzzy_key() -> Column:
     """The ``search_key`` shared by all requests with the same words in ``q`` and equal ``scope``."""
     return digest(padded_words(F.col("q")).alias("text"), "scope")
 
 
-def similar_names(index: SearchIndex, requests: DataFrame, tries: int | None = None) -> DataFrame:
-    """The rows of the name table that resemble each distinct search of the requests.
+def similar_names(index: SearchIndex, requests: DataFrame) -> DataFrame:
+    """Every row of the name table that resembles a search, with the similarity as ``rank``."""
+    probes = _probes(index, requests)
+    return _score(index.names_for(probes), probes, in_scope())
+
+
+def best_names(
+    index: SearchIndex, requests: DataFrame, deepest: int, approximate: bool = False
+) -> DataFrame:
+    """Enough of the best :func:`similar_names` to fill each search, numbered by ``pos``.
 
-    ``requests`` has ``q``, ``scope`` and ``max_hits``. The result has the :func:`fuzzy_key` as
-    ``search_key``, and ``scope``, ``depth``, ``name``, ``products`` and the similarity ``rank``.
-    It is complete unless ``tries`` is given: then names are looked for by only that many of each
-    text's rarest trigrams.
+    A large batch goes through the names in growing slices. The hits so far give each search a bar,
+    and later slices are only searched for names that can clear it, which loses nothing. If
+    ``approximate``, they must share two trigrams more than just reaching the bar would take.
     """
-    searches = (
-        requests.groupBy(padded_words(F.col("q")).alias("text"), "scope")
-        .agg(F.max("max_hits").alias("depth"))
-        .withColumns({"search_key": digest("text", "scope"), "ordered": trigram_set(F.col("text"))})
-    )
-    searches = rarest_first(searches, ["search_key"], "ordered", index.trigram_counts)
-    keys = prefix("ordered", MIN_SIMILARITY)
-    if tries is not None:
-        keys = F.slice(keys, 1, F.col("_unseen") + tries)
-    probes = overlap_probes(searches, "ordered", MIN_SIMILARITY, keys)
-    names = (
-        index.names_for(probes, "key")
-        .withColumn("padded", padded_words(F.col("name")))
-        .withColumn("trigrams", trigram_set(F.col("padded")))
-    )
-    similarity = word_similarity(F.col("text"), F.col("padded"))
-    scored = overlap_join(names, probes, in_scope()).withColumn("rank", similarity)
-    return verify(scored, F.col("rank") >= float(MIN_SIMILARITY)).selectExpr(
-        "search_key", "scope", "depth", "name", "products", "float(rank) AS rank"
-    )
+
+    def first(found: DataFrame) -> DataFrame:
+        return top_k(found, ["search_key"], [F.desc("rank"), "name"], deepest, F.col("depth"))
+
+    probes = _probes(index, requests)
+    opening, *later = _slices(index.names_for(probes), probes.totals["pairs"])
+    best = first(_score(opening, probes, in_scope()))
+    for names in later:
+        best = materialize(best)
+        # A similarity is at most the shared trigrams over the text's own.
+        barred = probes.frame.join(_bars(best), "search_key", "left").withColumns(
+            {"to_tie": _fewest_shared(">="), "to_beat": _fewest_shared(">")}
+        )
+        stricter = raise_overlap(barred, F.expr("to_beat + 1" if approximate else "to_tie"))
+        wins_ties = F.expr("bar_name IS NULL OR name <= bar_name")
+        hopeful = in_scope() & ((overlap_bound() >= F.col("to_beat")) | wins_ties)
+        clears_bar = F.expr("rank > bar_rank") | (wins_ties & F.expr("rank >= nvl(bar_rank, 0)"))
+        best = first(best.drop("pos").union(_score(names, stricter, hopeful, clears_bar)))
+    return best
 
 
 def similar_products(
-    index: SearchIndex, requests: DataFrame, deepest: int, tries: int | None = None
+    index: SearchIndex, requests: DataFrame, deepest: int, approximate: bool = False
 ) -> DataFrame:
-    """The best typo-tolerant hits of each distinct search: (search_key, pos, id, rank).
+    """The best typo-tolerant hits of each search: (search_key, pos, id, rank).
 
     Hits are ordered by similarity, name and id. Every name has a product, so the best names are
     chosen first, and only as many of their products are fetched as could still be shown.
     """
-    depth, by_name = F.col("depth"), [F.desc("rank"), F.asc("name")]
-    names = similar_names(index, requests, tries).drop("products")
-    best_names = measure(
-        top_k(names, ["search_key"], by_name, deepest, depth)
-        .groupBy(*names.columns)
+    names = measure(
+        best_names(index, requests, deepest, approximate)
+        .groupBy("search_key", "scope", "depth", "name", "rank")
         .agg(F.expr("depth - min(pos) + 1 AS places_left"))
     )
     bearers = index.products.select("id", "name", F.explode(scopes_of("category")).alias("scope"))
-    bearers = bearers.join(best_names.join_side, ["name", "scope"], "left_semi")
+    bearers = bearers.join(names.join_side, ["name", "scope"], "left_semi")
     first_bearers = top_k(bearers, ["name", "scope"], ["id"], deepest)
-    candidates = fan_out_join(first_bearers, best_names, ["name", "scope"])
-    candidates = candidates.where("pos <= places_left").drop("pos")
-    best = top_k(candidates, ["search_key"], [*by_name, "id"], deepest, depth)
+    candidates = fan_out_join(first_bearers, names, ["name", "scope"]).where("pos <= places_left")
+    order = [F.desc("rank"), "name", "id"]
+    best = top_k(candidates.drop("pos"), ["search_key"], order, deepest, F.col("depth"))
     return best.select("search_key", "pos", "id", "rank")
 
 
@@ -88,3 +100,53 @@ def names_like_terms(index: SearchIndex, terms: DataFrame) -> DataFrame:
     keys = measure(requests.select("term_id", fuzzy_key().alias("search_key")))
     found = fan_out_join(names, keys, ["search_key"])
     return found.selectExpr("term_id", "name", "rank AS similarity")
+
+
+def _probes(index: SearchIndex, requests: DataFrame) -> Measured:
+    searches = (
+        requests.groupBy(padded_words(F.col("q")).alias("text"), "scope")
+        .agg(F.max("max_hits").alias("depth"))
+        .withColumns({"search_key": digest("text", "scope"), "ordered": trigram_set(F.col("text"))})
+    )
+    ordered = rarest_first(searches, ["search_key"], "ordered", index.trigram_counts)
+    return overlap_probes(ordered, "ordered", MIN_SIMILARITY)
+
+
+def _score(
+    names: DataFrame, probes: Measured, before: Column, after: Column | None = None
+) -> DataFrame:
+    """The similar pairs among those that meet one condition before scoring and one after it."""
+    names = names.withColumn("padded", padded_words(F.col("name")))
+    pairs = overlap_join(names.withColumn("trigrams", trigram_set(F.col("padded"))), probes, before)
+    scored = pairs.withColumn("similarity", word_similarity(F.col("text"), F.col("padded")))
+    similar = F.col("similarity") >= float(MIN_SIMILARITY)
+    return verify(
+        scored.selectExpr("*", "float(similarity) AS rank"),
+        similar if after is None else similar & after,
+    ).select("search_key", "scope", "depth", "name", "products", "rank")
+
+
+def _slices(names: DataFrame, pairs: int) -> list[DataFrame]:
+    """Divide all names by hash, so that the first slice gives few enough of the ``pairs``."""
+    borders = [1.0]
+    while pairs * borders[0] > tuning.UNSLICED_PAIRS.of(names):
+        borders.insert(0, borders[0] / SLICE_GROWTH)
+    lot = "pmod(xxhash64(name), 1L << 32) / (1L << 32)"
+    return [names.where(f"{a}D <= {lot} AND {lot} < {b}D") for a, b in pairwise([0, *borders])]
+
+
+def _bars(best: DataFrame) -> DataFrame:
+    """The rank and name at which a search's best names have all the products that it asks for."""
+    so_far = F.sum("products").over(Window.partitionBy("search_key").orderBy("pos"))
+    return (
+        best.where(F.col("pos") <= BAR_DEPTH)
+        .withColumn("so_far", so_far)
+        .where("so_far >= depth AND so_far - products < depth")
+        .selectExpr("search_key", "rank AS bar_rank", "name AS bar_name")
+    )
+
+
+def _fewest_shared(comparison: str) -> Column:
+    """The fewest shared trigrams with which a rank can compare so to the bar's."""
+    nearest = "int(round(double(bar_rank) * set_size))"
+    return F.expr(f"{nearest} + int(NOT float({nearest} / set_size) {comparison} bar_rank)")

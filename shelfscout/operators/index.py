@@ -66,8 +66,8 @@ class SearchIndex:
         )
         return corpus, batch
 
-    def names_for(self, probes: Measured, column: str, folded: bool = False) -> DataFrame:
-        """At least those rows of the name table that hold a trigram in the probes' ``column``.
+    def names_for(self, probes: Measured, folded: bool = False) -> DataFrame:
+        """At least those rows of the name table that hold the ``trigram`` of some probe.
 
         ``folded`` says which form of the name counts. Every name holds the empty trigram.
         """

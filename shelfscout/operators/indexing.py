@@ -16,7 +16,7 @@ from shelfscout.functions.analysis import (
     search_document,
 )
 from shelfscout.functions.special_forms import form_kind, special_forms
-from shelfscout.functions.text import fold_lower, token_kinds, tokens
+from shelfscout.functions.text import fold_lower, tokens, tokens_of, words
 from shelfscout.functions.trigrams import padded_words, trigram_sequence, trigram_set
 
 # What filtering and ordering need to know of a product. It travels with the search document.
@@ -34,12 +34,9 @@ def field_texts(products: DataFrame) -> DataFrame:
 
 def field_tokens(products: DataFrame) -> DataFrame:
     """One row (id, field, pos, token, kind) per token, numbered within its field."""
-    text = F.col("text")
-    typed = F.arrays_zip(tokens(text).alias("token"), token_kinds(text).alias("kind"))
     return (
         field_texts(products)
-        .withColumn("text", fold_lower(text))
-        .select("id", "field", F.posexplode(typed).alias("pos", "typed"))
+        .select("id", "field", F.posexplode(tokens(F.col("text"))).alias("pos", "typed"))
         .select("id", "field", (F.col("pos") + 1).alias("pos"), "typed.token", "typed.kind")
     )
 
@@ -59,9 +56,12 @@ def vocabulary(products: DataFrame, config: TextConfig) -> DataFrame:
     """Each distinct token with its lexeme, whether it is a stop word, and its frequency."""
     return (
         field_texts(products)
-        .select(F.explode(tokens(fold_lower(F.col("text")))).alias("token"))
+        .select(F.explode(words(F.col("text"))).alias("word"))
+        .groupBy("word")
+        .count()
+        .select(F.inline(tokens_of(F.col("word"))), "count")
         .groupBy("token")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("count").alias("occurrences"))
         .withColumn("lexeme", lexeme_of(F.col("token"), config))
         .select("token", "lexeme", F.isnull("lexeme").alias("is_stop"), "occurrences")
     )

@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout import tuning
 from shelfscout.sources.scratch import Measured, materialize
 
-PAIRS_PER_TASK_SETTING = "spark.shelfscout.pairsPerTask"
-DEFAULT_PAIRS_PER_TASK = 2_000_000
 # This bounds the broadcast list of salted keys. Any key beyond it holds a tiny share of the pairs
 # and is joined unsalted.
 MAX_SALTED_KEYS = 50_000
@@ -41,13 +40,11 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
     Both sides are read twice, first to count their keys.
     """
-    conf = left.sparkSession.conf
-    pairs_per_task = int(conf.get(PAIRS_PER_TASK_SETTING, str(DEFAULT_PAIRS_PER_TASK)))
     key_hash = F.xxhash64(*on).alias("_key_hash")
     left_sizes = left.groupBy(key_hash).agg(F.count("*").alias("left_rows"))
     right_sizes = right.groupBy(key_hash).agg(F.count("*").alias("right_rows"))
     left_rows, right_rows, parts = F.col("left_rows"), F.col("right_rows"), F.col("_parts")
-    wanted_parts = F.ceil(left_rows / pairs_per_task * right_rows)
+    wanted_parts = F.ceil(left_rows / tuning.PAIRS_PER_TASK.of(left) * right_rows)
     hot_keys = materialize(
         left_sizes.join(right_sizes, "_key_hash")
         .select(
@@ -87,34 +84,34 @@ def probe_join(
     return pairs.join(rows.select("id", *bulky).hint("merge"), "id") if bulky else pairs
 
 
-def verify(pairs: DataFrame, condition: Column) -> DataFrame:
-    """Filter the result of a join by a condition that uses higher-order functions.
+def verify(pairs: DataFrame, condition: Column, **computed: Column) -> DataFrame:
+    """Keep the joined pairs that meet a costly condition, and add ``computed`` columns to them.
 
-    Spark would move a plain filter into the join, which would then drop out of generated code and
-    copy every candidate row. It does not move a generator.
+    Spark would move a plain filter into the join. With a lambda in it, the join would then drop
+    out of generated code and copy every candidate row; a UDF in it would run twice. A generator
+    that yields one row or none stays where it is put.
     """
-    return pairs.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
+    found = F.struct(F.lit(True).alias("_kept"), *(v.alias(k) for k, v in computed.items()))
+    return pairs.select("*", F.inline(F.when(condition, F.array(found)))).drop("_kept")
 
 
 def rarest_first(rows: DataFrame, ids: Sequence[str], keys: str, counts: DataFrame) -> DataFrame:
     """Order each row's list ``keys`` by ascending frequency, then by text.
 
-    ``counts`` is a stored or materialized table of two columns, key and frequency. Keys missing
-    there count as 0; the added column ``_unseen`` is their number. Rows with empty lists vanish.
+    ``counts`` is a stored or materialized table of two columns, key and frequency, in which a
+    missing key counts as 0. The added list ``_counts`` has the keys' frequencies. Rows with empty
+    lists vanish.
     """
-    others = [name for name in rows.columns if name not in (*ids, keys)]
-    exploded = rows.select(*ids, *others, F.posexplode_outer(keys).alias("_place", "_key"))
-    row_once = F.when(F.col("_place") == 0, F.struct(*ids, *others)).alias("_row")
-    by_count = F.struct(F.coalesce("_count", F.lit(0)), "_key")
+    others = ", ".join(name for name in rows.columns if name != keys)
     return (
-        exploded.where(F.col("_key").isNotNull())
-        .select(*ids, "_key", row_once)
+        rows.selectExpr("*", f"posexplode_outer({keys}) AS (_place, _key)")
+        .where("_key IS NOT NULL")
+        .selectExpr(*ids, "_key", f"if(_place = 0, struct({others}), NULL) AS _row")
         .join(counts.toDF("_key", "_count"), "_key", "left")
         .groupBy(*ids)
         .agg(
-            F.first("_row", ignorenulls=True).alias("_row"),
-            F.sort_array(F.collect_list(by_count))["_key"].alias(keys),
-            F.count_if(F.col("_count").isNull()).cast("int").alias("_unseen"),
+            F.expr("first(_row, true) AS _row"),
+            F.expr("sort_array(collect_list((nvl(_count, 0) AS count, _key))) AS _sorted"),
         )
-        .select("_row.*", keys, "_unseen")
+        .selectExpr("_row.*", f"_sorted._key AS {keys}", "_sorted.count AS _counts")
     )

@@ -15,6 +15,7 @@ from shelfscout.functions.analysis import DOCUMENT_COLUMNS
 from shelfscout.operators.index import Corpus, SearchIndex
 from shelfscout.operators.joins import fan_out_join, look_up, probe_join, rarest_first, verify
 from shelfscout.operators.requests import Batch, in_scope, scopes_of, with_phrase, with_scope
+from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import measure
 
 _BULKY_COLUMNS = (*DOCUMENT_COLUMNS, "lexeme_list")
@@ -26,12 +27,13 @@ def containment_join(
     sets: Column,
     condition: Column | None = None,
     open_scopes: Column | None = None,
+    **computed: Column,
 ) -> DataFrame:
     """Pair each search, once, with the documents in its scope that hold one of its lexeme sets.
 
     ``searches`` has a unique ``search_key`` and a ``scope``. An empty set, which must come last,
     is held by the documents that list the search's scope in their ``open_scopes``. ``condition``
-    is a further test of the pair.
+    is a further test of the pair, and ``computed`` columns are added to those that pass.
     """
     keys = F.col("lexemes")
     if open_scopes is not None:
@@ -41,18 +43,18 @@ def containment_join(
     has_second = F.expr("_second IS NULL OR find_in_set(_second, lexeme_list) > 0")
     candidates = probe_join(documents, keys, probes, _BULKY_COLUMNS).where(in_scope() & has_second)
     wanted = F.col("_settled") | (Q.holds_all("_rest") & ~Q.holds_any_set("_earlier"))
-    pairs = verify(candidates, wanted if condition is None else wanted & condition)
+    pairs = verify(candidates, wanted if condition is None else wanted & condition, **computed)
     return pairs.drop("_second", "_rest", "_earlier", "_settled")
 
 
 def matching_pairs(
-    corpus: Corpus, searches: DataFrame, open_scopes: Column | None = None
+    corpus: Corpus, searches: DataFrame, ranked: bool, open_scopes: Column | None = None
 ) -> DataFrame:
-    """One row per search and matching document, with the columns of both and the ``rank``.
+    """One row per search and matching document, with the columns of both and a ``rank``.
 
-    A search that only excludes matches nearly everything. ``open_scopes`` restricts which
-    documents it meets without sharing a word with them; by default it meets all in its scope.
-    The rank is not computed unless it is used.
+    The rank is 0 unless ``ranked``. A search that only excludes matches nearly everything.
+    ``open_scopes`` restricts which documents it meets without sharing a word with them; by default
+    it meets all in its scope.
     """
     no_words = F.array_repeat(F.array().cast("array<string>"), Q.is_open("query").cast("int"))
     pairs = containment_join(
@@ -61,22 +63,27 @@ def matching_pairs(
         sets=F.concat(Q.required_sets("query"), no_words),
         condition=F.col("_plain") | Q.matches("query"),
         open_scopes=scopes_of("category") if open_scopes is None else open_scopes,
+        **({"_located": Q.locate("_terms")} if ranked else {}),
     )
-    located = pairs.withColumn("_terms", Q.locate("_terms"))
-    ranked = located.withColumn("rank", Q.cover_rank(F.col("_terms")))
-    return ranked.drop("query", "_plain", "_terms", *_BULKY_COLUMNS)
+    rank = Q.cover_rank(F.col("_located")) if ranked else F.lit(0).cast("float")
+    working = ("query", "_plain", "_terms", "_located", *_BULKY_COLUMNS)
+    return pairs.withColumn("rank", rank).drop(*working)
 
 
-def match_batch(corpus: Corpus, batch: Batch) -> DataFrame:
-    """One row per request and matching document, with the columns of both and the ``rank``."""
-    requests = measure(batch.requests.drop("q", "scope"))
-    return fan_out_join(matching_pairs(corpus, batch.searches), requests, ["search_key"])
+def match_batch(corpus: Corpus, batch: Batch, ranked: bool = False) -> DataFrame:
+    """:func:`matching_pairs` for each request of the batch."""
+    pairs, requests = in_parallel(
+        batch.requests.sparkSession,
+        lambda: matching_pairs(corpus, batch.searches, ranked),
+        lambda: measure(batch.requests.drop("q", "scope")),
+    )
+    return fan_out_join(pairs, requests, ["search_key"])
 
 
-def match_terms(index: SearchIndex, terms: DataFrame) -> DataFrame:
-    """All (term_id, id, rank) where a product matches a standing term (term_id, term)."""
+def match_terms(index: SearchIndex, terms: DataFrame, ranked: bool = False) -> DataFrame:
+    """All (term_id, id), and if asked the ``rank``, where a product matches a standing term."""
     corpus, batch = index.prepare(terms.selectExpr("term_id", "term AS q"))
-    return match_batch(corpus, batch).select("term_id", "id", "rank")
+    return match_batch(corpus, batch, ranked).select("term_id", "id", *["rank"] * ranked)
 
 
 def match_counts(corpus: Corpus, batch: Batch) -> DataFrame:

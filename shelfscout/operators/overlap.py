@@ -2,7 +2,8 @@
 
 Two filters do this, and neither can lose a pair. If a set must share ``t`` of its ``n`` trigrams,
 it shares one of its ``n - t + 1`` rarest, so only those are joined (the prefix filter). A bitmap
-of each set then bounds the overlap with a few integer operations inside the join.
+of each set then bounds the overlap with a few integer operations inside the join. For speed,
+trigrams are joined and compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,57 +19,74 @@ from shelfscout.sources.scratch import Measured, measure
 BITMAP_WORDS = 4
 
 
-def prefix(ordered: str, share: Fraction) -> Column:
-    """The leading trigrams of which any set holding ``share`` of them all must hold one."""
-    return F.expr(f"slice({ordered}, 1, {_may_lack(ordered, share)} + 1)")
+def overlap_probes(texts: DataFrame, ordered: str, share: Fraction) -> Measured:
+    """One probe per text and ``trigram`` of its prefix, for rows that hold ``share`` of the text.
 
-
-def overlap_probes(
-    texts: DataFrame, ordered: str, share: Fraction, keys: Column | None = None
-) -> Measured:
-    """One probe per text and trigram of its prefix, or of other ``keys``.
-
-    The column ``ordered`` holds each text's distinct trigrams, the rarest first. It is replaced
-    by what :func:`overlap_join` needs.
+    ``texts`` comes from :func:`shelfscout.operators.joins.rarest_first`. Its list ``ordered`` is
+    replaced by its length ``set_size``, the overlap ``needed`` and the trigram's ``place``. The
+    total ``pairs`` is the number of rows that all probes will meet.
     """
-    texts = texts.withColumn("_keys", prefix(ordered, share) if keys is None else keys)
-    return measure(
+    kept = [name for name in texts.columns if name not in (ordered, "_counts")]
+    probes = (
         _with_bitmap(texts, ordered, "_wanted")
-        .selectExpr("*", "posexplode_outer(_keys) AS (_place, key)")
-        .selectExpr("*", f"{_may_lack(ordered, share)} AS _may_lack")
-        .selectExpr("*", "slice(_keys, 1, _place) AS _rarer")
-        .drop(ordered, "_keys", "_place")
+        .selectExpr("*", f"posexplode({_prefix('_codes', share)}) AS (place, key)")
+        .selectExpr(
+            *kept,
+            *(f"_wanted{word}" for word in range(BITMAP_WORDS)),
+            "key",
+            "place",
+            f"{ordered}[place] AS trigram",
+            "size(_codes) AS set_size",
+            f"{_needed('_codes', share)} AS needed",
+            "slice(_codes, 1, place) AS _rarer",
+            "_counts[place] AS _holders",
+        )
     )
+    return measure(probes, pairs=F.expr("nvl(sum(_holders), 0)"))
+
+
+def raise_overlap(probes: DataFrame, needed: Column) -> Measured:
+    """Ask for a greater overlap, which also shortens the prefixes."""
+    stricter = probes.withColumn("needed", F.greatest("needed", needed))
+    return measure(stricter.where("place <= set_size - needed"))
+
+
+def overlap_bound() -> Column:
+    """For a condition of :func:`overlap_join`, the most trigrams that the pair can share."""
+    lacking = (f"bit_count(_wanted{word} & ~_held{word})" for word in range(BITMAP_WORDS))
+    # Subtracting from a double spares the join an overflow check for each word.
+    return F.expr(" - ".join(["double(set_size)", *lacking]))
 
 
 def overlap_join(
-    rows: DataFrame, probes: Measured, condition: Column, keys: Column | None = None
+    rows: DataFrame, probes: Measured, condition: Column, share: Fraction | None = None
 ) -> DataFrame:
     """Pair rows that have a set ``trigrams`` with the texts that they may overlap enough.
 
     Each pair comes once: from the rarest trigram that it shares. ``condition`` is a cheap further
-    test. ``keys`` narrows the trigrams by which a row can be found.
+    test. If the rows' trigrams are in the probes' order too, and a text must hold ``share`` of
+    them, rows are found by their own prefix only.
     """
-    lacking = " + ".join(f"bit_count(_wanted{i} & ~_held{i})" for i in range(BITMAP_WORDS))
-    may_overlap = F.expr(f"{lacking} <= _may_lack")
-    is_first = F.expr("size(_rarer) = 0 OR NOT arrays_overlap(trigrams, _rarer)")
-    rows = _with_bitmap(rows, "trigrams", "_held")
-    pairs = probe_join(rows, F.col("trigrams") if keys is None else keys, probes)
-    pairs = pairs.where(may_overlap & condition & is_first)
-    return pairs.select(*(name for name in pairs.columns if not name.startswith("_")))
+    is_first = F.expr("place = 0 OR NOT arrays_overlap(_codes, _rarer)")
+    keys = F.expr(_prefix("_codes", share) if share else "_codes")
+    pairs = probe_join(_with_bitmap(rows, "trigrams", "_held"), keys, probes)
+    return pairs.where((overlap_bound() >= F.col("needed")) & condition & is_first)
+
+
+def _needed(trigrams: str, share: Fraction) -> str:
+    return f"int(ceil(size({trigrams}) * {share.numerator}L / {share.denominator}))"
 
 
-def _may_lack(trigrams: str, share: Fraction) -> str:
-    """How many of the trigrams another set may lack and still hold ``share`` of them."""
-    rest = 1 - share
-    return f"int(size({trigrams}) * {rest.numerator}L DIV {rest.denominator})"
+def _prefix(ordered: str, share: Fraction) -> str:
+    return f"slice({ordered}, 1, size({ordered}) - {_needed(ordered, share)} + 1)"
 
 
 def _with_bitmap(rows: DataFrame, trigrams: str, name: str) -> DataFrame:
-    """Add the columns ``name0`` and so on, in which each trigram sets one bit."""
-    bits = f"transform({trigrams}, t -> pmod(hash(t), {64 * BITMAP_WORDS})) AS _bits"
-    words = [
-        f"coalesce(aggregate(_bits, 0L, (w, b) -> if(b >> 6 = {i}, w | 1L << b, w)), 0) AS {name}{i}"
-        for i in range(BITMAP_WORDS)
-    ]
-    return rows.selectExpr("*", bits).selectExpr(*rows.columns, *words)
+    """Add the trigrams' ``_codes``, and the words ``name0`` and so on in which each sets a bit."""
+
+    def word(index: int) -> str:
+        bit = f"if(pmod(code >> 6, {BITMAP_WORDS}) = {index}, 1L << int(code & 63), 0)"
+        return f"coalesce(aggregate(_codes, 0L, (bits, code) -> bits | {bit}), 0) AS {name}{index}"
+
+    coded = rows.selectExpr("*", f"transform({trigrams}, t -> xxhash64(t)) AS _codes")
+    return coded.selectExpr("*", *map(word, range(BITMAP_WORDS)))

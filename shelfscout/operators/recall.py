@@ -55,8 +55,8 @@ def relax_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
     distinct = asked.drop("request_id").distinct()
     ordered = materialize(rarest_first(distinct, ["asked_key"], "words", corpus.lexeme_counts))
     attempts = (
-        ordered.where("_unseen < size(words)")
-        .selectExpr("*", "explode(sequence(_unseen, size(words) - 1)) AS drops")
+        ordered.selectExpr("*", "posexplode(_counts) AS (drops, rarest)")
+        .where("rarest > 0")
         .selectExpr("asked_key", "drops", "scope", "slice(words, drops + 1, size(words)) AS kept")
         .withColumn("search_key", digest("kept", "scope"))
     )

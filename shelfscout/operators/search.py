@@ -66,18 +66,15 @@ def search(
 
 
 def fallback_hits(
-    index: SearchIndex, requests: DataFrame, columns: Sequence[str] = (), tries: int | None = None
+    index: SearchIndex, requests: DataFrame, columns: Sequence[str] = (), approximate: bool = False
 ) -> DataFrame:
-    """Only the typo-tolerant hits, for the requests that full-text search leaves empty.
-
-    ``tries`` trades completeness for speed, see :func:`shelfscout.operators.fuzzy.similar_names`.
-    """
+    """Only the typo-tolerant hits, for the requests that full-text search leaves empty."""
     counted = with_match_count(index, requests.where("max_hits > 0"))
     missed = measure(
         counted.where("matches = 0").drop("matches").withColumn("search_key", fuzzy_key()),
         deepest=F.max("max_hits"),
     )
-    hits = similar_products(index, missed.frame, missed.totals["deepest"] or 0, tries)
+    hits = similar_products(index, missed.frame, missed.totals["deepest"] or 0, approximate)
     return _hand_out(_with_products(index, hits, columns), missed)
 
 

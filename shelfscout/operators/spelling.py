@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.analysis import lexeme_of
-from shelfscout.functions.text import fold, fold_lower, tokens
+from shelfscout.functions.text import fold, tokens
 from shelfscout.functions.trigrams import jaccard, padded_words, trigram_set
 from shelfscout.operators.components import component_roots
 from shelfscout.operators.index import SearchIndex
 from shelfscout.operators.indexing import vocabulary
 from shelfscout.operators.joins import look_up, rarest_first, verify
 from shelfscout.operators.ordering import first_per_group
-from shelfscout.operators.overlap import overlap_join, overlap_probes, prefix
+from shelfscout.operators.overlap import overlap_join, overlap_probes
 from shelfscout.operators.requests import digest, distinct_requests
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
@@ -40,7 +40,7 @@ def word_corrections(index: SearchIndex, log: DataFrame) -> DataFrame:
     probes = overlap_probes(typed.withColumn("ordered", F.col("typed")), "ordered", share)
     similar = _similar(candidates, probes, "typed", share)
     order = [F.desc("similarity"), F.desc("products"), "correction"]
-    best = first_per_group(similar.drop("typed", "trigrams"), ["word"], order)
+    best = first_per_group(similar.select("word", "correction", "similarity", "products"), ["word"], order)
     return unknown.join(best, "word", "left").select("word", "requests", "correction", "similarity")
 
 
@@ -95,19 +95,21 @@ def _similar_nodes(nodes: DataFrame) -> DataFrame:
     """The linked pairs. Both sides follow one trigram order, so both need only their prefixes."""
     share = MIN_BRAND_SIMILARITY
     ordered = measure(rarest_first(nodes, ["node"], "trigrams", _trigram_counts(nodes)))
-    others = ordered.frame.selectExpr("node AS other", "trigrams AS theirs", "trigrams AS ordered")
+    others = ordered.frame.selectExpr(
+        "node AS other", "trigrams AS theirs", "trigrams AS ordered", "_counts"
+    )
     rows = spread(ordered.frame, ordered.size, "node")
     probes = overlap_probes(others, "ordered", share)
-    similar = _similar(rows, probes, "theirs", share, keys=prefix("trigrams", share))
+    similar = _similar(rows, probes, "theirs", share, both_ordered=True)
     return similar.where("node < other").select("node", "other")
 
 
 def _similar(
-    rows: DataFrame, probes: Measured, theirs: str, share: Fraction, keys: Column | None = None
+    rows: DataFrame, probes: Measured, theirs: str, share: Fraction, both_ordered: bool = False
 ) -> DataFrame:
     """The pairs whose sets ``trigrams`` and ``theirs`` have a ``similarity`` of ``share`` or more."""
     sizes_fit = F.size(theirs) * share.denominator >= F.size("trigrams") * share.numerator
-    pairs = overlap_join(rows, probes, sizes_fit, keys)
+    pairs = overlap_join(rows, probes, sizes_fit, share if both_ordered else None)
     scored = pairs.withColumn("similarity", jaccard(F.col("trigrams"), F.col(theirs)))
     return verify(scored, F.col("similarity") >= float(share))
 
@@ -117,7 +119,7 @@ def _trigram_counts(rows: DataFrame) -> DataFrame:
 
 
 def _letter_words(text: str) -> Column:
-    found = F.array_distinct(tokens(fold_lower(F.col(text))))
+    found = F.array_distinct(tokens(F.col(text))["token"])
     return F.explode(F.filter(found, lambda token: token.rlike(r"^\p{L}+$")))
 
 

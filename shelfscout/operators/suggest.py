@@ -70,7 +70,7 @@ def _best_names(index: SearchIndex, asked: DataFrame) -> DataFrame:
         texts.withColumn("pattern", patterns.infix_pattern("typed")).withColumns(keys),
         deepest=F.max("depth"),
     )
-    names = name_dictionary(index.names_for(probes, "trigram", folded=True))
+    names = name_dictionary(index.names_for(probes, folded=True))
     pairs = probe_join(names, patterns.grams("folded", GRAM_SIZES), probes)
     fitting = pairs.where(patterns.fits_inside("folded", "pattern"))
     return _first_names(fitting, probes.totals["deepest"] or 0, F.col("depth"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
-from shelfscout.functions.analysis import lexemes_of_tokens
-from shelfscout.functions.text import fold_lower, tokens
+from shelfscout.functions.analysis import analyze_passages
+from shelfscout.functions.text import tokens
 from shelfscout.operators.comparison import compare_matches
 from shelfscout.operators.index import SearchIndex
 from shelfscout.operators.matching import match_batch
@@ -46,15 +46,15 @@ def parse_rules(lines: DataFrame, config: TextConfig) -> DataFrame:
     Blank lines and ``#`` comments vanish. The status is 'bad_syntax', 'stop_word', 'overridden'
     if a later sound line has the same source, or 'active'. Faulty lines have no lexemes.
     """
-    sides = F.transform(F.split("line", ":"), lambda side: tokens(fold_lower(side)))
+    sides = F.split("line", ":")
     fault = """
         CASE WHEN size(sides) != 2 OR exists(sides, side -> size(side) = 0) THEN 'bad_syntax'
              WHEN size(placed) < size(flatten(sides)) THEN 'stop_word' END
     """
     parsed = materialize(
         lines.where(F.col("line").rlike(r"(?U)\A\s*+[^#]"))
-        .withColumn("sides", sides)
-        .withColumn("placed", lexemes_of_tokens(F.col("sides"), config.without_synonyms()))
+        .withColumn("sides", F.transform(sides, tokens))
+        .withColumn("placed", analyze_passages(sides, config.without_synonyms()))
         .selectExpr("line_no", "placed", f"{fault} AS fault")
         .selectExpr(
             "line_no",

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from shelfscout.config import TextConfig
 from shelfscout.operators import indexing, statistics
 from shelfscout.parallel import in_parallel
-from shelfscout.sources.layouts import BUCKET, KeyLayout
+from shelfscout.sources.layouts import FolderPerKey, SortedByKey
 from shelfscout.sources.scratch import materialize
 from shelfscout.sources.store import Draft
 
-INDEX_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Table:
@@ -24,22 +22,18 @@ class Table:
 
     source: str | None = None
     derive: Callable[..., DataFrame] | None = None
-    layout: KeyLayout | None = None
+    layout: FolderPerKey | SortedByKey | None = None
 
 
 TABLES = {
-    "products": Table(layout=KeyLayout("category")),
+    "products": Table(layout=FolderPerKey("category")),
     "column_statistics": Table("products", statistics.column_statistics),
     "documents": Table("products", indexing.search_documents),
-    "postings": Table("documents", indexing.postings, KeyLayout("lexeme", INDEX_BUCKETS, "id")),
+    "postings": Table("documents", indexing.postings, SortedByKey("lexeme", "id")),
     "lexeme_statistics": Table("documents", statistics.lexeme_statistics),
     "names": Table("products", indexing.name_counts),
-    "name_trigrams": Table(
-        "names", indexing.name_trigrams, KeyLayout("trigram", INDEX_BUCKETS, "name")
-    ),
-    "folded_trigrams": Table(
-        "names", indexing.folded_trigrams, KeyLayout("trigram", INDEX_BUCKETS, "name")
-    ),
+    "name_trigrams": Table("names", indexing.name_trigrams, SortedByKey("trigram", "name")),
+    "folded_trigrams": Table("names", indexing.folded_trigrams, SortedByKey("trigram", "name")),
     "trigram_statistics": Table("names", statistics.trigram_statistics),
 }
 ALL_TABLES = frozenset(TABLES)
@@ -106,7 +100,7 @@ def write_table(draft: Draft, table: str, rows: DataFrame) -> None:
     """Write one table in its layout."""
     layout = TABLES[table].layout
     if layout:
-        draft.write(table, layout.arrange(rows), partition_by=[BUCKET])
+        draft.write(table, layout.arrange(rows), layout.folders)
     else:
         draft.write(table, rows)
 

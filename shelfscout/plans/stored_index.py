@@ -14,7 +14,7 @@ from shelfscout.operators.changes import latest_edits
 from shelfscout.operators.index import Corpus, SearchIndex
 from shelfscout.operators.requests import Batch, parse_batch
 from shelfscout.plans.catalog import ALL_TABLES, PENDING_EDITS, TABLES, derive, increments_of
-from shelfscout.sources.layouts import BUCKET
+from shelfscout.sources.layouts import KEY_FOLDER
 from shelfscout.sources.scratch import Measured, materialize, measure
 from shelfscout.sources.store import Snapshot
 from shelfscout.sources.tables import spread
@@ -58,17 +58,17 @@ class StoredIndex(SearchIndex):
         """The current rows of a table. One that is not stored, or is out of date, is derived."""
         if TABLES[name].source and not self._is_kept(name):
             return materialize(derive(name, self.table(TABLES[name].source), self.config))
-        return self._with_increments(name, self.snapshot.read(name).drop(BUCKET))
+        return self._with_increments(name, self.snapshot.read(name).drop(KEY_FOLDER))
 
     def look_up(self, name: str, keys: Collection[str]) -> DataFrame:
         """The current rows for some categories, lexemes or trigrams, read without the others."""
         layout = TABLES[name].layout
-        base = layout.look_up(self.snapshot.read(name), keys)
+        base = self.snapshot.read(name).where(layout.selects(keys)).drop(KEY_FOLDER)
         return self._with_increments(name, base).where(F.col(layout.key).isin(*keys))
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.table("products")
+        return spread(self.table("products"), self.snapshot.size("products"), "id")
 
     @cached_property
     def corpus(self) -> Corpus:
@@ -95,9 +95,9 @@ class StoredIndex(SearchIndex):
         documents = indexing.documents_from_postings(entries, listings)
         return Corpus(documents, entries.groupBy("lexeme").count()), batch
 
-    def names_for(self, probes: Measured, column: str, folded: bool = False) -> DataFrame:
+    def names_for(self, probes: Measured, folded: bool = False) -> DataFrame:
         table = "folded_trigrams" if folded else "name_trigrams"
-        trigrams = self._lookup_keys(table, probes.frame.select(column), probes.rows)
+        trigrams = self._lookup_keys(table, probes.frame.select("trigram"), probes.rows)
         if trigrams is None or "" in trigrams:
             return self.names
         return self.names.join(self.look_up(table, trigrams), "name", "left_semi")

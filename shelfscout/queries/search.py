@@ -14,9 +14,6 @@ from shelfscout.plans.catalog import SEARCH_TABLES
 from shelfscout.plans.stored_index import StoredIndex
 from shelfscout.queries.inputs import Shop
 
-# The cheaper fallback looks for names by this many of a text's rarest trigrams.
-APPROXIMATE_TRIES = 4
-
 
 def search_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked, highlighted hits for every request from stored indexes, with the typo fallback."""
@@ -81,13 +78,14 @@ def highlight_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products that match each standing term."""
-    return rank_matches(spark, data_dir).drop("rank")
+    shop = Shop(spark, data_dir)
+    return matching.match_terms(shop.index, shop.read("probe_terms"))
 
 
 def rank_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products that match each standing term, with their cover density."""
     shop = Shop(spark, data_dir)
-    return matching.match_terms(shop.index, shop.read("probe_terms"))
+    return matching.match_terms(shop.index, shop.read("probe_terms"), ranked=True)
 
 
 def match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def fuzzy_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fuzzy_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheaper typo fallback: similarities are exact, but a few candidates may be missed."""
     shop = Shop(spark, data_dir)
-    hits = fallback_hits(shop.index, shop.requests, tries=APPROXIMATE_TRIES)
+    hits = fallback_hits(shop.index, shop.requests, approximate=True)
     return hits.select("request_id", "pos", "id", "rank")
 
 

@@ -1,39 +1,54 @@
-"""File layouts that let a reader fetch a few keys of a table without scanning the rest."""
+"""File layouts that let a reader fetch a few keys of a table without scanning the rest.
+
+In both, the rows of a hot key are divided among several tasks.
+"""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
+KEY_FOLDER = "key_checksum"
+
+
+@dataclass(frozen=True)
+class SortedByKey:
+    """Each file holds one sorted range of the key, so Parquet statistics rule out all others."""
+
+    key: str
+    split_by: str
+    folders: ClassVar[tuple[str, ...]] = ()
+
+    def arrange(self, frame: DataFrame) -> DataFrame:
+        """Distribute the rows for writing. The frame is read twice, first to find the ranges."""
+        return frame.repartitionByRange(self.key, self.split_by).sortWithinPartitions(self.key)
+
+    def selects(self, keys: Collection[str]) -> Column:
+        """A filter for the given keys that reaches the file scan."""
+        return F.col(self.key).isin(*keys)
 
 
 @dataclass(frozen=True)
-class KeyLayout:
-    """Rows lie in folders named by a checksum of a text key, which stays a column of its own.
+class FolderPerKey:
+    """Each key has a folder named by its checksum, and stays a column of its own.
 
     Folder names are thus safe for any key, be it empty, very long or unlike another only in case.
-    With ``then_by``, files also hold sorted ranges of the key, so Parquet statistics skip most of
-    a folder. Either way the rows of a hot key are divided among several tasks.
     """
 
     key: str
-    buckets: int = 1 << 32
-    then_by: str | None = None
+    folders: ClassVar[tuple[str, ...]] = (KEY_FOLDER,)
 
     def arrange(self, frame: DataFrame) -> DataFrame:
         """Add the folder column and distribute the rows for writing."""
-        bucketed = frame.withColumn(BUCKET, F.crc32(F.col(self.key).cast("binary")) % self.buckets)
-        if self.then_by:
-            return bucketed.orderBy(BUCKET, self.key, self.then_by)
-        return bucketed.hint("rebalance", BUCKET)
-
-    def look_up(self, stored: DataFrame, keys: Collection[str]) -> DataFrame:
-        """The stored rows of the given keys. Both filters reach the file scan."""
-        buckets = {zlib.crc32(key.encode()) % self.buckets for key in keys}
-        wanted = F.col(BUCKET).isin(sorted(buckets)) & F.col(self.key).isin(sorted(keys))
-        return stored.where(wanted).drop(BUCKET)
+        checksum = F.crc32(F.col(self.key).cast("binary"))
+        return frame.withColumn(KEY_FOLDER, checksum).hint("rebalance", KEY_FOLDER)
+
+    def selects(self, keys: Collection[str]) -> Column:
+        """A filter for the given keys that prunes all other folders."""
+        checksums = (zlib.crc32(key.encode()) for key in keys)
+        return F.col(KEY_FOLDER).isin(*checksums) & F.col(self.key).isin(*keys)

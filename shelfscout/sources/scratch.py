@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from shelfscout import tuning
 from shelfscout.sources.files import Location
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_SETTING = "spark.shelfscout.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -76,8 +75,7 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the frame is small enough to be sent to every executor."""
-        conf = self.frame.sparkSession.conf
-        return self.size <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.size <= tuning.BROADCAST_BYTES.of(self.frame)
 
     @property
     def join_side(self) -> DataFrame:
