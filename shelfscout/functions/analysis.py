@@ -16,8 +16,8 @@ from shelfscout.config import TextConfig
 from shelfscout.functions.kernels.lexemes import Lexicon, group_by_lexeme, place_lexemes
 from shelfscout.functions.text import words
 
-# A search document is three parallel lists: its distinct lexemes, the ascending positions of each,
-# and the weight letters of those positions.
+# A search document is three parallel lists: its distinct lexemes in order, the ascending positions
+# of each, and the weight letters of those positions.
 DOCUMENT_COLUMNS = ("lexemes", "positions", "weights")
 
 _DOCUMENT = "struct<lexemes: array<string>, positions: array<array<int>>, weights: array<string>>"

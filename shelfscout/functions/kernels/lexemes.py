@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfscout.functions.kernels.ragged import (
     lengths_of,
@@ -84,7 +85,8 @@ def group_by_lexeme(rows: pa.ListArray, weights: str) -> pa.StructArray:
     """Regroup each row's placed lexemes into parallel lists. ``weights`` has a letter per passage."""
     placed = rows.flatten()
     row = owners_of(lengths_of(rows))
-    key = row << 32 | placed.field("lexeme").dictionary_encode().indices.to_numpy()
+    lexemes = placed.field("lexeme").dictionary_encode()
+    key = row << 32 | pc.rank(lexemes.dictionary).take(lexemes.indices).to_numpy().astype(np.int64)
     order = np.argsort(key, kind="stable")
     starts = run_starts(key[order])
     offsets = np.append(starts, len(order)).astype(np.int32)

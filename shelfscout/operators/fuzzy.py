@@ -74,7 +74,7 @@ def best_names(
 def similar_products(
     index: SearchIndex, requests: DataFrame, deepest: int, approximate: bool = False
 ) -> DataFrame:
-    """The best typo-tolerant hits of each search: (search_key, pos, id, rank).
+    """The best typo-tolerant hits of each search: (search_key, pos, id, rank, source).
 
     Hits are ordered by similarity, name and id. Every name has a product, so the best names are
     chosen first, and only as many of their products are fetched as could still be shown.
@@ -90,7 +90,7 @@ def similar_products(
     candidates = fan_out_join(first_bearers, names, ["name", "scope"]).where("pos <= places_left")
     order = [F.desc("rank"), "name", "id"]
     best = top_k(candidates.drop("pos"), ["search_key"], order, deepest, F.col("depth"))
-    return best.select("search_key", "pos", "id", "rank")
+    return best.selectExpr("search_key", "pos", "id", "rank", "'fuzzy' AS source")
 
 
 def names_like_terms(index: SearchIndex, terms: DataFrame) -> DataFrame:

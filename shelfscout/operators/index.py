@@ -13,7 +13,6 @@ from shelfscout.operators.requests import Batch, parse_batch
 from shelfscout.operators.statistics import trigram_statistics
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
-from shelfscout.sources.tables import spread
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,7 @@ class SearchIndex:
     @cached_property
     def names(self) -> DataFrame:
         """The name table: product counts by name and category."""
-        names = measure(indexing.name_counts(self.products))
-        return spread(names.frame, names.size, "name")
+        return measure(indexing.name_counts(self.products)).spread("name")
 
     @cached_property
     def trigram_counts(self) -> DataFrame:

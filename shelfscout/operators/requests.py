@@ -15,7 +15,7 @@ from shelfscout.config import TextConfig
 from shelfscout.functions.analysis import analyze, analyze_passages
 from shelfscout.functions.query import is_open
 from shelfscout.functions.text import find_all, fold_lower, is_blank, or_empty
-from shelfscout.sources.scratch import measure
+from shelfscout.sources.scratch import Measured, measure
 
 DEFAULT_MAX_HITS = 20
 WHOLE_CATALOG = ""
@@ -130,14 +130,20 @@ class Batch:
 
     requests: DataFrame
     """The given rows, with ``scope`` in place of ``category``, and their ``search_key``."""
+    texts: Measured
+    """One row per distinct ``q`` and ``scope``, with its ``search_key`` and greatest ``max_hits``."""
     searches: DataFrame
     """One row per ``search_key`` that can match: ``query``, ``scope``, and the limit ``depth``."""
-    texts: int
-    """The number of distinct pairs of text and scope."""
-    deepest: int
-    """The greatest limit of any request."""
-    open_texts: int
-    """How many of the texts have a group that only excludes."""
+
+    @property
+    def deepest(self) -> int:
+        """The greatest limit of any request."""
+        return self.texts.totals["deepest"] or 0
+
+    @property
+    def open_texts(self) -> int:
+        """How many of the texts have a group that only excludes."""
+        return self.texts.totals["open_texts"]
 
     @property
     def lexemes(self) -> DataFrame:
@@ -149,20 +155,18 @@ class Batch:
 def parse_batch(requests: DataFrame, config: TextConfig) -> Batch:
     """Prepare rows with a text ``q``, and optionally ``category`` and ``max_hits``, for matching."""
     scoped = with_scope(requests).withColumn("q", or_empty("q"))
-    depth = F.max("max_hits" if "max_hits" in requests.columns else F.lit(DEFAULT_MAX_HITS))
-    parsed = with_query(scoped.groupBy("q", "scope").agg(depth.alias("depth")), config)
+    limit = F.max("max_hits" if "max_hits" in requests.columns else F.lit(DEFAULT_MAX_HITS))
+    parsed = with_query(scoped.groupBy("q", "scope").agg(limit.alias("max_hits")), config)
     texts = measure(
         parsed.withColumn("search_key", digest("query", "scope")),
-        deepest=F.max("depth"),
+        deepest=F.max("max_hits"),
         open_texts=F.count_if(is_open("query")),
     )
-    searches = texts.frame.where(F.size("query") > 0).groupBy("search_key", "query", "scope")
+    searches = texts.frame.where("size(query) > 0").groupBy("search_key", "query", "scope")
     return Batch(
         requests=scoped.join(texts.frame.select("q", "scope", "search_key"), ["q", "scope"]),
-        searches=searches.agg(F.max("depth").alias("depth")),
-        texts=texts.rows,
-        deepest=texts.totals["deepest"] or 0,
-        open_texts=texts.totals["open_texts"],
+        texts=texts,
+        searches=searches.agg(F.max("max_hits").alias("depth")),
     )
 
 

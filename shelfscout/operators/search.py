@@ -23,6 +23,7 @@ from shelfscout.operators.matching import with_match_count
 from shelfscout.operators.ordering import in_order
 from shelfscout.operators.ranking import best_matches
 from shelfscout.operators.requests import Batch, digest, distinct_requests
+from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, measure
 
 HIT_COLUMNS = ("name", "brand", "category", "subcategory", "price_cents", "unit", "in_stock")
@@ -43,37 +44,46 @@ def search(
     ``source`` 'fuzzy'. With ``excerpt``, hits also get a ``snippet`` and the number of query
     lexemes ``shown`` in it; the snippet of a fuzzy hit is its name.
     """
+    spark = requests.sparkSession
     corpus, batch = index.prepare(requests.where("max_hits > 0"))
-    found = best_matches(corpus, batch, ranked)
-    hits = found.withColumn("source", F.lit("fts"))
-    if fallback:
-        answered = found.where("pos = 1").selectExpr("search_key", "search_key AS _answered")
-        routed = measure(
-            batch.requests.join(answered, "search_key", "left").withColumn(
-                "search_key", F.coalesce("_answered", fuzzy_key())
-            ),
-            answered=F.count("_answered"),
-        )
-        if routed.totals["answered"] < routed.rows:
-            missed = routed.frame.where("_answered IS NULL")
-            similar = similar_products(index, missed, batch.deepest)
-            hits = hits.unionByName(similar.withColumn("source", F.lit("fuzzy")))
-    else:
-        routed = measure(batch.requests)
-    if excerpt:
-        return _hand_out(_with_snippets(index, hits, columns, batch, excerpt), routed)
-    return _hand_out(_with_products(index, hits, columns), routed)
+    found, _ = in_parallel(
+        spark, lambda: best_matches(corpus, batch, ranked), lambda: fallback and index.trigram_counts
+    )
+    answered = found.frame.where("pos = 1").selectExpr("search_key", "search_key AS _answered")
+    falls_back = fallback and found.totals["answered"] < batch.texts.rows
+
+    def dressed_hits() -> DataFrame:
+        hits = found.frame
+        if falls_back:
+            missed = batch.texts.frame.join(answered, "search_key", "left_anti")
+            hits = hits.union(similar_products(index, missed, batch.deepest))
+        if excerpt:
+            return _with_snippets(index, hits, columns, batch, excerpt)
+        return _with_products(index, hits, columns)
+
+    def routed_requests() -> Measured:
+        if not falls_back:
+            return measure(batch.requests)
+        flagged = batch.requests.join(answered, "search_key", "left")
+        return measure(flagged.withColumn("search_key", F.coalesce("_answered", fuzzy_key())))
+
+    return _hand_out(*in_parallel(spark, dressed_hits, routed_requests))
+
+
+def with_fallback_key(index: SearchIndex, requests: DataFrame) -> DataFrame:
+    """Add the number of full-text ``matches``, and the ``search_key`` for typo matching."""
+    counted, _ = in_parallel(
+        requests.sparkSession, lambda: with_match_count(index, requests), lambda: index.trigram_counts
+    )
+    return counted.withColumn("search_key", fuzzy_key())
 
 
 def fallback_hits(
     index: SearchIndex, requests: DataFrame, columns: Sequence[str] = (), approximate: bool = False
 ) -> DataFrame:
     """Only the typo-tolerant hits, for the requests that full-text search leaves empty."""
-    counted = with_match_count(index, requests.where("max_hits > 0"))
-    missed = measure(
-        counted.where("matches = 0").drop("matches").withColumn("search_key", fuzzy_key()),
-        deepest=F.max("max_hits"),
-    )
+    counted = with_fallback_key(index, requests.where("max_hits > 0"))
+    missed = measure(counted.where("matches = 0").drop("matches"), deepest=F.max("max_hits"))
     hits = similar_products(index, missed.frame, missed.totals["deepest"] or 0, approximate)
     return _hand_out(_with_products(index, hits, columns), missed)
 

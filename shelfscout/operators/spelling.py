@@ -19,7 +19,6 @@ from shelfscout.operators.overlap import overlap_join, overlap_probes
 from shelfscout.operators.requests import digest, distinct_requests
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
-from shelfscout.sources.tables import spread
 
 MIN_CORRECTION_SIMILARITY = Fraction(2, 5)
 MIN_BRAND_SIMILARITY = Fraction(7, 10)
@@ -88,7 +87,7 @@ def _name_words(index: SearchIndex) -> DataFrame:
         .where(~F.col("correction").isin(*index.config.stop_words))
         .withColumn("trigrams", _trigrams("correction"))
     )
-    return spread(words.frame, words.size, "correction")
+    return words.spread("correction")
 
 
 def _similar_nodes(nodes: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def _similar_nodes(nodes: DataFrame) -> DataFrame:
     others = ordered.frame.selectExpr(
         "node AS other", "trigrams AS theirs", "trigrams AS ordered", "_counts"
     )
-    rows = spread(ordered.frame, ordered.size, "node")
+    rows = ordered.spread("node")
     probes = overlap_probes(others, "ordered", share)
     similar = _similar(rows, probes, "theirs", share, both_ordered=True)
     return similar.where("node < other").select("node", "other")

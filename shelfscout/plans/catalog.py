@@ -12,7 +12,7 @@ from shelfscout.config import TextConfig
 from shelfscout.operators import indexing, statistics
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.layouts import FolderPerKey, SortedByKey
-from shelfscout.sources.scratch import materialize
+from shelfscout.sources.scratch import materialize, measure
 from shelfscout.sources.store import Draft
 
 
@@ -84,8 +84,8 @@ def write_with_dependants(
     """Write the ``wanted`` ones among a table and all that is derived from it, side by side."""
     needed = {name for table_name in wanted for name in _lineage(table_name)}
     dependants = [name for name in TABLES if TABLES[name].source == table and name in needed]
-    if dependants and TABLES[table].source:
-        rows = materialize(rows)
+    if dependants and table != "products":
+        rows = measure(rows).spread("name") if table == "names" else materialize(rows)
 
     def write_dependant(name: str) -> None:
         write_with_dependants(draft, name, derive(name, rows, config), config, wanted)

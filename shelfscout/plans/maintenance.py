@@ -18,7 +18,6 @@ from shelfscout.plans.catalog import PENDING_EDITS, SETTLED_EDITS, increments_of
 from shelfscout.plans.stored_index import StoredIndex
 from shelfscout.sources.scratch import measure
 from shelfscout.sources.store import Draft, Snapshot, Store
-from shelfscout.sources.tables import spread
 
 INVALID_CHANGES = "invalid_changes"
 POSTINGS_DELTA = "postings_delta"
@@ -94,7 +93,7 @@ def add_increment(draft: Draft, changes: DataFrame, daily: bool = False) -> None
     increment = F.expr(_UTC_DAY) if daily else F.lit("batch")
     edits = editing.valid_edits(changes).withColumn("increment", increment)
     fresh = measure(_unseen(editing.latest_edits(edits, "increment"), draft.base))
-    edits = spread(fresh.frame, fresh.size, "increment" if daily else "id")
+    edits = fresh.spread("increment" if daily else "id")
     invalid = editing.invalid_changes(changes)
     if INVALID_CHANGES in draft:
         invalid = invalid.join(draft.read(INVALID_CHANGES), "change_id", "left_anti")
@@ -138,7 +137,7 @@ def publish_delta(store: Store, changes: DataFrame) -> DataFrame:
     draft = store.draft()
     index = StoredIndex(draft.base)
     edits = measure(_unseen(editing.latest_edits(editing.valid_edits(changes)), draft.base))
-    written = spread(edits.frame, edits.size, "id").where("NOT deleted")
+    written = edits.spread("id").where("NOT deleted")
     old = index.table("postings").join(edits.join_side, "id", "left_semi")
     new = indexing.postings(indexing.search_documents(written, index.config))
     delta = draft.write(POSTINGS_DELTA, editing.postings_delta(old, new))

@@ -21,7 +21,7 @@ from shelfscout.sources.tables import spread
 
 # A batch with at most this many distinct lexemes or trigrams looks them up in the inverted index.
 # A larger one touches most of the index, and a scan of the per-product tables needs no shuffle.
-MAX_LOOKUP_KEYS = 100
+MAX_LOOKUP_KEYS = 200
 
 
 class StoredIndex(SearchIndex):
@@ -87,7 +87,7 @@ class StoredIndex(SearchIndex):
 
     def prepare(self, requests: DataFrame) -> tuple[Corpus, Batch]:
         batch = parse_batch(requests, self.config)
-        lexemes = self._lookup_keys("postings", batch.lexemes, batch.texts)
+        lexemes = self._lookup_keys("postings", batch.lexemes, batch.texts.rows)
         if lexemes is None:
             return self.corpus, batch
         entries = materialize(self.look_up("postings", lexemes))

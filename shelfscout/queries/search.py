@@ -103,7 +103,8 @@ def substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_matchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of what substring search and full-text search find for each term."""
     shop = Shop(spark, data_dir)
-    return serving.compare_matchers(shop.index, shop.read("probe_terms"), shop.store.root)
+    index = shop.build({"products", "postings"}, shop.config)
+    return serving.compare_matchers(index, shop.read("probe_terms"), shop.store.root)
 
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from shelfscout import tuning
 from shelfscout.sources.files import Location
+from shelfscout.sources.tables import spread
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -82,6 +83,10 @@ class Measured:
         """The frame as one side of a join: broadcast if it fits, shuffled otherwise."""
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
 
+    def spread(self, *by: str) -> DataFrame:
+        """The frame with a share for every core, for costly work on few bytes."""
+        return spread(self.frame, self.size, *by)
+
 
 def measure(frame: DataFrame, **totals: Column) -> Measured:
     """Materialize the frame, and take its size and the given aggregates on the way."""

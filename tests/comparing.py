@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 from tests.brute_force import text as T
 
@@ -15,6 +16,13 @@ def records(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    """The physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def assert_rows(frame, expected):
     """Expected rows are tuples in column order, or dicts that have at least the frame's columns."""
     columns = frame.columns

@@ -3,11 +3,12 @@ import re
 
 import pytest
 
+from shelfscout import tuning
 from shelfscout.operators.search import HIT_COLUMNS
 from shelfscout.queries import search
 from tests.brute_force import text as T
 from tests.brute_force.shop import Catalog, grouped
-from tests.comparing import assert_best_excerpt, assert_rows, records, wanted_lexemes
+from tests.comparing import assert_best_excerpt, assert_rows, records, settings, wanted_lexemes
 
 
 def hits_from(shop, source):
@@ -145,9 +146,11 @@ def test_fuzzy_fallback(run, shop):
     assert_rows(run(search.fuzzy_fallback), hits_from(shop, "fuzzy"))
 
 
-def test_approx_fuzzy_fallback_finds_nine_tenths_of_the_best_hits(spark, sample_shop):
+@pytest.mark.parametrize("unsliced_pairs", [tuning.UNSLICED_PAIRS.default, 20_000])
+def test_approx_fuzzy_fallback_finds_nine_tenths_of_the_best(spark, sample_shop, unsliced_pairs):
     exact = records(search.fuzzy_fallback(spark, sample_shop.folder))
-    found = records(search.approx_fuzzy_fallback(spark, sample_shop.folder))
+    with settings(spark, {tuning.UNSLICED_PAIRS.key: unsliced_pairs}):
+        found = records(search.approx_fuzzy_fallback(spark, sample_shop.folder))
     best = grouped(exact, lambda row: row["request_id"])
     requests = {request["request_id"]: request for request in sample_shop.requests}
     good = 0
