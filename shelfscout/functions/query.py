@@ -10,11 +10,14 @@ row's ``lexeme_list`` (see :func:`lexeme_list`), ``positions`` and ``weights``.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.functions.kernels.covers import cover_density
+from shelfscout.functions.kernels.covers import WEIGHT_VALUES, cover_density
 
+# Expressions that must do without lambdas are written out for this many lexemes.
+_FEW_LEXEMES = 3
+_LONG_DOCUMENT = 64
 _ONLY_EXCLUDES = "clauses -> forall(clauses, c -> c.negated)"
 _WANTED_TERMS = "flatten(array_distinct(filter(clauses, c -> NOT c.negated)).terms)"
 
@@ -29,6 +32,11 @@ def is_plain(query: str) -> Column:
     return F.expr(f"forall(flatten({query}), c -> NOT c.negated AND size(c.terms) = 1)")
 
 
+def all_lexemes(query: str) -> Column:
+    """The distinct lexemes that the query asks for or excludes."""
+    return F.expr(f"array_distinct(flatten(flatten({query}).terms).lexeme)")
+
+
 def required_sets(query: str) -> Column:
     """For each group that asks for words, the lexemes that a document needs for it."""
     sets = f"transform({query}, clauses -> array_distinct({_WANTED_TERMS}.lexeme))"
@@ -56,6 +64,24 @@ def lexeme_list() -> Column:
     return F.concat_ws(",", "lexemes")
 
 
+def trimmed_to(pairs: DataFrame, lexemes: str) -> DataFrame:
+    """Cut each row's document down to the given lexemes, if it is long and they are few.
+
+    This needs no lambda, so it runs within the generated code of a join. Later steps then copy
+    and search a few entries per row instead of a whole document.
+    """
+    places = range(_FEW_LEXEMES)
+    trims = f"size({lexemes}) <= {_FEW_LEXEMES} AND size(positions) > {_LONG_DOCUMENT}"
+    slots = [f"if({trims}, {_slot(f'get({lexemes}, {i})')}, NULL) AS _slot{i}" for i in places]
+    held = ", ".join(f"if(_slot{i} >= 0, get({lexemes}, {i}), '')" for i in places)
+    trimmed = {"lexeme_list": f"concat_ws(',', {held})"}
+    for name in ("positions", "weights"):
+        trimmed[name] = "array(" + ", ".join(f"get({name}, _slot{i})" for i in places) + ")"
+    return pairs.selectExpr("*", *slots).selectExpr(
+        *(f"if({trims}, {trimmed[c]}, {c}) AS {c}" if c in trimmed else c for c in pairs.columns)
+    )
+
+
 def holds_all(lexemes: str) -> Column:
     """Whether the document has each of the lexemes, at any position."""
     return F.expr(_holds_all(lexemes))
@@ -109,16 +135,38 @@ def cover_rank(located: Column) -> Column:
     return rank_covers(located)
 
 
+def rank_ceiling(lexemes: str) -> Column:
+    """A cheap bound that the :func:`cover_rank` of a query with these lexemes cannot exceed.
+
+    Covers start at different positions, and as weights never rise along a document, none scores
+    more than its first word weighs. So the bound is the sum of all the lexemes' weights.
+    """
+
+    def tenths(place: int) -> str:
+        tally = _weights(f"get({lexemes}, {place})")
+        for letter, weight in WEIGHT_VALUES.items():
+            if weight > 0.1:
+                tally = f"replace({tally}, '{letter}', repeat('.', {round(10 * weight)}))"
+        return f"coalesce(octet_length({tally}), 0D)"
+
+    total = " + ".join(map(tenths, range(_FEW_LEXEMES)))
+    return F.expr(f"if(size({lexemes}) <= {_FEW_LEXEMES}, float(({total}) / 10), float('inf'))")
+
+
+def _slot(lexeme: str) -> str:
+    return f"find_in_set({lexeme}, lexeme_list) - 1"
+
+
 def _holds_all(lexemes: str) -> str:
     return f"forall({lexemes}, word -> find_in_set(word, lexeme_list) > 0)"
 
 
 def _positions(lexeme: str) -> str:
-    return f"get(positions, find_in_set({lexeme}, lexeme_list) - 1)"
+    return f"get(positions, {_slot(lexeme)})"
 
 
 def _weights(lexeme: str) -> str:
-    return f"get(weights, find_in_set({lexeme}, lexeme_list) - 1)"
+    return f"get(weights, {_slot(lexeme)})"
 
 
 def _phrase_starts(terms: str) -> str:

@@ -8,24 +8,20 @@ results are given per distinct search, under its :func:`fuzzy_key`.
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscout import tuning
 from shelfscout.functions.trigrams import padded_words, trigram_set, word_similarity
 from shelfscout.operators.index import SearchIndex
 from shelfscout.operators.joins import fan_out_join, rarest_first, verify
-from shelfscout.operators.ordering import top_k
+from shelfscout.operators.ordering import growing_slices, top_k
 from shelfscout.operators.overlap import overlap_bound, overlap_join, overlap_probes, raise_overlap
 from shelfscout.operators.requests import digest, in_scope, scopes_of, with_scope
 from shelfscout.sources.scratch import Measured, materialize, measure
 
 MIN_SIMILARITY = Fraction(2, 5)
 
-# Each slice of the name table is this many times as large as all before it.
-SLICE_GROWTH = 12
 # Only this many of a search's best names are looked at to set its bar.
 BAR_DEPTH = 1000
 
@@ -55,7 +51,7 @@ def best_names(
         return top_k(found, ["search_key"], [F.desc("rank"), "name"], deepest, F.col("depth"))
 
     probes = _probes(index, requests)
-    opening, *later = _slices(index.names_for(probes), probes.totals["pairs"])
+    opening, *later = growing_slices(index.names_for(probes), "name", probes.totals["pairs"])
     best = first(_score(opening, probes, in_scope()))
     for names in later:
         best = materialize(best)
@@ -126,15 +122,6 @@ def _score(
     ).select("search_key", "scope", "depth", "name", "products", "rank")
 
 
-def _slices(names: DataFrame, pairs: int) -> list[DataFrame]:
-    """Divide all names by hash, so that the first slice gives few enough of the ``pairs``."""
-    borders = [1.0]
-    while pairs * borders[0] > tuning.UNSLICED_PAIRS.of(names):
-        borders.insert(0, borders[0] / SLICE_GROWTH)
-    lot = "pmod(xxhash64(name), 1L << 32) / (1L << 32)"
-    return [names.where(f"{a}D <= {lot} AND {lot} < {b}D") for a, b in pairwise([0, *borders])]
-
-
 def _bars(best: DataFrame) -> DataFrame:
     """The rank and name at which a search's best names have all the products that it asks for."""
     so_far = F.sum("products").over(Window.partitionBy("search_key").orderBy("pos"))

@@ -1,9 +1,4 @@
-"""Match a batch of searches against search documents.
-
-A search is only ever compared with the documents that hold the rarest word of one of its groups.
-That equi-join is the one step whose size depends on both sides; phrases, exclusions and ranks are
-then decided within the joined row.
-"""
+"""Which documents, and how many, match the searches of a batch."""
 
 from __future__ import annotations
 
@@ -11,79 +6,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions import query as Q
-from shelfscout.functions.analysis import DOCUMENT_COLUMNS
+from shelfscout.operators.containment import BULKY_COLUMNS, containment_join, containment_probes
 from shelfscout.operators.index import Corpus, SearchIndex
-from shelfscout.operators.joins import fan_out_join, look_up, probe_join, rarest_first, verify
-from shelfscout.operators.requests import Batch, in_scope, scopes_of, with_phrase, with_scope
+from shelfscout.operators.joins import fan_out_join, look_up, verify
+from shelfscout.operators.requests import Batch, scopes_of, with_phrase, with_scope
 from shelfscout.parallel import in_parallel
-from shelfscout.sources.scratch import measure
-
-_BULKY_COLUMNS = (*DOCUMENT_COLUMNS, "lexeme_list")
-
+from shelfscout.sources.scratch import Measured, measure
 
-def containment_join(
-    corpus: Corpus,
-    searches: DataFrame,
-    sets: Column,
-    condition: Column | None = None,
-    open_scopes: Column | None = None,
-    **computed: Column,
-) -> DataFrame:
-    """Pair each search, once, with the documents in its scope that hold one of its lexeme sets.
 
-    ``searches`` has a unique ``search_key`` and a ``scope``. An empty set, which must come last,
-    is held by the documents that list the search's scope in their ``open_scopes``. ``condition``
-    is a further test of the pair, and ``computed`` columns are added to those that pass.
-    """
-    keys = F.col("lexemes")
-    if open_scopes is not None:
-        keys = F.concat(keys, F.transform(open_scopes, _scope_key))
-    documents = corpus.documents.withColumn("lexeme_list", Q.lexeme_list())
-    probes = measure(_probes(searches, sets, corpus.lexeme_counts))
-    has_second = F.expr("_second IS NULL OR find_in_set(_second, lexeme_list) > 0")
-    candidates = probe_join(documents, keys, probes, _BULKY_COLUMNS).where(in_scope() & has_second)
-    wanted = F.col("_settled") | (Q.holds_all("_rest") & ~Q.holds_any_set("_earlier"))
-    pairs = verify(candidates, wanted if condition is None else wanted & condition, **computed)
-    return pairs.drop("_second", "_rest", "_earlier", "_settled")
+def match_probes(corpus: Corpus, searches: DataFrame) -> Measured:
+    """The probes by which :func:`matching_pairs` finds the searches' documents."""
+    no_words = F.array_repeat(F.array().cast("array<string>"), Q.is_open("query").cast("int"))
+    described = _described(searches).withColumn("_terms", Q.scoring_terms("query"))
+    sets = F.concat(Q.required_sets("query"), no_words)
+    return containment_probes(described, sets, corpus.lexeme_counts)
 
 
 def matching_pairs(
-    corpus: Corpus, searches: DataFrame, ranked: bool, open_scopes: Column | None = None
+    documents: DataFrame,
+    probes: Measured,
+    ranked: bool,
+    open_scopes: Column | None = None,
+    screen: Column | None = None,
 ) -> DataFrame:
     """One row per search and matching document, with the columns of both and a ``rank``.
 
     The rank is 0 unless ``ranked``. A search that only excludes matches nearly everything.
     ``open_scopes`` restricts which documents it meets without sharing a word with them; by default
-    it meets all in its scope.
+    it meets all in its scope. ``screen`` is a cheap condition that pairs must meet first.
     """
-    no_words = F.array_repeat(F.array().cast("array<string>"), Q.is_open("query").cast("int"))
     pairs = containment_join(
-        corpus,
-        searches.withColumns({"_plain": Q.is_plain("query"), "_terms": Q.scoring_terms("query")}),
-        sets=F.concat(Q.required_sets("query"), no_words),
-        condition=F.col("_plain") | Q.matches("query"),
+        documents,
+        probes,
         open_scopes=scopes_of("category") if open_scopes is None else open_scopes,
+        screen=screen,
+        condition=F.col("_plain") | Q.matches("query"),
         **({"_located": Q.locate("_terms")} if ranked else {}),
     )
     rank = Q.cover_rank(F.col("_located")) if ranked else F.lit(0).cast("float")
-    working = ("query", "_plain", "_terms", "_located", *_BULKY_COLUMNS)
+    working = ("query", "_plain", "_terms", "_located", *BULKY_COLUMNS)
     return pairs.withColumn("rank", rank).drop(*working)
 
 
 def match_batch(corpus: Corpus, batch: Batch, ranked: bool = False) -> DataFrame:
     """:func:`matching_pairs` for each request of the batch."""
-    pairs, requests = in_parallel(
+    probes, requests = in_parallel(
         batch.requests.sparkSession,
-        lambda: matching_pairs(corpus, batch.searches, ranked),
+        lambda: match_probes(corpus, batch.searches),
         lambda: measure(batch.requests.drop("q", "scope")),
     )
-    return fan_out_join(pairs, requests, ["search_key"])
+    return fan_out_join(matching_pairs(corpus.documents, probes, ranked), requests, ["search_key"])
 
 
 def match_terms(index: SearchIndex, terms: DataFrame, ranked: bool = False) -> DataFrame:
     """All (term_id, id), and if asked the ``rank``, where a product matches a standing term."""
     corpus, batch = index.prepare(terms.selectExpr("term_id", "term AS q"))
-    return match_batch(corpus, batch, ranked).select("term_id", "id", *["rank"] * ranked)
+    found = match_batch(corpus, batch, ranked).select("term_id", "id", "rank")
+    return found if ranked else found.drop("rank")
 
 
 def match_counts(corpus: Corpus, batch: Batch) -> DataFrame:
@@ -93,26 +72,22 @@ def match_counts(corpus: Corpus, batch: Batch) -> DataFrame:
     escape it, so it costs no more than a search for the excluded words.
     """
     is_open = F.col("_open")
-    searches = batch.searches.withColumns(
-        {"_open": Q.is_open("query"), "_plain": Q.is_plain("query")}
-    )
+    searches = _described(batch.searches).withColumn("_open", Q.is_open("query"))
+    sets = F.when(is_open, Q.excluding_sets("query")).otherwise(Q.required_sets("query"))
     deviations = containment_join(
-        corpus,
-        searches,
-        sets=F.when(is_open, Q.excluding_sets("query")).otherwise(Q.required_sets("query")),
+        corpus.documents,
+        containment_probes(searches, sets, corpus.lexeme_counts),
         condition=F.col("_plain") | (Q.matches("query") != is_open),
     )
-    counts = deviations.selectExpr("search_key", "category", "in_stock", "if(_open, -1, 1) count")
+    counts = deviations.selectExpr("search_key", "category", "in_stock", "if(_open, -1, 1) AS n")
     if batch.open_texts:
-        totals = corpus.documents.groupBy("category", "in_stock").count()
+        totals = corpus.documents.groupBy("category", "in_stock").agg(F.count("*").alias("n"))
         totals = totals.withColumn("scope", F.explode(scopes_of("category")))
         open_searches = measure(searches.where(is_open).select("search_key", "scope"))
         counts = counts.unionByName(fan_out_join(totals, open_searches, ["scope"]).drop("scope"))
     return (
         counts.groupBy("search_key", "category")
-        .agg(
-            F.expr("sum(count) AS matches"), F.expr("sum(if(in_stock, count, 0)) in_stock_matches")
-        )
+        .agg(F.expr("sum(n) AS matches"), F.expr("sum(if(in_stock, n, 0)) AS in_stock_matches"))
         .where("matches > 0")
     )
 
@@ -132,19 +107,24 @@ def with_match_count(index: SearchIndex, requests: DataFrame) -> DataFrame:
 def category_facets(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Each request's matches per category, whatever its own filter and limit."""
     corpus, batch = index.prepare(requests.select("request_id", "q"))
-    keys = measure(batch.requests.select("request_id", "search_key"))
-    facets = fan_out_join(match_counts(corpus, batch), keys, ["search_key"])
+    counts, keys = in_parallel(
+        requests.sparkSession,
+        lambda: match_counts(corpus, batch),
+        lambda: measure(batch.requests.select("request_id", "search_key")),
+    )
+    facets = fan_out_join(counts, keys, ["search_key"])
     return facets.select("request_id", "category", "matches", "in_stock_matches")
 
 
 def phrase_occurrences(index: SearchIndex, terms: DataFrame) -> DataFrame:
     """Where each term, read as one exact phrase, starts in each product, and if within its name."""
     phrases = with_phrase(terms.selectExpr("term_id AS search_key", "term AS q"), index.config)
-    found = containment_join(
-        index.corpus,
-        with_scope(phrases),
-        sets=F.expr("if(size(phrase) > 0, array(array_distinct(phrase.lexeme)), NULL)"),
-    ).withColumn("starts", Q.phrase_starts("phrase"))
+    probes = containment_probes(
+        with_scope(phrases).withColumn("words", F.array_distinct("phrase.lexeme")),
+        F.expr("if(size(words) > 0, array(words), NULL)"),
+        index.corpus.lexeme_counts,
+    )
+    found = containment_join(index.corpus.documents, probes, starts=Q.phrase_starts("phrase"))
     # The name comes first, so it is enough to test the last word of the first occurrence.
     last = "element_at(phrase, -1)"
     in_name = Q.weight_at(f"{last}.lexeme", f"starts[0] + {last}.shift") == "A"
@@ -153,32 +133,5 @@ def phrase_occurrences(index: SearchIndex, terms: DataFrame) -> DataFrame:
     )
 
 
-def _probes(searches: DataFrame, sets: Column, lexeme_counts: DataFrame) -> DataFrame:
-    """One row per search and set, keyed by the set's rarest lexeme, with what is left to test.
-
-    A document that holds one of the search's earlier sets is left to that set's probe.
-    """
-    whole_scope = F.array(_scope_key(F.col("scope")))
-    routes = (
-        searches.withColumn("_earlier", sets)
-        .selectExpr("*", "posexplode_outer(_earlier) AS (_route, _words)")
-        .withColumns(
-            {
-                "_earlier": F.expr("slice(_earlier, 1, _route)"),
-                "_words": F.when(F.expr("size(_words) = 0"), whole_scope).otherwise(F.col("_words")),
-            }
-        )
-    )
-    return rarest_first(routes, ["search_key", "_route"], "_words", lexeme_counts).selectExpr(
-        *searches.columns,
-        "_earlier",
-        "_words[0] AS key",
-        "get(_words, 1) AS _second",
-        "slice(_words, 3, size(_words)) AS _rest",
-        "_route = 0 AND size(_words) <= 2 AS _settled",
-    )
-
-
-def _scope_key(scope: Column) -> Column:
-    """The join key that stands for a whole scope. No lexeme starts with a space."""
-    return F.concat(F.lit(" "), scope)
+def _described(searches: DataFrame) -> DataFrame:
+    return searches.withColumns({"words": Q.all_lexemes("query"), "_plain": Q.is_plain("query")})

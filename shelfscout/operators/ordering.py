@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscout import tuning
 from shelfscout.operators.joins import look_up
 from shelfscout.sources.scratch import materialize
 
+# Each slice makes the part of a table that has been searched this many times as large.
+SLICE_GROWTH = 12
 # monotonically_increasing_id keeps the row number in this many low bits, the partition above them.
 _ROW_BITS = 33
 
@@ -55,6 +58,19 @@ def in_order(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.named_struct(F.lit("pos"), "pos", F.lit("v"), value)))["v"]
 
 
+def growing_slices(rows: DataFrame, by: str, pairs: int) -> list[DataFrame]:
+    """Divide all rows by a hash of ``by``, for a top-k search that would try so many ``pairs``.
+
+    The hits in a small first slice set a bar that rules out most candidates of the next, larger
+    one, and so on. A small job gets a single slice.
+    """
+    borders = [1.0]
+    while pairs * borders[0] > tuning.UNSLICED_PAIRS.of(rows):
+        borders.insert(0, borders[0] / SLICE_GROWTH)
+    lot = f"pmod(xxhash64({by}), 1L << 32) / (1L << 32)"
+    return [rows.where(f"{a}D <= {lot} AND {lot} < {b}D") for a, b in pairwise([0, *borders])]
+
+
 def _top_by_window(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, limit: Column
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from shelfscout.config import TextConfig
 from shelfscout.functions import query as Q
 from shelfscout.functions.analysis import analyze
+from shelfscout.operators.containment import containment_join, containment_probes
 from shelfscout.operators.index import SearchIndex
 from shelfscout.operators.indexing import search_documents
 from shelfscout.operators.joins import look_up, rarest_first
-from shelfscout.operators.matching import containment_join, match_totals
+from shelfscout.operators.matching import match_totals
 from shelfscout.operators.requests import digest, with_scope
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import materialize
@@ -60,8 +61,9 @@ def relax_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
         .selectExpr("asked_key", "drops", "scope", "slice(words, drops + 1, size(words)) AS kept")
         .withColumn("search_key", digest("kept", "scope"))
     )
-    searches = attempts.select("search_key", "scope", "kept").distinct()
-    counts = containment_join(corpus, searches, F.array("kept")).groupBy("search_key").count()
+    searches = attempts.selectExpr("search_key", "scope", "kept AS words").distinct()
+    probes = containment_probes(searches, F.array("words"), corpus.lexeme_counts)
+    counts = containment_join(corpus.documents, probes).groupBy("search_key").count()
     first_success = (
         look_up(attempts, counts, ["search_key"], "inner")
         .groupBy("asked_key")

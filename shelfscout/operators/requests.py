@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
 from shelfscout.functions.analysis import analyze, analyze_passages
-from shelfscout.functions.query import is_open
+from shelfscout.functions.query import all_lexemes, is_open
 from shelfscout.functions.text import find_all, fold_lower, is_blank, or_empty
 from shelfscout.sources.scratch import Measured, measure
 
@@ -148,8 +148,7 @@ class Batch:
     @property
     def lexemes(self) -> DataFrame:
         """Each ``lexeme`` that some search asks for or excludes."""
-        every = "explode(flatten(flatten(query).terms).lexeme) AS lexeme"
-        return self.searches.selectExpr(every).distinct()
+        return self.searches.select(F.explode(all_lexemes("query")).alias("lexeme")).distinct()
 
 
 def parse_batch(requests: DataFrame, config: TextConfig) -> Batch:

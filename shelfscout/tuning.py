@@ -23,5 +23,5 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.shelfscout.broadcastBytes", 64 << 20)
 # A shuffled many-to-many join salts every key that would give one task more pairs than this.
 PAIRS_PER_TASK = Setting("spark.shelfscout.pairsPerTask", 2_000_000)
-# Typo matching that would meet more candidates than this goes through the names in slices.
-UNSLICED_PAIRS = Setting("spark.shelfscout.unslicedPairs", 10_000_000)
+# A top-k search that would meet more candidates than this goes through the catalogue in slices.
+UNSLICED_PAIRS = Setting("spark.shelfscout.unslicedPairs", 5_000_000)

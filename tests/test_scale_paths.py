@@ -49,17 +49,24 @@ def test_results_are_the_same_with_deep_limits(spark, run, shop):
 
 
 @pytest.mark.parametrize(
-    "check", [search_checks.test_fuzzy_fallback, report_checks.test_failed_query_report]
+    "check",
+    [
+        search_checks.test_search_ranked,
+        search_checks.test_search_unranked,
+        search_checks.test_fuzzy_fallback,
+        report_checks.test_failed_query_report,
+    ],
 )
-def test_typo_matching_in_slices_loses_nothing(spark, run, shop, check):
+def test_searching_in_slices_loses_nothing(spark, run, shop, check):
     with settings(spark, {tuning.UNSLICED_PAIRS.key: 500}):
         check(run, shop)
 
 
-def test_slices_lose_nothing_among_many_tied_names(spark, sample_shop):
-    expected = search.fuzzy_fallback(spark, sample_shop.folder).collect()
+@pytest.mark.parametrize("query", [search.search_ranked, search.fuzzy_fallback])
+def test_slices_lose_nothing_among_many_ties(spark, sample_shop, query):
+    expected = query(spark, sample_shop.folder).collect()
     with settings(spark, {tuning.UNSLICED_PAIRS.key: 20_000}):
-        assert_rows(search.fuzzy_fallback(spark, sample_shop.folder), expected)
+        assert_rows(query(spark, sample_shop.folder), expected)
 
 
 @pytest.mark.parametrize(("few", "front"), [(0, 4), (0, 30), (1000, 4)])
