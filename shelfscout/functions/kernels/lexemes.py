@@ -82,7 +82,7 @@ def place_lexemes(rows: pa.ListArray, lexicon: Lexicon, synonyms: Rules) -> pa.L
 
 
 def group_by_lexeme(rows: pa.ListArray, weights: str) -> pa.StructArray:
-    """Regroup each row's placed lexemes into parallel lists. ``weights`` has a letter per passage."""
+    """Regroup each row's placed lexemes into parallel lists, given a weight per passage."""
     placed = rows.flatten()
     row = owners_of(lengths_of(rows))
     lexemes = placed.field("lexeme").dictionary_encode()

@@ -19,7 +19,9 @@ IRREGULAR = {
     "singly": "singl",
 }
 INVARIANT = frozenset("sky news howe atlas cosmos bias andes".split())
-INVARIANT_SINGULAR = frozenset("inning outing canning herring earring proceed exceed succeed".split())
+INVARIANT_SINGULAR = frozenset(
+    "inning outing canning herring earring proceed exceed succeed".split()
+)
 STEP_2 = {
     "tional": "tion",
     "enci": "ence",
@@ -44,7 +46,9 @@ STEP_3 = {
     "icate|iciti|ical": "ic",
     "ful|ness|ative": "",
 }
-STEP_4 = {"al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|(?<=[st])ion": ""}
+STEP_4 = {
+    "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|(?<=[st])ion": ""
+}
 
 _SUFFIX_STEPS = [
     (re.compile("(?:" + "|".join(f"({suffixes})" for suffixes in step) + ")$"), [*step.values()])

@@ -54,7 +54,7 @@ def train(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 
 def predict(rows: DataFrame, row_id: str, model: DataFrame) -> DataFrame:
-    """The ``predicted`` label of each row, from its distinct ``features``. Ties go to the smallest."""
+    """The ``predicted`` label for each row's distinct ``features``; ties go to the smallest."""
     keys = F.array_append("features", _ALWAYS)
     scores = (
         probe_join(rows.select(row_id, keys.alias("key")), F.col("key"), measure(model))

@@ -44,7 +44,9 @@ def learn_field_weights(pairs: DataFrame, config: TextConfig, store: Store) -> D
     sums = [f"nvl(sum({a} * {b}), 0)" for a in features for b in (*features, "gain")]
     count, *moments = shares.selectExpr(f"count({INTERCEPT})", *sums).first()
     moments = np.array(moments, float).reshape(len(features), -1)
-    weights = np.linalg.solve(moments[:, :-1] + RIDGE_PENALTY * np.eye(len(features)), moments[:, -1])
+    weights = np.linalg.solve(
+        moments[:, :-1] + RIDGE_PENALTY * np.eye(len(features)), moments[:, -1]
+    )
     table = _coefficient_table(store, dict(zip(features, weights.tolist())))
     return publish_table(table.selectExpr("*", f"{count}L AS pairs"), store.root, FIELD_WEIGHTS)
 
@@ -127,7 +129,9 @@ def _fit_logistic(examples: DataFrame, features: list[str]) -> dict[str, float]:
     learner = GeneralizedLinearRegression(family="binomial", regParam=LOGISTIC_PENALTY)
     fitted = learner.fit(vectors.selectExpr("features", "double(relevant) AS label"))
     values = [fitted.intercept, *fitted.coefficients]
-    return {n: round(float(v), COEFFICIENT_DECIMALS) for n, v in zip([INTERCEPT, *features], values)}
+    return {
+        n: round(float(v), COEFFICIENT_DECIMALS) for n, v in zip([INTERCEPT, *features], values)
+    }
 
 
 def _coefficient_table(store: Store, coefficients: dict[str, float]) -> DataFrame:

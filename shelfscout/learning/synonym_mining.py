@@ -57,7 +57,9 @@ def propose_rules(index: SearchIndex, log: DataFrame, current: TextConfig) -> Da
     )
     trust = F.array_position(F.lit(list(EVIDENCE_ORDER)), F.col("evidence"))
     order = [trust, F.desc("support"), F.desc("confidence"), "source", "target"]
-    best = first_per_group(safe.withColumn("stems", F.col("source_lexemes.lexeme")), ["stems"], order)
+    best = first_per_group(
+        safe.withColumn("stems", F.col("source_lexemes.lexeme")), ["stems"], order
+    )
     return best.select("source", "target", "evidence", "support", "confidence")
 
 

@@ -20,7 +20,9 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges = write_scratch(edges.where("node != other").distinct())
         both_ways = edges.union(edges.select("other", "node"))
         lowest = measure(
-            both_ways.groupBy("node").agg(F.expr("min(other) AS low"), F.expr("count(*) AS degree")),
+            both_ways.groupBy("node").agg(
+                F.expr("min(other) AS low"), F.expr("count(*) AS degree")
+            ),
             unsettled=F.expr("count_if(low < node AND degree > 1)"),
         )
         if not lowest.totals["unsettled"]:

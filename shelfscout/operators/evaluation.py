@@ -57,7 +57,7 @@ def name_similarity() -> Column:
 
 
 def ranking_quality(pairs: DataFrame, config: TextConfig) -> DataFrame:
-    """(q, judged, matched, ndcg): the search's order of the graded products against the best one."""
+    """(q, judged, matched, ndcg): the order of the graded products against the best one."""
     scored = with_match_and_rank(pairs, config)
     scored = materialize(scored.select("q", "gain", "matched", "rank", "in_stock", "name", "id"))
 

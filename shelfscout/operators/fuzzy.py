@@ -27,7 +27,7 @@ BAR_DEPTH = 1000
 
 
 def fuzzy_key() -> Column:
-    """The ``search_key`` shared by all requests with the same words in ``q`` and equal ``scope``."""
+    """The ``search_key`` of all requests with the same words in ``q`` and equal ``scope``."""
     return digest(padded_words(F.col("q")).alias("text"), "scope")
 
 

@@ -58,7 +58,8 @@ def generate_products(
             }
         )
         .withColumn(
-            "description", F.format_string(DESCRIPTION_FORMAT, "name", "brand", "unit", claims, note)
+            "description",
+            F.format_string(DESCRIPTION_FORMAT, "name", "brand", "unit", claims, note),
         )
         .select(*PRODUCT_VALUES)
     )

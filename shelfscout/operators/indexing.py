@@ -95,7 +95,7 @@ def postings(documents: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
 def documents_from_postings(entries: DataFrame, listings: DataFrame) -> DataFrame:
     """For every listing, the part of its search document that the given postings hold.
 
-    Short lexemes come first. They are the common ones, so most lookups in a long document end early.
+    Short lexemes come first. They are the common ones, so lookups in a long document end early.
     """
     entry = "struct(length(lexeme), lexeme AS lexemes, positions, weights)"
     held = entries.groupBy("id").agg(F.expr(f"sort_array(collect_list({entry})) AS held"))

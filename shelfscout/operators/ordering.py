@@ -48,7 +48,9 @@ def top_k(
     return shallow.unionByName(_top_by_sort(rows.where(limit > small), group, order, limit))
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each group."""
     return top_k(rows, group, order, 1).drop("pos")
 
@@ -74,7 +76,9 @@ def growing_slices(rows: DataFrame, by: str, pairs: int) -> list[DataFrame]:
 def _top_by_window(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, limit: Column
 ) -> DataFrame:
-    numbered = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    numbered = rows.withColumn(
+        "pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    )
     return numbered.where((F.col("pos") <= k) & (F.col("pos") <= limit))
 
 

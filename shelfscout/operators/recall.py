@@ -102,7 +102,9 @@ def with_match_estimate(
         sample = corpus.documents.where(f"pmod(xxhash64(id), {stride}) = 0")
         counts = match_totals(replace(corpus, documents=sample), batch)
         settled = materialize(counts.where(f"matches >= {ENOUGH_SAMPLED_MATCHES}"))
-        estimates.append(settled.withColumn("matches", F.expr(f"least(matches * {stride}, {size})")))
+        estimates.append(
+            settled.withColumn("matches", F.expr(f"least(matches * {stride}, {size})"))
+        )
         batch = replace(batch, searches=batch.searches.join(settled, "search_key", "left_anti"))
         stride //= SAMPLE_GROWTH
     totals = reduce(DataFrame.unionByName, estimates, match_totals(corpus, batch))

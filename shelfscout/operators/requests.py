@@ -41,8 +41,8 @@ def with_defaults(requests: DataFrame) -> DataFrame:
 
 def normalize_requests(log: DataFrame, *keep: str) -> DataFrame:
     """The distinct requests that have a text, with defaults and any further columns to ``keep``."""
-    asked = log.where(~is_blank(F.col("q"))).select("request_id", "q", "category", "max_hits", *keep)
-    return with_defaults(distinct_requests(asked))
+    requests = log.select("request_id", "q", "category", "max_hits", *keep)
+    return with_defaults(distinct_requests(requests.where(~is_blank(F.col("q")))))
 
 
 def scopes_of(category: Column | str) -> Column:
@@ -96,7 +96,9 @@ def with_query(rows: DataFrame, config: TextConfig) -> DataFrame:
     """
     return (
         rows.withColumn("_items", find_all(fold_lower(or_empty("q")), _ITEM))
-        .withColumns({"_placed": analyze_passages(F.expr(texts), config), "_breaks": F.expr(breaks)})
+        .withColumns(
+            {"_placed": analyze_passages(F.expr(texts), config), "_breaks": F.expr(breaks)}
+        )
         .select(*rows.columns, F.expr(query).alias("query"))
     )
 
@@ -116,8 +118,8 @@ def clause_table(requests: DataFrame, config: TextConfig) -> DataFrame:
 def analyzed_texts(log: DataFrame, config: TextConfig) -> DataFrame:
     """The lexemes and positions of each request's text, read as plain words."""
     requests = distinct_requests(log.select("request_id", "q"))
-    return requests.withColumn("placed", analyze(F.col("q"), config)).select(
-        "request_id", F.col("placed.lexeme").alias("lexemes"), F.col("placed.pos").alias("positions")
+    return requests.withColumn("placed", analyze(F.col("q"), config)).selectExpr(
+        "request_id", "placed.lexeme AS lexemes", "placed.pos AS positions"
     )
 
 
@@ -131,7 +133,7 @@ class Batch:
     requests: DataFrame
     """The given rows, with ``scope`` in place of ``category``, and their ``search_key``."""
     texts: Measured
-    """One row per distinct ``q`` and ``scope``, with its ``search_key`` and greatest ``max_hits``."""
+    """One row per ``q`` and ``scope``, with its ``search_key`` and greatest ``max_hits``."""
     searches: DataFrame
     """One row per ``search_key`` that can match: ``query``, ``scope``, and the limit ``depth``."""
 
@@ -152,7 +154,7 @@ class Batch:
 
 
 def parse_batch(requests: DataFrame, config: TextConfig) -> Batch:
-    """Prepare rows with a text ``q``, and optionally ``category`` and ``max_hits``, for matching."""
+    """Prepare rows with ``q``, and optionally ``category`` and ``max_hits``, for matching."""
     scoped = with_scope(requests).withColumn("q", or_empty("q"))
     limit = F.max("max_hits" if "max_hits" in requests.columns else F.lit(DEFAULT_MAX_HITS))
     parsed = with_query(scoped.groupBy("q", "scope").agg(limit.alias("max_hits")), config)

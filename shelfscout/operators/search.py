@@ -47,7 +47,9 @@ def search(
     spark = requests.sparkSession
     corpus, batch = index.prepare(requests.where("max_hits > 0"))
     found, _ = in_parallel(
-        spark, lambda: best_matches(corpus, batch, ranked), lambda: fallback and index.trigram_counts
+        spark,
+        lambda: best_matches(corpus, batch, ranked),
+        lambda: fallback and index.trigram_counts,
     )
     answered = found.frame.where("pos = 1").selectExpr("search_key", "search_key AS _answered")
     falls_back = fallback and found.totals["answered"] < batch.texts.rows
@@ -73,7 +75,9 @@ def search(
 def with_fallback_key(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Add the number of full-text ``matches``, and the ``search_key`` for typo matching."""
     counted, _ = in_parallel(
-        requests.sparkSession, lambda: with_match_count(index, requests), lambda: index.trigram_counts
+        requests.sparkSession,
+        lambda: with_match_count(index, requests),
+        lambda: index.trigram_counts,
     )
     return counted.withColumn("search_key", fuzzy_key())
 

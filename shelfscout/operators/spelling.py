@@ -39,7 +39,9 @@ def word_corrections(index: SearchIndex, log: DataFrame) -> DataFrame:
     probes = overlap_probes(typed.withColumn("ordered", F.col("typed")), "ordered", share)
     similar = _similar(candidates, probes, "typed", share)
     order = [F.desc("similarity"), F.desc("products"), "correction"]
-    best = first_per_group(similar.select("word", "correction", "similarity", "products"), ["word"], order)
+    best = first_per_group(
+        similar.select("word", "correction", "similarity", "products"), ["word"], order
+    )
     return unknown.join(best, "word", "left").select("word", "requests", "correction", "similarity")
 
 
@@ -58,7 +60,9 @@ def brand_groups(products: DataFrame) -> DataFrame:
     )
     roots = component_roots(_similar_nodes(brands.select("node", "trigrams").distinct()))
     grouped = materialize(
-        brands.join(roots, "node", "left").selectExpr("brand", "products", "nvl(root, node) AS root")
+        brands.join(roots, "node", "left").selectExpr(
+            "brand", "products", "nvl(root, node) AS root"
+        )
     )
     groups = grouped.groupBy("root").agg(
         F.expr("min(struct(-products, brand)).brand AS canonical"), F.expr("count(*) AS spellings")
@@ -106,7 +110,7 @@ def _similar_nodes(nodes: DataFrame) -> DataFrame:
 def _similar(
     rows: DataFrame, probes: Measured, theirs: str, share: Fraction, both_ordered: bool = False
 ) -> DataFrame:
-    """The pairs whose sets ``trigrams`` and ``theirs`` have a ``similarity`` of ``share`` or more."""
+    """The pairs whose sets ``trigrams`` and ``theirs`` reach a ``similarity`` of ``share``."""
     sizes_fit = F.size(theirs) * share.denominator >= F.size("trigrams") * share.numerator
     pairs = overlap_join(rows, probes, sizes_fit, share if both_ordered else None)
     scored = pairs.withColumn("similarity", jaccard(F.col("trigrams"), F.col(theirs)))

@@ -1,5 +1,6 @@
 WITH extents AS (
-    SELECT id, field, text, max(pos) AS extent FROM field_texts JOIN placed USING (text) GROUP BY ALL
+    SELECT id, field, text, max(pos) AS extent
+    FROM field_texts JOIN placed USING (text) GROUP BY ALL
 ), shifted AS (
     SELECT *, sum(extent) OVER (PARTITION BY id ORDER BY field) - extent AS earlier FROM extents
 )

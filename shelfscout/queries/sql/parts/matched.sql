@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT q, grp, id, count(DISTINCT clause) FILTER (NOT negated) AS held, bool_or(negated) AS barred
+    SELECT q, grp, id, count(DISTINCT clause) FILTER (NOT negated) AS held,
+           bool_or(negated) AS barred
     FROM occurrences
     GROUP BY ALL
 )

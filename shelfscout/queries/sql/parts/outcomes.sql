@@ -2,4 +2,5 @@ SELECT r.*, if(tidied = '', 'blank', coalesce(way, 'none')) AS outcome, coalesce
 FROM logged_requests AS r
 LEFT JOIN (SELECT request_id, 'fts' AS way, count(*) AS found FROM request_matches GROUP BY ALL
            UNION ALL
-           SELECT request_id, 'fuzzy', count(*) FROM fuzzy_candidates GROUP BY ALL) USING (request_id)
+           SELECT request_id, 'fuzzy', count(*)
+           FROM fuzzy_candidates GROUP BY ALL) USING (request_id)

@@ -8,6 +8,7 @@ WITH lines AS (
     GROUP BY line_no
 )
 SELECT line_no, source, target,
-       coalesce(fault, if(line_no = max(line_no) OVER (PARTITION BY source), 'active', 'overridden'))
+       coalesce(fault,
+           if(line_no = max(line_no) OVER (PARTITION BY source), 'active', 'overridden'))
            AS status
 FROM lines

@@ -12,6 +12,7 @@ WITH pairs AS (
     FROM (SELECT *, unnest(highs) AS high FROM (SELECT *, unnest(lows) AS low FROM pairs))
     WHERE low <= high
 )
-SELECT q, name, max(len(list_intersect(wanted, run)) / len(list_distinct(wanted || run))) AS similarity
+SELECT q, name,
+       max(len(list_intersect(wanted, run)) / len(list_distinct(wanted || run))) AS similarity
 FROM runs
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH held AS (
     LEFT JOIN (SELECT lexeme, count(*) AS spread FROM held GROUP BY ALL) USING (lexeme)
     GROUP BY ALL
 ), attempts AS (
-    SELECT request_id, category, drops, len(words) - drops AS terms, unnest(words[drops + 1:]) AS lexeme
+    SELECT request_id, category, drops, len(words) - drops AS terms,
+           unnest(words[drops + 1:]) AS lexeme
     FROM (SELECT *, unnest(range(len(words))) AS drops FROM ordered)
 ), satisfied AS (
     SELECT request_id, drops, terms, id

@@ -62,7 +62,7 @@ def parse_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_synonym_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each synonym rule would end if rules were applied again and again, or that it cycles."""
+    """Where each synonym rule would end if rules were applied repeatedly, or that it cycles."""
     return synonyms.resolve_chains(Shop(spark, data_dir).synonym_rules)
 
 

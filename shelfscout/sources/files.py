@@ -53,7 +53,7 @@ class Location:
 
     @contextmanager
     def temporary_child(self) -> Iterator[Location]:
-        """An unused, randomly named place in this folder. What is put there is removed at the end."""
+        """A new, randomly named place in this folder, which is removed at the end."""
         child = Location(self.spark, f"{self.path}/temporary-{uuid.uuid4().hex}")
         try:
             yield child

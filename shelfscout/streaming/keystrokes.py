@@ -22,7 +22,9 @@ WITHDRAWN = "withdrawn_answers"
 
 def timed(keystrokes: DataFrame) -> DataFrame:
     """(request_id, session_id, instant, slot), in microseconds and in slots of one pause."""
-    instants = keystrokes.selectExpr("request_id", "session_id", "unix_micros(requested_at) instant")
+    instants = keystrokes.selectExpr(
+        "request_id", "session_id", "unix_micros(requested_at) instant"
+    )
     slot = f"(instant - pmod(instant, {PAUSE_MICROSECONDS})) DIV {PAUSE_MICROSECONDS}"
     return instants.withColumn("slot", F.expr(slot))
 

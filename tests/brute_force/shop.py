@@ -225,7 +225,8 @@ class ShopModel:
         changes = [
             change
             for change in self.distinct("product_changes", "change_id")
-            if change["op"] == "delete" or (change["op"] in ("insert", "update") and not fault(change))
+            if change["op"] == "delete"
+            or (change["op"] in ("insert", "update") and not fault(change))
         ]
         return sorted(changes, key=lambda change: (change["changed_at"], change["change_id"]))
 
@@ -235,7 +236,10 @@ class ShopModel:
         for change in self.valid_changes:
             products.pop(change["product_id"], None)
             if change["op"] != "delete":
-                products[change["product_id"]] = {"id": change["product_id"], **with_defaults(change)}
+                products[change["product_id"]] = {
+                    "id": change["product_id"],
+                    **with_defaults(change),
+                }
         return Catalog(list(products.values()), self.plain)
 
     @cached_property

@@ -14,7 +14,9 @@ import numpy as np
 from shelfscout.functions.kernels.stemmer import stem
 from shelfscout.functions.text import PLAIN_SPELLINGS
 
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+WHITE_SPACE = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
+)
 WEIGHTS = {"A": Fraction(1), "B": Fraction(2, 5), "C": Fraction(1, 5), "D": Fraction(1, 10)}
 
 

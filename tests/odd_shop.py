@@ -1,4 +1,4 @@
-"""A small shop full of awkward rows. All of it, broken records included, is made up for the tests."""
+"""A small shop full of awkward rows. All of it, broken records too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -131,7 +131,10 @@ ODD_BODIES = [
     f'{{{SOUND}, "price_cents": 1}}, {{}}',
     f'{{{SOUND}, "price_cents": 1}}, {{}}]}}',
     f'{{{SOUND}, "price_cents": 1,}}',
-    *(f'{{{SOUND}, "price_cents": {p}}}' for p in ("2.0", "1e2", '"3"', '""', 2**31, "NaN", "true")),
+    *(
+        f'{{{SOUND}, "price_cents": {p}}}'
+        for p in ("2.0", "1e2", '"3"', '""', 2**31, "NaN", "true")
+    ),
     f'{{{SOUND}, "price_cents": -1}}',
     f'{{{SOUND}, "price_cents": null}}',
     f'{{{SOUND}, "price_cents": 1, "in_stock": "true"}}',
@@ -163,7 +166,13 @@ def arrow_table(name, rows):
 
 def product(id_, name, **values):
     """A product row with plain values wherever none is given."""
-    plain = {"sku": f"S-{id_}", "category": "Dairy", "price_cents": 100, "in_stock": True, "tags": []}
+    plain = {
+        "sku": f"S-{id_}",
+        "category": "Dairy",
+        "price_cents": 100,
+        "in_stock": True,
+        "tags": [],
+    }
     return {"id": id_, **dict.fromkeys(PRODUCT_VALUES), **plain, "name": name, **values}
 
 
@@ -181,7 +190,12 @@ def odd_tables(seed=7):
         "search_requests": _search_log(rng, texts),
         "suggest_requests": _keystrokes(rng),
         "relevance_labels": [
-            (n, rng.choice(texts[1:]), rng.choice([*ids[:30], -999]), rng.choice([None, 0, 0, 1, 2, 3]))
+            (
+                n,
+                rng.choice(texts[1:]),
+                rng.choice([*ids[:30], -999]),
+                rng.choice([None, 0, 0, 1, 2, 3]),
+            )
             for n in range(1500)
         ],
         "probe_terms": [(BIG + n, text) for n, text in enumerate([*texts, "milk", "milk"])],

@@ -18,7 +18,9 @@ def test_every_character_folds_by_its_decomposition(spark):
     characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(characters[i : i + 500]) for i in range(0, len(characters), 500)]
     once = text.fold(F.col("value"))
-    found = spark.createDataFrame(texts, "string").select(once.alias("a"), text.fold(once).alias("b"))
+    found = spark.createDataFrame(texts, "string").select(
+        once.alias("a"), text.fold(once).alias("b")
+    )
     assert_rows(found, [(T.fold(original),) * 2 for original in texts])
 
 
@@ -46,14 +48,17 @@ def test_patterns_agree_with_like(spark):
     expected = [(n, t, *(T.like(n, f"{lead}{t}%") for lead in tests)) for n, t in cases]
     assert_rows(found.drop("pattern"), expected)
     sizes = (1, 3)
-    anchored = F.array_contains(patterns.grams("name", sizes), patterns.anchor_gram("pattern", sizes))
+    anchored = F.array_contains(
+        patterns.grams("name", sizes), patterns.anchor_gram("pattern", sizes)
+    )
     assert found.where(F.col("fits_inside") & ~anchored).isEmpty()
 
 
 def test_special_forms(frame):
     # The addresses are made up for the test.
     description = (
-        "See https://shop.example/a?b=1, www.shop.example or (shop.example); mail care@shop.example."
+        "See https://shop.example/a?b=1, www.shop.example or (shop.example);"
+        " mail care@shop.example."
         " <b class='x'>New</b> &amp; kept at -18 or +2.5, in docs/care.pdf since v2.0.1."
         " A 2-in-1 4-pack of 250g. Plain: sugar-free 1.8% 10-12 e.g. x-ray a < b"
     )

@@ -8,7 +8,12 @@ from shelfscout.queries import catalog
 from shelfscout.queries.inputs import Shop
 from tests.comparing import assert_rows, records, settings
 
-KIND = {"units": ["1 l", "2 l"], "price_min": 0.29, "price_max": 0.32, "claims": ["a", "b", "c", "a"]}
+KIND = {
+    "units": ["1 l", "2 l"],
+    "price_min": 0.29,
+    "price_max": 0.32,
+    "claims": ["a", "b", "c", "a"],
+}
 SHELF = {
     "category": "Dairy",
     "brands": ["Plain"],
@@ -53,12 +58,23 @@ def test_products_follow_their_archetypes(vocabulary):
 
 def test_draws_have_their_chances(vocabulary):
     products = records(generate_products(vocabulary))
-    names = {"Milk": 2, "Kefir": 2, "Big Milk": 1, "Big Kefir": 1, "Organic Milk": 1, "Organic Kefir": 1}
-    per_shelf = {(f"Shelf {n}", name): share / 24 for n in range(3) for name, share in names.items()}
+    names = {
+        "Milk": 2,
+        "Kefir": 2,
+        "Big Milk": 1,
+        "Big Kefir": 1,
+        "Organic Milk": 1,
+        "Organic Kefir": 1,
+    }
+    per_shelf = {
+        (f"Shelf {n}", name): share / 24 for n in range(3) for name, share in names.items()
+    }
     assert_drawn(((p["subcategory"], p["name"]) for p in products), per_shelf)
     assert_drawn((p["price_cents"] for p in products), dict.fromkeys(range(29, 33), 1 / 4))
     assert_drawn((p["in_stock"] for p in products), {True: 0.92, False: 0.08})
-    assert_drawn((p["brand"] for p in products if "organic" in p["tags"]), {"Green": 0.4, "Plain": 0.6})
+    assert_drawn(
+        (p["brand"] for p in products if "organic" in p["tags"]), {"Green": 0.4, "Plain": 0.6}
+    )
     claims = {(count, first): 1 / 9 for count in (1, 2, 3) for first in "abc"}
     assert_drawn(((len(claims_of(p)), claims_of(p)[0]) for p in products), claims)
 

@@ -45,7 +45,9 @@ def test_stemmer_agrees_with_its_sql_definition():
 
 
 phrases = st.lists(st.sampled_from("xyz"), min_size=1, max_size=3).map(tuple)
-passages = st.lists(st.lists(st.sampled_from("x y z the x-y the-z".split()), max_size=6), max_size=4)
+passages = st.lists(
+    st.lists(st.sampled_from("x y z the x-y the-z".split()), max_size=6), max_size=4
+)
 
 
 @thorough
@@ -64,7 +66,12 @@ def test_positions_and_synonyms(rows, rules):
 
 
 def ranks(pairs):
-    term = [("grp", "int32"), ("shift", "int32"), ("at", pa.list_(pa.int32())), ("weights", "string")]
+    term = [
+        ("grp", "int32"),
+        ("shift", "int32"),
+        ("at", pa.list_(pa.int32())),
+        ("weights", "string"),
+    ]
     located = [
         [
             (grp, shift, document.positions.get(lexeme), document.weights(lexeme) or None)

@@ -24,7 +24,9 @@ def test_field_weights_solve_the_ridge_problem(run, shop):
     for (q, id_), gain in shop.gains.items():
         held = [shop.catalog.documents[id_].weights(lexeme) for lexeme in shop.plain.lexemes(q)]
         if held:
-            rows.append([1, *(np.mean([letter in weights for weights in held]) for letter in "ABCD")])
+            rows.append(
+                [1, *(np.mean([letter in weights for weights in held]) for letter in "ABCD")]
+            )
             gains.append(gain)
     best, *_ = np.linalg.lstsq(np.vstack([rows, np.eye(5)]), [*gains, 0, 0, 0, 0, 0])
     found = run(models.learn_field_weights).collect()
@@ -34,7 +36,9 @@ def test_field_weights_solve_the_ridge_problem(run, shop):
 
 
 def test_relevance_model_orders_held_out_pairs_without_seeing_their_grades(sample, sample_shop):
-    found = records(relevance.score_held_out_pairs(sample.graded_pairs, sample.config, sample.store))
+    found = records(
+        relevance.score_held_out_pairs(sample.graded_pairs, sample.config, sample.store)
+    )
     expected = {pair: gain >= 2 for pair, gain in sample_shop.gains.items() if pair[1] % 5 == 0}
     assert {(row["q"], row["product_id"]): row["relevant"] for row in found} == expected
     good, bad = ([r["score"] for r in found if r["relevant"] is kind] for kind in (True, False))

@@ -80,7 +80,15 @@ def test_sampled_match_estimates_are_close(spark, sample_shop):
     shop = Shop(spark, sample_shop.folder)
     copies = shop.products.withColumn("id", F.expr("explode(sequence(id * 8, id * 8 + 7))"))
     shop.products = copies
-    texts = ["quillowby", "-cheese", "may contain", "cheese or milk or organic", "tofu", "zzz", "the"]
+    texts = [
+        "quillowby",
+        "-cheese",
+        "may contain",
+        "cheese or milk or organic",
+        "tofu",
+        "zzz",
+        "the",
+    ]
     requests = spark.createDataFrame([(q,) for q in texts], "q string")
     found = with_match_estimate(shop.index, requests, smallest_sample=100).collect()
     true = {q: 8 * len(sample_shop.catalog.matching(q)) for q in texts}

@@ -80,7 +80,13 @@ def test_index_files_hold_separate_ranges_of_lexemes(spark, tables, store, shop)
 
 @pytest.mark.parametrize(
     ("q", "category"),
-    [('"cream cheese" -tea', "Dairy"), ("-milk", None), ("choclate", None), ("the", None), (" ", "")],
+    [
+        ('"cream cheese" -tea', "Dairy"),
+        ("-milk", None),
+        ("choclate", None),
+        ("the", None),
+        (" ", ""),
+    ],
 )
 def test_single_request(index, shop, q, category):
     request = {"request_id": 1, "q": q, "category": category, "max_hits": 5}
@@ -150,7 +156,8 @@ def test_merging_a_delivery_twice_changes_nothing(tables, store, shop, stop_befo
     stop_before_publishing(lambda: loading.upsert(store, delivery))
     assert_rows(StoredIndex(store.snapshot()).products, shop.products)
     once = records(loading.upsert(store, delivery))
-    assert {row.action for row in loading.upsert(store, delivery).collect()} == {"kept", "unchanged"}
+    again = loading.upsert(store, delivery).collect()
+    assert {row.action for row in again} == {"kept", "unchanged"}
     assert_rows(StoredIndex(store.snapshot()).products, once)
 
 

@@ -43,7 +43,9 @@ def test_apply_synonyms(run, shop):
 
 def test_analyze_text(run, shop):
     placed = {request["request_id"]: shop.plain.analyze(request["q"]) for request in shop.log}
-    expected = [(id_, [p[1] for p in found], [p[0] for p in found]) for id_, found in placed.items()]
+    expected = [
+        (id_, [p[1] for p in found], [p[0] for p in found]) for id_, found in placed.items()
+    ]
     assert_rows(run(text.analyze_text), expected)
 
 
