@@ -46,11 +46,8 @@ def search(
     """
     spark = requests.sparkSession
     corpus, batch = index.prepare(requests.where("max_hits > 0"))
-    found, _ = in_parallel(
-        spark,
-        lambda: best_matches(corpus, batch, ranked),
-        lambda: fallback and index.trigram_counts,
-    )
+    name_tables = [lambda: index.trigram_counts] if fallback else []
+    found, *_ = in_parallel(spark, lambda: best_matches(corpus, batch, ranked), *name_tables)
     answered = found.frame.where("pos = 1").selectExpr("search_key", "search_key AS _answered")
     falls_back = fallback and found.totals["answered"] < batch.texts.rows
 

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.analysis import lexeme_of
-from shelfscout.functions.text import fold, tokens
+from shelfscout.functions.text import WORD, find_all, fold, fold_lower, tokens
 from shelfscout.functions.trigrams import jaccard, padded_words, trigram_set
 from shelfscout.operators.components import component_roots
 from shelfscout.operators.index import SearchIndex
 from shelfscout.operators.indexing import vocabulary
 from shelfscout.operators.joins import look_up, rarest_first, verify
-from shelfscout.operators.ordering import first_per_group
+from shelfscout.operators.matching import with_match_count
+from shelfscout.operators.ordering import first_per_group, in_order
 from shelfscout.operators.overlap import overlap_join, overlap_probes
-from shelfscout.operators.requests import digest, distinct_requests
+from shelfscout.operators.requests import digest, distinct_requests, normalize_requests
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
 
@@ -45,6 +46,29 @@ def word_corrections(index: SearchIndex, log: DataFrame) -> DataFrame:
     return unknown.join(best, "word", "left").select("word", "requests", "correction", "similarity")
 
 
+def corrected_requests(index: SearchIndex, log: DataFrame) -> DataFrame:
+    """(request_id, suggestion, matches) for failed requests that :func:`word_corrections` rescue.
+
+    The suggestion is the folded text with its unknown words replaced and its syntax kept.
+    ``matches`` is the number of products that it finds in the request's category.
+    """
+    failed = materialize(with_match_count(index, normalize_requests(log)).where("matches = 0"))
+    pieces = F.posexplode(find_all(fold_lower(F.col("q")), rf"{WORD}|[^\p{{L}}\p{{N}}]++"))
+    typed = failed.select("q").distinct().select("q", pieces.alias("pos", "word"))
+    rewritten = F.array_join(in_order(F.coalesce("correction", "word")), "")
+    suggestions = (
+        look_up(typed, word_corrections(index, failed), ["word"])
+        .groupBy("q")
+        .agg(rewritten.alias("suggestion"), F.count("correction").alias("corrected"))
+        .where("corrected > 0")
+    )
+    retried = look_up(failed, suggestions, ["q"], "inner").selectExpr(
+        "request_id", "suggestion AS q", "scope AS category"
+    )
+    rescued = with_match_count(index, retried).where("matches > 0")
+    return rescued.selectExpr("request_id", "q AS suggestion", "matches")
+
+
 def brand_groups(products: DataFrame) -> DataFrame:
     """(brand, canonical, products, spellings), grouping brands linked by chains of similar ones.
 

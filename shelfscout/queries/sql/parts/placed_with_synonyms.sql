@@ -9,7 +9,9 @@ WITH RECURSIVE rule_terms AS (
     GROUP BY ALL
     HAVING count(*) = len(source)
 ), taken (text, fit) AS (
-    SELECT text, arg_min({low: low, high: high, target: target}, (low, -high)) FROM fits GROUP BY text
+    SELECT text, arg_min({low: low, high: high, target: target}, (low, -high))
+    FROM fits
+    GROUP BY text
     UNION ALL
     SELECT text, arg_min({low: low, high: high, target: target}, (low, -high))
     FROM taken JOIN fits USING (text)
@@ -17,7 +19,8 @@ WITH RECURSIVE rule_terms AS (
     GROUP BY text
 ), slots AS (
     SELECT text, pos, 0 AS n, lexeme
-    FROM lexed_tokens AS t ANTI JOIN taken ON t.text = taken.text AND pos >= fit.low AND pos < fit.high
+    FROM lexed_tokens AS t
+    ANTI JOIN taken ON t.text = taken.text AND pos >= fit.low AND pos < fit.high
     UNION ALL
     SELECT text, fit.low, n, lexeme FROM taken, unnest(fit.target) WITH ORDINALITY AS t (lexeme, n)
 )
