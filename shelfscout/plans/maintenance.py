@@ -73,6 +73,7 @@ def merge_changes(
         lambda: catalog.write_catalog(draft, merged, config or TextConfig(), tables),
         lambda: draft.write(INVALID_CHANGES, editing.invalid_changes(changes)),
     )
+    settle_edits(draft, editing.valid_edits(changes))
     return StoredIndex(draft.publish())
 
 
@@ -107,11 +108,7 @@ def add_increment(draft: Draft, changes: DataFrame, daily: bool = False) -> None
 
 
 def compact(store: Store) -> StoredIndex:
-    """Merge all increments into a new version of the tables, without analysing any text again.
-
-    The version of every edited product is kept, so that a late change still cannot undo a newer
-    one or revive a deleted product.
-    """
+    """Merge all increments into a new version of the tables, without analysing any text again."""
     draft = store.draft()
     index = StoredIndex(draft.base)
     if not index.pending_increments:
@@ -123,12 +120,23 @@ def compact(store: Store) -> StoredIndex:
     in_parallel(
         store.spark,
         *(partial(rewrite, table) for table in index.stored_tables),
-        lambda: draft.write(SETTLED_EDITS, editing.latest_edits(_versions(draft.base))),
+        lambda: settle_edits(draft),
     )
     draft.forget(*map(increments_of, catalog.TABLES))
     return StoredIndex(draft.publish())
 
 
+def settle_edits(draft: Draft, edits: DataFrame | None = None) -> None:
+    """Remember each product's latest edit, by default of those that the catalogue has seen.
+
+    After its tables are rewritten, a late change thus still cannot undo a newer one or revive a
+    deleted product.
+    """
+    known = _versions(draft.base) if edits is None else edits.select(*_VERSION)
+    if known is not None:
+        draft.write(SETTLED_EDITS, editing.latest_edits(known))
+
+
 def publish_delta(store: Store, changes: DataFrame) -> DataFrame:
     """Store beside the inverted index the entries that the changes add, remove or alter.
 

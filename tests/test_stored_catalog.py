@@ -144,6 +144,13 @@ def test_increments_and_compaction_equal_a_fresh_build(
     assert store.snapshot().read(maintenance.INVALID_CHANGES).count() == invalid
 
 
+def test_old_changes_stay_without_effect_after_a_rewrite(tables, store):
+    changes = tables.read("product_changes")
+    maintenance.merge_changes(store, tables.products, changes)
+    merged = records(loading.upsert(store, tables.read("catalog_records")))
+    assert_rows(maintenance.apply_changes(store, changes).products, merged)
+
+
 def test_a_delta_turns_the_old_index_into_the_new(tables, store, shop):
     old = maintenance.build(store, tables.products, tables.config, {"postings"}).table("postings")
     delta = maintenance.publish_delta(store, tables.read("product_changes"))
