@@ -18,6 +18,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._fs.exists(self._path)

@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfscout import tuning
 from shelfscout.sources.files import Location
@@ -88,11 +88,13 @@ class Measured:
         return spread(self.frame, self.size, *by)
 
 
-def measure(frame: DataFrame, **totals: Column) -> Measured:
-    """Materialize the frame, and take its size and the given aggregates on the way."""
+def measure(
+    frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **totals: Column
+) -> Measured:
+    """Store the frame with ``keep``, and take its size and the given aggregates on the way."""
     observation = Observation()
     totals = {"rows": F.count("*"), "size": F.sum(_row_bytes(frame.schema)), **totals}
-    frame = materialize(frame.observe(observation, *(v.alias(k) for k, v in totals.items())))
+    frame = keep(frame.observe(observation, *(v.alias(k) for k, v in totals.items())))
     found = observation.get
     return Measured(frame, found["rows"], found["size"] or 0, found)
 
@@ -101,13 +103,24 @@ def _row_bytes(schema: StructType) -> Column:
     """A generous estimate of the bytes that a row takes in memory."""
     parts = [f"{16 * (len(schema) + 1)}L"]
     for column in schema:
-        if isinstance(column.dataType, StringType):
-            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, (ArrayType, StructType)):
-            parts.append(f"coalesce(3L * octet_length(to_json(`{column.name}`)), 0)")
+        name, kind = f"`{column.name}`", column.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            parts.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, ArrayType) and (width := _fixed_bytes(kind.elementType)):
+            parts.append(f"coalesce({width}L * array_size({name}), 0)")
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            parts.append(f"coalesce(3L * octet_length(to_json({name})), 0)")
     return F.expr(" + ".join(parts))
 
 
+def _fixed_bytes(kind: DataType) -> int:
+    """The bytes that a list element of this type takes, or 0 if they vary."""
+    if isinstance(kind, StructType):
+        widths = [_fixed_bytes(field.dataType) for field in kind]
+        return 16 + sum(widths) if all(widths) else 0
+    return 0 if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)) else 8
+
+
 @cache
 def _local_root() -> str:
     folder = tempfile.mkdtemp(prefix="shelfscout-")
