@@ -46,14 +46,18 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
-    total, text_bytes = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    total, unnamed, text_bytes = documents.agg(
+        F.count("*"), F.count_if(F.isnull("doc_id")), F.sum(F.octet_length("text"))
+    ).first()
     buckets = max(math.ceil(((text_bytes or 0) + total * _ROW_BYTES) / bucket_bytes), shards)
-    key = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    scattered = documents.select(
-        F.pmod(key, F.lit(buckets)).cast("int").alias("bucket"), F.struct("*").alias("row")
+    # Where every row has an id, buckets can be counted without reading any text.
+    stand_in = [F.when(F.isnull("doc_id"), F.col("text"))] if unnamed else []
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", *stand_in), F.lit(buckets)).cast("int")
+    scattered = documents.select(bucket.alias("bucket"), F.struct("*").alias("row"))
+    in_bucket = Window.partitionBy("bucket").orderBy("row.doc_id", F.xxhash64("row.text"))
+    numbered = scattered.repartitionById(buckets, "bucket").withColumn(
+        "arrival", F.row_number().over(in_bucket) - 1
     )
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("row.doc_id", "row.text"))
-    numbered = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival - 1)
     orders = _bucket_orders(scattered, buckets, seed)
     position = F.col("rows_before") + F.col("places")[F.col("arrival")]
     placed = numbered.join(orders.hint("merge"), "bucket").select("row", position.alias("position"))
