@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfscout.llm import decontamination, mixing, personal_data, quality, sharding
 from shelfscout.llm.columns import utf8
+from shelfscout.llm.near_duplicates import near_duplicate_classes
+from shelfscout.llm.suffix_arrays import remove_repeated_bytes
+from shelfscout.llm.suffix_trees import remove_repeated_passages
 from shelfscout.llm.tables import read_corpus_table
 from shelfscout.sources.scratch import scratch_folder
 
@@ -27,6 +30,29 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, *quality.VERDICT)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur twice."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def suffix_tree_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier documents."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and its number of links."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to shuffled shards of equal row counts, and list what the files hold."""
     documents = read_corpus_table(spark, data_dir, "documents")
