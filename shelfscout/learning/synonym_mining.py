@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfscout.config import TextConfig
 from shelfscout.functions.analysis import analyze
 from shelfscout.functions.text import WORD, find_all, fold_lower
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.joins import look_up
 from shelfscout.operators.matching import with_match_count
 from shelfscout.operators.ordering import first_per_group
@@ -28,7 +28,7 @@ MIN_CONFIDENCE = 0.5
 EVIDENCE_ORDER = ("reformulation", "tag", "spelling")
 
 
-def propose_rules(index: SearchIndex, log: DataFrame, current: TextConfig) -> DataFrame:
+def propose_rules(index: CatalogTables, log: DataFrame, current: TextConfig) -> DataFrame:
     """(source, target, evidence, support, confidence), at most one rule per source.
 
     Evidence is a 'reformulation' (sessions replaced these words after a miss), a 'tag' (shoppers
@@ -73,7 +73,7 @@ def publish_rules(rules: DataFrame, store: Store) -> DataFrame:
     return stored
 
 
-def _from_reformulations(index: SearchIndex, log: DataFrame) -> DataFrame:
+def _from_reformulations(index: CatalogTables, log: DataFrame) -> DataFrame:
     """The words that differ between a failed text and the next one."""
     before, after = _words("failed_text"), _words("next_text")
     swaps = reformulations(index, log).select(
@@ -97,7 +97,7 @@ def _from_tags(products: DataFrame, log: DataFrame) -> DataFrame:
     return _with_vote_shares(tagged).drop("votes").join(typed, "source")
 
 
-def _from_spelling(index: SearchIndex, log: DataFrame) -> DataFrame:
+def _from_spelling(index: CatalogTables, log: DataFrame) -> DataFrame:
     return word_corrections(index, log).selectExpr(
         "word AS source", "correction AS target", "requests AS support", "similarity AS confidence"
     )

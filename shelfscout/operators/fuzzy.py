@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.trigrams import padded_words, trigram_set, word_similarity
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.joins import fan_out_join, rarest_first, verify
 from shelfscout.operators.ordering import growing_slices, top_k
 from shelfscout.operators.overlap import overlap_bound, overlap_join, overlap_probes, raise_overlap
@@ -31,14 +31,14 @@ def fuzzy_key() -> Column:
     return digest(padded_words(F.col("q")).alias("text"), "scope")
 
 
-def similar_names(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def similar_names(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Every row of the name table that resembles a search, with the similarity as ``rank``."""
     probes = _probes(index, requests)
     return _score(index.names_for(probes), probes, in_scope())
 
 
 def best_names(
-    index: SearchIndex, requests: DataFrame, deepest: int, approximate: bool = False
+    index: CatalogTables, requests: DataFrame, deepest: int, approximate: bool = False
 ) -> DataFrame:
     """Enough of the best :func:`similar_names` to fill each search, numbered by ``pos``.
 
@@ -68,7 +68,7 @@ def best_names(
 
 
 def similar_products(
-    index: SearchIndex, requests: DataFrame, deepest: int, approximate: bool = False
+    index: CatalogTables, requests: DataFrame, deepest: int, approximate: bool = False
 ) -> DataFrame:
     """The best typo-tolerant hits of each search: (search_key, pos, id, rank, source).
 
@@ -89,7 +89,7 @@ def similar_products(
     return best.selectExpr("search_key", "pos", "id", "rank", "'fuzzy' AS source")
 
 
-def names_like_terms(index: SearchIndex, terms: DataFrame) -> DataFrame:
+def names_like_terms(index: CatalogTables, terms: DataFrame) -> DataFrame:
     """All (term_id, name, similarity) where a distinct product name resembles a standing term."""
     requests = with_scope(terms.selectExpr("term_id", "term AS q", "0 AS max_hits"))
     names = similar_names(index, requests).select("search_key", "name", "rank").distinct()
@@ -98,7 +98,7 @@ def names_like_terms(index: SearchIndex, terms: DataFrame) -> DataFrame:
     return found.selectExpr("term_id", "name", "rank AS similarity")
 
 
-def _probes(index: SearchIndex, requests: DataFrame) -> Measured:
+def _probes(index: CatalogTables, requests: DataFrame) -> Measured:
     searches = (
         requests.groupBy(padded_words(F.col("q")).alias("text"), "scope")
         .agg(F.max("max_hits").alias("depth"))

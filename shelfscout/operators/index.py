@@ -32,10 +32,10 @@ class Corpus:
         return cls(documents, materialize(indexing.lexeme_counts(documents)))
 
 
-class SearchIndex:
+class CatalogTables:
     """Derives the search tables from a product table, each once and only when it is needed.
 
-    :class:`shelfscout.plans.catalog.StoredIndex` serves the same tables from a store.
+    :class:`shelfscout.plans.stored_index.StoredIndex` serves the same tables from a store.
     """
 
     def __init__(self, products: DataFrame, config: TextConfig | None = None):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import query as Q
 from shelfscout.operators.containment import BULKY_COLUMNS, containment_join, containment_probes
-from shelfscout.operators.index import Corpus, SearchIndex
+from shelfscout.operators.index import CatalogTables, Corpus
 from shelfscout.operators.joins import fan_out_join, look_up, verify
 from shelfscout.operators.requests import Batch, scopes_of, with_phrase, with_scope
 from shelfscout.parallel import in_parallel
@@ -58,7 +58,7 @@ def match_batch(corpus: Corpus, batch: Batch, ranked: bool = False) -> DataFrame
     return fan_out_join(matching_pairs(corpus.documents, probes, ranked), requests, ["search_key"])
 
 
-def match_terms(index: SearchIndex, terms: DataFrame, ranked: bool = False) -> DataFrame:
+def match_terms(index: CatalogTables, terms: DataFrame, ranked: bool = False) -> DataFrame:
     """All (term_id, id), and if asked the ``rank``, where a product matches a standing term."""
     corpus, batch = index.prepare(terms.selectExpr("term_id", "term AS q"))
     found = match_batch(corpus, batch, ranked).select("term_id", "id", "rank")
@@ -97,14 +97,14 @@ def match_totals(corpus: Corpus, batch: Batch) -> DataFrame:
     return match_counts(corpus, batch).groupBy("search_key").agg(F.sum("matches").alias("matches"))
 
 
-def with_match_count(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def with_match_count(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Add ``matches``, the number of matching products in each request's ``scope``."""
     corpus, batch = index.prepare(requests)
     totals = match_totals(corpus, batch)
     return look_up(batch.requests, totals, ["search_key"]).fillna({"matches": 0}).drop("search_key")
 
 
-def category_facets(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def category_facets(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Each request's matches per category, whatever its own filter and limit."""
     corpus, batch = index.prepare(requests.select("request_id", "q"))
     counts, keys = in_parallel(
@@ -116,7 +116,7 @@ def category_facets(index: SearchIndex, requests: DataFrame) -> DataFrame:
     return facets.select("request_id", "category", "matches", "in_stock_matches")
 
 
-def phrase_occurrences(index: SearchIndex, terms: DataFrame) -> DataFrame:
+def phrase_occurrences(index: CatalogTables, terms: DataFrame) -> DataFrame:
     """Where each term, read as one exact phrase, starts in each product, and if within its name."""
     phrases = with_phrase(terms.selectExpr("term_id AS search_key", "term AS q"), index.config)
     probes = containment_probes(

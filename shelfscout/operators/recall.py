@@ -12,7 +12,7 @@ from shelfscout.config import TextConfig
 from shelfscout.functions import query as Q
 from shelfscout.functions.analysis import analyze
 from shelfscout.operators.containment import containment_join, containment_probes
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import search_documents
 from shelfscout.operators.joins import look_up, rarest_first
 from shelfscout.operators.matching import match_totals
@@ -40,7 +40,7 @@ def hidden_tags(products: DataFrame, config: TextConfig) -> DataFrame:
     )
 
 
-def relax_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def relax_requests(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """(request_id, kept, dropped, matches) for the requests whose words no product has together.
 
     Lexemes are dropped from the rarest on until some product in the request's scope has the rest.
@@ -85,7 +85,7 @@ def relax_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
 
 
 def with_match_estimate(
-    index: SearchIndex, requests: DataFrame, smallest_sample: int = SMALLEST_SAMPLE
+    index: CatalogTables, requests: DataFrame, smallest_sample: int = SMALLEST_SAMPLE
 ) -> DataFrame:
     """Add ``estimate``, about how many products match each request within its scope.
 

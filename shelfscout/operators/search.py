@@ -17,7 +17,7 @@ from shelfscout.functions.query import scoring_terms
 from shelfscout.functions.text import is_blank, or_empty
 from shelfscout.operators.excerpts import ExcerptOptions, with_description_words, with_excerpt
 from shelfscout.operators.fuzzy import fuzzy_key, similar_products
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.joins import fan_out_join, look_up
 from shelfscout.operators.matching import with_match_count
 from shelfscout.operators.ordering import in_order
@@ -31,7 +31,7 @@ RESPONSE_LIMIT = 24
 
 
 def search(
-    index: SearchIndex,
+    index: CatalogTables,
     requests: DataFrame,
     columns: Sequence[str] = HIT_COLUMNS,
     excerpt: ExcerptOptions | None = None,
@@ -69,7 +69,7 @@ def search(
     return _hand_out(*in_parallel(spark, dressed_hits, routed_requests))
 
 
-def with_fallback_key(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def with_fallback_key(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Add the number of full-text ``matches``, and the ``search_key`` for typo matching."""
     counted, _ = in_parallel(
         requests.sparkSession,
@@ -80,7 +80,7 @@ def with_fallback_key(index: SearchIndex, requests: DataFrame) -> DataFrame:
 
 
 def fallback_hits(
-    index: SearchIndex, requests: DataFrame, columns: Sequence[str] = (), approximate: bool = False
+    index: CatalogTables, requests: DataFrame, columns: Sequence[str] = (), approximate: bool = False
 ) -> DataFrame:
     """Only the typo-tolerant hits, for the requests that full-text search leaves empty."""
     counted = with_fallback_key(index, requests.where("max_hits > 0"))
@@ -89,7 +89,7 @@ def fallback_hits(
     return _hand_out(_with_products(index, hits, columns), missed)
 
 
-def responses(index: SearchIndex, log: DataFrame, limit: int = RESPONSE_LIMIT) -> DataFrame:
+def responses(index: CatalogTables, log: DataFrame, limit: int = RESPONSE_LIMIT) -> DataFrame:
     """The search endpoint's answer to every request of a raw log, blank ones included.
 
     Returns (request_id, hit_count, ids, response), the last being JSON of ``count`` and ``hits``.
@@ -116,14 +116,14 @@ def responses(index: SearchIndex, log: DataFrame, limit: int = RESPONSE_LIMIT) -
     )
 
 
-def _with_products(index: SearchIndex, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_products(index: CatalogTables, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return hits
     return index.products.select("id", *columns).join(measure(hits).join_side, "id")
 
 
 def _with_snippets(
-    index: SearchIndex,
+    index: CatalogTables,
     hits: DataFrame,
     columns: Sequence[str],
     batch: Batch,

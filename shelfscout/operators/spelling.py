@@ -11,7 +11,7 @@ from shelfscout.functions.analysis import lexeme_of
 from shelfscout.functions.text import WORD, find_all, fold, fold_lower, tokens
 from shelfscout.functions.trigrams import jaccard, padded_words, trigram_set
 from shelfscout.operators.components import component_roots
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import vocabulary
 from shelfscout.operators.joins import look_up, rarest_first, verify
 from shelfscout.operators.matching import with_match_count
@@ -25,7 +25,7 @@ MIN_CORRECTION_SIMILARITY = Fraction(2, 5)
 MIN_BRAND_SIMILARITY = Fraction(7, 10)
 
 
-def word_corrections(index: SearchIndex, log: DataFrame) -> DataFrame:
+def word_corrections(index: CatalogTables, log: DataFrame) -> DataFrame:
     """(word, requests, correction, similarity) for each typed word that no product has.
 
     The correction is the most similar word of any product name, if it is similar enough. Ties go
@@ -46,7 +46,7 @@ def word_corrections(index: SearchIndex, log: DataFrame) -> DataFrame:
     return unknown.join(best, "word", "left").select("word", "requests", "correction", "similarity")
 
 
-def corrected_requests(index: SearchIndex, log: DataFrame) -> DataFrame:
+def corrected_requests(index: CatalogTables, log: DataFrame) -> DataFrame:
     """(request_id, suggestion, matches) for failed requests that :func:`word_corrections` rescue.
 
     The suggestion is the folded text with its unknown words replaced and its syntax kept.
@@ -94,7 +94,7 @@ def brand_groups(products: DataFrame) -> DataFrame:
     return look_up(grouped, groups, ["root"]).select("brand", "canonical", "products", "spellings")
 
 
-def _unknown_words(index: SearchIndex, log: DataFrame) -> DataFrame:
+def _unknown_words(index: CatalogTables, log: DataFrame) -> DataFrame:
     typed = (
         distinct_requests(log.select("request_id", "q"))
         .select(_letter_words("q").alias("word"))
@@ -107,7 +107,7 @@ def _unknown_words(index: SearchIndex, log: DataFrame) -> DataFrame:
     return materialize(typed.join(known, "lexeme", "left_anti"))
 
 
-def _name_words(index: SearchIndex) -> DataFrame:
+def _name_words(index: CatalogTables) -> DataFrame:
     words = measure(
         index.names.select(_letter_words("name").alias("correction"), "products")
         .groupBy("correction")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import patterns
 from shelfscout.functions.text import ALPHANUMERIC_RUN, find_all, fold_lower, is_blank
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import name_dictionary
 from shelfscout.operators.joins import fan_out_join, look_up, probe_join
 from shelfscout.operators.ordering import in_order, top_k
@@ -20,7 +20,7 @@ GRAM_SIZES = (1, 2, 3, 5, 8)
 LONGEST_PRECOMPUTED = 4
 
 
-def suggest(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def suggest(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """One row per request (``prefix``, ``max_hits``) and name, adding ``pos``, ``name``, ``tier``.
 
     Tier 0 is a name that starts with the text, 1 a word start after a space and 2 any other place.
@@ -31,7 +31,7 @@ def suggest(index: SearchIndex, requests: DataFrame) -> DataFrame:
     return found.where("pos <= max_hits").select(*requests.columns, "pos", "name", "tier")
 
 
-def with_suggestions(index: SearchIndex, requests: DataFrame) -> DataFrame:
+def with_suggestions(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Add ``names``, the possibly empty list of each request's suggestions."""
     asked = _with_typed(requests)
     lists = _best_names(index, asked).groupBy("typed").agg(in_order("name").alias("names"))
@@ -39,7 +39,7 @@ def with_suggestions(index: SearchIndex, requests: DataFrame) -> DataFrame:
     return look_up(asked, lists, ["typed"]).selectExpr(*requests.columns, names)
 
 
-def precomputed_suggestions(index: SearchIndex, longest: int = LONGEST_PRECOMPUTED) -> DataFrame:
+def precomputed_suggestions(index: CatalogTables, longest: int = LONGEST_PRECOMPUTED) -> DataFrame:
     """(typed, names, candidates) for every word start of up to ``longest`` characters."""
     names = name_dictionary(index.names)
     words = names.select(F.explode(find_all(F.col("folded"), ALPHANUMERIC_RUN)).alias("word"))
@@ -60,7 +60,7 @@ def _with_typed(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"max_hits": limit, "typed": typed})
 
 
-def _best_names(index: SearchIndex, asked: DataFrame) -> DataFrame:
+def _best_names(index: CatalogTables, asked: DataFrame) -> DataFrame:
     texts = asked.where("typed IS NOT NULL").groupBy("typed").agg(F.max("max_hits").alias("depth"))
     keys = {
         "key": patterns.anchor_gram("pattern", GRAM_SIZES),

@@ -13,7 +13,7 @@ from shelfscout.config import TextConfig
 from shelfscout.functions.analysis import analyze_passages
 from shelfscout.functions.text import tokens
 from shelfscout.operators.comparison import compare_matches
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.matching import match_batch
 from shelfscout.operators.requests import parse_batch
 from shelfscout.parallel import in_parallel
@@ -137,8 +137,8 @@ def _match_setups(
     requests = terms.selectExpr("term_id", "term AS q")
     plain_corpus, corpus, plain_batch, batch = in_parallel(
         spark,
-        lambda: SearchIndex(products, plain).corpus,
-        lambda: SearchIndex(products, config).corpus,
+        lambda: CatalogTables(products, plain).corpus,
+        lambda: CatalogTables(products, config).corpus,
         lambda: parse_batch(requests, plain),
         lambda: parse_batch(requests, config),
     )

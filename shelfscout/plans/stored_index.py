@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscout.config import ConfigMismatchError, TextConfig
 from shelfscout.operators import indexing
 from shelfscout.operators.changes import latest_edits
-from shelfscout.operators.index import Corpus, SearchIndex
+from shelfscout.operators.index import CatalogTables, Corpus
 from shelfscout.operators.requests import Batch, parse_batch
 from shelfscout.plans.catalog import ALL_TABLES, PENDING_EDITS, TABLES, derive, increments_of
 from shelfscout.sources.layouts import KEY_FOLDER
@@ -24,7 +24,7 @@ from shelfscout.sources.tables import spread
 MAX_LOOKUP_KEYS = 200
 
 
-class StoredIndex(SearchIndex):
+class StoredIndex(CatalogTables):
     """One version of a stored catalogue.
 
     Without ``config`` it is searched under the configuration that it was built with. Any other

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.config import TextConfig
 from shelfscout.operators.evaluation import graded_pairs
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.requests import normalize_requests
 from shelfscout.operators.synonyms import parse_rules, plain_config, synonym_config
 from shelfscout.plans.maintenance import build
@@ -66,9 +66,9 @@ class Shop:
         return synonym_config(self.synonym_rules, self.config)
 
     @cached_property
-    def index(self) -> SearchIndex:
+    def index(self) -> CatalogTables:
         """Search tables that are derived on demand and not kept."""
-        return SearchIndex(self.products, self.config)
+        return CatalogTables(self.products, self.config)
 
     def build(self, tables: Collection[str], config: TextConfig | None = None) -> StoredIndex:
         """Publish the given tables of a catalogue of the products."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators import fuzzy, matching
 from shelfscout.operators.excerpts import ExcerptOptions
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.search import fallback_hits, search
 from shelfscout.operators.substring import substring_matches
 from shelfscout.plans import maintenance, serving
@@ -110,7 +110,7 @@ def compare_matchers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product names that resemble each standing term."""
     shop = Shop(spark, data_dir)
-    return fuzzy.names_like_terms(SearchIndex(shop.products), shop.read("probe_terms"))
+    return fuzzy.names_like_terms(CatalogTables(shop.products), shop.read("probe_terms"))
 
 
 def fuzzy_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +130,5 @@ def approx_fuzzy_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored autocomplete suggestions for every typed text."""
     shop = Shop(spark, data_dir)
-    index = SearchIndex(shop.products)
+    index = CatalogTables(shop.products)
     return serving.suggest_for_requests(index, shop.read("suggest_requests"), shop.store.root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.suggest import with_suggestions
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import materialize, measure
@@ -50,7 +50,7 @@ def paused_requests(keystrokes: DataFrame) -> DataFrame:
 
 
 def suggest_on_pauses(
-    keystrokes: DataFrame, index: SearchIndex, store: Store, interval: str | None = None
+    keystrokes: DataFrame, index: CatalogTables, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the answers that :func:`current_answers` reads in step with a stream of keystrokes.
 

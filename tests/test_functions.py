@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscout import TextConfig
 from shelfscout.functions import patterns, text
 from shelfscout.operators.excerpts import ExcerptOptions, with_description_words, with_excerpt
-from shelfscout.operators.index import SearchIndex
+from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import special_tokens
 from shelfscout.operators.matching import match_terms
 from tests.brute_force import text as T
@@ -84,7 +84,7 @@ def test_special_forms(frame):
 def test_a_very_long_text_is_searched_to_its_end(frame):
     long = product(1, "Tea", description="oat milk " * 100_000 + "x-" * 5000 + "y last word")
     terms = frame("probe_terms", [(1, '"last word"'), (2, "milk oat")])
-    found = match_terms(SearchIndex(frame("products", [long])), terms, ranked=True)
+    found = match_terms(CatalogTables(frame("products", [long])), terms, ranked=True)
     assert_rows(found, [(1, 1, T.float32(0.1)), (2, 1, T.float32(19_999.9))])
 
 
