@@ -103,7 +103,7 @@ def _row_bytes(schema: StructType) -> Column:
     """A generous estimate of the bytes that a row takes in memory."""
     parts = [f"{16 * (len(schema) + 1)}L"]
     for column in schema:
-        name, kind = f"`{column.name}`", column.dataType
+        name, kind = f"`{column.name.replace('`', '``')}`", column.dataType
         if isinstance(kind, (StringType, BinaryType)):
             parts.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(kind, ArrayType) and (width := _fixed_bytes(kind.elementType)):
