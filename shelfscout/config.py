@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 Phrase = tuple[str, ...]
@@ -30,12 +31,15 @@ class TextConfig:
     stop_words: frozenset[str] = frozenset()
     synonyms: Mapping[Phrase, Phrase] = field(default_factory=dict)
 
-    @property
+    @cached_property
     def identity(self) -> str:
         """A digest of all that affects analysis."""
         content = [ANALYZER_VERSION, sorted(self.stop_words), sorted(self.synonyms.items())]
         return hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]
 
+    def __hash__(self) -> int:
+        return hash(self.identity)
+
     def with_synonyms(self, rules: Mapping[Phrase, Phrase], name: str = "synonyms") -> TextConfig:
         """A new configuration with the same stop words and the given rules."""
         return TextConfig(name, self.stop_words, dict(rules))

@@ -7,13 +7,20 @@ one Arrow UDF, which also numbers them. A search document is thus a function of
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
-from shelfscout.functions.kernels.lexemes import Lexicon, group_by_lexeme, place_lexemes
+from shelfscout.functions.kernels.lexemes import (
+    Lexicon,
+    carried_lexemes,
+    group_by_lexeme,
+    place_lexemes,
+)
 from shelfscout.functions.text import words
 
 # A search document is three parallel lists: its distinct lexemes in order, the ascending positions
@@ -40,15 +47,29 @@ def lexemes_of_words(word_lists: Column, config: TextConfig) -> Column:
     ``passage`` is the index of the word list. Stop words leave gaps in ``pos``, each passage
     counts on from the last lexeme before it, and no synonym rule spans two passages.
     """
-    lexicon, synonyms = Lexicon(config.stop_words), dict(config.synonyms)
+    lexicon = _lexicon(config)
 
     @F.arrow_udf(_PLACED)
     def to_lexemes(rows: pa.Array) -> pa.Array:
-        return place_lexemes(rows, lexicon, synonyms)
+        return place_lexemes(rows, lexicon)
 
     return to_lexemes(word_lists)
 
 
+def lexemes_by_word(word_list: Column, config: TextConfig) -> Column:
+    """The (pos, lexeme) that the words stand for, where ``pos`` numbers the words as written.
+
+    Each part of a compound is a word. A word under a synonym rule stands for all of its target.
+    """
+    lexicon = _lexicon(config)
+
+    @F.arrow_udf("array<struct<pos: int, lexeme: string>>")
+    def to_carried(rows: pa.Array) -> pa.Array:
+        return carried_lexemes(rows, lexicon)
+
+    return to_carried(word_list)
+
+
 def analyze_passages(passages: Column, config: TextConfig) -> Column:
     """:func:`lexemes_of_words` for a list of raw texts."""
     return lexemes_of_words(F.transform(passages, words), config)
@@ -67,10 +88,21 @@ def lexeme_of(token: Column, config: TextConfig) -> Column:
 
 def search_document(fields: Mapping[str, Column], config: TextConfig) -> Column:
     """A struct of :data:`DOCUMENT_COLUMNS` for texts that are given by weight letter."""
-    lexicon, synonyms, weights = Lexicon(config.stop_words), dict(config.synonyms), "".join(fields)
+    lexicon, weights = _lexicon(config), "".join(fields)
 
     @F.arrow_udf(_DOCUMENT)
     def to_document(rows: pa.Array) -> pa.Array:
-        return group_by_lexeme(place_lexemes(rows, lexicon, synonyms), weights)
+        return group_by_lexeme(place_lexemes(rows, lexicon), weights)
 
     return to_document(F.transform(F.array(*fields.values()), words))
+
+
+def _lexicon(config: TextConfig) -> Lexicon:
+    shipped = _shipped(SparkSession.active().sparkContext, config)
+    return Lexicon(lambda: shipped.value)
+
+
+@lru_cache(maxsize=8)
+def _shipped(context: SparkContext, config: TextConfig) -> Broadcast:
+    """The configuration's stop words and rules, which each executor fetches once."""
+    return context.broadcast((config.stop_words, dict(config.synonyms)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,22 @@ class Lexicon(dict):
     """Token to lexeme, remembered for the length of a task.
 
     A stop word gives None, a token that holds a number stays as it is, and any other is stemmed.
+    ``word_lists`` fetches the stop words and the synonym rules.
     """
 
     CAPACITY = 500_000
 
-    def __init__(self, stop_words: frozenset[str]):
+    def __init__(self, word_lists: Callable[[], tuple[frozenset[str], Rules]]):
         super().__init__()
-        self.stop_words = stop_words
+        self._word_lists = word_lists
+
+    @property
+    def synonyms(self) -> Rules:
+        """The target lexemes of each source."""
+        return self._word_lists()[1]
 
     def __missing__(self, token: str) -> str | None:
-        if token in self.stop_words:
+        if token in self._word_lists()[0]:
             return None
         if not token.isalpha() and any(unicodedata.category(c).startswith("N") for c in token):
             return token
@@ -44,7 +50,7 @@ class Lexicon(dict):
         return self.setdefault(token, stem(token))
 
 
-def place_lexemes(rows: pa.ListArray, lexicon: Lexicon, synonyms: Rules) -> pa.ListArray:
+def place_lexemes(rows: pa.ListArray, lexicon: Lexicon) -> pa.ListArray:
     """Per row, lists of words (passages) in, and (passage, pos, lexeme, replaced) out.
 
     A hyphenated compound takes a position, and then each of its parts does. Stop words leave
@@ -58,7 +64,7 @@ def place_lexemes(rows: pa.ListArray, lexicon: Lexicon, synonyms: Rules) -> pa.L
     width, unreplaced = widths[word], len(lexemes)
     code = ranges(offsets_of(widths)[word], width)
     passage = np.repeat(owners_of(lengths_of(passages)), width)
-    if synonyms:
+    if synonyms := lexicon.synonyms:
         in_compound = np.repeat(width > 1, width)
         code, passage, lexemes = _rewrite(code, passage, lexemes, in_compound, synonyms)
     lexemes = pa.array(lexemes, pa.string())
@@ -81,6 +87,24 @@ def place_lexemes(rows: pa.ListArray, lexicon: Lexicon, synonyms: Rules) -> pa.L
     return nest(pa.StructArray.from_arrays([*fields.values()], list(fields)), row, len(rows))
 
 
+def carried_lexemes(rows: pa.ListArray, lexicon: Lexicon) -> pa.ListArray:
+    """Per row, a list of words in, and out the (pos, lexeme) that each word or part stands for."""
+    parts = pc.split_pattern(rows.flatten(), "-")
+    width, tokens = lengths_of(parts), parts.flatten().dictionary_encode()
+    lexemes = [lexicon[token] for token in tokens.dictionary.to_pylist()]
+    code, row = tokens.indices.to_numpy(), np.repeat(owners_of(lengths_of(rows)), width)
+    first = code.astype(np.int64)
+    count = np.array([lexeme is not None for lexeme in lexemes], np.int64)[code]
+    fired = _fired_rules(code, row, lexemes, np.repeat(width > 1, width), lexicon.synonyms)
+    for start, end, target in list(fired):
+        first[start:end], count[start:end] = len(lexemes), len(target)
+        lexemes.extend(target)
+    word = owners_of(count)
+    pos = word - offsets_of(np.bincount(row, minlength=len(rows)))[row[word]] + 1
+    carried = [pos.astype(np.int32), pa.array(lexemes, pa.string()).take(ranges(first, count))]
+    return nest(pa.StructArray.from_arrays(carried, ["pos", "lexeme"]), row[word], len(rows))
+
+
 def group_by_lexeme(rows: pa.ListArray, weights: str) -> pa.StructArray:
     """Regroup each row's placed lexemes into parallel lists, given a weight per passage."""
     placed = rows.flatten()
@@ -103,21 +127,30 @@ def group_by_lexeme(rows: pa.ListArray, weights: str) -> pa.StructArray:
 def _rewrite(
     code: np.ndarray, passage: np.ndarray, lexemes: list, protected: np.ndarray, synonyms: Rules
 ) -> tuple[np.ndarray, np.ndarray, list]:
-    """Replace the leftmost longest sources. Targets get new codes after the existing ones."""
+    """Replace the rules' sources. Targets get new codes after the existing ones."""
+    width, replaced, targets = np.ones(len(code), np.int64), np.zeros(len(code), bool), []
+    for start, end, target in _fired_rules(code, passage, lexemes, protected, synonyms):
+        width[start:end] = 0
+        width[start], replaced[start] = len(target), True
+        targets.extend(target)
+    code = np.repeat(code, width)
+    code[np.repeat(replaced, width)] = len(lexemes) + np.arange(len(targets))
+    return code, np.repeat(passage, width), lexemes + targets
+
+
+def _fired_rules(
+    code: np.ndarray, passage: np.ndarray, lexemes: list, protected: np.ndarray, synonyms: Rules
+) -> Iterator[tuple[int, int, tuple[str, ...]]]:
+    """The start, end and target of the leftmost longest sources."""
     reach = {source[0]: len(source) for source in sorted(synonyms, key=len)}
     opens_rule = np.array([lexeme in reach for lexeme in lexemes], bool)
-    width, replaced = np.ones(len(code), np.int64), np.zeros(len(code), bool)
-    targets, resume = [], 0
+    resume = 0
     for start in np.flatnonzero(opens_rule[code] & ~protected).tolist():
         if start < resume:
             continue
         for end in range(min(start + reach[lexemes[code[start]]], len(code)), start, -1):
             target = synonyms.get(tuple(lexemes[c] for c in code[start:end].tolist()))
             if target and passage[start] == passage[end - 1] and not protected[start:end].any():
-                width[start:end] = 0
-                width[start], replaced[start], resume = len(target), True, end
-                targets.extend(target)
+                yield start, end, target
+                resume = end
                 break
-    code = np.repeat(code, width)
-    code[np.repeat(replaced, width)] = len(lexemes) + np.arange(len(targets))
-    return code, np.repeat(passage, width), lexemes + targets

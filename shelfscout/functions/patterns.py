@@ -34,6 +34,11 @@ def infix_pattern(text: str) -> Column:
     return F.expr(f"named_struct('literal', {literal}, 'regex', {regex})")
 
 
+def plain_pattern(text: str) -> Column:
+    """:func:`infix_pattern` for a text that is known to have no wildcards."""
+    return F.expr(f"named_struct('literal', {text}, 'regex', string(NULL))")
+
+
 def fits_start(text: str, pattern: str) -> Column:
     """Whether the pattern fits from the text's first character on."""
     return _fits(text, pattern, f"startswith({text}, {pattern}.literal)", "")
@@ -50,9 +55,9 @@ def fits_after_space(text: str, pattern: str) -> Column:
 
 
 def grams(text: Column | str, sizes: Sequence[int]) -> Column:
-    """The distinct substrings of the given lengths, and the empty one."""
-    of_size = [find_all(text, f"(?s)(?=(.{{{size}}})).", 1) for size in sizes]
-    return F.array_distinct(F.concat(F.array(F.lit("")), *of_size))
+    """The distinct substrings of the given lengths."""
+    of_size = [find_all(text, f"(?s)(?=(.{{{n}}})).", 1) if n else F.lit([""]) for n in sizes]
+    return F.array_distinct(F.concat(*of_size))
 
 
 def anchor_gram(pattern: str, sizes: Sequence[int]) -> Column:

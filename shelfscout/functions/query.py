@@ -139,18 +139,30 @@ def rank_ceiling(lexemes: str) -> Column:
     """A cheap bound that the :func:`cover_rank` of a query with these lexemes cannot exceed.
 
     Covers start at different positions, and as weights never rise along a document, none scores
-    more than its first word weighs. So the bound is the sum of all the lexemes' weights.
+    more than its first word weighs. So the bound is the sum of all the lexemes' weights. The first
+    few are looked up, and any others are taken to weigh as much as the row's ``_heaviest``.
     """
+    known = (_tenths(_weights(f"get({lexemes}, {place})")) for place in range(_FEW_LEXEMES))
+    others = f"greatest(size({lexemes}) - {_FEW_LEXEMES}, 0) * _heaviest"
+    return F.expr(f"float(({' + '.join(known)} + {others}) / 10)")
 
-    def tenths(place: int) -> str:
-        tally = _weights(f"get({lexemes}, {place})")
-        for letter, weight in WEIGHT_VALUES.items():
-            if weight > 0.1:
-                tally = f"replace({tally}, '{letter}', repeat('.', {round(10 * weight)}))"
-        return f"coalesce(octet_length({tally}), 0D)"
 
-    total = " + ".join(map(tenths, range(_FEW_LEXEMES)))
-    return F.expr(f"if(size({lexemes}) <= {_FEW_LEXEMES}, float(({total}) / 10), float('inf'))")
+def weight_of(place: str) -> Column:
+    """The summed weights, in tenths, of the document's lexeme at this place."""
+    return F.expr(_tenths(f"get(weights, {place})"))
+
+
+def heaviest() -> Column:
+    """The greatest :func:`weight_of` among the document's lexemes."""
+    heavy = f"transform(filter(weights, own -> own < 'D'), own -> {_tenths('own')})"
+    return F.expr(f"greatest(array_max({heavy}), length(array_max(weights)), 0D)")
+
+
+def _tenths(letters: str) -> str:
+    for letter, weight in WEIGHT_VALUES.items():
+        if weight > 0.1:
+            letters = f"replace({letters}, '{letter}', repeat('.', {round(10 * weight)}))"
+    return f"coalesce(octet_length({letters}), 0D)"
 
 
 def _slot(lexeme: str) -> str:

@@ -28,9 +28,9 @@ def latest_edits(edits: DataFrame, *within: str) -> DataFrame:
     return first_per_group(edits, ["id", *within], [F.desc("changed_at"), F.desc("change_id")])
 
 
-def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """The product table after the changes. Their order and any repeats do not matter."""
-    edits = materialize(latest_edits(valid_edits(changes)))
+def apply_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
+    """The product table after the edits. Their order and any repeats do not matter."""
+    edits = materialize(latest_edits(edits))
     written = edits.where("NOT deleted").select(*products.columns)
     return products.join(edits, "id", "left_anti").unionByName(written)
 

@@ -3,11 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.operators import substring
+from shelfscout.operators.index import CatalogTables
+from shelfscout.operators.matching import match_batch
+
+
+def substring_counts(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, substring_rows) for each distinct term that some product holds."""
+    distinct = terms.selectExpr("term AS term_id", "term").distinct()
+    found = substring.substring_matches(products, distinct)
+    return found.groupBy(F.col("term_id").alias("term")).agg(F.count("*").alias("substring_rows"))
+
+
+def fulltext_counts(index: CatalogTables, terms: DataFrame) -> DataFrame:
+    """(term, fulltext_rows, both_rows) for each distinct term that some product matches.
+
+    Each match is tested for the raw substring where it arises, so no pair is stored or shuffled.
+    """
+    distinct = substring.with_pattern(terms.selectExpr("term", "term AS q").distinct())
+    corpus, batch = index.prepare(distinct)
+    documents = corpus.documents.join(substring.lowered_texts(index.products), "id")
+    in_name, in_description = substring.fits().values()
+    return (
+        match_batch(replace(corpus, documents=documents), batch)
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("fulltext_rows"),
+            F.count_if(in_name | in_description).alias("both_rows"),
+        )
+    )
+
 
 def compare_matches(
     terms: DataFrame, found: Mapping[str, DataFrame], counts: Mapping[str, str]

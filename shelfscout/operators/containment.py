@@ -6,6 +6,8 @@ one step of matching whose size depends on both sides; all else is decided withi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from shelfscout.operators.requests import in_scope
 from shelfscout.sources.scratch import Measured, measure
 
 BULKY_COLUMNS = (*DOCUMENT_COLUMNS, "lexeme_list")
+# Tells from a bound on a pair's rank whether the pair is worth a closer look.
+Screen = Callable[[Column], Column]
+
+_BITMAP_WORDS = 4
 
 
 def containment_probes(searches: DataFrame, sets: Column, lexeme_counts: DataFrame) -> Measured:
@@ -53,7 +59,7 @@ def containment_join(
     probes: Measured,
     *,
     open_scopes: Column | None = None,
-    screen: Column | None = None,
+    screen: Screen | None = None,
     condition: Column | None = None,
     **computed: Column,
 ) -> DataFrame:
@@ -61,24 +67,49 @@ def containment_join(
 
     An empty set is held by the documents that list the search's scope in their ``open_scopes``.
     ``screen`` is a cheap further test, made within the join; ``condition`` is a costly one, made
-    after it. The ``computed`` columns are added to the pairs that pass.
+    after it. The ``computed`` columns are added to the pairs that pass. If the join is shuffled, it
+    tests the scope, the second word and the screen on a summary of each document, and only the
+    pairs that survive are shuffled again.
     """
     keys = F.col("lexemes")
     if open_scopes is not None:
         keys = F.concat(keys, F.transform(open_scopes, _scope_key))
     likely = in_scope() & F.expr("_second IS NULL OR find_in_set(_second, lexeme_list) > 0")
+    promising = in_scope() & (F.isnull("_second") | _may_hold("_second"))
     if screen is not None:
-        likely &= screen
+        likely &= screen(Q.rank_ceiling("words"))
+        others = "(size(words) - int(_key_weight > 0)) * _heaviest"
+        promising &= screen(F.expr(f"float((_key_weight + {others}) / 10)"))
     # A document that holds one of the search's earlier sets is left to that set's probe.
     certain = F.col("_settled") | (Q.holds_all("_rest") & ~Q.holds_any_set("_earlier"))
     if condition is not None:
         certain &= condition
-    listed = documents.withColumn("lexeme_list", Q.lexeme_list())
-    candidates = probe_join(listed, keys, probes, BULKY_COLUMNS).where(likely)
+    listed = documents.withColumns(
+        {"lexeme_list": Q.lexeme_list(), "_heaviest": Q.heaviest(), "_bitmap": _bitmap("lexemes")}
+    )
+    summary = {"_key_weight": Q.weight_of("_place")}
+    candidates = probe_join(listed, keys, probes, BULKY_COLUMNS, summary, promising).where(likely)
+    candidates = candidates.drop("_heaviest", "_bitmap")
     pairs = verify(Q.trimmed_to(candidates, "words"), certain, **computed)
     return pairs.drop("words", "_second", "_rest", "_earlier", "_settled", "_holders")
 
 
+def _bit(lexeme: str) -> tuple[str, str]:
+    """The word of a bitmap and the bit in it that stand for a lexeme."""
+    return f"pmod(hash({lexeme}) >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, hash({lexeme}) & 63)"
+
+
+def _bitmap(lexemes: str) -> Column:
+    word, bit = _bit("lexeme")
+    bits = f"aggregate({lexemes}, 0L, (bits, lexeme) -> bits | if({word} = n, {bit}, 0))"
+    return F.expr(f"transform(sequence(0, {_BITMAP_WORDS - 1}), n -> {bits})")
+
+
+def _may_hold(lexeme: str) -> Column:
+    word, bit = _bit(lexeme)
+    return F.expr(f"(_bitmap[{word}] & {bit}) != 0")
+
+
 def _scope_key(scope: Column) -> Column:
     """The join key that stands for a whole scope. No lexeme starts with a space."""
     return F.concat(F.lit(" "), scope)

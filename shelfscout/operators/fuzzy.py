@@ -18,12 +18,12 @@ from shelfscout.operators.joins import fan_out_join, rarest_first, verify
 from shelfscout.operators.ordering import growing_slices, top_k
 from shelfscout.operators.overlap import overlap_bound, overlap_join, overlap_probes, raise_overlap
 from shelfscout.operators.requests import digest, in_scope, scopes_of, with_scope
+from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
 
 MIN_SIMILARITY = Fraction(2, 5)
-
-# Only this many of a search's best names are looked at to set its bar.
-BAR_DEPTH = 1000
+# Approximate matching finds every name from this similarity on, and most of those below it.
+CERTAIN_SIMILARITY = Fraction(3, 5)
 
 
 def fuzzy_key() -> Column:
@@ -33,8 +33,7 @@ def fuzzy_key() -> Column:
 
 def similar_names(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Every row of the name table that resembles a search, with the similarity as ``rank``."""
-    probes = _probes(index, requests)
-    return _score(index.names_for(probes), probes, in_scope())
+    return _score(*_names_and_probes(index, requests), in_scope())
 
 
 def best_names(
@@ -44,14 +43,15 @@ def best_names(
 
     A large batch goes through the names in growing slices. The hits so far give each search a bar,
     and later slices are only searched for names that can clear it, which loses nothing. If
-    ``approximate``, they must share two trigrams more than just reaching the bar would take.
+    ``approximate``, a text does not probe the commonest trigrams of its prefix, which bring most of
+    the candidates and few of the hits. What it misses depends on the text and the catalogue alone.
     """
 
     def first(found: DataFrame) -> DataFrame:
         return top_k(found, ["search_key"], [F.desc("rank"), "name"], deepest, F.col("depth"))
 
-    probes = _probes(index, requests)
-    opening, *later = growing_slices(index.names_for(probes), "name", probes.totals["pairs"])
+    candidates, probes = _names_and_probes(index, requests, approximate)
+    opening, *later = growing_slices(candidates, "name", probes.totals["pairs"])
     best = first(_score(opening, probes, in_scope()))
     for names in later:
         best = materialize(best)
@@ -59,7 +59,7 @@ def best_names(
         barred = probes.frame.join(_bars(best), "search_key", "left").withColumns(
             {"to_tie": _fewest_shared(">="), "to_beat": _fewest_shared(">")}
         )
-        stricter = raise_overlap(barred, F.expr("to_beat + 1" if approximate else "to_tie"))
+        stricter = raise_overlap(barred, F.col("to_tie"))
         wins_ties = F.expr("bar_name IS NULL OR name <= bar_name")
         hopeful = in_scope() & ((overlap_bound() >= F.col("to_beat")) | wins_ties)
         clears_bar = F.expr("rank > bar_rank") | (wins_ties & F.expr("rank >= nvl(bar_rank, 0)"))
@@ -81,7 +81,9 @@ def similar_products(
         .agg(F.expr("depth - min(pos) + 1 AS places_left"))
     )
     bearers = index.products.select("id", "name", F.explode(scopes_of("category")).alias("scope"))
-    bearers = bearers.join(names.join_side, ["name", "scope"], "left_semi")
+    # A shuffled join would bring all bearers of a name to one task before any of them is dropped.
+    if names.fits_broadcast:
+        bearers = bearers.join(names.join_side, ["name", "scope"], "left_semi")
     first_bearers = top_k(bearers, ["name", "scope"], ["id"], deepest)
     candidates = fan_out_join(first_bearers, names, ["name", "scope"]).where("pos <= places_left")
     order = [F.desc("rank"), "name", "id"]
@@ -98,22 +100,30 @@ def names_like_terms(index: CatalogTables, terms: DataFrame) -> DataFrame:
     return found.selectExpr("term_id", "name", "rank AS similarity")
 
 
-def _probes(index: CatalogTables, requests: DataFrame) -> Measured:
+def _names_and_probes(
+    index: CatalogTables, requests: DataFrame, approximate: bool = False
+) -> tuple[DataFrame, Measured]:
     searches = (
         requests.groupBy(padded_words(F.col("q")).alias("text"), "scope")
         .agg(F.max("max_hits").alias("depth"))
         .withColumns({"search_key": digest("text", "scope"), "ordered": trigram_set(F.col("text"))})
     )
+    trigrams = requests.select(F.explode(trigram_set(padded_words(F.col("q")))).alias("trigram"))
     ordered = rarest_first(searches, ["search_key"], "ordered", index.trigram_counts)
-    return overlap_probes(ordered, "ordered", MIN_SIMILARITY)
+    certain_from = CERTAIN_SIMILARITY if approximate else None
+    names, probes = in_parallel(
+        requests.sparkSession,
+        lambda: index.names_with_trigrams(trigrams.distinct()),
+        lambda: overlap_probes(ordered, "ordered", MIN_SIMILARITY, certain_from),
+    )
+    return names, probes
 
 
 def _score(
     names: DataFrame, probes: Measured, before: Column, after: Column | None = None
 ) -> DataFrame:
     """The similar pairs among those that meet one condition before scoring and one after it."""
-    names = names.withColumn("padded", padded_words(F.col("name")))
-    pairs = overlap_join(names.withColumn("trigrams", trigram_set(F.col("padded"))), probes, before)
+    pairs = overlap_join(names.withColumn("padded", padded_words(F.col("name"))), probes, before)
     scored = pairs.withColumn("similarity", word_similarity(F.col("text"), F.col("padded")))
     similar = F.col("similarity") >= float(MIN_SIMILARITY)
     return verify(
@@ -123,13 +133,20 @@ def _score(
 
 
 def _bars(best: DataFrame) -> DataFrame:
-    """The rank and name at which a search's best names have all the products that it asks for."""
-    so_far = F.sum("products").over(Window.partitionBy("search_key").orderBy("pos"))
+    """A rank and name by which a search's best names have all the products that it asks for.
+
+    Names are added up in steps that grow by a tenth, so even the deepest search has few of them.
+    """
+    steps = best.groupBy("search_key", "depth", F.expr("floor(log(1.1, pos)) AS step")).agg(
+        F.sum("products").alias("products"),
+        F.max_by("rank", "pos").alias("bar_rank"),
+        F.max_by("name", "pos").alias("bar_name"),
+    )
+    so_far = F.sum("products").over(Window.partitionBy("search_key").orderBy("step"))
     return (
-        best.where(F.col("pos") <= BAR_DEPTH)
-        .withColumn("so_far", so_far)
+        steps.withColumn("so_far", so_far)
         .where("so_far >= depth AND so_far - products < depth")
-        .selectExpr("search_key", "rank AS bar_rank", "name AS bar_name")
+        .select("search_key", "bar_rank", "bar_name")
     )
 
 

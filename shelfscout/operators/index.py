@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
+from shelfscout.functions.trigrams import padded_words, trigram_set
 from shelfscout.operators import indexing
 from shelfscout.operators.requests import Batch, parse_batch
 from shelfscout.operators.statistics import trigram_statistics
@@ -57,16 +59,30 @@ class CatalogTables:
         """How many names hold each trigram."""
         return materialize(trigram_statistics(self.names).select("trigram", "names"))
 
+    @property
+    def suggestion_lists(self) -> DataFrame | None:
+        """The precomputed autocomplete lists, if there are current ones."""
+        return None
+
     def prepare(self, requests: DataFrame) -> tuple[Corpus, Batch]:
-        """Parse the requests, and provide a corpus that is complete for all their lexemes."""
+        """Parse the requests, and provide a corpus with all that their searches can match."""
         corpus, batch = in_parallel(
             requests.sparkSession, lambda: self.corpus, lambda: parse_batch(requests, self.config)
         )
         return corpus, batch
 
-    def names_for(self, probes: Measured, folded: bool = False) -> DataFrame:
-        """At least those rows of the name table that hold the ``trigram`` of some probe.
+    def within(self, batch: Batch) -> CatalogTables:
+        """Tables with at least the products in the batch's scopes."""
+        return self
+
+    def products_for(self, rows: Measured) -> DataFrame:
+        """At least the products of the rows, which went through ``layouts.measure_ids``."""
+        return self.products
+
+    def names_with_trigrams(self, trigrams: DataFrame) -> DataFrame:
+        """At least the rows of the name table with some given ``trigram``, listed in ``trigrams``."""
+        return self.names.withColumn("trigrams", trigram_set(padded_words(F.col("name"))))
 
-        ``folded`` says which form of the name counts. Every name holds the empty trigram.
-        """
-        return self.names
+    def folded_names(self, trigrams: DataFrame | None = None) -> DataFrame:
+        """(name, folded) for at least the distinct names whose folded form has some ``trigram``."""
+        return indexing.name_dictionary(self.names).select("name", "folded")

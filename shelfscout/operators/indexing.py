@@ -92,15 +92,23 @@ def postings(documents: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     return entries.select(F.col("lexemes").alias("lexeme"), *keep, "positions", "weights")
 
 
-def documents_from_postings(entries: DataFrame, listings: DataFrame) -> DataFrame:
-    """For every listing, the part of its search document that the given postings hold.
+def documents_from_postings(entries: DataFrame) -> DataFrame:
+    """For each ``id``, the part of its search document that the given postings hold.
 
     Short lexemes come first. They are the common ones, so lookups in a long document end early.
+    Postings lie by lexeme, so there is nothing to gather before they are shuffled.
     """
     entry = "struct(length(lexeme), lexeme AS lexemes, positions, weights)"
-    held = entries.groupBy("id").agg(F.expr(f"sort_array(collect_list({entry})) AS held"))
-    lists = [F.coalesce(F.col("held")[name], F.array()).alias(name) for name in DOCUMENT_COLUMNS]
-    return listings.join(held, "id", "left").select(*listings.columns, *lists)
+    by_id = entries.repartition("id").groupBy("id")
+    held = by_id.agg(F.expr(f"sort_array(collect_list({entry})) AS held"))
+    return held.select("id", *(F.col("held")[name].alias(name) for name in DOCUMENT_COLUMNS))
+
+
+def with_listings(documents: DataFrame, listings: DataFrame, every_listing: bool) -> DataFrame:
+    """Join documents and listings. ``every_listing`` gives those without one an empty document."""
+    lists = [F.coalesce(name, F.array()).alias(name) for name in DOCUMENT_COLUMNS]
+    joined = listings.join(documents, "id", "left" if every_listing else "inner")
+    return joined.select(*listings.columns, *lists)
 
 
 def lexeme_counts(documents: DataFrame) -> DataFrame:

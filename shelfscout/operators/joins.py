@@ -6,17 +6,13 @@ at most one partner. It cannot see a key whose rows multiply, so such joins are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout import tuning
-from shelfscout.sources.scratch import Measured, materialize
-
-# This bounds the broadcast list of salted keys. Any key beyond it holds a tiny share of the pairs
-# and is joined unsalted.
-MAX_SALTED_KEYS = 50_000
+from shelfscout.sources.scratch import Measured, materialize, measure
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,7 +41,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     right_sizes = right.groupBy(key_hash).agg(F.count("*").alias("right_rows"))
     left_rows, right_rows, parts = F.col("left_rows"), F.col("right_rows"), F.col("_parts")
     wanted_parts = F.ceil(left_rows / tuning.PAIRS_PER_TASK.of(left) * right_rows)
-    hot_keys = materialize(
+    hot_keys = measure(
         left_sizes.join(right_sizes, "_key_hash")
         .select(
             "_key_hash",
@@ -53,15 +49,13 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
             (left_rows >= right_rows).alias("_divide_left"),
         )
         .where(parts > 1)
-        .orderBy(parts.desc())
-        .limit(MAX_SALTED_KEYS)
     )
 
     def salted(side: DataFrame, divide: Column) -> DataFrame:
         one_part = F.array(F.pmod(F.xxhash64(*side.columns), parts))
         every_part = F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0)))
         salt = F.explode(F.when(divide, one_part).otherwise(every_part))
-        flagged = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        flagged = side.select("*", key_hash).join(hot_keys.join_side, "_key_hash", "left")
         return flagged.select(*side.columns, salt.alias("_salt")).hint("merge")
 
     divide_left = F.col("_divide_left")
@@ -69,18 +63,29 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def probe_join(
-    rows: DataFrame, keys: Column, probes: Measured, bulky: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Column,
+    probes: Measured,
+    bulky: Sequence[str] = (),
+    summary: Mapping[str, Column] | None = None,
+    promising: Column | None = None,
 ) -> DataFrame:
     """Pair each row with the probes whose column ``key`` is among the row's distinct ``keys``.
 
     While the probes fit a broadcast, the rows are not shuffled at all. Beyond that the join is
     salted, and the ``bulky`` columns are fetched by ``id`` afterwards, not copied once per key.
+    Only ``promising`` pairs are shuffled for that. The condition may use a ``summary`` of the bulky
+    columns, whose expressions see the key's ``_place`` in ``keys``.
     """
     # A plain explode would make Spark compute the keys a second time, in a filter for empty lists.
-    keyed = rows.withColumn("key", keys).withColumn("key", F.explode_outer("key"))
+    keyed = rows.withColumn("_keys", keys).select(
+        *rows.columns, F.posexplode_outer("_keys").alias("_place", "key")
+    )
     if probes.fits_broadcast:
-        return keyed.join(probes.join_side, "key").drop("key")
-    pairs = salted_join(keyed.drop(*bulky), probes.frame, ["key"]).drop("key")
+        return keyed.join(probes.join_side, "key").drop("key", "_place")
+    summary = dict(summary or {})
+    pairs = salted_join(keyed.withColumns(summary).drop("_place", *bulky), probes.frame, ["key"])
+    pairs = (pairs if promising is None else pairs.where(promising)).drop("key", *summary)
     return pairs.join(rows.select("id", *bulky).hint("merge"), "id") if bulky else pairs
 
 

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions import query as Q
-from shelfscout.operators.containment import BULKY_COLUMNS, containment_join, containment_probes
+from shelfscout.operators.containment import (
+    BULKY_COLUMNS,
+    Screen,
+    containment_join,
+    containment_probes,
+)
 from shelfscout.operators.index import CatalogTables, Corpus
 from shelfscout.operators.joins import fan_out_join, look_up, verify
+from shelfscout.operators.ordering import growing_slices
 from shelfscout.operators.requests import Batch, scopes_of, with_phrase, with_scope
 from shelfscout.parallel import in_parallel
-from shelfscout.sources.scratch import Measured, measure
+from shelfscout.sources.scratch import Measured, materialize, measure
 
 
 def match_probes(corpus: Corpus, searches: DataFrame) -> Measured:
@@ -27,7 +33,7 @@ def matching_pairs(
     probes: Measured,
     ranked: bool,
     open_scopes: Column | None = None,
-    screen: Column | None = None,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """One row per search and matching document, with the columns of both and a ``rank``.
 
@@ -104,6 +110,29 @@ def with_match_count(index: CatalogTables, requests: DataFrame) -> DataFrame:
     return look_up(batch.requests, totals, ["search_key"]).fillna({"matches": 0}).drop("search_key")
 
 
+def with_has_match(index: CatalogTables, requests: DataFrame) -> DataFrame:
+    """Add ``matched``: whether any product in the request's ``scope`` matches.
+
+    The catalogue is searched in growing slices, and a search drops out after its first match. A
+    broad search thus sees hardly any of the products that a count would visit.
+    """
+    corpus, batch = index.prepare(requests)
+    probes = match_probes(corpus, batch.searches)
+    open_pairs = batch.open_texts and batch.open_texts * corpus.documents.count()
+
+    def matched(documents: DataFrame, left: Measured) -> DataFrame:
+        return matching_pairs(documents, left, ranked=False).select("search_key").distinct()
+
+    opening, *later = growing_slices(corpus.documents, "id", probes.totals["pairs"] + open_pairs)
+    found = matched(opening, probes)
+    for documents in later:
+        found = materialize(found)
+        left = measure(probes.frame.join(found, "search_key", "left_anti"))
+        found = found.union(matched(documents, left))
+    flagged = look_up(batch.requests, found.withColumn("matched", F.lit(True)), ["search_key"])
+    return flagged.fillna({"matched": False}).drop("search_key")
+
+
 def category_facets(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Each request's matches per category, whatever its own filter and limit."""
     corpus, batch = index.prepare(requests.select("request_id", "q"))

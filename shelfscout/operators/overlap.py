@@ -19,17 +19,20 @@ from shelfscout.sources.scratch import Measured, measure
 BITMAP_WORDS = 4
 
 
-def overlap_probes(texts: DataFrame, ordered: str, share: Fraction) -> Measured:
+def overlap_probes(
+    texts: DataFrame, ordered: str, share: Fraction, certain_from: Fraction | None = None
+) -> Measured:
     """One probe per text and ``trigram`` of its prefix, for rows that hold ``share`` of the text.
 
     ``texts`` comes from :func:`shelfscout.operators.joins.rarest_first`. Its list ``ordered`` is
     replaced by its length ``set_size``, the overlap ``needed`` and the trigram's ``place``. The
-    total ``pairs`` is the number of rows that all probes will meet.
+    total ``pairs`` is the number of rows that all probes will meet. With ``certain_from``, prefixes
+    are shorter, and rows that hold less than that share of the text may be missed.
     """
     kept = [name for name in texts.columns if name not in (ordered, "_counts")]
     probes = (
         _with_bitmap(texts, ordered, "_wanted")
-        .selectExpr("*", f"posexplode({_prefix('_codes', share)}) AS (place, key)")
+        .selectExpr("*", f"posexplode({_prefix('_codes', certain_from or share)}) AS (place, key)")
         .selectExpr(
             *kept,
             *(f"_wanted{word}" for word in range(BITMAP_WORDS)),

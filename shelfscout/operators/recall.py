@@ -22,8 +22,7 @@ from shelfscout.sources.scratch import materialize
 
 # With this many matches in a sample, the estimate has a standard error of at most 7 %.
 ENOUGH_SAMPLED_MATCHES = 200
-SAMPLE_GROWTH = 16
-SMALLEST_SAMPLE = 30_000
+SAMPLE_GROWTH = 8
 
 
 def hidden_tags(products: DataFrame, config: TextConfig) -> DataFrame:
@@ -84,19 +83,18 @@ def relax_requests(index: CatalogTables, requests: DataFrame) -> DataFrame:
     return answered.select("request_id", "kept", "dropped", "matches")
 
 
-def with_match_estimate(
-    index: CatalogTables, requests: DataFrame, smallest_sample: int = SMALLEST_SAMPLE
-) -> DataFrame:
+def with_match_estimate(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """Add ``estimate``, about how many products match each request within its scope.
 
     Searches are counted in ever larger hash samples of the catalogue, and each stops at the first
     that gives it enough matches. Broad searches, the costly ones, thus see few products, while
-    narrow ones reach the whole catalogue and get their exact count.
+    narrow ones reach the whole catalogue and get their exact count. The first sample is the smallest
+    in which a search could have enough.
     """
     corpus, batch = index.prepare(requests)
     size = corpus.documents.count()
     stride, estimates = 1, []
-    while size >= smallest_sample * stride * SAMPLE_GROWTH:
+    while size >= ENOUGH_SAMPLED_MATCHES * stride * SAMPLE_GROWTH:
         stride *= SAMPLE_GROWTH
     while stride > 1:
         sample = corpus.documents.where(f"pmod(xxhash64(id), {stride}) = 0")

@@ -147,10 +147,15 @@ class Batch:
         """How many of the texts have a group that only excludes."""
         return self.texts.totals["open_texts"]
 
+    @property
+    def is_scoped(self) -> bool:
+        """Whether every request has a category."""
+        return not self.texts.totals["unscoped_texts"]
+
     @property
     def lexemes(self) -> DataFrame:
         """Each ``lexeme`` that some search asks for or excludes."""
-        return self.searches.select(F.explode(all_lexemes("query")).alias("lexeme")).distinct()
+        return self.texts.frame.select(F.explode(all_lexemes("query")).alias("lexeme")).distinct()
 
 
 def parse_batch(requests: DataFrame, config: TextConfig) -> Batch:
@@ -162,6 +167,7 @@ def parse_batch(requests: DataFrame, config: TextConfig) -> Batch:
         parsed.withColumn("search_key", digest("query", "scope")),
         deepest=F.max("max_hits"),
         open_texts=F.count_if(is_open("query")),
+        unscoped_texts=F.count_if(F.col("scope") == WHOLE_CATALOG),
     )
     searches = texts.frame.where("size(query) > 0").groupBy("search_key", "query", "scope")
     return Batch(

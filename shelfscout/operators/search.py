@@ -8,7 +8,7 @@ out to the requests.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ from shelfscout.operators.excerpts import ExcerptOptions, with_description_words
 from shelfscout.operators.fuzzy import fuzzy_key, similar_products
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.joins import fan_out_join, look_up
-from shelfscout.operators.matching import with_match_count
+from shelfscout.operators.matching import with_has_match
 from shelfscout.operators.ordering import in_order
 from shelfscout.operators.ranking import best_matches
 from shelfscout.operators.requests import Batch, digest, distinct_requests
 from shelfscout.parallel import in_parallel
+from shelfscout.sources.layouts import measure_ids
 from shelfscout.sources.scratch import Measured, measure
+from shelfscout.sources.tables import spread
 
 HIT_COLUMNS = ("name", "brand", "category", "subcategory", "price_cents", "unit", "in_stock")
 RESPONSE_LIMIT = 24
@@ -52,13 +54,13 @@ def search(
     falls_back = fallback and found.totals["answered"] < batch.texts.rows
 
     def dressed_hits() -> DataFrame:
-        hits = found.frame
+        hits, scoped = found.frame, index.within(batch)
         if falls_back:
             missed = batch.texts.frame.join(answered, "search_key", "left_anti")
-            hits = hits.union(similar_products(index, missed, batch.deepest))
+            hits = hits.union(similar_products(scoped, missed, batch.deepest))
         if excerpt:
-            return _with_snippets(index, hits, columns, batch, excerpt)
-        return _with_products(index, hits, columns)
+            return _with_snippets(scoped, hits, columns, batch, excerpt)
+        return _with_products(scoped, hits, columns)
 
     def routed_requests() -> Measured:
         if not falls_back:
@@ -69,12 +71,14 @@ def search(
     return _hand_out(*in_parallel(spark, dressed_hits, routed_requests))
 
 
-def with_fallback_key(index: CatalogTables, requests: DataFrame) -> DataFrame:
-    """Add the number of full-text ``matches``, and the ``search_key`` for typo matching."""
+def with_fallback_key(
+    index: CatalogTables,
+    requests: DataFrame,
+    fulltext: Callable[[CatalogTables, DataFrame], DataFrame] = with_has_match,
+) -> DataFrame:
+    """Add what ``fulltext`` tells of each request, and the ``search_key`` for typo matching."""
     counted, _ = in_parallel(
-        requests.sparkSession,
-        lambda: with_match_count(index, requests),
-        lambda: index.trigram_counts,
+        requests.sparkSession, lambda: fulltext(index, requests), lambda: index.trigram_counts
     )
     return counted.withColumn("search_key", fuzzy_key())
 
@@ -84,7 +88,7 @@ def fallback_hits(
 ) -> DataFrame:
     """Only the typo-tolerant hits, for the requests that full-text search leaves empty."""
     counted = with_fallback_key(index, requests.where("max_hits > 0"))
-    missed = measure(counted.where("matches = 0").drop("matches"), deepest=F.max("max_hits"))
+    missed = measure(counted.where("NOT matched").drop("matched"), deepest=F.max("max_hits"))
     hits = similar_products(index, missed.frame, missed.totals["deepest"] or 0, approximate)
     return _hand_out(_with_products(index, hits, columns), missed)
 
@@ -119,7 +123,8 @@ def responses(index: CatalogTables, log: DataFrame, limit: int = RESPONSE_LIMIT)
 def _with_products(index: CatalogTables, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return hits
-    return index.products.select("id", *columns).join(measure(hits).join_side, "id")
+    listed = measure_ids(hits)
+    return index.products_for(listed).select("id", *columns).join(listed.join_side, "id")
 
 
 def _with_snippets(
@@ -130,10 +135,11 @@ def _with_snippets(
     options: ExcerptOptions,
 ) -> DataFrame:
     wanted = batch.searches.select("search_key", scoring_terms("query")["lexeme"].alias("_wanted"))
-    listed = measure(hits.join(wanted, "search_key", "left"))
-    products = index.products.join(listed.join_side, "id", "left_semi")
+    listed = measure_ids(hits.join(wanted, "search_key", "left"))
+    shown = index.products_for(listed).join(listed.join_side, "id", "left_semi")
+    products = spread(shown, listed.size, "id")
     described = with_description_words(products, index.config).join(listed.join_side, "id")
-    return with_excerpt(described, "_wanted", options).selectExpr(
+    return with_excerpt(described, "_wanted", options, index.config).selectExpr(
         *hits.columns, *columns, "if(source = 'fts', snippet, name) AS snippet", "shown"
     )
 

@@ -14,7 +14,7 @@ from shelfscout.operators.components import component_roots
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import vocabulary
 from shelfscout.operators.joins import look_up, rarest_first, verify
-from shelfscout.operators.matching import with_match_count
+from shelfscout.operators.matching import with_has_match, with_match_count
 from shelfscout.operators.ordering import first_per_group, in_order
 from shelfscout.operators.overlap import overlap_join, overlap_probes
 from shelfscout.operators.requests import digest, distinct_requests, normalize_requests
@@ -52,7 +52,7 @@ def corrected_requests(index: CatalogTables, log: DataFrame) -> DataFrame:
     The suggestion is the folded text with its unknown words replaced and its syntax kept.
     ``matches`` is the number of products that it finds in the request's category.
     """
-    failed = materialize(with_match_count(index, normalize_requests(log)).where("matches = 0"))
+    failed = materialize(with_has_match(index, normalize_requests(log)).where("NOT matched"))
     pieces = F.posexplode(find_all(fold_lower(F.col("q")), rf"{WORD}|[^\p{{L}}\p{{N}}]++"))
     typed = failed.select("q").distinct().select("q", pieces.alias("pos", "word"))
     rewritten = F.array_join(in_order(F.coalesce("correction", "word")), "")

@@ -1,38 +1,76 @@
-"""Raw substring search, the baseline that full-text search is compared with."""
+"""Raw substring search, the baseline that full-text search is compared with.
+
+Case is ignored, accents are not, and wildcards in a term are live.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions import patterns
 from shelfscout.operators.joins import probe_join
-from shelfscout.sources.scratch import measure
+from shelfscout.sources.scratch import Measured, measure
 
-# A term without three plain characters in a row fits most products anyway and is tried on all.
-GRAM_SIZES = (3,)
+GRAM_SIZES = (0, 1, 2, 3, 5)
 
 
 def substring_matches(products: DataFrame, terms: DataFrame) -> DataFrame:
     """(term_id, id, in_name, in_description) wherever one of the two texts holds the term.
 
-    Case is ignored, accents are not, and wildcards in the term are live. A term is only tried on
-    the products that have one of its trigrams.
+    A term is only tried on the products that hold its longest stretch without wildcards. One
+    automaton finds all those stretches in a single pass over a text. Terms that are too many to
+    broadcast meet the products by a short substring instead.
     """
-    probes = (
-        terms.where("term IS NOT NULL")
-        .select("term_id", patterns.infix_pattern("lower(term)").alias("pattern"))
-        .withColumn("key", patterns.anchor_gram("pattern", GRAM_SIZES))
-    )
-    texts = products.selectExpr("id", "lower(name) AS name", "lower(description) AS description")
-    keys = patterns.grams(F.concat_ws(" ", "name", "description"), GRAM_SIZES)
-    fits = {
-        f"in_{text}": F.coalesce(patterns.fits_inside(text, "pattern"), F.lit(False))
-        for text in ("name", "description")
-    }
+    patterned = with_pattern(terms.where("term IS NOT NULL")).select("term_id", "pattern")
+    probes = measure(patterned.withColumn("key", F.col("pattern.literal")))
+    whole = F.concat_ws(" ", "_name", "_description")
+    if probes.fits_broadcast:
+        keys = _keys_inside(whole, probes)
+    else:
+        probes = measure(patterned.withColumn("key", patterns.anchor_gram("pattern", GRAM_SIZES)))
+        keys = patterns.grams(whole, GRAM_SIZES)
     return (
-        probe_join(texts, keys, measure(probes), bulky=["name", "description"])
-        .withColumns(fits)
+        probe_join(lowered_texts(products), keys, probes, bulky=["_name", "_description"])
+        .select("term_id", "id", *(fit.alias(name) for name, fit in fits().items()))
         .where("in_name OR in_description")
-        .select("term_id", "id", *fits)
     )
+
+
+def with_pattern(terms: DataFrame) -> DataFrame:
+    """Add the ``pattern`` of each ``term``."""
+    return terms.withColumn("pattern", patterns.infix_pattern("lower(term)"))
+
+
+def lowered_texts(products: DataFrame) -> DataFrame:
+    """Each product's ``id`` with the texts that :func:`fits` looks into."""
+    return products.selectExpr("id", "lower(name) AS _name", "lower(description) AS _description")
+
+
+def fits() -> dict[str, Column]:
+    """Whether the row's pattern fits ``in_name`` and ``in_description``."""
+    return {
+        f"in{text}": F.coalesce(patterns.fits_inside(text, "pattern"), F.lit(False))
+        for text in ("_name", "_description")
+    }
+
+
+def _keys_inside(text: Column, probes: Measured) -> Column:
+    """The distinct keys of the probes that the text holds, the empty one included."""
+    automaton = ahocorasick.Automaton()
+    for key in probes.frame.select("key").toArrow()["key"].to_pylist():
+        automaton.add_word(key, key)
+    if not automaton:
+        return F.lit([""])
+    automaton.make_automaton()
+    shipped = probes.frame.sparkSession.sparkContext.broadcast(automaton)
+
+    @F.arrow_udf("array<string>")
+    def find_keys(texts: pa.Array) -> pa.Array:
+        scan = shipped.value.iter
+        found = (["", *{key for _, key in scan(own)}] for own in texts.to_pylist())
+        return pa.array(found, pa.list_(pa.string()))
+
+    return find_keys(text)

@@ -11,7 +11,7 @@ from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import name_dictionary
 from shelfscout.operators.joins import fan_out_join, look_up, probe_join
 from shelfscout.operators.ordering import in_order, top_k
-from shelfscout.sources.scratch import measure
+from shelfscout.sources.scratch import Measured, measure
 
 DEFAULT_SUGGESTIONS = 8
 # A typed text finds its names by one substring of such a length. Long ones are nearly unique, so
@@ -39,17 +39,16 @@ def with_suggestions(index: CatalogTables, requests: DataFrame) -> DataFrame:
     return look_up(asked, lists, ["typed"]).selectExpr(*requests.columns, names)
 
 
-def precomputed_suggestions(index: CatalogTables, longest: int = LONGEST_PRECOMPUTED) -> DataFrame:
+def precomputed_suggestions(names: DataFrame, longest: int = LONGEST_PRECOMPUTED) -> DataFrame:
     """(typed, names, candidates) for every word start of up to ``longest`` characters."""
-    names = name_dictionary(index.names)
+    names = name_dictionary(names).select("name", "folded")
     words = names.select(F.explode(find_all(F.col("folded"), ALPHANUMERIC_RUN)).alias("word"))
     starts = words.selectExpr(f"explode(transform(sequence(1, {longest}), n -> left(word, n))) key")
-    typed = starts.distinct().withColumns(
-        {"typed": F.col("key"), "pattern": patterns.infix_pattern("key")}
-    )
-    pairs = probe_join(names, patterns.grams("folded", range(1, longest + 1)), measure(typed))
+    typed = measure(starts.distinct().withColumn("typed", F.col("key")))
+    pairs = probe_join(names, patterns.grams("folded", range(1, longest + 1)), typed)
     counts = pairs.groupBy("typed").agg(F.count("*").alias("candidates"))
-    best = _first_names(pairs, DEFAULT_SUGGESTIONS, F.lit(DEFAULT_SUGGESTIONS))
+    plain = pairs.withColumn("pattern", patterns.plain_pattern("typed"))
+    best = _first_names(plain, DEFAULT_SUGGESTIONS, F.lit(DEFAULT_SUGGESTIONS))
     return best.groupBy("typed").agg(in_order("name").alias("names")).join(counts, "typed")
 
 
@@ -61,19 +60,41 @@ def _with_typed(requests: DataFrame) -> DataFrame:
 
 
 def _best_names(index: CatalogTables, asked: DataFrame) -> DataFrame:
+    """A text is answered from its precomputed list if that is long enough, else by its substrings.
+
+    Those with a trigram meet only the names that the trigram index has for them.
+    """
     texts = asked.where("typed IS NOT NULL").groupBy("typed").agg(F.max("max_hits").alias("depth"))
+    listed = F.lit(None).cast("array<string>")
+    if (lists := index.suggestion_lists) is not None:
+        texts = texts.join(lists, "typed", "left")
+        listed = F.expr("if(size(names) >= least(depth, candidates), names, NULL)")
     keys = {
         "key": patterns.anchor_gram("pattern", GRAM_SIZES),
         "trigram": F.regexp_extract("pattern.literal", r"[\p{L}\p{N}]{3}", 0),
     }
+    indexed, short = (F.expr(f"listed IS NULL AND trigram {test} ''") for test in ("!=", "="))
+    pattern = patterns.infix_pattern("typed").alias("pattern")
     probes = measure(
-        texts.withColumn("pattern", patterns.infix_pattern("typed")).withColumns(keys),
+        texts.select("typed", "depth", listed.alias("listed"), pattern).withColumns(keys),
         deepest=F.max("depth"),
+        indexed_sizes=F.collect_set(F.when(indexed, F.length("key"))),
+        short_sizes=F.collect_set(F.when(short, F.length("key"))),
     )
-    names = name_dictionary(index.names_for(probes, folded=True))
-    pairs = probe_join(names, patterns.grams("folded", GRAM_SIZES), probes)
-    fitting = pairs.where(patterns.fits_inside("folded", "pattern"))
-    return _first_names(fitting, probes.totals["deepest"] or 0, F.col("depth"))
+
+    def fitting(names: DataFrame, which: Column, sizes: list[int]) -> DataFrame:
+        own = Measured(probes.frame.where(which).drop("listed"), probes.rows, probes.size, {})
+        pairs = probe_join(names, patterns.grams("folded", sorted(sizes)), own)
+        return pairs.where(patterns.fits_inside("folded", "pattern")).select(*found.columns)
+
+    found = probes.frame.select("typed", "depth", "pattern", F.explode("listed").alias("name"))
+    found = found.withColumn("folded", fold_lower(F.col("name")))
+    if sizes := probes.totals["indexed_sizes"]:
+        trigrams = probes.frame.where(indexed).select("trigram").distinct()
+        found = found.union(fitting(index.folded_names(trigrams), indexed, sizes))
+    if sizes := probes.totals["short_sizes"]:
+        found = found.union(fitting(index.folded_names(), short, sizes))
+    return _first_names(found, probes.totals["deepest"] or 0, F.col("depth"))
 
 
 def _first_names(pairs: DataFrame, deepest: int, depth: Column) -> DataFrame:
@@ -82,6 +103,6 @@ def _first_names(pairs: DataFrame, deepest: int, depth: Column) -> DataFrame:
         .when(patterns.fits_after_space("folded", "pattern"), 1)
         .otherwise(2)
     )
-    tiered = pairs.select("typed", depth.alias("depth"), tier.alias("tier"), "name_length", "name")
-    best = top_k(tiered, ["typed"], ["tier", "name_length", "name"], deepest, F.col("depth"))
+    tiered = pairs.select("typed", depth.alias("depth"), tier.alias("tier"), "name")
+    best = top_k(tiered, ["typed"], ["tier", F.length("name"), "name"], deepest, F.col("depth"))
     return best.select("typed", "pos", "name", "tier")

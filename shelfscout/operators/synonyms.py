@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
@@ -17,27 +17,31 @@ from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.matching import match_batch
 from shelfscout.operators.requests import parse_batch
 from shelfscout.parallel import in_parallel
-from shelfscout.sources.scratch import materialize, measure
+from shelfscout.sources.scratch import Measured, materialize, measure
 
 LOG = logging.getLogger(__name__)
 
-# A text configuration travels with every task, so its word lists may not grow beyond this.
-MAX_CONFIG_ENTRIES = 200_000
+# A text configuration is broadcast, so its distinct stop words or active rules must fit in this.
+MAX_CONFIG_BYTES = 512 << 20
 
 
 def plain_config(stop_words: DataFrame) -> TextConfig:
     """The configuration with the stop words in the column ``word`` and no synonyms."""
-    return TextConfig(stop_words=frozenset(row.word for row in _collect(stop_words, "stop words")))
+    words = _collect(measure(stop_words.select("word").distinct()), "stop words")
+    return TextConfig(stop_words=frozenset(words["word"]))
 
 
 def synonym_config(rules: DataFrame, base: TextConfig) -> TextConfig:
     """``base`` with the active rules of :func:`parse_rules`. Faulty lines are logged."""
-    rows = _collect(rules, "synonym rules")
-    faulty = sorted(row.line_no for row in rows if row.source is None)
-    if faulty:
-        LOG.warning("Skipping %d unusable synonym lines: %s", len(faulty), faulty)
-    active = (row for row in rows if row.status == "active")
-    return base.with_synonyms({tuple(row.source): tuple(row.target) for row in active})
+    active, (faults, first_fault) = in_parallel(
+        rules.sparkSession,
+        lambda: _collect(measure(rules.where("status = 'active'")), "synonym rules"),
+        rules.where("source IS NULL").agg(F.count("*"), F.min("line_no")).first,
+    )
+    if faults:
+        LOG.warning("Skipping %d unusable synonym lines, the first in line %d", faults, first_fault)
+    sides = (map(tuple, active[side]) for side in ("source", "target"))
+    return base.with_synonyms(dict(zip(*sides, strict=True)))
 
 
 def parse_rules(lines: DataFrame, config: TextConfig) -> DataFrame:
@@ -149,8 +153,7 @@ def _match_setups(
     return dict(zip(setups, in_parallel(spark, *steps)))
 
 
-def _collect(entries: DataFrame, what: str) -> list[Row]:
-    rows = entries.take(MAX_CONFIG_ENTRIES + 1)
-    if len(rows) > MAX_CONFIG_ENTRIES:
-        raise ValueError(f"A text configuration holds at most {MAX_CONFIG_ENTRIES} {what}")
-    return rows
+def _collect(entries: Measured, what: str) -> dict[str, list]:
+    if entries.size > MAX_CONFIG_BYTES:
+        raise ValueError(f"{entries.rows} different {what} are too many to send to every executor")
+    return entries.frame.toArrow().to_pydict()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from shelfscout.config import TextConfig
 from shelfscout.operators import indexing, statistics
+from shelfscout.operators.suggest import precomputed_suggestions
 from shelfscout.parallel import in_parallel
+from shelfscout.sources.files import Location
 from shelfscout.sources.layouts import FolderPerKey, SortedByKey
 from shelfscout.sources.scratch import materialize, measure
-from shelfscout.sources.store import Draft
+from shelfscout.sources.store import Draft, Store
 
 
 @dataclass(frozen=True)
@@ -35,15 +38,21 @@ TABLES = {
     "name_trigrams": Table("names", indexing.name_trigrams, SortedByKey("trigram", "name")),
     "folded_trigrams": Table("names", indexing.folded_trigrams, SortedByKey("trigram", "name")),
     "trigram_statistics": Table("names", statistics.trigram_statistics),
+    "suggestion_lists": Table("names", precomputed_suggestions),
 }
 ALL_TABLES = frozenset(TABLES)
 WORD_TABLES = frozenset({"documents", "postings", "lexeme_statistics"})
 NAME_TABLES = frozenset({"names", "name_trigrams", "folded_trigrams", "trigram_statistics"})
-SEARCH_TABLES = ALL_TABLES - {"column_statistics", "folded_trigrams"}
+SEARCH_TABLES = frozenset({"products", "postings", "names", "name_trigrams", "trigram_statistics"})
+SUGGESTION_TABLES = frozenset({"names", "folded_trigrams", "suggestion_lists"})
+# What a load keeps unless told otherwise. The other two are caches that it can do without.
+DEFAULT_TABLES = ALL_TABLES - {"documents", "suggestion_lists"}
 
 # Edits that are not yet compacted into the tables, and the versions of those that are.
 PENDING_EDITS = "products_increments"
 SETTLED_EDITS = "settled_edits"
+# What each batch of pending edits did to the inverted index, for those who keep a copy of it.
+POSTINGS_DELTA = "postings_delta"
 
 
 def increments_of(table: str) -> str:
@@ -58,7 +67,7 @@ def derive(table: str, source: DataFrame, config: TextConfig) -> DataFrame:
 
 
 def write_catalog(
-    draft: Draft, products: DataFrame, config: TextConfig, tables: Collection[str] = ALL_TABLES
+    draft: Draft, products: DataFrame, config: TextConfig, tables: Collection[str]
 ) -> None:
     """Replace the catalogue by these products, storing the chosen ``tables``.
 
@@ -67,17 +76,26 @@ def write_catalog(
     unknown = set(tables) - ALL_TABLES
     if unknown:
         raise ValueError(f"Unknown catalogue tables: {sorted(unknown)}")
-    draft.forget(*TABLES, *map(increments_of, TABLES), SETTLED_EDITS)
+    draft.forget(*TABLES, *map(increments_of, TABLES), SETTLED_EDITS, POSTINGS_DELTA)
     register_config(draft, config)
     write_with_dependants(draft, "products", products, config, tables)
 
 
 def register_config(draft: Draft, config: TextConfig) -> None:
     """Record the configuration as that of the word index. Earlier ones stay on record."""
-    draft.properties.setdefault("text_configs", {})[config.identity] = config.to_dict()
+    file = _config_file(draft.store, config.identity)
+    if not file.exists():
+        file.create_text(json.dumps(config.to_dict()))
+    draft.properties.setdefault("text_configs", {})[config.identity] = config.name
     draft.properties["text_config"] = config.identity
 
 
+def read_config(store: Store, identity: str) -> TextConfig:
+    """A configuration that :func:`register_config` has recorded."""
+    file = _config_file(store, identity).require("the text configuration")
+    return TextConfig.from_dict(json.loads(file.read_text()))
+
+
 def write_with_dependants(
     draft: Draft, table: str, rows: DataFrame, config: TextConfig, wanted: Collection[str]
 ) -> None:
@@ -105,5 +123,9 @@ def write_table(draft: Draft, table: str, rows: DataFrame) -> None:
         draft.write(table, rows)
 
 
+def _config_file(store: Store, identity: str) -> Location:
+    return Location(store.spark, f"{store.root}/_configs/{identity}.json")
+
+
 def _lineage(table: str | None) -> list[str]:
     return [table, *_lineage(TABLES[table].source)] if table else []

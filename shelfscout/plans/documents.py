@@ -42,12 +42,12 @@ def search_documents(snapshot: Snapshot, queries: DataFrame) -> DataFrame:
     """
     index = StoredIndex(snapshot)
     batch = parse_batch(queries, index.config)
-    lexemes = measure(batch.lexemes)
-    entries = index.table("postings").join(lexemes.join_side, "lexeme", "left_semi")
+    held = indexing.documents_from_postings(index.entries("postings", batch.lexemes))
     # Documents differ in nothing that orders or filters hits, so ties are left to their ids.
     listings = snapshot.read(DOCUMENT_IDS).selectExpr(
         "id", "'' name", "'' category", "true in_stock"
     )
-    hits = best_matches(Corpus.of(indexing.documents_from_postings(entries, listings)), batch)
+    corpus = Corpus.of(indexing.with_listings(held, listings, bool(batch.open_texts)))
+    hits = best_matches(corpus, batch)
     answers = fan_out_join(hits.frame, measure(batch.requests), ["search_key"])
     return answers.selectExpr(*queries.drop("q").columns, "pos", "id AS doc_id", "rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
@@ -14,13 +14,19 @@ from shelfscout.operators import indexing
 from shelfscout.operators.synonyms import parse_rules, synonym_config
 from shelfscout.parallel import in_parallel
 from shelfscout.plans import catalog
-from shelfscout.plans.catalog import PENDING_EDITS, SETTLED_EDITS, increments_of
+from shelfscout.plans.catalog import PENDING_EDITS, POSTINGS_DELTA, SETTLED_EDITS, increments_of
 from shelfscout.plans.stored_index import StoredIndex
-from shelfscout.sources.scratch import measure
+from shelfscout.sources.layouts import (
+    ID_BUCKET,
+    in_buckets_of,
+    in_id_buckets,
+    measure_ids,
+    with_id_bucket,
+)
+from shelfscout.sources.scratch import Measured, materialize, measure
 from shelfscout.sources.store import Draft, Snapshot, Store
 
 INVALID_CHANGES = "invalid_changes"
-POSTINGS_DELTA = "postings_delta"
 SYNONYM_RULES = "synonym_rules"
 
 _VERSION = ("id", "changed_at", "change_id")
@@ -31,7 +37,7 @@ def build(
     store: Store,
     products: DataFrame,
     config: TextConfig | None = None,
-    tables: Collection[str] = catalog.ALL_TABLES,
+    tables: Collection[str] = catalog.DEFAULT_TABLES,
 ) -> StoredIndex:
     """Publish a catalogue of these products with the chosen tables, replacing any earlier one."""
     draft = store.draft()
@@ -65,15 +71,17 @@ def merge_changes(
     """Publish a catalogue of the products as they are after the changes, in one rewrite.
 
     That suits a batch which touches much of the table; :func:`apply_changes` suits a small one.
+    Here too, an edit no newer than one that the catalogue has seen is ignored.
     """
     draft = store.draft()
-    merged = editing.apply_changes(products, changes)
+    edits = _unseen(editing.latest_edits(editing.valid_edits(changes)), draft.base).frame
+    merged = editing.apply_edits(products, edits)
     in_parallel(
         store.spark,
         lambda: catalog.write_catalog(draft, merged, config or TextConfig(), tables),
         lambda: draft.write(INVALID_CHANGES, editing.invalid_changes(changes)),
     )
-    settle_edits(draft, editing.valid_edits(changes))
+    settle_edits(draft, edits)
     return StoredIndex(draft.publish())
 
 
@@ -84,27 +92,49 @@ def apply_changes(store: Store, changes: DataFrame, daily: bool = False) -> Stor
     return StoredIndex(draft.publish())
 
 
-def add_increment(draft: Draft, changes: DataFrame, daily: bool = False) -> None:
+def add_increment(draft: Draft, changes: DataFrame, daily: bool = False) -> Measured:
     """Append what the changes do to each stored table, and put invalid ones in quarantine.
 
-    Only edited products are analysed and written. An edit no newer than one that the catalogue
-    has seen is ignored, so late and repeated changes do no harm.
+    Only edited products are analysed and written, and only their id buckets are read. An edit no
+    newer than one that the catalogue has seen is ignored, so late and repeated changes do no harm.
+    Returns the edits that took effect.
     """
     index = StoredIndex(draft.base)
     increment = F.expr(_UTC_DAY) if daily else F.lit("batch")
     edits = editing.valid_edits(changes).withColumn("increment", increment)
-    fresh = measure(_unseen(editing.latest_edits(edits, "increment"), draft.base))
+    fresh = _unseen(editing.latest_edits(edits, "increment"), draft.base)
     edits = fresh.spread("increment" if daily else "id")
-    invalid = editing.invalid_changes(changes)
-    if INVALID_CHANGES in draft:
-        invalid = invalid.join(draft.read(INVALID_CHANGES), "change_id", "left_anti")
     in_parallel(
         draft.store.spark,
         lambda: _add_word_increments(draft, index, edits),
-        lambda: _add_name_increments(draft, index, edits),
-        lambda: draft.append(PENDING_EDITS, edits, ["increment"]),
-        lambda: draft.append(INVALID_CHANGES, invalid),
+        lambda: _add_name_increments(draft, index, fresh),
+        lambda: draft.append(PENDING_EDITS, _in_bucket_order(edits), ["increment"]),
+        lambda: _quarantine(draft, editing.invalid_changes(changes)),
     )
+    return fresh
+
+
+def tidy(store: Store, max_increments: int, max_share: float) -> None:
+    """Keep the increments few and small, at a cost that follows the edits and not the catalogue.
+
+    The catalogue is compacted only when the increments have reached ``max_share`` of its bytes, so
+    every byte that is rewritten has been paid for by edits. Until then they are merged among
+    themselves. The version before stays readable, and older copies from this run are freed.
+    """
+    snapshot = store.snapshot()
+    index = StoredIndex(snapshot)
+    if index.pending_increments < max_increments:
+        return
+    increments = [name for name in map(increments_of, catalog.TABLES) if name in snapshot]
+    pending, base = (sum(map(snapshot.size, names)) for names in (increments, index.stored_tables))
+    if pending >= max_share * base:
+        compact(store)
+    else:
+        draft = store.draft()
+        for table in increments:
+            draft.merge_parts(table, max(max_increments // 2, 1))
+        draft.publish()
+    store.reclaim(keep_versions=2)
 
 
 def compact(store: Store) -> StoredIndex:
@@ -122,52 +152,67 @@ def compact(store: Store) -> StoredIndex:
         *(partial(rewrite, table) for table in index.stored_tables),
         lambda: settle_edits(draft),
     )
-    draft.forget(*map(increments_of, catalog.TABLES))
+    draft.forget(*map(increments_of, catalog.TABLES), POSTINGS_DELTA)
     return StoredIndex(draft.publish())
 
 
-def settle_edits(draft: Draft, edits: DataFrame | None = None) -> None:
-    """Remember each product's latest edit, by default of those that the catalogue has seen.
+def settle_edits(draft: Draft, *edits: DataFrame) -> None:
+    """Remember each product's latest edit, of the given ones and all that the catalogue has seen.
 
     After its tables are rewritten, a late change thus still cannot undo a newer one or revive a
     deleted product.
     """
-    known = _versions(draft.base) if edits is None else edits.select(*_VERSION)
-    if known is not None:
-        draft.write(SETTLED_EDITS, editing.latest_edits(known))
+    if known := [*_versions(draft.base, F.lit(True)), *(own.select(*_VERSION) for own in edits)]:
+        latest = materialize(editing.latest_edits(reduce(DataFrame.union, known)))
+        draft.write(SETTLED_EDITS, in_id_buckets(latest))
 
 
 def publish_delta(store: Store, changes: DataFrame) -> DataFrame:
-    """Store beside the inverted index the entries that the changes add, remove or alter.
+    """Publish the changes as an increment, with the index entries that they add, remove or alter.
 
-    Copies of the index can catch up with :func:`shelfscout.operators.changes.apply_delta`.
+    Readers see the changes at once. The deltas collect in a table, numbered by ``version``, until
+    the next compaction. A copy of the index catches up by giving them in turn to
+    :func:`shelfscout.operators.changes.apply_delta`.
     """
     draft = store.draft()
-    index = StoredIndex(draft.base)
-    edits = measure(_unseen(editing.latest_edits(editing.valid_edits(changes)), draft.base))
-    written = edits.spread("id").where("NOT deleted")
-    old = index.table("postings").join(edits.join_side, "id", "left_semi")
-    new = indexing.postings(indexing.search_documents(written, index.config))
-    delta = draft.write(POSTINGS_DELTA, editing.postings_delta(old, new))
-    draft.properties["delta_base_version"] = draft.base.version
+    edited = add_increment(draft, changes).join_side
+    old, new = (
+        StoredIndex(version).table("postings").join(edited, "id", "left_semi")
+        for version in (draft.base, draft)
+    )
+    delta = editing.postings_delta(old, new).withColumn("version", F.lit(draft.version))
+    stored = draft.append(POSTINGS_DELTA, delta)
     draft.publish()
-    return delta
+    return stored.drop("version")
 
 
-def _versions(snapshot: Snapshot) -> DataFrame | None:
-    """The versions of all edits that the catalogue remembers."""
-    known = [t for t in (PENDING_EDITS, SETTLED_EDITS) if t in snapshot]
-    parts = [snapshot.read(table).select(*_VERSION) for table in known]
-    return reduce(DataFrame.union, parts) if parts else None
+def _versions(snapshot: Snapshot, buckets: Column) -> list[DataFrame]:
+    """The versions of the edits that the catalogue remembers in some id buckets."""
+    known = [table for table in (PENDING_EDITS, SETTLED_EDITS) if table in snapshot]
+    return [snapshot.read(table).where(buckets).select(*_VERSION) for table in known]
 
 
-def _unseen(edits: DataFrame, snapshot: Snapshot) -> DataFrame:
-    known = _versions(snapshot)
-    if known is None:
-        return edits
+def _unseen(edits: DataFrame, snapshot: Snapshot) -> Measured:
+    offered = measure_ids(edits)
+    if not (known := _versions(snapshot, in_buckets_of(offered))):
+        return offered
+    relevant = reduce(DataFrame.union, known).join(offered.join_side, "id", "left_semi")
+    seen = relevant.selectExpr("id AS known_id", "(changed_at, change_id) AS known_version")
     not_newer = F.expr("id = known_id AND (changed_at, change_id) <= known_version")
-    known = known.selectExpr("id AS known_id", "(changed_at, change_id) AS known_version")
-    return edits.join(known, not_newer, "left_anti")
+    return measure_ids(offered.frame.join(seen, not_newer, "left_anti"))
+
+
+def _in_bucket_order(edits: DataFrame) -> DataFrame:
+    return with_id_bucket(edits).sortWithinPartitions("increment", ID_BUCKET)
+
+
+def _quarantine(draft: Draft, invalid: DataFrame) -> None:
+    """Append the changes that are new. Their ids rise with time, so older files are skipped."""
+    if INVALID_CHANGES in draft:
+        low, high = invalid.agg(F.min("change_id"), F.max("change_id")).first()
+        held = draft.read(INVALID_CHANGES).where(F.col("change_id").between(low, high))
+        invalid = invalid.join(held, "change_id", "left_anti")
+    draft.append(INVALID_CHANGES, invalid)
 
 
 def _add_word_increments(draft: Draft, index: StoredIndex, edits: DataFrame) -> None:
@@ -182,23 +227,27 @@ def _add_word_increments(draft: Draft, index: StoredIndex, edits: DataFrame) ->
         draft.append(increments_of("postings"), ordered, ["increment"])
 
 
-def _add_name_increments(draft: Draft, index: StoredIndex, edits: DataFrame) -> None:
+def _add_name_increments(draft: Draft, index: StoredIndex, edits: Measured) -> None:
     """The name table gets signed counts, and the trigram indexes the names that they never had."""
     if "names" not in draft:
         return
     listing = ["name", "category", "in_stock"]
-    gone = index.products.join(edits, "id", "left_semi").selectExpr(*listing, "-1 AS sign")
-    come = editing.latest_edits(edits).where("NOT deleted").selectExpr(*listing, "1 AS sign")
+    before = index.products_for(edits).join(edits.join_side, "id", "left_semi")
+    gone = before.selectExpr(*listing, "-1 AS sign")
+    come = editing.latest_edits(edits.frame).where("NOT deleted").selectExpr(*listing, "1 AS sign")
     differences = (
         gone.union(come)
         .groupBy("name", "category")
         .agg(F.expr("sum(sign) products"), F.expr("sum(if(in_stock, sign, 0)) in_stock_products"))
         .where("products != 0 OR in_stock_products != 0")
     )
-    new_names = draft.append(increments_of("names"), differences)
-    for known in ("names", increments_of("names")):
-        if known in draft.base:
-            new_names = new_names.join(draft.base.read(known), "name", "left_anti")
+    touched = measure(draft.append(increments_of("names"), differences))
+    new_names = touched.frame
+    for table in ("names", increments_of("names")):
+        if table in draft.base:
+            known = draft.base.read(table).join(touched.join_side, "name", "left_semi")
+            new_names = new_names.join(known, "name", "left_anti")
+    new_names = materialize(new_names)
 
     def extend(table: str) -> None:
         entries = catalog.derive(table, new_names, index.config)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Collection
 from functools import cached_property
 
@@ -10,23 +11,30 @@ from pyspark.sql import functions as F
 
 from shelfscout.config import ConfigMismatchError, TextConfig
 from shelfscout.operators import indexing
-from shelfscout.operators.changes import latest_edits
+from shelfscout.operators.changes import apply_edits, latest_edits
 from shelfscout.operators.index import CatalogTables, Corpus
 from shelfscout.operators.requests import Batch, parse_batch
-from shelfscout.plans.catalog import ALL_TABLES, PENDING_EDITS, TABLES, derive, increments_of
-from shelfscout.sources.layouts import KEY_FOLDER
+from shelfscout.parallel import in_parallel
+from shelfscout.plans.catalog import (
+    ALL_TABLES,
+    PENDING_EDITS,
+    TABLES,
+    derive,
+    increments_of,
+    read_config,
+)
+from shelfscout.sources.layouts import KEY_FOLDER, LAYOUT_COLUMNS, in_buckets_of, measure_ids
 from shelfscout.sources.scratch import Measured, materialize, measure
 from shelfscout.sources.store import Snapshot
 from shelfscout.sources.tables import spread
 
-# A batch with at most this many distinct lexemes or trigrams looks them up in the inverted index.
-# A larger one touches most of the index, and a scan of the per-product tables needs no shuffle.
-MAX_LOOKUP_KEYS = 200
-
 
 class StoredIndex(CatalogTables):
     """One version of a stored catalogue.
 
+    A batch of any size is answered from the inverted indexes: its lexemes and trigrams are joined
+    to them, and only the entries found are regrouped by product or name.
+
     Without ``config`` it is searched under the configuration that it was built with. Any other
     one is refused, since it would silently lose matches.
     """
@@ -36,13 +44,14 @@ class StoredIndex(CatalogTables):
         identity = snapshot.properties.get("text_config")
         if identity is None:
             raise FileNotFoundError(f"{snapshot.store.root} holds no catalogue")
-        built_with = TextConfig.from_dict(snapshot.properties["text_configs"][identity])
-        self.config = config or built_with
+        self.config = config or read_config(snapshot.store, identity)
         if self.config.identity != identity:
+            built_with = snapshot.properties["text_configs"][identity]
             raise ConfigMismatchError(
-                f"The index at {snapshot.store.root} was built under '{built_with.name}'"
+                f"The index at {snapshot.store.root} was built under '{built_with}'"
                 f" ({identity}), not under '{self.config.name}' ({self.config.identity})"
             )
+        self._categories: Measured | None = None
 
     @property
     def stored_tables(self) -> frozenset[str]:
@@ -58,17 +67,25 @@ class StoredIndex(CatalogTables):
         """The current rows of a table. One that is not stored, or is out of date, is derived."""
         if TABLES[name].source and not self._is_kept(name):
             return materialize(derive(name, self.table(TABLES[name].source), self.config))
-        return self._with_increments(name, self.snapshot.read(name).drop(KEY_FOLDER))
+        return self._with_increments(name, self.snapshot.read(name))
 
     def look_up(self, name: str, keys: Collection[str]) -> DataFrame:
         """The current rows for some categories, lexemes or trigrams, read without the others."""
         layout = TABLES[name].layout
-        base = self.snapshot.read(name).where(layout.selects(keys)).drop(KEY_FOLDER)
+        base = self.snapshot.read(name).where(layout.selects(keys))
         return self._with_increments(name, base).where(F.col(layout.key).isin(*keys))
 
+    def entries(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current entries of an inverted index for a table of distinct keys."""
+        layout = TABLES[name].layout
+        wanted, in_range = layout.summarize(keys)
+        current = self._with_increments(name, self.snapshot.read(name)).where(in_range)
+        return current.join(wanted.join_side, layout.key, "left_semi")
+
     @cached_property
     def products(self) -> DataFrame:
-        return spread(self.table("products"), self.snapshot.size("products"), "id")
+        current = self._with_increments("products", self._stored_products())
+        return spread(current, self.snapshot.size("products"), "id")
 
     @cached_property
     def corpus(self) -> Corpus:
@@ -79,35 +96,78 @@ class StoredIndex(CatalogTables):
     def names(self) -> DataFrame:
         if "names" not in self.snapshot:
             return super().names
-        return spread(self.table("names"), self.snapshot.size("names"), "name")
+        names = spread(self.table("names"), self.snapshot.size("names"), "name")
+        return materialize(names) if self.pending_increments else names
 
     @cached_property
     def trigram_counts(self) -> DataFrame:
-        return self.table("trigram_statistics").select("trigram", "names")
+        """The counts only steer matching, so those of the last compaction will do."""
+        read = self.snapshot.read if "trigram_statistics" in self.snapshot else self.table
+        return read("trigram_statistics").select("trigram", "names")
+
+    @property
+    def suggestion_lists(self) -> DataFrame | None:
+        return self.table("suggestion_lists") if self._is_kept("suggestion_lists") else None
 
     def prepare(self, requests: DataFrame) -> tuple[Corpus, Batch]:
+        if "postings" not in self.snapshot:
+            return super().prepare(requests)
         batch = parse_batch(requests, self.config)
-        lexemes = self._lookup_keys("postings", batch.lexemes, batch.texts.rows)
-        if lexemes is None:
-            return self.corpus, batch
-        entries = materialize(self.look_up("postings", lexemes))
-        listings = self.products.select(*indexing.LISTING_COLUMNS)
-        documents = indexing.documents_from_postings(entries, listings)
-        return Corpus(documents, entries.groupBy("lexeme").count()), batch
-
-    def names_for(self, probes: Measured, folded: bool = False) -> DataFrame:
-        table = "folded_trigrams" if folded else "name_trigrams"
-        trigrams = self._lookup_keys(table, probes.frame.select("trigram"), probes.rows)
-        if trigrams is None or "" in trigrams:
-            return self.names
-        return self.names.join(self.look_up(table, trigrams), "name", "left_semi")
-
-    def _lookup_keys(self, table: str, keys: DataFrame, batch_size: int) -> list[str] | None:
-        """The distinct keys, if there is an index to look them up in and they are few."""
-        if table not in self.snapshot or batch_size > MAX_LOOKUP_KEYS:
-            return None
-        found = [row[0] for row in keys.distinct().take(MAX_LOOKUP_KEYS + 1)]
-        return found if len(found) <= MAX_LOOKUP_KEYS else None
+        entries = self.entries("postings", batch.lexemes)
+
+        def documents() -> DataFrame:
+            scoped, held = self.within(batch), indexing.documents_from_postings(entries)
+            # A search that only excludes also matches the products that hold none of its words.
+            if batch.open_texts:
+                products = scoped.products
+            else:
+                found = measure_ids(held)
+                held, products = found.frame, scoped.products_for(found)
+            listings = products.select(*indexing.LISTING_COLUMNS)
+            return materialize(indexing.with_listings(held, listings, bool(batch.open_texts)))
+
+        def counts() -> DataFrame:
+            return materialize(entries.groupBy("lexeme").count())
+
+        return Corpus(*in_parallel(requests.sparkSession, documents, counts)), batch
+
+    def within(self, batch: Batch) -> StoredIndex:
+        if not batch.is_scoped:
+            return self
+        categories = batch.texts.frame.selectExpr("scope AS category")
+        folders = TABLES["products"].layout.with_folder(categories).select(KEY_FOLDER)
+        scoped = copy.copy(self)
+        vars(scoped).pop("products", None)
+        scoped._categories = measure(folders.distinct())
+        return scoped
+
+    def products_for(self, rows: Measured) -> DataFrame:
+        buckets = in_buckets_of(rows)
+        base = self._stored_products().where(buckets).drop(*LAYOUT_COLUMNS)
+        if not self.pending_increments:
+            return base
+        edits = self.snapshot.read(PENDING_EDITS).where(buckets)
+        return apply_edits(*(side.join(rows.join_side, "id", "left_semi") for side in (base, edits)))
+
+    def names_with_trigrams(self, trigrams: DataFrame) -> DataFrame:
+        if "name_trigrams" not in self.snapshot:
+            return super().names_with_trigrams(trigrams)
+        entries = self.entries("name_trigrams", trigrams)
+        held = entries.groupBy("name").agg(F.collect_list("trigram").alias("trigrams"))
+        return materialize(self.names.join(held, "name"))
+
+    def folded_names(self, trigrams: DataFrame | None = None) -> DataFrame:
+        if trigrams is None or "folded_trigrams" not in self.snapshot:
+            return super().folded_names()
+        return self.entries("folded_trigrams", trigrams).select("name", "folded").distinct()
+
+    def _stored_products(self) -> DataFrame:
+        """Spark prunes folders by the keys of a join, if the side with the keys has a filter."""
+        stored = self.snapshot.read("products")
+        if self._categories is None:
+            return stored
+        folders = self._categories.join_side.where(F.col(KEY_FOLDER) >= 0)
+        return stored.join(folders, KEY_FOLDER, "left_semi")
 
     def _is_kept(self, name: str) -> bool:
         return (increments_of(name) if self.pending_increments else name) in self.snapshot
@@ -118,6 +178,7 @@ class StoredIndex(CatalogTables):
         return measure(latest_edits(edits).drop("changed_at"))
 
     def _with_increments(self, name: str, base: DataFrame) -> DataFrame:
+        base = base.drop(*LAYOUT_COLUMNS)
         if not self.pending_increments:
             return base
         added = self.snapshot.read(increments_of(name))
@@ -125,7 +186,7 @@ class StoredIndex(CatalogTables):
             totals = indexing.sum_name_counts(base.unionByName(added), "name", "category")
             return totals.where("products > 0")
         if TABLES[name].source == "names":
-            in_use = base.unionByName(added).join(self.table("names"), "name", "left_semi")
+            in_use = base.unionByName(added).join(self.names, "name", "left_semi")
             return in_use.select(*base.columns)
         if name == "products":
             added = added.where("NOT deleted")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators import indexing, statistics
-from shelfscout.operators.index import CatalogTables
-from shelfscout.operators.suggest import precomputed_suggestions
 from shelfscout.plans import maintenance
 from shelfscout.queries.inputs import Shop
 
@@ -76,5 +74,4 @@ def trigram_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precompute_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored autocomplete list of every word start of up to four characters."""
-    shop = Shop(spark, data_dir)
-    return shop.publish("suggestion_lists", precomputed_suggestions(CatalogTables(shop.products)))
+    return Shop(spark, data_dir).build({"suggestion_lists"}).table("suggestion_lists")

@@ -10,7 +10,7 @@ from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.search import fallback_hits, search
 from shelfscout.operators.substring import substring_matches
 from shelfscout.plans import maintenance, serving
-from shelfscout.plans.catalog import SEARCH_TABLES
+from shelfscout.plans.catalog import SEARCH_TABLES, SUGGESTION_TABLES
 from shelfscout.plans.stored_index import StoredIndex
 from shelfscout.queries.inputs import Shop
 
@@ -76,6 +76,14 @@ def highlight_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("request_id", "id", "snippet", "shown")
 
 
+def highlight_with_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The excerpts under the synonym rules, in which every word of a rewritten phrase is marked."""
+    shop = Shop(spark, data_dir)
+    index = CatalogTables(shop.products, shop.synonym_config)
+    hits = search(index, shop.requests, (), ExcerptOptions(), fallback=False)
+    return hits.select("request_id", "id", "snippet", "shown")
+
+
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products that match each standing term."""
     shop = Shop(spark, data_dir)
@@ -130,5 +138,20 @@ def approx_fuzzy_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored autocomplete suggestions for every typed text."""
     shop = Shop(spark, data_dir)
-    index = CatalogTables(shop.products)
+    index = shop.build(SUGGESTION_TABLES)
     return serving.suggest_for_requests(index, shop.read("suggest_requests"), shop.store.root)
+
+
+def search_as_you_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suggestions and the hits at every pause in typing, from the stored tables."""
+    shop = Shop(spark, data_dir)
+    index = shop.build(SEARCH_TABLES | SUGGESTION_TABLES, shop.config)
+    keystrokes, searches = shop.read("suggest_requests"), shop.read("search_requests")
+    return serving.answer_typing(index, keystrokes, searches, shop.store.root)
+
+
+def replay_search_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of every request in the catalogue as it stood when the request was made."""
+    shop = Shop(spark, data_dir)
+    changes, log = shop.read("product_changes"), shop.read("search_requests")
+    return serving.replay_history(shop.index, changes, log, shop.store.root)

@@ -37,6 +37,11 @@ class Location:
         """The bytes of the file, or of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def children(self) -> list[str]:
+        """The names in this folder, if it exists."""
+        listed = self._fs.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in listed]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
@@ -56,11 +61,23 @@ class Location:
         if self.exists() or not self._fs.rename(pending._path, self._path):
             raise FileExistsError(f"Cannot create {self.path}: another writer was first")
 
+    def new_child(self, prefix: str) -> OwnFolder:
+        """An unused, randomly named place in this folder."""
+        return OwnFolder(self.spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
+
     @contextmanager
     def temporary_child(self) -> Iterator[Location]:
-        """A new, randomly named place in this folder, which is removed at the end."""
-        child = Location(self.spark, f"{self.path}/temporary-{uuid.uuid4().hex}")
+        """A :meth:`new_child` that is removed at the end."""
+        child = self.new_child("temporary-")
         try:
             yield child
         finally:
-            self._fs.delete(child._path, True)
+            child.remove()
+
+
+class OwnFolder(Location):
+    """A folder that this process has named and made. The library removes no other kind."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._fs.delete(self._path, True)

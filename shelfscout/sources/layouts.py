@@ -1,10 +1,12 @@
-"""File layouts that let a reader fetch a few keys of a table without scanning the rest.
+"""File layouts that let a reader fetch some keys of a table without scanning the rest.
 
-In both, the rows of a hot key are divided among several tasks.
+In all of them, the rows of a hot key are divided among several tasks. A set of keys reaches the
+file scan as a summary of bounded size, which prunes the more the fewer the keys are.
 """
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -13,7 +15,38 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.sources.scratch import Measured, measure
+
 KEY_FOLDER = "key_checksum"
+ID_BUCKET = "id_bucket"
+ID_BUCKETS = 1024
+LAYOUT_COLUMNS = (KEY_FOLDER, ID_BUCKET)
+
+_BUCKET_OF_ID = f"int(pmod(xxhash64(id), {ID_BUCKETS}))"
+
+
+def measure_ids(rows: DataFrame, **totals: Column) -> Measured:
+    """Measure rows that have an ``id``, and note their buckets for :func:`in_buckets_of`."""
+    return measure(rows, buckets=F.expr(f"collect_set({_BUCKET_OF_ID})"), **totals)
+
+
+def in_buckets_of(rows: Measured) -> Column:
+    """A filter that spares a table in id buckets all those that the rows do not touch."""
+    touched = sorted(rows.totals["buckets"]) or [-1]
+    if touched[-1] - touched[0] < len(touched):
+        return F.col(ID_BUCKET).between(touched[0], touched[-1])
+    return F.expr(f"{ID_BUCKET} IN ({', '.join(map(str, touched))})")
+
+
+def with_id_bucket(rows: DataFrame) -> DataFrame:
+    """Add the bucket of each row's ``id``."""
+    return rows.withColumn(ID_BUCKET, F.expr(_BUCKET_OF_ID))
+
+
+def in_id_buckets(rows: DataFrame, *within: str) -> DataFrame:
+    """Distribute rows for writing, so that each file holds one sorted range of id buckets."""
+    ranged = with_id_bucket(rows).repartitionByRange(*within, ID_BUCKET, "id")
+    return ranged.sortWithinPartitions(*within, ID_BUCKET)
 
 
 @dataclass(frozen=True)
@@ -32,21 +65,41 @@ class SortedByKey:
         """A filter for the given keys that reaches the file scan."""
         return F.col(self.key).isin(*keys)
 
+    def summarize(self, keys: DataFrame) -> tuple[Measured, Column]:
+        """A table of keys, and a filter for the file scan: their range under each first letter."""
+        letter = f"least(greatest(left({self.key}, 1), '`'), '{{')"
+        ranges = (
+            f"array(min({own}), max({own}))"
+            for first in f"`{string.ascii_lowercase}{{"
+            for own in [f"if({letter} = '{first}', hex({self.key}), NULL)"]
+        )
+        wanted = measure(keys, ranges=F.expr(f"array({', '.join(ranges)})"))
+        tests = [
+            f"{self.key} >= string(X'{low}') AND {self.key} <= string(X'{high}')"
+            for low, high in wanted.totals["ranges"]
+            if low is not None
+        ]
+        return wanted, F.expr(" OR ".join(tests) or "false")
+
 
 @dataclass(frozen=True)
 class FolderPerKey:
     """Each key has a folder named by its checksum, and stays a column of its own.
 
     Folder names are thus safe for any key, be it empty, very long or unlike another only in case.
+    Within a folder, rows lie in id buckets.
     """
 
     key: str
     folders: ClassVar[tuple[str, ...]] = (KEY_FOLDER,)
 
     def arrange(self, frame: DataFrame) -> DataFrame:
-        """Add the folder column and distribute the rows for writing."""
-        checksum = F.crc32(F.col(self.key).cast("binary"))
-        return frame.withColumn(KEY_FOLDER, checksum).hint("rebalance", KEY_FOLDER)
+        """Add the layout's columns and distribute the rows for writing."""
+        return in_id_buckets(self.with_folder(frame), KEY_FOLDER)
+
+    def with_folder(self, frame: DataFrame) -> DataFrame:
+        """Add the folder of each row's key."""
+        return frame.withColumn(KEY_FOLDER, F.crc32(F.col(self.key).cast("binary")))
 
     def selects(self, keys: Collection[str]) -> Column:
         """A filter for the given keys that prunes all other folders."""

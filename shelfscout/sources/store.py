@@ -2,21 +2,27 @@
 
 Spark writes every table into a new subfolder. A small numbered JSON file, created last, names the
 subfolders that make up one version, and readers take the highest number. A job that stops early
-thus changes nothing for them, and nothing is ever overwritten or deleted.
+thus changes nothing for them. Nothing is ever overwritten, and a process deletes only superseded
+subfolders that it has written itself.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import uuid
-from collections.abc import Sequence
+import re
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfscout.sources.files import Location
+from shelfscout.sources.files import Location, OwnFolder
+
+_PART = re.compile(r"part=v\d+-[0-9a-f]+")
+# The subfolders that this process has written, by their addresses.
+_WRITTEN: dict[str, OwnFolder] = {}
 
 
 class Store:
@@ -53,6 +59,37 @@ class Store:
         draft.properties.update(properties)
         draft.publish()
 
+    def reclaim(
+        self, tables: Collection[str] | None = None, keep_versions: int = 1
+    ) -> Counter[str]:
+        """Remove the :meth:`superseded_folders` that this run wrote, and count the bytes by table.
+
+        Readers of older versions must be done. A stopped call can be repeated. What other runs
+        wrote is left to whoever looks after the storage.
+        """
+        freed = Counter()
+        for path in self.superseded_folders(tables, keep_versions):
+            if own := _WRITTEN.get(Location(self.spark, path).uri):
+                freed[path.split("/")[-2]] += own.size()
+                own.remove()
+                del _WRITTEN[own.uri]
+        return freed
+
+    def superseded_folders(
+        self, tables: Collection[str] | None = None, keep_versions: int = 1
+    ) -> list[str]:
+        """The subfolders of some or all tables that none of the newest versions names."""
+        latest = self.latest_version()
+        kept = map(self.snapshot, range(max(latest - keep_versions, 0) + 1, latest + 1))
+        live = {path for version in kept for name in version.tables for path in version.folders(name)}
+        names = Location(self.spark, self.root).children() if tables is None else tables
+        return [path for name in names for path in self.held_folders(name) if path not in live]
+
+    def held_folders(self, table: str) -> list[str]:
+        """All subfolders of a table that are in storage, current or not."""
+        parent = Location(self.spark, f"{self.root}/{table}")
+        return [f"{parent.path}/{name}" for name in parent.children() if _PART.fullmatch(name)]
+
     def manifest(self, version: int) -> Location:
         """The file that describes a version."""
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
@@ -116,14 +153,26 @@ class Draft(Snapshot):
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), fmt: str = "parquet"
     ) -> DataFrame:
         """Add the rows to the table, and return them as stored."""
-        part = f"v{self.version}-{uuid.uuid4().hex[:12]}"
-        folder = Location(self.store.spark, self._folder(table, part))
+        root = Location(self.store.spark, self.store.root)
+        folder = root.new_child(f"{table}/part=v{self.version}-")
+        part = folder.path.rsplit("=", 1)[1]
+        _WRITTEN[folder.uri] = folder
         writer = rows.write.format(fmt).option("ignoreNullFields", False)
         writer.save(folder.path, partitionBy=list(partition_by) or None)
-        entry = {"format": fmt, "schema": rows.schema.jsonValue(), "parts": {}}
-        self.tables.setdefault(table, entry)["parts"][part] = folder.size()
+        entry = {"format": fmt, "schema": rows.schema.jsonValue(), "folders": list(partition_by)}
+        self.tables.setdefault(table, entry | {"parts": {}})["parts"][part] = folder.size()
         return self._scan(table, [folder.path])
 
+    def merge_parts(self, table: str, parts: int) -> None:
+        """Rewrite a table's smallest subfolders as one, so that it has no more than ``parts``."""
+        entry = self.tables[table]
+        smallest = sorted(entry["parts"], key=entry["parts"].get, reverse=True)[parts - 1 :]
+        if len(smallest) > 1:
+            rows = self._scan(table, [self._folder(table, part) for part in smallest])
+            self.append(table, rows, entry["folders"], entry["format"])
+            for part in smallest:
+                del entry["parts"][part]
+
     def forget(self, *tables: str) -> None:
         """Leave tables out of this version. Their files stay for readers of earlier ones."""
         for table in tables:

@@ -7,48 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.operators.index import CatalogTables
+from shelfscout.operators.search_page import paused_requests, timed
 from shelfscout.operators.suggest import with_suggestions
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import materialize, measure
 from shelfscout.sources.store import Draft, Snapshot, Store
 from shelfscout.streaming.runner import first_deliveries, publish_batches
 
-PAUSE_MICROSECONDS = 180_000
-
 KEYSTROKES = "keystrokes"
 ANSWERS = "answers"
 WITHDRAWN = "withdrawn_answers"
 
 
-def timed(keystrokes: DataFrame) -> DataFrame:
-    """(request_id, session_id, instant, slot), in microseconds and in slots of one pause."""
-    instants = keystrokes.selectExpr(
-        "request_id", "session_id", "unix_micros(requested_at) instant"
-    )
-    slot = f"(instant - pmod(instant, {PAUSE_MICROSECONDS})) DIV {PAUSE_MICROSECONDS}"
-    return instants.withColumn("slot", F.expr(slot))
-
-
-def paused_requests(keystrokes: DataFrame) -> DataFrame:
-    """The ``request_id`` of each :func:`timed` keystroke that a pause follows in its session.
-
-    Only the last keystroke of a slot can be followed by a pause, and only the first of the next
-    slot can spoil it. That takes an aggregation and no window, so a session may be of any size.
-    """
-    slots = (
-        keystrokes.where("session_id IS NOT NULL")
-        .groupBy("session_id", "slot")
-        .agg(F.expr("min(instant) AS opening"), F.expr("max((instant, request_id)) AS closing"))
-    )
-    following = slots.selectExpr("session_id", "slot - 1 AS slot", "opening AS next_instant")
-    return (
-        slots.join(following, ["session_id", "slot"], "left")
-        .where(f"(next_instant - closing.instant < {PAUSE_MICROSECONDS}) IS NOT TRUE")
-        .select("closing.request_id")
-        .union(keystrokes.where("session_id IS NULL").select("request_id"))
-    )
-
-
 def suggest_on_pauses(
     keystrokes: DataFrame, index: CatalogTables, store: Store, interval: str | None = None
 ) -> StreamingQuery:

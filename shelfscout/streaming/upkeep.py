@@ -9,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscout.operators.records import inspect_records, latest_by_sku
 from shelfscout.parallel import in_parallel
 from shelfscout.plans.loading import REJECTED_RECORDS
-from shelfscout.plans.maintenance import add_increment, compact
-from shelfscout.plans.stored_index import StoredIndex
+from shelfscout.plans.maintenance import add_increment, tidy
 from shelfscout.sources.scratch import materialize
 from shelfscout.sources.store import Draft, Snapshot, Store
 from shelfscout.streaming.runner import publish_batches
 
-# Readers merge the increments, so after this many batches they are folded into the base tables.
+# Readers merge the increments, so after this many batches they are folded together.
 COMPACT_EVERY = 24
+# They are folded into the base tables too, once they have this share of those tables' bytes.
+COMPACT_SHARE = 0.2
 PRODUCTS_BY_SKU = "products_by_sku"
 
 
@@ -28,11 +29,10 @@ def maintain_catalog(
 ) -> StreamingQuery:
     """Apply a stream of changes to the products and to whichever indexes the store holds."""
 
-    def compact_if_due() -> None:
-        if StoredIndex(store.snapshot()).pending_increments >= compact_every:
-            compact(store)
+    def tidy_if_due() -> None:
+        tidy(store, compact_every, COMPACT_SHARE)
 
-    return publish_batches(changes, store, "changes", add_increment, interval, compact_if_due)
+    return publish_batches(changes, store, "changes", add_increment, interval, tidy_if_due)
 
 
 def ingest_records(
