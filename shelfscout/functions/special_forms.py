@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfscout.functions.text import find_all
 
 _HOST = r"(?:[\p{L}\p{N}-]++\.(?=[\p{L}\p{N}]))++[a-z]{2,}+"
+# A bare name counts as a host only under one of these top-level domains, as "tasty.really" is none.
+_TOP_LEVEL = "at|biz|ch|com|de|dk|edu|es|eu|example|fr|gov|info|io|net|nl|org|pl|se|shop|uk"
+_SEGMENT = r"[\w-]++(?:\.\w++)*+"
 _NOT_MID_WORD = r"(?<![\p{L}\p{N}_.+-])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _NO_CLOSING_PUNCTUATION = r"(?<![.,;:!?)'])"
@@ -19,8 +22,12 @@ SPECIAL_FORMS = {
     "url": rf'{_NOT_MID_WORD}(?i:[a-z]++://|www\.)[^\s<>"]+{_NO_CLOSING_PUNCTUATION}',
     "email": rf"{_NOT_MID_WORD}[\p{{L}}\p{{N}}_.+-]++@(?i:{_HOST})",
     "version": rf"{_NOT_MID_WORD}[vV]?[0-9]++(?:\.[0-9]++){{2,}}+{_WORD_END}",
-    "host": rf"{_NOT_MID_WORD}{_HOST}{_WORD_END}",
-    "path": rf"{_NOT_MID_WORD}[\w-]*+(?:[/\\][\w-]++(?:\.\w++)*+)++",
+    "host": rf"{_NOT_MID_WORD}{_HOST}(?<=\.(?:{_TOP_LEVEL})){_WORD_END}",
+    # Slashes also part alternatives and units, so a path needs a root or a file's extension.
+    "path": (
+        rf"(?<![\w.+/\\%)-])(?:(?:~|\.\.?|[A-Za-z]:)?(?:[/\\]{_SEGMENT})++"
+        rf"|(?:{_SEGMENT}[/\\])++[\w-]++\.[a-z][a-z0-9]{{1,3}}{_WORD_END})"
+    ),
     "signed_number": rf"{_NOT_MID_WORD}[+-][0-9]++(?:\.[0-9]++)?+{_WORD_END}",
     "mixed_compound": (
         rf"{_NOT_MID_WORD}(?=[\p{{L}}-]*+\p{{N}})(?=(?:[\p{{N}}-]|\.(?=[0-9]))*+\p{{L}})"

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfscout.config import TextConfig
 from shelfscout.functions.analysis import analyze
-from shelfscout.functions.text import WORD, find_all, fold_lower
+from shelfscout.functions.text import WORD, find_all, fold_lower, or_empty
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.joins import look_up
-from shelfscout.operators.matching import with_match_count
+from shelfscout.operators.matching import with_has_match
 from shelfscout.operators.ordering import first_per_group
-from shelfscout.operators.spelling import word_corrections
 from shelfscout.operators.traffic import reformulations
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import materialize
@@ -24,34 +23,36 @@ from shelfscout.sources.text_files import SYNONYM_FILE
 LEARNED_RULES = "learned_rules"
 MIN_SUPPORT = 2
 MIN_CONFIDENCE = 0.5
-# What shoppers did next is trusted most, and mere likeness of spelling least.
-EVIDENCE_ORDER = ("reformulation", "tag", "spelling")
+# What shoppers did next is trusted more than what tags suggest.
+EVIDENCE_ORDER = ("reformulation", "tag")
+# A source within this many edits of its target is a typo, which the typo fallback already answers.
+TYPO_EDITS = 2
 
 
 def propose_rules(index: CatalogTables, log: DataFrame, current: TextConfig) -> DataFrame:
     """(source, target, evidence, support, confidence), at most one rule per source.
 
-    Evidence is a 'reformulation' (sessions replaced these words after a miss), a 'tag' (shoppers
-    typed a tag whose products' names mostly end in one word) or 'spelling' (an unknown word is
-    close to a name word). A rule is kept only if it is safe to add to the ``current`` ones: its
+    Evidence is a 'reformulation' (sessions replaced these words after a miss) or a 'tag' (shoppers
+    typed a tag that marks about the same products as some name word does). Typos and half-typed
+    words are no synonyms. A rule is kept only if it is safe to add to the ``current`` ones: its
     source finds nothing today, its target finds something, and no current rule touches either.
     """
     found = in_parallel(
         log.sparkSession,
         lambda: _from_reformulations(index, log),
         lambda: _from_tags(index.products, log),
-        lambda: _from_spelling(index, log),
     )
     labelled = [f.withColumn("evidence", F.lit(kind)) for kind, f in zip(EVIDENCE_ORDER, found)]
     candidates = materialize(
         reduce(DataFrame.unionByName, labelled)
         .where((F.col("support") >= MIN_SUPPORT) & (F.col("confidence") >= MIN_CONFIDENCE))
+        .where(~_is_slip())
         .withColumns({f"{s}_lexemes": analyze(F.col(s), current) for s in ("source", "target")})
     ).where(_is_untouched("source") & _is_untouched("target"))
 
     phrases = candidates.selectExpr("explode(array(source, target)) AS phrase").distinct()
-    counted = with_match_count(index, phrases.selectExpr("phrase", """'"' || phrase || '"' AS q"""))
-    findable = materialize(counted.where("matches > 0").select("phrase"))
+    flagged = with_has_match(index, phrases.selectExpr("phrase", """'"' || phrase || '"' AS q"""))
+    findable = materialize(flagged.where("matched").select("phrase"))
     safe = candidates.join(findable.toDF("source"), "source", "left_anti").join(
         findable.toDF("target"), "target", "left_semi"
     )
@@ -85,22 +86,27 @@ def _from_reformulations(index: CatalogTables, log: DataFrame) -> DataFrame:
 
 
 def _from_tags(products: DataFrame, log: DataFrame) -> DataFrame:
-    """Tags that were searched for, each with the last words of its products' names."""
+    """Tags that were searched for, with name words and the Jaccard index of the two's products."""
     typed = log.groupBy(F.array_join(_words("q"), " ").alias("source")).agg(
         F.count_distinct("request_id").alias("support")
     )
-    tagged = products.selectExpr("name", "explode(array_distinct(tags)) AS tag").select(
-        F.array_join(_words("tag"), " ").alias("source"),
-        F.try_element_at(_words("name"), F.lit(-1)).alias("target"),
-        F.lit(1).alias("votes"),
-    )
-    return _with_vote_shares(tagged).drop("votes").join(typed, "source")
+    sources = F.array_distinct(F.transform("tags", lambda tag: F.array_join(_words(tag), " ")))
+    words = F.array_distinct(_words("name"))
+    listed = products.select(sources.alias("sources"), words.alias("words"))
+    tagged = listed.selectExpr("explode(sources) AS source", "words")
+    pairs = tagged.selectExpr("source", "explode(words) AS target").groupBy("source", "target")
+    with_tag = tagged.groupBy("source").agg(F.count("*").alias("with_tag")).join(typed, "source")
+    named = listed.selectExpr("explode(words) AS target")
+    with_word = named.groupBy("target").agg(F.count("*").alias("with_word"))
+    counted = look_up(look_up(pairs.count(), with_tag, ["source"], "inner"), with_word, ["target"])
+    confidence = "count / (with_tag + with_word - count) AS confidence"
+    return counted.selectExpr("source", "target", "support", confidence)
 
 
-def _from_spelling(index: CatalogTables, log: DataFrame) -> DataFrame:
-    return word_corrections(index, log).selectExpr(
-        "word AS source", "correction AS target", "requests AS support", "similarity AS confidence"
-    )
+def _is_slip() -> Column:
+    """Whether the source is only a typo or the start of its target, or of one of its words."""
+    near = f"levenshtein(source, meant) <= {TYPO_EDITS} OR startswith(meant, source)"
+    return F.expr(f"exists(array_append(split(target, ' '), target), meant -> {near})")
 
 
 def _with_vote_shares(votes: DataFrame) -> DataFrame:
@@ -111,8 +117,8 @@ def _with_vote_shares(votes: DataFrame) -> DataFrame:
     return shares.selectExpr("source", "target", "votes", "votes / all_votes AS confidence")
 
 
-def _words(text: str) -> Column:
-    return find_all(fold_lower(F.col(text)), WORD)
+def _words(text: Column | str) -> Column:
+    return find_all(fold_lower(or_empty(text)), WORD)
 
 
 def _is_untouched(side: str) -> Column:
