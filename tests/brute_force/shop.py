@@ -232,8 +232,11 @@ class ShopModel:
 
     @cached_property
     def changed_catalog(self):
+        return self.catalog_after(self.valid_changes)
+
+    def catalog_after(self, changes):
         products = dict(self.catalog.by_id)
-        for change in self.valid_changes:
+        for change in changes:
             products.pop(change["product_id"], None)
             if change["op"] != "delete":
                 products[change["product_id"]] = {

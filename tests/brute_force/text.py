@@ -12,8 +12,9 @@ from itertools import groupby
 import numpy as np
 
 from shelfscout.functions.kernels.stemmer import stem
-from shelfscout.functions.text import PLAIN_SPELLINGS
 
+# Letters without a canonical decomposition, and their plain spellings.
+PLAIN_SPELLINGS = dict(zip("ßẞæÆœŒøØłŁđĐðÐþÞı", "ss SS ae AE oe OE o O l L d D d D th TH i".split()))
 WHITE_SPACE = "".join(
     c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
 )
@@ -106,6 +107,27 @@ class Analyzer:
                 at += 1
         return [(pos, *slot) for pos, slot in enumerate(slots, 1) if slot[0] is not None]
 
+    def carried(self, text):
+        """For each word of an unfolded text, the set of lexemes that it stands for."""
+        spans = word_spans(text)
+        words = [text[start:end] for start, end in spans]
+        own = [self.lexeme(word.lower()) for word in words]
+        joints = [
+            i
+            for i in range(1, len(words))
+            if text[spans[i - 1][1] : spans[i][0]] == "-" and (words[i - 1] + words[i]).isalpha()
+        ]
+        in_compounds, found = {*joints, *(i - 1 for i in joints)}, []
+        while (at := len(found)) < len(own):
+            for end in range(min(at + self.longest, len(own)), at, -1):
+                target = self.synonyms.get(tuple(own[at:end]))
+                if target and in_compounds.isdisjoint(range(at, end)):
+                    found += [set(target)] * (end - at)
+                    break
+            else:
+                found.append({own[at]})
+        return found
+
     def lexemes(self, text):
         return {lexeme for _, lexeme, _ in self.analyze(text)}
 

@@ -41,14 +41,14 @@ def assert_best_excerpt(snippet, description, wanted, analyzer):
     if not spans:
         assert snippet == (None if description is None else "")
         return 0
-    lexemes = [analyzer.lexeme(description[start:end].lower()) for start, end in spans]
-    most = max(len(wanted.intersection(lexemes[i : i + 16])) for i in range(len(spans)))
+    held = [wanted & lexemes for lexemes in analyzer.carried(description)]
+    most = max(len(set().union(*held[i : i + 16])) for i in range(len(spans)))
 
     def marked(first, count):
         parts, at = [], spans[first][0]
-        for (start, end), lexeme in zip(spans[first : first + count], lexemes[first:]):
+        for (start, end), lexemes in zip(spans[first : first + count], held[first:]):
             word = description[start:end]
-            parts += [description[at:start], f"<mark>{word}</mark>" if lexeme in wanted else word]
+            parts += [description[at:start], f"<mark>{word}</mark>" if lexemes else word]
             at = end
         return "".join(parts)
 
@@ -58,7 +58,7 @@ def assert_best_excerpt(snippet, description, wanted, analyzer):
     count = len(T.word_spans(re.sub("</?mark>", "", snippet)))
     assert min(6, len(spans)) <= count <= 16
     starts = range(len(spans) - count + 1)
-    best = (i for i in starts if len(wanted.intersection(lexemes[i : i + count])) == most)
+    best = (i for i in starts if len(set().union(*held[i : i + count])) == most)
     assert snippet in (marked(first, count) for first in best)
     return most
 

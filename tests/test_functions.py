@@ -61,6 +61,7 @@ def test_special_forms(frame):
         " mail care@shop.example."
         " <b class='x'>New</b> &amp; kept at -18 or +2.5, in docs/care.pdf since v2.0.1."
         " A 2-in-1 4-pack of 250g. Plain: sugar-free 1.8% 10-12 e.g. x-ray a < b"
+        " Berry/Fruit 1/2 g/kg 3.5%/100 and/or tasty.really"
     )
     found = special_tokens(frame("products", [product(1, "Tea", description=description)]))
     assert [(row.kind, row.token) for row in found.orderBy("pos").collect()] == [
@@ -98,6 +99,7 @@ def test_excerpt_options(spark):
     rows = [("one two <b>teas</b> & five six seven", [wanted]) for wanted in ("tea", "jam")]
     hits = spark.createDataFrame(rows, "description string, wanted array<string>")
     options = ExcerptOptions(2, 5, "['", "]", escape_html=True)
-    found = with_excerpt(with_description_words(hits, TextConfig()), "wanted", options)
+    config = TextConfig()
+    found = with_excerpt(with_description_words(hits, config), "wanted", options, config)
     expected = [("two &lt;b&gt;['teas]&lt;/b&gt; &amp; five", 1), ("one two", 0)]
     assert_rows(found.select("snippet", "shown"), expected)

@@ -22,7 +22,19 @@ STEMS = """
     knightly knight, ties tie, cries cri, gas gas, gaps gap, kiwis kiwi, hoping hope, hopping hop,
     luxuriated luxuri, agreed agre, feed feed, cry cri, by by, say say, skies sky, dying die,
     news news, herrings herring, succeeded succeed, communication communic, yelling yell,
-    controlling control, relational relat, geology geolog, formative format, adoption adopt
+    controlling control, relational relat, geology geolog, formative format, adoption adopt,
+    consigned consign, consistently consist, consolation consol, consolidated consolid,
+    consolingly consol, consonant conson, consorted consort, conspirators conspir, constable constabl,
+    constance constanc, constancy constanc, constant constant, knackeries knackeri, knavish knavish,
+    kneaded knead, kneeling kneel, knees knee, knelt knelt, knocker knocker, knots knot,
+    caresses caress, ponies poni, plastered plaster, motoring motor, sing sing, conflated conflat,
+    troubled troubl, sized size, tanned tan, falling fall, hissing hiss, fizzed fizz, filing file,
+    happy happi, conditional condit, rational ration, digitizer digit, operator oper,
+    feudalism feudal, decisiveness decis, hopefulness hope, callousness callous, triplicate triplic,
+    formalize formal, electrical electr, goodness good, revival reviv, allowance allow,
+    inference infer, airliner airlin, adjustable adjust, defensible defens, irritant irrit,
+    replacement replac, dependent depend, activate activ, effective effect, probate probat,
+    rate rate, cease ceas, roll roll, early earli, only onli, gently gentl, ugly ugli, atlas atlas
 """
 
 
@@ -54,7 +66,7 @@ passages = st.lists(
 @given(st.lists(passages, max_size=4), st.dictionaries(phrases, phrases, max_size=5))
 def test_positions_and_synonyms(rows, rules):
     batch = pa.array(rows, pa.list_(pa.list_(pa.string())))
-    placed = place_lexemes(batch, Lexicon(frozenset({"the"})), rules)
+    placed = place_lexemes(batch, Lexicon(lambda: (frozenset({"the"}), rules)))
     documents = group_by_lexeme(placed, "ABCD").to_pylist()
     for row, found, document in zip(rows, placed.to_pylist(), documents, strict=True):
         expected = T.Analyzer({"the"}, rules).document_of(dict(zip("ABCD", map(" ".join, row))))

@@ -8,6 +8,7 @@ from shelfscout.queries import models
 from shelfscout.queries.inputs import Shop
 from shelfscout.sources.text_files import read_synonym_file
 from tests.comparing import assert_rows, records
+from tests.odd_shop import START, product, write_tables
 
 
 @pytest.fixture
@@ -82,14 +83,36 @@ def test_even_awkward_pairs_get_a_score(run):
     assert all(0 <= row["score"] <= 1 for row in records(run(models.learn_relevance_model)))
 
 
-def test_learnt_synonyms_rescue_failed_words_and_form_a_usable_file(spark, sample, sample_shop):
-    log = sample.read("search_requests")
-    proposed = synonym_mining.propose_rules(sample.index, log, sample.synonym_config)
-    rules = synonym_mining.publish_rules(proposed, sample.store).collect()
-    assert rules
-    for rule in rules:
-        assert not sample_shop.catalog.matching(f'"{rule.source}"')
-        assert sample_shop.catalog.matching(f'"{rule.target}"')
-    parsed = parse_rules(read_synonym_file(spark, sample.store.root), sample.config).collect()
-    assert [row.status for row in parsed] == ["active"] * len(rules)
-    assert not {tuple(row.source) for row in parsed} & sample.synonym_config.synonyms.keys()
+@pytest.fixture
+def shop_with_planted_synonyms(tmp_path):
+    """Three made-up sessions retype each failed text."""
+    retyped = {
+        "pickles": "gherkins",
+        "fresh zucchini": "fresh courgettes",
+        "bub": "bubble bath",
+        "butt": "butter",
+        "buttre": "butter",
+    }
+    pairs = enumerate([*retyped.items()] * 3)
+    log = [(2 * n + i, n, START, q, None, None) for n, pair in pairs for i, q in enumerate(pair)]
+    log += [(100 + n, None, START, q, None, None) for n, q in enumerate(["cuppa", "detergent"] * 2)]
+    tags = {"Green Tea": "cuppa", "Tea Bags": "cuppa", "Washing-Up Liquid": "detergent"}
+    tags |= {"Laundry Liquid": "detergent", "Wool Liquid": "detergent"}
+    names = [*tags, "Gherkins", "Fresh Courgettes", "Bubble Bath", "Butter", *["Liquid Honey"] * 5]
+    products = [product(n, name, tags=[tags.get(name)]) for n, name in enumerate(names)]
+    tables = {"products": products, "search_requests": log, "synonym_lines": [], "stop_words": []}
+    write_tables(tmp_path, tables)
+    return str(tmp_path)
+
+
+def test_learnt_synonyms_are_the_planted_ones_and_no_slips(spark, shop_with_planted_synonyms):
+    rules = models.learn_synonym_rules(spark, shop_with_planted_synonyms)
+    assert {(rule.source, rule.target, rule.evidence) for rule in rules.collect()} == {
+        ("pickles", "gherkins", "reformulation"),
+        ("zucchini", "courgettes", "reformulation"),
+        ("cuppa", "tea", "tag"),
+    }
+    shop = Shop(spark, shop_with_planted_synonyms)
+    synonym_mining.publish_rules(rules, shop.store)
+    parsed = parse_rules(read_synonym_file(spark, shop.store.root), shop.config).collect()
+    assert [row.status for row in parsed] == ["active"] * 3

@@ -90,7 +90,7 @@ def test_sampled_match_estimates_are_close(spark, sample_shop):
         "the",
     ]
     requests = spark.createDataFrame([(q,) for q in texts], "q string")
-    found = with_match_estimate(shop.index, requests, smallest_sample=100).collect()
+    found = with_match_estimate(shop.index, requests).collect()
     true = {q: 8 * len(sample_shop.catalog.matching(q)) for q in texts}
     assert {row.q: row.estimate for row in found} == pytest.approx(true, rel=0.2)
     assert any(row.estimate != true[row.q] for row in found)
@@ -143,7 +143,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     [
         (search.match_products, 0),
         (search.match_phrases, 0),
-        (search.substring_search, 0),
+        (search.substring_search, 1),
         (search.rank_matches, 1),
         (search.fuzzy_name_matches, 1),
     ],

@@ -1,26 +1,34 @@
 import json
-import re
+from datetime import timedelta
+from functools import cache
 
 import pytest
 
-from shelfscout import tuning
+from shelfscout import TextConfig, tuning
+from shelfscout.operators import fuzzy
+from shelfscout.operators.index import CatalogTables
+from shelfscout.operators.requests import with_scope
 from shelfscout.operators.search import HIT_COLUMNS
+from shelfscout.plans import serving
 from shelfscout.queries import search
+from shelfscout.queries.inputs import Shop
 from tests.brute_force import text as T
 from tests.brute_force.shop import Catalog, grouped
 from tests.comparing import assert_best_excerpt, assert_rows, records, settings, wanted_lexemes
+from tests.odd_shop import START, product
 
 
 def hits_from(shop, source):
     return [hit for hit in shop.catalog.hits(shop.requests) if hit["source"] == source]
 
 
-def assert_snippet(shop, snippet, hit):
+def assert_snippet(shop, snippet, hit, analyzer=None):
+    analyzer = analyzer or shop.plain
     if hit["source"] == "fuzzy":
         assert snippet == hit["name"]
         return 0
-    wanted = wanted_lexemes(shop.plain, hit["q"])
-    return assert_best_excerpt(snippet, hit["description"], wanted, shop.plain)
+    wanted = wanted_lexemes(analyzer, hit["q"])
+    return assert_best_excerpt(snippet, hit["description"], wanted, analyzer)
 
 
 def substring_rows(shop):
@@ -57,12 +65,91 @@ def test_search_responses(run, shop):
 
 
 def test_search_with_synonyms(run, shop):
-    found = run(search.search_with_synonyms)
-    assert_rows(found.drop("snippet"), shop.synonym_catalog.hits(shop.requests))
-    for row in records(found.where("source = 'fts' AND snippet IS NOT NULL")):
-        excerpt = re.sub("</?mark>", "", row["snippet"])
-        assert excerpt in shop.catalog.by_id[row["id"]]["description"]
-        assert len(T.word_spans(excerpt)) <= 16
+    found, catalog = run(search.search_with_synonyms), shop.synonym_catalog
+    expected = {(hit["request_id"], hit["pos"]): hit for hit in catalog.hits(shop.requests)}
+    assert_rows(found.drop("snippet"), expected.values())
+    for row in records(found):
+        hit = expected[row["request_id"], row["pos"]]
+        assert_snippet(shop, row["snippet"], hit, catalog.analyzer)
+
+
+def test_highlight_with_synonyms(run, shop):
+    catalog = shop.synonym_catalog
+    hits = (hit for hit in catalog.hits(shop.requests) if hit["source"] == "fts")
+    expected = {(hit["request_id"], hit["id"]): hit for hit in hits}
+    for row in records(run(search.highlight_with_synonyms)):
+        hit = expected.pop((row["request_id"], row["id"]))
+        assert row["shown"] == assert_snippet(shop, row["snippet"], hit, catalog.analyzer)
+    assert not expected
+
+
+def test_every_word_under_a_synonym_rule_is_marked(frame):
+    rules = {
+        ("ice", "cream"): ("icecream",),
+        ("oj",): ("orang", "juic"),
+        ("soft", "drink"): ("soda", "pop"),
+    }
+    description = "Ice Cream, OJ, soft drinks, ice-cream"
+    index = CatalogTables(
+        frame("products", [product(1, "Party", description=description)]),
+        TextConfig().with_synonyms(rules),
+    )
+    asked = [(n, 1, START, q, None, None) for n, q in enumerate(("icecream", "juice", "soda"))]
+    hits = serving.answer_requests(index, frame("search_requests", asked))
+    assert [row.snippet for row in hits.orderBy("request_id").collect()] == [
+        "<mark>Ice</mark> <mark>Cream</mark>, OJ, soft drinks, ice-cream",
+        "Ice Cream, <mark>OJ</mark>, soft drinks, ice-cream",
+        "Ice Cream, OJ, <mark>soft</mark> <mark>drinks</mark>, ice-cream",
+    ]
+
+
+def replayed_hits(shop, requests):
+    catalog_after = cache(lambda count: shop.catalog_after(shop.valid_changes[:count]))
+    for request in requests:
+        made = [c for c in shop.valid_changes if c["changed_at"] <= request["requested_at"]]
+        winners = {change["product_id"]: change["change_id"] for change in made}
+        for hit in catalog_after(len(made)).hits([request]):
+            yield {**hit, "change_id": winners.get(hit["id"])}
+
+
+def test_replay_search_history(run, shop):
+    assert_rows(run(search.replay_search_history), replayed_hits(shop, shop.requests))
+
+
+def test_a_replayed_request_sees_a_change_from_its_very_instant_on(spark, shop, frame):
+    instants = [change["changed_at"] for change in shop.valid_changes[::25]]
+    instants += [instant - timedelta(microseconds=1) for instant in instants]
+    requests = [
+        {**request, "requested_at": instants[number % len(instants)]}
+        for number, request in enumerate(shop.requests)
+    ]
+    tables, expected = Shop(spark, shop.folder), list(replayed_hits(shop, requests))
+    assert {(hit["source"], hit["change_id"] is None) for hit in expected} == {
+        (source, unchanged) for source in ("fts", "fuzzy") for unchanged in (True, False)
+    }
+    changes, log = tables.read("product_changes"), frame("search_requests", requests)
+    assert_rows(serving.replay_history(tables.index, changes, log, tables.store.root), expected)
+
+
+def test_search_as_you_type(run, shop):
+    def order(request):
+        return request["requested_at"], request["request_id"]
+
+    keystrokes, expected = shop.distinct("suggest_requests", "request_id"), []
+    for typed in keystrokes:
+        session, at = typed["session_id"], typed["requested_at"]
+        later = [k for k in keystrokes if k["session_id"] == session and order(k) > order(typed)]
+        quick = any(k["requested_at"] - at < timedelta(milliseconds=180) for k in later)
+        if session is not None and quick:
+            continue
+        before = [r for r in shop.log if r["session_id"] == session and r["requested_at"] <= at]
+        category = max(before, key=order)["category"] if before and session is not None else None
+        text = (typed["prefix"] or "").strip(T.WHITE_SPACE)
+        names = [name for name, _ in shop.catalog.suggested({"prefix": text, "max_hits": 8})]
+        hits = shop.catalog.qualifying({"q": text, "category": category})[:24] if text else []
+        source, ids = hits[0]["source"] if hits else "none", [hit["id"] for hit in hits]
+        expected.append((typed["request_id"], text, category, names, ids, source))
+    assert_rows(run(search.search_as_you_type), expected)
 
 
 def test_search_after_changes(run, shop):
@@ -146,11 +233,20 @@ def test_fuzzy_fallback(run, shop):
     assert_rows(run(search.fuzzy_fallback), hits_from(shop, "fuzzy"))
 
 
-@pytest.mark.parametrize("unsliced_pairs", [tuning.UNSLICED_PAIRS.default, 20_000])
-def test_approx_fuzzy_fallback_finds_nine_tenths_of_the_best(spark, sample_shop, unsliced_pairs):
+def test_approximate_matching_tries_far_fewer_pairs(spark, sample_shop):
+    shop = Shop(spark, sample_shop.folder)
+    exact, approximate = (
+        fuzzy._names_and_probes(shop.index, with_scope(shop.requests), flag)[1].totals["pairs"]
+        for flag in (False, True)
+    )
+    assert approximate < 0.6 * exact
+
+
+def test_approx_fuzzy_fallback_finds_nine_tenths_of_the_best_under_any_tuning(spark, sample_shop):
     exact = records(search.fuzzy_fallback(spark, sample_shop.folder))
-    with settings(spark, {tuning.UNSLICED_PAIRS.key: unsliced_pairs}):
-        found = records(search.approx_fuzzy_fallback(spark, sample_shop.folder))
+    found = records(search.approx_fuzzy_fallback(spark, sample_shop.folder))
+    with settings(spark, {tuning.UNSLICED_PAIRS.key: 20_000}):
+        assert_rows(search.approx_fuzzy_fallback(spark, sample_shop.folder), found)
     best = grouped(exact, lambda row: row["request_id"])
     requests = {request["request_id"]: request for request in sample_shop.requests}
     good = 0

@@ -1,14 +1,15 @@
 """Publishing, looking up, editing and re-indexing a stored catalogue."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscout import ConfigMismatchError, TextConfig
 from shelfscout.operators.changes import apply_delta
-from shelfscout.plans import loading, maintenance, serving
-from shelfscout.plans.catalog import ALL_TABLES
+from shelfscout.plans import auditing, loading, maintenance, serving
+from shelfscout.plans.catalog import ALL_TABLES, POSTINGS_DELTA
 from shelfscout.plans.documents import index_documents, search_documents
 from shelfscout.plans.stored_index import StoredIndex
 from shelfscout.queries.inputs import Shop
@@ -131,7 +132,7 @@ def test_increments_and_compaction_equal_a_fresh_build(
         assert_rows(current.look_up("postings", ["milk"]), milk)
 
     changes = tables.read("product_changes")
-    maintenance.build(store, tables.products, tables.config)
+    maintenance.build(store, tables.products, tables.config, ALL_TABLES)
     maintenance.apply_changes(store, changes.where("change_id % 3 = 0"), daily=True)
     maintenance.compact(store)
     maintenance.apply_changes(store, changes.where("change_id % 3 = 1"))
@@ -151,10 +152,41 @@ def test_old_changes_stay_without_effect_after_a_rewrite(tables, store):
     assert_rows(maintenance.apply_changes(store, changes).products, merged)
 
 
-def test_a_delta_turns_the_old_index_into_the_new(tables, store, shop):
-    old = maintenance.build(store, tables.products, tables.config, {"postings"}).table("postings")
-    delta = maintenance.publish_delta(store, tables.read("product_changes"))
-    assert_rows(apply_delta(old, delta), shop.changed_catalog.postings())
+def test_a_late_older_change_revives_nothing_in_a_merge(tables, store, shop):
+    changes = tables.read("product_changes")
+    index = maintenance.merge_changes(store, tables.products, changes.where("op = 'delete'"))
+    index = maintenance.merge_changes(store, index.products, changes.where("op != 'delete'"))
+    assert_rows(index.products, shop.changed_catalog.products)
+
+
+def test_deltas_in_turn_give_readers_and_copies_the_new_index(tables, store, shop):
+    copy = maintenance.build(store, tables.products, tables.config, {"postings"}).table("postings")
+    changes = tables.read("product_changes")
+    for half in (0, 1):
+        maintenance.publish_delta(store, changes.where(f"change_id % 2 = {half}"))
+    deltas = store.snapshot().read(POSTINGS_DELTA)
+    for version in (2, 3):
+        copy = apply_delta(copy, deltas.where(f"version = {version}").drop("version"))
+    assert_rows(copy, shop.changed_catalog.postings())
+    assert_rows(StoredIndex(store.snapshot()).table("postings"), shop.changed_catalog.postings())
+
+
+def test_sound_indexes_pass_the_audit(index):
+    assert auditing.index_faults(index, index.products).collect() == []
+
+
+def test_reclaiming_frees_only_superseded_copies_of_this_run(spark, store):
+    publish_table(spark.range(5), store.root, "numbers")
+    foreign = [Path(store.root, "numbers", name) for name in ("part=v1-0123abcd", "notes")]
+    for folder in foreign:
+        folder.mkdir()
+    publish_table(spark.range(7), store.root, "numbers")
+    assert not store.reclaim(keep_versions=2)
+    assert store.reclaim()["numbers"] > 0
+    assert not store.reclaim()
+    assert all(folder.exists() for folder in foreign)
+    assert store.superseded_folders() == [str(foreign[0])]
+    assert store.snapshot().read("numbers").count() == 7
 
 
 def test_merging_a_delivery_twice_changes_nothing(tables, store, shop, stop_before_publishing):
@@ -179,6 +211,7 @@ def test_a_refused_load_names_the_fault_and_publishes_nothing(frame, store):
 def test_a_new_export_replaces_the_old_one_and_loads_without_loss(spark, tables, store, shop):
     loading.export(tables.products.limit(3), store.root)
     loading.export(tables.products, store.root)
+    assert spark.read.json(f"{store.root}/catalog").count() == len(shop.products)
     loading.load(store, read_catalog_files(spark, store.root), TextConfig(), True, {"products"})
     assert_rows(StoredIndex(store.snapshot()).products.drop("id"), shop.products)
 
@@ -187,7 +220,8 @@ def test_files_that_hold_json_arrays(spark, store, shop, tmp_path):
     folder = tmp_path / "arrays"
     folder.mkdir()
     (folder / "a.json").write_text(json.dumps(shop.products[:100], indent=2))
-    (folder / "b.json").write_text(json.dumps([*shop.products[100:], 42, None, "{}"]))
+    quoted = json.dumps({**shop.products[0], "sku": "only-text"})
+    (folder / "b.json").write_text(json.dumps([*shop.products[100:], 42, None, quoted]))
     # This cut-off file is made up for the test.
     (folder / "c.json").write_text('[{"sku": ')
     delivery = read_catalog_files(spark, str(folder), arrays=True)

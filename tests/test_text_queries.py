@@ -79,3 +79,10 @@ def test_resolve_synonym_chains(run, shop):
         ending = (None, None, True) if phrase in step else (phrase, hops, False)
         expected.append((line_no, source, *ending))
     assert_rows(run(text.resolve_synonym_chains), expected)
+
+
+def test_special_forms_of_the_sample_take_no_alternatives_for_paths(spark, sample_shop):
+    found = text.tokenize_special_forms(spark, sample_shop.folder).collect()
+    assert {"url", "email", "mixed_compound"} <= {row.kind for row in found}
+    paths = [row.token for row in found if row.kind == "path"]
+    assert all(path[0] in "/\\" or set(".:") & set(path) for path in paths)
