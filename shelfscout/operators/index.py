@@ -80,7 +80,7 @@ class CatalogTables:
         return self.products
 
     def names_with_trigrams(self, trigrams: DataFrame) -> DataFrame:
-        """At least the rows of the name table with some given ``trigram``, listed in ``trigrams``."""
+        """At least the name rows that have some given ``trigram``, listed in ``trigrams``."""
         return self.names.withColumn("trigrams", trigram_set(padded_words(F.col("name"))))
 
     def folded_names(self, trigrams: DataFrame | None = None) -> DataFrame:

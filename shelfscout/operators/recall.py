@@ -88,8 +88,8 @@ def with_match_estimate(index: CatalogTables, requests: DataFrame) -> DataFrame:
 
     Searches are counted in ever larger hash samples of the catalogue, and each stops at the first
     that gives it enough matches. Broad searches, the costly ones, thus see few products, while
-    narrow ones reach the whole catalogue and get their exact count. The first sample is the smallest
-    in which a search could have enough.
+    narrow ones reach the whole catalogue and get their exact count. The first sample is the
+    smallest in which a search could have enough.
     """
     corpus, batch = index.prepare(requests)
     size = corpus.documents.count()

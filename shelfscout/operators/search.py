@@ -84,7 +84,10 @@ def with_fallback_key(
 
 
 def fallback_hits(
-    index: CatalogTables, requests: DataFrame, columns: Sequence[str] = (), approximate: bool = False
+    index: CatalogTables,
+    requests: DataFrame,
+    columns: Sequence[str] = (),
+    approximate: bool = False,
 ) -> DataFrame:
     """Only the typo-tolerant hits, for the requests that full-text search leaves empty."""
     counted = with_fallback_key(index, requests.where("max_hits > 0"))

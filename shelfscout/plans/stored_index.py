@@ -147,7 +147,8 @@ class StoredIndex(CatalogTables):
         if not self.pending_increments:
             return base
         edits = self.snapshot.read(PENDING_EDITS).where(buckets)
-        return apply_edits(*(side.join(rows.join_side, "id", "left_semi") for side in (base, edits)))
+        wanted = (side.join(rows.join_side, "id", "left_semi") for side in (base, edits))
+        return apply_edits(*wanted)
 
     def names_with_trigrams(self, trigrams: DataFrame) -> DataFrame:
         if "name_trigrams" not in self.snapshot:

@@ -31,7 +31,7 @@ def reseed_and_compare(
     """Generate, export, load and index ``count`` products, and publish the matchers' report.
 
     The store's properties get the seconds that the load and each matcher took. Returns the new
-    products with the ids of the terms that find each, as ``substring_terms`` and ``fulltext_terms``.
+    products with the terms that find each, as ``substring_terms`` and ``fulltext_terms``.
     """
     loading.generate(vocabulary, store.root, count, seed)
     started = time.perf_counter()

@@ -14,7 +14,7 @@ from shelfscout.operators.requests import normalize_requests
 from shelfscout.operators.synonyms import parse_rules, plain_config, synonym_config
 from shelfscout.plans.maintenance import build
 from shelfscout.plans.stored_index import StoredIndex
-from shelfscout.sources.scratch import scratch_folder
+from shelfscout.sources.scratch import output_folder
 from shelfscout.sources.store import Store, publish_table
 from shelfscout.sources.tables import read_table
 
@@ -33,7 +33,7 @@ class Shop:
     @cached_property
     def store(self) -> Store:
         """Where this call publishes its tables."""
-        return Store(self.spark, scratch_folder(self.spark, "store"))
+        return Store(self.spark, output_folder(self.spark, "store"))
 
     @cached_property
     def products(self) -> DataFrame:

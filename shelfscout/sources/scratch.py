@@ -21,6 +21,7 @@ from shelfscout.sources.files import Location
 from shelfscout.sources.tables import spread
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.shelfscout.outputDir"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,6 +39,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for what a query publishes: under the output setting, or else as scratch."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or scratch_root(spark)
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into a reliable checkpoint and cut its lineage."""
     context = frame.sparkSession.sparkContext

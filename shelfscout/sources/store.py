@@ -81,7 +81,7 @@ class Store:
         """The subfolders of some or all tables that none of the newest versions names."""
         latest = self.latest_version()
         kept = map(self.snapshot, range(max(latest - keep_versions, 0) + 1, latest + 1))
-        live = {path for version in kept for name in version.tables for path in version.folders(name)}
+        live = {path for one in kept for name in one.tables for path in one.folders(name)}
         names = Location(self.spark, self.root).children() if tables is None else tables
         return [path for name in names for path in self.held_folders(name) if path not in live]
 

@@ -14,7 +14,10 @@ import numpy as np
 from shelfscout.functions.kernels.stemmer import stem
 
 # Letters without a canonical decomposition, and their plain spellings.
-PLAIN_SPELLINGS = dict(zip("ßẞæÆœŒøØłŁđĐðÐþÞı", "ss SS ae AE oe OE o O l L d D d D th TH i".split()))
+SPELLINGS = """
+    ß ss, ẞ SS, æ ae, Æ AE, œ oe, Œ OE, ø o, Ø O, ł l, Ł L, đ d, Đ D, ð d, Ð D, þ th, Þ TH, ı i
+"""
+PLAIN_SPELLINGS = dict(pair.split() for pair in SPELLINGS.split(","))
 WHITE_SPACE = "".join(
     c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
 )

@@ -24,7 +24,7 @@ STEMS = """
     news news, herrings herring, succeeded succeed, communication communic, yelling yell,
     controlling control, relational relat, geology geolog, formative format, adoption adopt,
     consigned consign, consistently consist, consolation consol, consolidated consolid,
-    consolingly consol, consonant conson, consorted consort, conspirators conspir, constable constabl,
+    consolingly consol, consonant conson, consorted consort, conspirators conspir,
     constance constanc, constancy constanc, constant constant, knackeries knackeri, knavish knavish,
     kneaded knead, kneeling kneel, knees knee, knelt knelt, knocker knocker, knots knot,
     caresses caress, ponies poni, plastered plaster, motoring motor, sing sing, conflated conflat,
