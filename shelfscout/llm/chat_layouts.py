@@ -57,7 +57,7 @@ class FieldTurn:
 
 @dataclass(frozen=True)
 class ListTurns:
-    """One turn per element of the list at ``path``. ``roles`` translates the layout's role names."""
+    """One turn per element of the list at ``path``. ``roles`` translates its role names."""
 
     path: str
     role: str
@@ -133,7 +133,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 
 
 def _field_paths(body: Column) -> Column:
-    """The sorted, distinct paths to a JSON text's plain values, with ``[]`` for any list element."""
+    """The sorted, distinct paths to a JSON text's plain values, with ``[]`` for a list."""
 
     def leaves(value: object, path: str) -> Iterator[str]:
         if isinstance(value, dict):

@@ -43,7 +43,7 @@ _FILTER_SHIFTS = (0, 6, 12, 18, 24)
 
 @dataclass(frozen=True)
 class ContainmentSearch:
-    """What counts as contamination, and how unlikely it is that a pair at the threshold is missed."""
+    """What counts as contamination, and how rarely a pair at the threshold may be missed."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -75,8 +75,8 @@ def find_contamination(
 
     Containment is the share of the item's distinct shingles that occur anywhere in the document.
     Words are compared without ASCII case and punctuation. A text with fewer words than a shingle is
-    one shingle, so such an item is found only in a document that says nothing else. Rows with a null
-    id or without words match nothing. Rows that share an id give one result, their best. Other
+    one shingle, so such an item is found only in a document that says nothing else. Rows with a
+    null id or without words match nothing. Rows that share an id give one result, their best. Other
     columns are ignored, and an empty table on either side gives no rows.
     """
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", utf8("text").alias("text"))
@@ -101,7 +101,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, whose id :func:`find_contamination` does not report."""
     found = stage(find_contamination(documents, benchmark, search).select("doc_id").distinct())
-    return documents.join(found.join_side, "doc_id", "left_anti")
+    ids = found.join_side
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def _items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:

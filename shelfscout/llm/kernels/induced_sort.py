@@ -1,10 +1,10 @@
 """The suffix array of one shard with its common-prefix values, by external induced sorting.
 
-A suffix is rising if it is smaller than the next one in the text, else falling; a valley is a rising
-suffix after a falling one. The order of the valleys, found by recursion on a text half as long,
-induces that of the falling suffixes, and these induce the rising ones (Nong, Zhang and Chan, 2009).
-Suffixes and their common-prefix values pass through disk-backed priority queues, in bulks that
-numpy handles at once (Bingmann, Fischer and Osipov, 2013). The array itself is only ever a stream.
+A suffix is rising if it is smaller than the next one in the text, else falling; a valley is a
+rising suffix after a falling one. The order of the valleys, found by recursion on a text half as
+long, induces that of the falling suffixes, and these induce the rising ones (Nong, Zhang and Chan,
+2009). Suffixes and their common-prefix values pass through disk-backed priority queues (Bingmann,
+Fischer and Osipov, 2013), in bulks that numpy handles at once. The array is only ever a stream.
 """
 
 from __future__ import annotations

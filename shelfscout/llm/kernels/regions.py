@@ -13,10 +13,11 @@ _MATRIX_CELLS = 1 << 22
 
 
 def join_region(threshold: Fraction, members: pa.Table) -> pa.Table:
-    """(point, root, links) for each member with a link: its partners' weight, and their least point.
+    """(point, root, links) for each member with a link.
 
-    Members that share a mark meet in another region and are not compared here. No pair leaves the
-    task, so the result is no larger than the region.
+    ``links`` is its partners' weight, and ``root`` the least point that links lead to. Members that
+    share a mark are left to another region. No pair leaves the task, so the result is no larger
+    than the region.
     """
     members = members.sort_by("point")
     points, sizes, weights = (members[name].to_numpy() for name in ("point", "size", "weight"))
@@ -37,7 +38,8 @@ def intersections(sets: pa.ListArray) -> np.ndarray:
     same = np.zeros(len(elements) + 1, bool)
     same[1:-1] = elements[order[1:]] == elements[order[:-1]]
     repeated = same[:-1] | same[1:]
-    rows, columns = owners_of(lengths_of(sets))[order[repeated]], np.cumsum(~same[:-1][repeated]) - 1
+    rows = owners_of(lengths_of(sets))[order[repeated]]
+    columns = np.cumsum(~same[:-1][repeated]) - 1
     counts = np.zeros((len(sets), len(sets)), np.int64)
     n_columns, width = columns.max(initial=-1) + 1, max(_MATRIX_CELLS // len(sets), 1)
     for first in range(0, n_columns, width):

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfscout.llm.columns import WORD, let, lottery
 from shelfscout.llm.staging import Workspace, stage, workspace
-from shelfscout.sources.scratch import Measured
 
 log = logging.getLogger(__name__)
 
@@ -125,7 +124,7 @@ def calibrated_sample(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> Da
 
 
 def mix_decisions(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFrame:
-    """:func:`calibrated_sample` of the ids and marginals of raw documents, reading each text once."""
+    """:func:`calibrated_sample` of raw documents without their texts, which are read once."""
     columns = ["doc_id", *(marginal.column for marginal in recipe.marginals), "n_tokens"]
     return calibrated_sample(stage(with_tokens_and_topic(documents).select(columns)).frame, recipe)
 
@@ -133,7 +132,8 @@ def mix_decisions(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFr
 def keep_mix(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFrame:
     """The rows, unchanged, whose id :func:`mix_decisions` samples. Rows without an id go."""
     sampled = stage(mix_decisions(documents, recipe).where("sampled").select("doc_id"))
-    return documents.join(sampled.join_side, "doc_id", "left_semi")
+    ids = sampled.join_side
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_semi")
 
 
 def _rake(cells: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:

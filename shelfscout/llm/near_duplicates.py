@@ -48,13 +48,15 @@ def near_duplicate_classes(
 
     Words are compared with A to Z in lower case, and a text with fewer words than a shingle is one
     shingle. Two rows link if their Jaccard similarity reaches the threshold, a tie included.
-    ``component_id`` is the smallest id that links lead to, and ``n_links`` counts a row's own links.
+    ``component_id`` is the smallest id that links lead to, and ``n_links`` counts a row's own.
     Null and wordless texts link with nothing. Repeated rows are copies of each other, other columns
     are ignored, and an empty table gives no rows.
     """
     threshold, width = as_fraction(similarity.threshold), similarity.shingle_words
     texts = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), utf8("text").alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
+        utf8("text").alias("text"),
     )
     with workspace(documents.sparkSession) as work:
         rows = work.stage(_sketches(texts, threshold, width)).frame
@@ -233,7 +235,7 @@ def _linked_classes(
 
 
 def _classes(sets: DataFrame, cores: DataFrame, linked: DataFrame) -> DataFrame:
-    """(digest, component_id, n_links) for the sets whose documents have links, if only as copies."""
+    """(digest, component_id, n_links) for the sets that have links or copies."""
     by_set = cores.select("set_id", "shape").join(linked.hint("merge"), "shape")
     return (
         sets.join(by_set.hint("merge"), "set_id", "left")

@@ -11,7 +11,7 @@ from shelfscout.llm.near_duplicates import near_duplicate_classes
 from shelfscout.llm.suffix_arrays import remove_repeated_bytes
 from shelfscout.llm.suffix_trees import remove_repeated_passages
 from shelfscout.llm.tables import read_corpus_table
-from shelfscout.sources.scratch import scratch_folder
+from shelfscout.sources.scratch import output_folder
 
 SHARDS = 16
 
@@ -56,7 +56,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to shuffled shards of equal row counts, and list what the files hold."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return sharding.write_shards(documents, scratch_folder(spark, "shards"), SHARDS).select(
+    return sharding.write_shards(documents, output_folder(spark, "shards"), SHARDS).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),

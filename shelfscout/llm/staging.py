@@ -1,4 +1,4 @@
-"""Intermediate results as Parquet tables in the shared folder, where no lost executor harms them."""
+"""Intermediate results as Parquet tables in the shared folder, safe from lost executors."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def stage(frame: DataFrame, **totals: Column) -> Measured:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -24,7 +24,7 @@ from shelfscout.llm.staging import stage, workspace
 
 REPEATS_OF_200_BYTES = Partitioning(BYTES, window=200, prefix_shares=(0.45, 0.9))
 QUEUE_CAPACITY = 1 << 20
-# Symbol 0 ends a shard and 1 to 256 are bytes. From here on, each passage has a separator of its own.
+# Symbol 0 ends a shard and 1 to 256 are bytes. From here on, each passage has its own separator.
 _FIRST_SEPARATOR = 257
 
 
@@ -33,13 +33,14 @@ def remove_repeated_bytes(
     plan: Partitioning = REPEATS_OF_200_BYTES,
     queue_capacity: int = QUEUE_CAPACITY,
 ) -> DataFrame:
-    """Every row with ``n_bytes``, ``n_removed``, ``removed`` and ``kept_text``, replacing namesakes.
+    """Every row with ``n_bytes``, ``n_removed``, ``removed`` and ``kept_text``.
 
     A byte of the UTF-8 text is removed if it lies in a window that also starts anywhere else in the
     input, in any row or the same one; no occurrence is spared, and no window crosses rows.
     ``removed`` lists the maximal runs (start, end). ``kept_text`` is binary, since a cut may fall
     inside a character. Null and empty texts have no bytes. Ids play no part, so they may be null,
-    and repeated rows are copies of each other. An empty table gives no rows.
+    and repeated rows are copies of each other. Columns of the added names are replaced, and an
+    empty table gives no rows.
     """
     with workspace(documents.sparkSession) as work:
         solve = partial(_repeats_in_shard, Spill(f"{work.folder.uri}/queues", queue_capacity), plan)

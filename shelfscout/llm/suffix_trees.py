@@ -34,14 +34,14 @@ PASSAGES_OF_50_WORDS = Partitioning(WORDS, window=50, prefix_shares=(0.32, 0.8))
 def remove_repeated_passages(
     documents: DataFrame, plan: Partitioning = PASSAGES_OF_50_WORDS
 ) -> DataFrame:
-    """Every row with ``n_words``, ``n_removed``, ``removed`` and ``kept_text``, replacing namesakes.
+    """Every row with ``n_words``, ``n_removed``, ``removed`` and ``kept_text``.
 
     A word is removed if it lies in a window whose words, as written, also follow each other in a
     document with a smaller id. So the first document keeps a passage, however often it repeats it.
     ``removed`` lists the maximal runs (start, end) of words, and ``kept_text`` has the other words
     with one space between them. Null and empty texts have no words. Rows with equal ids, repeated
     ones included, take nothing from each other, and a row without an id neither loses nor takes
-    anything. An empty table gives no rows.
+    anything. Columns of the added names are replaced, and an empty table gives no rows.
     """
     with workspace(documents.sparkSession) as work:
         solve = partial(_repeats_in_subtrees, plan.window)

@@ -2,12 +2,12 @@
 
 A list is a log of dated entries: (list_name, pattern, action, dated_at, expires_at). The action
 'block' or 'allow' holds from its date until it expires or the same list has its next entry for the
-pattern, such as a 'remove'. A pattern is a host, which covers its subdomains, with an optional path,
-which covers what lies below it.
+pattern, such as a 'remove'. A pattern is a host, which covers its subdomains, with an optional
+path, which covers what lies below it.
 
 A pattern's history is cut into epochs, one per day with entries. The as-of join first looks up a
-capture's epoch and then meets only that epoch's intervals, so neither a busy host nor a long history
-multiplies rows or is sorted in one task.
+capture's epoch and then meets only that epoch's intervals, so neither a busy host nor a long
+history multiplies rows or is sorted in one task.
 """
 
 from __future__ import annotations

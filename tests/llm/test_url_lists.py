@@ -27,8 +27,9 @@ def entry_frame(spark, entries):
 
 def replayed_verdict(entries, host, path, hour):
     """Replay the log up to the hour, and take the most specific entry that is left."""
+    log = sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] is None, e[4] or 0))
     latest = {}
-    for entry in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] is None, e[4] or 0)):
+    for entry in log:
         if entry[3] <= hour:
             latest[entry[:2]] = entry
     active = [(0, 0, False, None, None)]
