@@ -8,6 +8,10 @@ again, until they are small enough to be joined in a task.
 
 Replicas carry a mark of the cell that they visit. Two members with a common mark meet elsewhere,
 so every link is counted once.
+
+No pivots split a large group of near copies. But its members lie close to the shingles that most
+of them hold, and any two within e/2 of that centre are within e of each other. Their links are thus
+counted without comparing them.
 """
 
 from __future__ import annotations
@@ -37,8 +41,8 @@ class RegionLimits:
     """How far regions are split. None of these bears on the result.
 
     A split counts only if its cells hold at most ``max_pairs_left`` of the region's pairs. Where
-    members are all close together or all far apart, no pivots achieve that. Such a region is cut
-    into strips, and each two strips are joined in a task of their own.
+    none does, the members that the triangle inequality leaves undecided are compared in strips, two
+    strips to a task.
     """
 
     leaf_members: int = 32
@@ -56,27 +60,36 @@ def linked_points(
     Returns rows (point, root, links). A point's ``links`` add up to the weight of its partners, and
     the pairs of point and root connect exactly the points that links connect.
     """
-    leaves = []
+    leaves, unsplit = [], []
     members = work.stage(members).frame
     while (large := _large_regions(members, limits, work)).rows:
         leaves.append(members.join(large.join_side, "region", "left_anti"))
         placed = work.stage(_with_cells(members.join(large.join_side, "region"), threshold))
         splits = work.stage(
-            placed.frame.select("region", "members", F.explode("cells").alias("cell"))
-            .groupBy("region", "members", "cell")
+            placed.frame.select("region", "members", "strips", F.explode("cells").alias("cell"))
+            .groupBy("region", "members", "strips", "cell")
             .count()
-            .groupBy("region")
-            .agg((F.sum(F.expr("pow(count / members, 2)")) <= limits.max_pairs_left).alias("pays"))
+            .groupBy("region", "strips")
+            .agg((F.sum(F.expr("pow(count / members, 2)")) <= limits.max_pairs_left).alias("pays")),
+            dense=F.expr("count_if(NOT pays AND strips > 1)"),
         )
-        judged = placed.frame.join(splits.join_side, "region")
-        leaves.append(_strip_pairs(judged.where("NOT pays")))
+        judged = placed.frame.join(splits.join_side, ["region", "strips"])
+        leaves.append(judged.where("NOT pays AND strips = 1").select(*members.columns))
+        if splits.totals["dense"]:
+            unsplit.append(judged.where("NOT pays AND strips > 1"))
         members = _cells(judged.where("pays"))
 
     def join(region: pa.Table) -> pa.Table:
         return join_region(threshold, region)
 
+    counted = []
+    if unsplit:
+        dense = _with_settled(reduce(DataFrame.unionByName, unsplit), threshold, work)
+        leaves.append(_strip_pairs(dense))
+        counted.append(dense.where("links > 0").select("point", "root", "links"))
     regions = reduce(DataFrame.unionByName, leaves, members).groupBy("region")
-    return regions.applyInArrow(join, "point bigint, root bigint, links bigint")
+    compared = regions.applyInArrow(join, "point bigint, root bigint, links bigint")
+    return reduce(DataFrame.union, counted, compared)
 
 
 def _large_regions(members: DataFrame, limits: RegionLimits, work: Workspace) -> Measured:
@@ -119,10 +132,57 @@ def _cells(placed: DataFrame) -> DataFrame:
     return _moved(placed.withColumn("cell", F.explode("cells")), cell, F.when(visiting, cell))
 
 
+def _with_settled(members: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+    """Find in each region a crowd of ``n_settled`` members that need no comparing with each other.
+
+    It is the larger of two: the bearers of the commonest mark, who meet elsewhere, and the central
+    members that have this mark or none. The latter all link, and get their ``links`` and ``root``.
+    """
+
+    def tally(lists: str) -> DataFrame:
+        held = members.select("region", "members", F.explode(lists).alias("element"))
+        return held.groupBy("region", "members", "element").count()
+
+    majority = tally("core").where("2 * count > members").groupBy("region")
+    commonest = tally("marks").groupBy("region").agg(F.max_by("element", "count").alias("mark"))
+    centres = work.stage(
+        majority.agg(F.collect_list("element").alias("centre")).join(commonest, "region", "full")
+    )
+    near = (1 + threshold) / 2
+    shared = F.size(F.array_intersect("core", "centre")).cast("long")
+    both = F.col("size") + F.size("centre")
+    close = (near.denominator + near.numerator) * shared >= near.numerator * both
+    marked = F.array_contains("marks", F.col("mark")).eqNullSafe(True)
+    central = close.eqNullSafe(True) & (marked | (F.size("marks") == 0))
+    flagged = work.stage(
+        members.join(centres.join_side, "region", "left")
+        .withColumns({"marked": marked, "central": central})
+        .drop("centre")
+    ).frame
+    crowds = flagged.groupBy("region").agg(
+        F.expr("count_if(central) > count_if(marked) AS by_centre"),
+        F.expr("greatest(count_if(central), count_if(marked)) AS n_settled"),
+        F.expr("sum(weight) FILTER (WHERE central) AS central_weight"),
+        F.expr("sum(weight) FILTER (WHERE central AND NOT marked) AS unmarked_weight"),
+        F.expr("min(point) FILTER (WHERE central AND NOT marked) AS root"),
+    )
+    partners = "if(marked, unmarked_weight, central_weight - weight)"
+    return flagged.join(work.stage(crowds).join_side, "region").selectExpr(
+        "*",
+        "if(by_centre, central, marked) AS settled",
+        f"if(by_centre AND central, {partners}, 0) AS links",
+    )
+
+
 def _strip_pairs(members: DataFrame) -> DataFrame:
-    own, other = F.pmod(F.xxhash64("point"), "strips"), F.col("other")
+    """Pair each strip of unsettled members with every strip. Settled ones never meet each other."""
+    n_open = F.expr("ceil(strips * (1 - n_settled / members))")
+    n_settled = F.expr("ceil(strips * (n_settled / members))")
+    lot, settled, other = F.xxhash64("point"), F.col("settled"), F.col("other")
+    own = F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
+    paired = members.where(n_open > 0).withColumn("other", F.explode(others))
     pair = F.xxhash64("region", F.least(own, other), F.greatest(own, other))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
     return _moved(paired, pair, F.when(own != other, F.xxhash64(pair, own)))
 
 

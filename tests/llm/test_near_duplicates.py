@@ -2,13 +2,15 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pytest
+
 from shelfscout.llm import queries, voronoi
 from shelfscout.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from shelfscout.llm.staging import workspace
 from shelfscout.llm.voronoi import RegionLimits
 from tests.llm import brute_force
 from tests.llm.conftest import assert_same_rows
-from tests.llm.corpus import SCHEMA, as_documents
+from tests.llm.corpus import SCHEMA, as_documents, edited, prose
 
 TIGHT = RegionLimits(leaf_members=6, pivots=4, strip_members=4)
 
@@ -63,6 +65,25 @@ def test_cells_split_recursively_and_their_windows_lose_no_link(spark, monkeypat
         assert links[point] == sum(10 * len(own & s) >= 9 * len(own | s) for s in sets) - 1
 
 
+@pytest.mark.parametrize(("most_edits", "compares"), [(3, False), (7, True)])
+def test_a_large_group_of_near_copies_is_compared_only_where_it_is_loose(
+    spark, monkeypatch, most_edits, compares
+):
+    template = prose(400, 1)
+    rows = as_documents([edited(template, seed % most_edits + 1, seed) for seed in range(300)])
+    in_strips, strip_pairs = [], voronoi._strip_pairs
+
+    def counted(members):
+        in_strips.append(strip_pairs(members).count())
+        return strip_pairs(members)
+
+    monkeypatch.setattr(voronoi, "_strip_pairs", counted)
+    documents, limits = spark.createDataFrame(rows, SCHEMA), RegionLimits(strip_members=20)
+    found = near_duplicate_classes(documents, limits=limits)
+    assert_same_rows(found, brute_force.near_duplicate_classes(rows))
+    assert [count > 0 for count in in_strips] == [compares]
+
+
 def test_one_row_of_each_class_stays(documents, rows):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
