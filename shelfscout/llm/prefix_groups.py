@@ -1,10 +1,10 @@
 """Deal a corpus into memory-sized shards such that equal windows of text meet in the same shard.
 
 Every window samples one of its suffixes, by its content alone, and suffixes are grouped by their
-prefix. A group of one proves its windows unique, so most of the corpus never reaches a shard. A
-group above the capacity is split by a longer prefix, up to the whole window, at which all its
-members are copies and fold into one row. The other groups are packed into shards with their
-neighbours in the text, so that a long repeat travels as one passage and not once per suffix.
+prefix. A group of one proves its windows unique, so most of the corpus never reaches a shard. Small
+groups are packed with their neighbours in the text, so that a long repeat travels as one passage
+and not once per suffix. A crowded group travels alone, with its copies folded. If it still exceeds
+a shard, it is split by a longer prefix, up to the whole window, where all its members are copies.
 
 Hashes of prefixes only decide where text goes. What repeats is decided in the shards, on the text.
 """
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.kernels.ragged import lengths_of, offsets_of, owners_of
@@ -58,7 +58,8 @@ WORDS = Unit(partial(word_hashes, spelling=AS_WRITTEN), bytes.split, b" ".join,
 class Partitioning:
     """How windows are dealt out. Only ``unit`` and ``window`` bear on the result.
 
-    ``prefix_shares`` are the prefix lengths to try before the whole window, as parts of it.
+    ``prefix_shares`` are the prefix lengths to try before the whole window, as parts of it. A
+    prefix with more suffixes than ``group_capacity`` is crowded.
     """
 
     unit: Unit
@@ -108,22 +109,29 @@ def _spans(
 ) -> DataFrame:
     prefix, *longer = prefixes
     pieces = work.stage(_cut_passages(texts, _grouped_runs(texts, prefix, plan, work), plan))
-    deferred = F.col("crowded") & F.lit(bool(longer))
     passages = work.stage(
         _fold_copies(pieces.frame, "length", "group", "crowded"),
-        deferred=F.count_if(deferred),
-        bytes=F.sum(F.when(~deferred, F.length("text"))),
+        bytes=F.expr("nvl(sum(length(text)), 0)"),
+        crowded_bytes=F.expr("nvl(sum(if(crowded, length(text), 0)), 0)"),
     )
-    found = passages.frame.where("copies > 1").selectExpr(
+    ready, size = passages.frame, passages.totals["bytes"]
+    found = ready.where("copies > 1").selectExpr(
         "digest", "0L AS start", "length AS end", "first AS source"
     )
-    if size := passages.totals["bytes"]:
-        ready = passages.frame.where(~deferred).select("digest", "text", "first", "group")
-        shards = ready.repartition(math.ceil(size / plan.shard_bytes), "group")
+    if longer and passages.totals["crowded_bytes"] > plan.shard_bytes:
+        key = ["group", "crowded"]
+        sizes = ready.where("crowded").groupBy(key).agg(F.sum(F.length("text")).alias("bytes"))
+        oversized = work.stage(sizes.where(F.col("bytes") > plan.shard_bytes), bytes=F.sum("bytes"))
+        if oversized.rows:
+            deferred = ready.join(oversized.join_side, key, "left_semi")
+            deferred = deferred.selectExpr("digest", "text", "first", "1L AS copies")
+            found = found.union(_joined_up(_spans(deferred, longer, plan, solve, work)))
+            ready = ready.join(oversized.join_side, key, "left_anti")
+            size -= oversized.totals["bytes"]
+    if size:
+        shards = ready.select("digest", "text", "first", "group")
+        shards = shards.repartition(math.ceil(size / plan.shard_bytes), "group")
         found = found.union(work.stage(shards.mapInArrow(partial(solve, prefix), SPANS)).frame)
-    if passages.totals["deferred"]:
-        crowded = passages.frame.where(deferred).selectExpr("digest", "text", "first", "1L copies")
-        found = found.union(_spans(crowded, longer, plan, solve, work))
     return (
         pieces.frame.select("digest", "parent", "offset")
         .join(found.hint("merge"), "digest")
@@ -131,6 +139,19 @@ def _spans(
     )
 
 
+def _joined_up(spans: DataFrame) -> DataFrame:
+    """Unite a text's overlapping spans of one source, before each is handed to all its copies."""
+    in_order = Window.partitionBy("digest", "source").orderBy("start")
+    reach = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reach)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("digest", "source", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("digest", "start", "end", "source")
+    )
+
+
 def _fold_copies(texts: DataFrame, *shared: str) -> DataFrame:
     return texts.groupBy("digest").agg(
         *(F.first(name).alias(name) for name in ("text", *shared)),
@@ -199,7 +220,7 @@ def _sampled_runs(texts: DataFrame, prefix: int, plan: Partitioning) -> DataFram
 
 
 def _cut_passages(texts: DataFrame, runs: DataFrame, plan: Partitioning) -> DataFrame:
-    """The text under each stretch of adjacent runs of one group, and where it lies in its parent."""
+    """The text under each stretch of adjacent runs of one group, with its place in its parent."""
     unit, window = plan.unit, plan.window
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +308,8 @@ def without_spans(
 
 def _remove(texts: list[bytes], lists: pa.ListArray, unit: Unit) -> pa.StructArray:
     owners, flat = owners_of(lengths_of(lists)), lists.flatten()
-    parts, starts, ends = merged_spans(owners, *(flat.field(n).to_numpy() for n in ("start", "end")))
+    bounds = (flat.field(name).to_numpy() for name in ("start", "end"))
+    parts, starts, ends = merged_spans(owners, *bounds)
     offsets = offsets_of(np.bincount(owners[parts], minlength=len(texts)))
     sizes, kept = [], []
     for text, first, last in zip(texts, offsets[:-1], offsets[1:], strict=True):

@@ -3,31 +3,45 @@ from hashlib import sha256
 
 import pytest
 
-from shelfscout.llm import queries
+from shelfscout.llm import prefix_groups, queries
 from shelfscout.llm.suffix_arrays import REPEATS_OF_200_BYTES, remove_repeated_bytes
 from shelfscout.llm.suffix_trees import PASSAGES_OF_50_WORDS, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.conftest import assert_same_rows
 
 # Limits so tight that prefixes grow to their full length and there are several shards.
-TIGHT = {"group_capacity": 3, "shard_bytes": 8000}
+TIGHT = {"group_capacity": 3, "shard_bytes": 1500}
 
 
-def test_repeated_bytes_of_awkward_rows_in_crowded_groups_and_spilled_queues(documents, rows):
+@pytest.fixture
+def prefixes_tried(monkeypatch):
+    tried, sample = [], prefix_groups._sampled_runs
+
+    def recorded(texts, prefix, plan):
+        tried.append(prefix)
+        return sample(texts, prefix, plan)
+
+    monkeypatch.setattr(prefix_groups, "_sampled_runs", recorded)
+    return tried
+
+
+def test_repeated_bytes_of_awkward_rows_in_spilled_queues(documents, rows, prefixes_tried):
     plan = replace(REPEATS_OF_200_BYTES, **TIGHT)
-    cleaned = remove_repeated_bytes(documents, plan, queue_capacity=1024)
+    cleaned = remove_repeated_bytes(documents, plan, queue_capacity=512)
     assert_same_rows(
         cleaned.select("doc_id", "n_bytes", "n_removed", "removed", "kept_text", "digest"),
         [(*row, "clash") for row in brute_force.without_repeated_bytes(rows, 200)],
     )
+    assert prefixes_tried == [90, 180, 200]
 
 
-def test_repeated_passages_of_awkward_rows_in_crowded_groups(documents, rows):
+def test_repeated_passages_of_awkward_rows_in_crowded_groups(documents, rows, prefixes_tried):
     cleaned = remove_repeated_passages(documents, replace(PASSAGES_OF_50_WORDS, **TIGHT))
     assert_same_rows(
         cleaned.select("doc_id", "n_words", "n_removed", "removed", "kept_text", "spans"),
         [(*row, "clash") for row in brute_force.without_repeated_passages(rows, 50)],
     )
+    assert prefixes_tried == [16, 40, 50]
 
 
 def test_suffix_array_dedup_of_the_sample(spark, sample_dir, sample):
