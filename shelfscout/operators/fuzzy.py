@@ -16,7 +16,14 @@ from shelfscout.functions.trigrams import padded_words, trigram_set, word_simila
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.joins import fan_out_join, rarest_first, verify
 from shelfscout.operators.ordering import growing_slices, top_k
-from shelfscout.operators.overlap import overlap_bound, overlap_join, overlap_probes, raise_overlap
+from shelfscout.operators.overlap import (
+    in_prefix,
+    measure_probes,
+    overlap_bound,
+    overlap_join,
+    overlap_probes,
+    raise_overlap,
+)
 from shelfscout.operators.requests import digest, in_scope, scopes_of, with_scope
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
@@ -26,9 +33,12 @@ MIN_SIMILARITY = Fraction(2, 5)
 CERTAIN_SIMILARITY = Fraction(3, 5)
 
 
-def fuzzy_key() -> Column:
-    """The ``search_key`` of all requests with the same words in ``q`` and equal ``scope``."""
-    return digest(padded_words(F.col("q")).alias("text"), "scope")
+def fuzzy_key(approximate: bool = False) -> Column:
+    """The ``search_key`` of all requests with the same words in ``q`` and equal ``scope``.
+
+    What approximate matching finds depends on the limit too, so there the limits must be equal.
+    """
+    return digest(padded_words(F.col("q")).alias("text"), "scope", *["max_hits"] * approximate)
 
 
 def similar_names(index: CatalogTables, requests: DataFrame) -> DataFrame:
@@ -43,17 +53,14 @@ def best_names(
 
     A large batch goes through the names in growing slices. The hits so far give each search a bar,
     and later slices are only searched for names that can clear it, which loses nothing. If
-    ``approximate``, a text does not probe the commonest trigrams of its prefix, which bring most of
-    the candidates and few of the hits. What it misses depends on the text and the catalogue alone.
+    ``approximate``, a search that its rarer trigrams have filled skips the common ones, which bring
+    most of the candidates and few of the hits. That depends on the search and the catalogue alone.
     """
 
     def first(found: DataFrame) -> DataFrame:
         return top_k(found, ["search_key"], [F.desc("rank"), "name"], deepest, F.col("depth"))
 
-    candidates, probes = _names_and_probes(index, requests, approximate)
-    opening, *later = growing_slices(candidates, "name", probes.totals["pairs"])
-    best = first(_score(opening, probes, in_scope()))
-    for names in later:
+    def improved(best: DataFrame, names: DataFrame, probes: Measured) -> DataFrame:
         best = materialize(best)
         # A similarity is at most the shared trigrams over the text's own.
         barred = probes.frame.join(_bars(best), "search_key", "left").withColumns(
@@ -63,8 +70,22 @@ def best_names(
         wins_ties = F.expr("bar_name IS NULL OR name <= bar_name")
         hopeful = in_scope() & ((overlap_bound() >= F.col("to_beat")) | wins_ties)
         clears_bar = F.expr("rank > bar_rank") | (wins_ties & F.expr("rank >= nvl(bar_rank, 0)"))
-        best = first(best.drop("pos").union(_score(names, stricter, hopeful, clears_bar)))
-    return best
+        return first(best.drop("pos").union(_score(names, stricter, hopeful, clears_bar)))
+
+    def searched(probes: Measured) -> DataFrame:
+        opening, *later = growing_slices(candidates, "name", probes.totals["pairs"])
+        best = first(_score(opening, probes, in_scope()))
+        for names in later:
+            best = improved(best, names, probes)
+        return best
+
+    candidates, probes = _names_and_probes(index, requests, approximate)
+    if not approximate:
+        return searched(probes)
+    rare = in_prefix(CERTAIN_SIMILARITY)
+    best = materialize(searched(measure_probes(probes.frame.where(rare))))
+    unfilled = probes.frame.where(~rare).join(_bars(best), "search_key", "left_anti")
+    return first(best.union(searched(measure_probes(unfilled))).drop("pos"))
 
 
 def similar_products(
@@ -103,18 +124,18 @@ def names_like_terms(index: CatalogTables, terms: DataFrame) -> DataFrame:
 def _names_and_probes(
     index: CatalogTables, requests: DataFrame, approximate: bool = False
 ) -> tuple[DataFrame, Measured]:
+    text = padded_words(F.col("q")).alias("text")
     searches = (
-        requests.groupBy(padded_words(F.col("q")).alias("text"), "scope")
+        requests.groupBy(fuzzy_key(approximate).alias("search_key"), text, "scope")
         .agg(F.max("max_hits").alias("depth"))
-        .withColumns({"search_key": digest("text", "scope"), "ordered": trigram_set(F.col("text"))})
+        .withColumn("ordered", trigram_set(F.col("text")))
     )
     trigrams = requests.select(F.explode(trigram_set(padded_words(F.col("q")))).alias("trigram"))
     ordered = rarest_first(searches, ["search_key"], "ordered", index.trigram_counts)
-    certain_from = CERTAIN_SIMILARITY if approximate else None
     names, probes = in_parallel(
         requests.sparkSession,
         lambda: index.names_with_trigrams(trigrams.distinct()),
-        lambda: overlap_probes(ordered, "ordered", MIN_SIMILARITY, certain_from),
+        lambda: overlap_probes(ordered, "ordered", MIN_SIMILARITY),
     )
     return names, probes
 

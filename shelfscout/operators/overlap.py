@@ -19,20 +19,17 @@ from shelfscout.sources.scratch import Measured, measure
 BITMAP_WORDS = 4
 
 
-def overlap_probes(
-    texts: DataFrame, ordered: str, share: Fraction, certain_from: Fraction | None = None
-) -> Measured:
+def overlap_probes(texts: DataFrame, ordered: str, share: Fraction) -> Measured:
     """One probe per text and ``trigram`` of its prefix, for rows that hold ``share`` of the text.
 
     ``texts`` comes from :func:`shelfscout.operators.joins.rarest_first`. Its list ``ordered`` is
     replaced by its length ``set_size``, the overlap ``needed`` and the trigram's ``place``. The
-    total ``pairs`` is the number of rows that all probes will meet. With ``certain_from``, prefixes
-    are shorter, and rows that hold less than that share of the text may be missed.
+    total ``pairs`` is the number of rows that all probes will meet.
     """
     kept = [name for name in texts.columns if name not in (ordered, "_counts")]
     probes = (
         _with_bitmap(texts, ordered, "_wanted")
-        .selectExpr("*", f"posexplode({_prefix('_codes', certain_from or share)}) AS (place, key)")
+        .selectExpr("*", f"posexplode({_prefix('_codes', share)}) AS (place, key)")
         .selectExpr(
             *kept,
             *(f"_wanted{word}" for word in range(BITMAP_WORDS)),
@@ -45,9 +42,19 @@ def overlap_probes(
             "_counts[place] AS _holders",
         )
     )
+    return measure_probes(probes)
+
+
+def measure_probes(probes: DataFrame) -> Measured:
+    """Some of :func:`overlap_probes`, with their own total of ``pairs``."""
     return measure(probes, pairs=F.expr("nvl(sum(_holders), 0)"))
 
 
+def in_prefix(share: Fraction) -> Column:
+    """Whether a probe is needed to find the rows that hold this greater share of its text."""
+    return F.expr(f"(set_size - place) * {share.denominator}L >= set_size * {share.numerator}L")
+
+
 def raise_overlap(probes: DataFrame, needed: Column) -> Measured:
     """Ask for a greater overlap, which also shortens the prefixes."""
     stricter = probes.withColumn("needed", F.greatest("needed", needed))

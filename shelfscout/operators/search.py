@@ -91,7 +91,8 @@ def fallback_hits(
 ) -> DataFrame:
     """Only the typo-tolerant hits, for the requests that full-text search leaves empty."""
     counted = with_fallback_key(index, requests.where("max_hits > 0"))
-    missed = measure(counted.where("NOT matched").drop("matched"), deepest=F.max("max_hits"))
+    keyed = counted.withColumn("search_key", fuzzy_key(approximate))
+    missed = measure(keyed.where("NOT matched").drop("matched"), deepest=F.max("max_hits"))
     hits = similar_products(index, missed.frame, missed.totals["deepest"] or 0, approximate)
     return _hand_out(_with_products(index, hits, columns), missed)
 

@@ -7,13 +7,12 @@ import pytest
 from shelfscout import TextConfig, tuning
 from shelfscout.operators import fuzzy
 from shelfscout.operators.index import CatalogTables
-from shelfscout.operators.requests import with_scope
 from shelfscout.operators.search import HIT_COLUMNS
 from shelfscout.plans import serving
 from shelfscout.queries import search
 from shelfscout.queries.inputs import Shop
 from tests.brute_force import text as T
-from tests.brute_force.shop import Catalog, grouped
+from tests.brute_force.shop import Catalog, ShopModel, grouped
 from tests.comparing import assert_best_excerpt, assert_rows, records, settings, wanted_lexemes
 from tests.odd_shop import START, product
 
@@ -233,20 +232,22 @@ def test_fuzzy_fallback(run, shop):
     assert_rows(run(search.fuzzy_fallback), hits_from(shop, "fuzzy"))
 
 
-def test_approximate_matching_tries_far_fewer_pairs(spark, sample_shop):
-    shop = Shop(spark, sample_shop.folder)
-    exact, approximate = (
-        fuzzy._names_and_probes(shop.index, with_scope(shop.requests), flag)[1].totals["pairs"]
-        for flag in (False, True)
-    )
-    assert approximate < 0.6 * exact
+def test_approximate_matching_tries_fewer_pairs_and_ignores_tuning(spark, sample_shop, monkeypatch):
+    pairs, slices = [], fuzzy.growing_slices
+    monkeypatch.setattr(fuzzy, "growing_slices", lambda *own: pairs.append(own[2]) or slices(*own))
+    search.fuzzy_fallback(spark, sample_shop.folder)
+    found = records(search.approx_fuzzy_fallback(spark, sample_shop.folder))
+    exact, *approximate = pairs
+    assert sum(approximate) < 0.8 * exact
+    with settings(spark, {tuning.UNSLICED_PAIRS.key: 10_000}):
+        assert_rows(search.approx_fuzzy_fallback(spark, sample_shop.folder), found)
 
 
-def test_approx_fuzzy_fallback_finds_nine_tenths_of_the_best_under_any_tuning(spark, sample_shop):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_approx_fuzzy_fallback_finds_nine_tenths_of_the_best(spark, data_root, size):
+    sample_shop = ShopModel(data_root / size)
     exact = records(search.fuzzy_fallback(spark, sample_shop.folder))
     found = records(search.approx_fuzzy_fallback(spark, sample_shop.folder))
-    with settings(spark, {tuning.UNSLICED_PAIRS.key: 20_000}):
-        assert_rows(search.approx_fuzzy_fallback(spark, sample_shop.folder), found)
     best = grouped(exact, lambda row: row["request_id"])
     requests = {request["request_id"]: request for request in sample_shop.requests}
     good = 0
