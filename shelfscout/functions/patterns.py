@@ -55,9 +55,9 @@ def fits_after_space(text: str, pattern: str) -> Column:
 
 
 def grams(text: Column | str, sizes: Sequence[int]) -> Column:
-    """The distinct substrings of the given lengths."""
-    of_size = [find_all(text, f"(?s)(?=(.{{{n}}})).", 1) if n else F.lit([""]) for n in sizes]
-    return F.array_distinct(F.concat(*of_size))
+    """The distinct substrings of the given lengths, and the empty one."""
+    of_size = [find_all(text, f"(?s)(?=(.{{{size}}})).", 1) for size in sizes if size]
+    return F.array_distinct(F.concat(F.array(F.lit("")), *of_size))
 
 
 def anchor_gram(pattern: str, sizes: Sequence[int]) -> Column:

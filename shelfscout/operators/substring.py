@@ -14,7 +14,7 @@ from shelfscout.functions import patterns
 from shelfscout.operators.joins import probe_join
 from shelfscout.sources.scratch import Measured, measure
 
-GRAM_SIZES = (0, 1, 2, 3, 5)
+GRAM_SIZES = (1, 2, 3, 5)
 
 
 def substring_matches(products: DataFrame, terms: DataFrame) -> DataFrame:
