@@ -28,7 +28,7 @@ def fulltext_counts(index: CatalogTables, terms: DataFrame) -> DataFrame:
     """
     distinct = substring.with_pattern(terms.selectExpr("term", "term AS q").distinct())
     corpus, batch = index.prepare(distinct)
-    documents = corpus.documents.join(substring.lowered_texts(index.products), "id")
+    documents = corpus.documents.join(substring.lowered_texts(index.products).hint("merge"), "id")
     in_name, in_description = substring.fits().values()
     return (
         match_batch(replace(corpus, documents=documents), batch)

@@ -25,7 +25,6 @@ from shelfscout.operators.overlap import (
     raise_overlap,
 )
 from shelfscout.operators.requests import digest, in_scope, scopes_of, with_scope
-from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
 
 MIN_SIMILARITY = Fraction(2, 5)
@@ -131,13 +130,9 @@ def _names_and_probes(
         .withColumn("ordered", trigram_set(F.col("text")))
     )
     trigrams = requests.select(F.explode(trigram_set(padded_words(F.col("q")))).alias("trigram"))
-    ordered = rarest_first(searches, ["search_key"], "ordered", index.trigram_counts)
-    names, probes = in_parallel(
-        requests.sparkSession,
-        lambda: index.names_with_trigrams(trigrams.distinct()),
-        lambda: overlap_probes(ordered, "ordered", MIN_SIMILARITY),
-    )
-    return names, probes
+    names, counts = index.names_with_trigrams(trigrams.distinct())
+    ordered = rarest_first(searches, ["search_key"], "ordered", counts)
+    return names, overlap_probes(ordered, "ordered", MIN_SIMILARITY)
 
 
 def _score(

@@ -79,9 +79,17 @@ class CatalogTables:
         """At least the products of the rows, which went through ``layouts.measure_ids``."""
         return self.products
 
-    def names_with_trigrams(self, trigrams: DataFrame) -> DataFrame:
-        """At least the name rows that have some given ``trigram``, listed in ``trigrams``."""
-        return self.names.withColumn("trigrams", trigram_set(padded_words(F.col("name"))))
+    def names_with_trigrams(self, trigrams: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The name rows with a list of their ``trigrams``, and how many names hold each trigram.
+
+        Both are complete for the given trigrams at least.
+        """
+        listed = self.names.withColumn("trigrams", trigram_set(padded_words(F.col("name"))))
+        return listed, self.trigram_counts
+
+    def expect_typos(self) -> None:
+        """Derive now what :meth:`names_with_trigrams` will need, while other work goes on."""
+        _ = self.trigram_counts
 
     def folded_names(self, trigrams: DataFrame | None = None) -> DataFrame:
         """(name, folded) for at least the distinct names whose folded form has some ``trigram``."""

@@ -107,7 +107,7 @@ def documents_from_postings(entries: DataFrame) -> DataFrame:
 def with_listings(documents: DataFrame, listings: DataFrame, every_listing: bool) -> DataFrame:
     """Join documents and listings. ``every_listing`` gives those without one an empty document."""
     lists = [F.coalesce(name, F.array()).alias(name) for name in DOCUMENT_COLUMNS]
-    joined = listings.join(documents, "id", "left" if every_listing else "inner")
+    joined = listings.join(documents.hint("merge"), "id", "left" if every_listing else "inner")
     return joined.select(*listings.columns, *lists)
 
 

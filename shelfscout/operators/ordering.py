@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout import tuning
 from shelfscout.operators.joins import look_up
-from shelfscout.sources.scratch import materialize
+from shelfscout.sources.scratch import materialize, write_scratch
 
 # Each slice makes the part of a table that has been searched this many times as large.
 SLICE_GROWTH = 12
@@ -64,13 +64,18 @@ def growing_slices(rows: DataFrame, by: str, pairs: int) -> list[DataFrame]:
     """Divide all rows by a hash of ``by``, for a top-k search that would try so many ``pairs``.
 
     The hits in a small first slice set a bar that rules out most candidates of the next, larger
-    one, and so on. A small job gets a single slice.
+    one, and so on. A small job gets a single slice. Either way the rows are computed once, and
+    each slice reads only its own.
     """
     borders = [1.0]
     while pairs * borders[0] > tuning.UNSLICED_PAIRS.of(rows):
         borders.insert(0, borders[0] / SLICE_GROWTH)
+    if len(borders) == 1:
+        return [rows]
     lot = f"pmod(xxhash64({by}), 1L << 32) / (1L << 32)"
-    return [rows.where(f"{a}D <= {lot} AND {lot} < {b}D") for a, b in pairwise([0, *borders])]
+    number = " + ".join(f"int({lot} >= {border}D)" for border in borders)
+    sliced = write_scratch(rows.withColumn("slice", F.expr(number)), "slice")
+    return [sliced.where(f"slice = {number}").drop("slice") for number in range(len(borders))]
 
 
 def _top_by_window(

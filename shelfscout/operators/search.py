@@ -48,7 +48,7 @@ def search(
     """
     spark = requests.sparkSession
     corpus, batch = index.prepare(requests.where("max_hits > 0"))
-    name_tables = [lambda: index.trigram_counts] if fallback else []
+    name_tables = [index.expect_typos] if fallback else []
     found, *_ = in_parallel(spark, lambda: best_matches(corpus, batch, ranked), *name_tables)
     answered = found.frame.where("pos = 1").selectExpr("search_key", "search_key AS _answered")
     falls_back = fallback and found.totals["answered"] < batch.texts.rows
@@ -78,7 +78,7 @@ def with_fallback_key(
 ) -> DataFrame:
     """Add what ``fulltext`` tells of each request, and the ``search_key`` for typo matching."""
     counted, _ = in_parallel(
-        requests.sparkSession, lambda: fulltext(index, requests), lambda: index.trigram_counts
+        requests.sparkSession, lambda: fulltext(index, requests), index.expect_typos
     )
     return counted.withColumn("search_key", fuzzy_key())
 

@@ -43,7 +43,7 @@ TABLES = {
 ALL_TABLES = frozenset(TABLES)
 WORD_TABLES = frozenset({"documents", "postings", "lexeme_statistics"})
 NAME_TABLES = frozenset({"names", "name_trigrams", "folded_trigrams", "trigram_statistics"})
-SEARCH_TABLES = frozenset({"products", "postings", "names", "name_trigrams", "trigram_statistics"})
+SEARCH_TABLES = frozenset({"products", "postings", "names", "name_trigrams"})
 SUGGESTION_TABLES = frozenset({"names", "folded_trigrams", "suggestion_lists"})
 # What a load keeps unless told otherwise. The other two are caches that it can do without.
 DEFAULT_TABLES = ALL_TABLES - {"documents", "suggestion_lists"}

@@ -14,7 +14,7 @@ from shelfscout.operators.requests import parse_batch
 from shelfscout.parallel import in_parallel
 from shelfscout.plans.catalog import register_config, write_with_dependants
 from shelfscout.plans.stored_index import StoredIndex
-from shelfscout.sources.scratch import measure
+from shelfscout.sources.scratch import materialize, measure
 from shelfscout.sources.store import Snapshot, Store
 
 DOCUMENT_IDS = "document_ids"
@@ -42,12 +42,13 @@ def search_documents(snapshot: Snapshot, queries: DataFrame) -> DataFrame:
     """
     index = StoredIndex(snapshot)
     batch = parse_batch(queries, index.config)
-    held = indexing.documents_from_postings(index.entries("postings", batch.lexemes))
+    entries = index.entries("postings", batch.lexemes)
+    held = indexing.documents_from_postings(entries)
     # Documents differ in nothing that orders or filters hits, so ties are left to their ids.
     listings = snapshot.read(DOCUMENT_IDS).selectExpr(
         "id", "'' name", "'' category", "true in_stock"
     )
-    corpus = Corpus.of(indexing.with_listings(held, listings, bool(batch.open_texts)))
-    hits = best_matches(corpus, batch)
+    documents = indexing.with_listings(held, listings, bool(batch.open_texts))
+    hits = best_matches(Corpus(documents, materialize(entries.groupBy("lexeme").count())), batch)
     answers = fan_out_join(hits.frame, measure(batch.requests), ["search_key"])
     return answers.selectExpr(*queries.drop("q").columns, "pos", "id AS doc_id", "rank")

@@ -14,7 +14,6 @@ from shelfscout.operators import indexing
 from shelfscout.operators.changes import apply_edits, latest_edits
 from shelfscout.operators.index import CatalogTables, Corpus
 from shelfscout.operators.requests import Batch, parse_batch
-from shelfscout.parallel import in_parallel
 from shelfscout.plans.catalog import (
     ALL_TABLES,
     PENDING_EDITS,
@@ -99,12 +98,6 @@ class StoredIndex(CatalogTables):
         names = spread(self.table("names"), self.snapshot.size("names"), "name")
         return materialize(names) if self.pending_increments else names
 
-    @cached_property
-    def trigram_counts(self) -> DataFrame:
-        """The counts only steer matching, so those of the last compaction will do."""
-        read = self.snapshot.read if "trigram_statistics" in self.snapshot else self.table
-        return read("trigram_statistics").select("trigram", "names")
-
     @property
     def suggestion_lists(self) -> DataFrame | None:
         return self.table("suggestion_lists") if self._is_kept("suggestion_lists") else None
@@ -114,22 +107,16 @@ class StoredIndex(CatalogTables):
             return super().prepare(requests)
         batch = parse_batch(requests, self.config)
         entries = self.entries("postings", batch.lexemes)
-
-        def documents() -> DataFrame:
-            scoped, held = self.within(batch), indexing.documents_from_postings(entries)
-            # A search that only excludes also matches the products that hold none of its words.
-            if batch.open_texts:
-                products = scoped.products
-            else:
-                found = measure_ids(held)
-                held, products = found.frame, scoped.products_for(found)
-            listings = products.select(*indexing.LISTING_COLUMNS)
-            return materialize(indexing.with_listings(held, listings, bool(batch.open_texts)))
-
-        def counts() -> DataFrame:
-            return materialize(entries.groupBy("lexeme").count())
-
-        return Corpus(*in_parallel(requests.sparkSession, documents, counts)), batch
+        scoped, held = self.within(batch), indexing.documents_from_postings(entries)
+        # A search that only excludes also matches the products that hold none of its words.
+        if batch.open_texts:
+            products = scoped.products
+        else:
+            found = measure_ids(held)
+            held, products = found.frame, scoped.products_for(found)
+        listings = products.select(*indexing.LISTING_COLUMNS)
+        documents = indexing.with_listings(held, listings, bool(batch.open_texts))
+        return Corpus(documents, materialize(entries.groupBy("lexeme").count())), batch
 
     def within(self, batch: Batch) -> StoredIndex:
         if not batch.is_scoped:
@@ -150,12 +137,18 @@ class StoredIndex(CatalogTables):
         wanted = (side.join(rows.join_side, "id", "left_semi") for side in (base, edits))
         return apply_edits(*wanted)
 
-    def names_with_trigrams(self, trigrams: DataFrame) -> DataFrame:
+    def names_with_trigrams(self, trigrams: DataFrame) -> tuple[DataFrame, DataFrame]:
         if "name_trigrams" not in self.snapshot:
             return super().names_with_trigrams(trigrams)
         entries = self.entries("name_trigrams", trigrams)
-        held = entries.groupBy("name").agg(F.collect_list("trigram").alias("trigrams"))
-        return materialize(self.names.join(held, "name"))
+        by_name = entries.repartition("name").groupBy("name")
+        held = by_name.agg(F.collect_list("trigram").alias("trigrams"))
+        listed = self.names.join(held.hint("merge"), "name")
+        return listed, materialize(entries.groupBy("trigram").count())
+
+    def expect_typos(self) -> None:
+        if "name_trigrams" not in self.snapshot:
+            super().expect_typos()
 
     def folded_names(self, trigrams: DataFrame | None = None) -> DataFrame:
         if trigrams is None or "folded_trigrams" not in self.snapshot:

@@ -53,13 +53,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_scratch(frame: DataFrame) -> DataFrame:
+def write_scratch(frame: DataFrame, *folders: str) -> DataFrame:
     """Like :func:`materialize`, but through a Parquet table, which also resets size estimates.
 
     A loop needs that: a checkpoint inherits its plan's estimate, which each join would square.
+    The table is partitioned by the columns ``folders``.
     """
     folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=list(folders) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
