@@ -114,12 +114,14 @@ def add_increment(draft: Draft, changes: DataFrame, daily: bool = False) -> Meas
     return fresh
 
 
-def tidy(store: Store, max_increments: int, max_share: float) -> None:
+def tidy(
+    store: Store, max_increments: int, max_share: float, keep_versions: int | None = None
+) -> None:
     """Keep the increments few and small, at a cost that follows the edits and not the catalogue.
 
     The catalogue is compacted only when the increments have reached ``max_share`` of its bytes, so
     every byte that is rewritten has been paid for by edits. Until then they are merged among
-    themselves. The version before stays readable, and older copies from this run are freed.
+    themselves. With ``keep_versions``, this run's copies that only older versions need are freed.
     """
     snapshot = store.snapshot()
     index = StoredIndex(snapshot)
@@ -134,7 +136,8 @@ def tidy(store: Store, max_increments: int, max_share: float) -> None:
         for table in increments:
             draft.merge_parts(table, max(max_increments // 2, 1))
         draft.publish()
-    store.reclaim(keep_versions=2)
+    if keep_versions is not None:
+        store.reclaim(keep_versions=keep_versions)
 
 
 def compact(store: Store) -> StoredIndex:

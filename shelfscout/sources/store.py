@@ -79,6 +79,8 @@ class Store:
         self, tables: Collection[str] | None = None, keep_versions: int = 1
     ) -> list[str]:
         """The subfolders of some or all tables that none of the newest versions names."""
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept")
         latest = self.latest_version()
         kept = map(self.snapshot, range(max(latest - keep_versions, 0) + 1, latest + 1))
         live = {path for one in kept for name in one.tables for path in one.folders(name)}

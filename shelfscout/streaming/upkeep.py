@@ -26,11 +26,15 @@ def maintain_catalog(
     store: Store,
     interval: str | None = None,
     compact_every: int = COMPACT_EVERY,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
-    """Apply a stream of changes to the products and to whichever indexes the store holds."""
+    """Apply a stream of changes to the products and to whichever indexes the store holds.
+
+    Give ``keep_versions`` to free superseded files, if no reader lags by that many versions.
+    """
 
     def tidy_if_due() -> None:
-        tidy(store, compact_every, COMPACT_SHARE)
+        tidy(store, compact_every, COMPACT_SHARE, keep_versions)
 
     return publish_batches(changes, store, "changes", add_increment, interval, tidy_if_due)
 

@@ -104,7 +104,8 @@ def test_a_small_batch_reads_its_buckets_and_rewrites_no_base_table(tables, stor
         read = [re.findall(r"ThanOrEqual\(id_bucket,(\d+)\)", s) for s in scans(plans, table)]
         assert read and all(len(set(bounds)) == 1 for bounds in read)
 
-    maintenance.tidy(store, max_increments=2, max_share=1.0)
+    maintenance.tidy(store, max_increments=2, max_share=1.0, keep_versions=1)
+    assert not store.superseded_folders()
     index = StoredIndex(store.snapshot())
     assert index.pending_increments == 1
     assert all(index.snapshot.folders(table) == base.folders(table) for table in kept)
