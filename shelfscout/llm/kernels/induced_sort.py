@@ -17,6 +17,7 @@ import numpy as np
 from shelfscout.llm.kernels.spill import RankQueue, Spill
 
 FALLING, RISING = 0, 1
+_TRACED_STEPS = 128
 
 # Suffixes in some order, the suffix that follows each (itself for the last), and what they share.
 Neighbours = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -48,7 +49,8 @@ class _Level:
 
     def sorted_valleys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The valleys from the largest down, each with its common prefix with the next."""
-        names, distinct = self._valley_names()
+        fits = len(self.valleys) <= 2 * self.spill.capacity
+        names, distinct = self._sorted_names() if fits else self._induced_names()
         if distinct < len(names):
             reduced = sorted_suffixes(names, distinct, self.spill)
         else:
@@ -86,7 +88,7 @@ class _Level:
         is the least value popped between those. ``least`` carries that minimum from bulk to bulk.
         """
         least = self.spill.full(self.alphabet, -1, self.dtype)
-        last = np.zeros(1, np.intp)
+        last, popped, traced = np.zeros(1, np.intp), 0, 0
         for bulk in queue.tuples.pop_all():
             positions, prefixes = bulk[0].astype(np.intp), bulk[1]
             # The text is read as a ring, so that its first suffix induces the final 0.
@@ -101,9 +103,34 @@ class _Level:
                 last = positions[-1:]
             induced = positions[inducers] - 1
             induced[induced < 0] = len(self.text) - 1
+            current = self.buckets[positions[-1]]
+            if traced > popped:
+                new = (targets != self.buckets[positions[0]]) | (inducers >= traced - popped)
+                targets, induced, shared = targets[new], induced[new], shared[new]
+            popped += len(positions)
+            run_ends = induced[targets == current] if queue.next_of(current) == popped else []
             queue.push(targets, induced, shared)
+            if len(run_ends):
+                traced = popped + self._trace_runs(queue, run_ends, with_prefixes)
             yield bulk
 
+    def _trace_runs(self, queue: _BucketQueue, ends: np.ndarray, with_prefixes: bool) -> int:
+        """Push many steps of runs of one symbol at once, when only their ``ends`` are waiting.
+
+        The runs would take turns, one suffix each. Returns how many of the waiting suffixes have
+        thereby done their inducing.
+        """
+        bucket, most = self.buckets[ends[0]], self.spill.capacity // 8 // len(ends)
+        earlier = ends - np.arange(min(max(most, 1), _TRACED_STEPS))[:, None]
+        in_run = np.logical_and.accumulate(self.buckets.take(earlier, mode="wrap") == bucket)
+        steps, positions = in_run.nonzero()[0], earlier[in_run]
+        own, before = positions[len(ends) :], positions[len(ends) - 1 : -1]
+        shared = steps[len(ends) :]
+        if with_prefixes:
+            shared = shared + self._common_prefix(before + shared, own + shared)
+        queue.push(np.full(len(own), bucket), own, shared)
+        return int(np.searchsorted(steps, steps[-1]))
+
     def _mend_bucket_borders(self, positions: np.ndarray, prefixes: np.ndarray) -> None:
         """A bucket's first tuple was pushed before its neighbour was known."""
         buckets = self.buckets[positions]
@@ -113,8 +140,30 @@ class _Level:
             before, own = positions[same_symbol], positions[same_symbol + 1]
             prefixes[same_symbol] = self._common_prefix(before, own)
 
-    def _valley_names(self) -> tuple[np.ndarray, int]:
-        """The rank of each stretch from a valley to the next, and the number of different ones."""
+    def _sorted_names(self) -> tuple[np.ndarray, int]:
+        """The rank of each stretch from a valley to the next, and the number of different ones.
+
+        Stretches are short, so a few symbols at a time are packed into a sort key until none ties.
+        """
+        starts = self.valleys.astype(np.int64)
+        ends, bits = np.append(starts[1:], starts[-1]), (2 * self.alphabet).bit_length()
+        width = (63 - len(starts).bit_length()) // bits
+        ranks, tied = np.zeros_like(starts), np.arange(len(starts))
+        while len(tied):
+            keys = ranks[tied]
+            for step in range(width):
+                keys = keys << bits | self.buckets[np.minimum(starts + step, ends)]
+            order = np.argsort(keys)
+            tied, keys = tied[order], keys[order]
+            (firsts, stops), (old, old_stops) = _runs(keys), _runs(keys >> width * bits)
+            ranks[tied] += np.repeat(firsts, stops - firsts) - np.repeat(old, old_stops - old)
+            still = np.repeat(stops - firsts > 1, stops - firsts) & (starts + width <= ends)[order]
+            tied, starts, ends = tied[still], starts[order[still]] + width, ends[order[still]]
+        names = np.cumsum(np.bincount(ranks) > 0) - 1
+        return names[ranks].astype(self.dtype), int(names[-1]) + 1
+
+    def _induced_names(self) -> tuple[np.ndarray, int]:
+        """:meth:`_sorted_names` beyond memory: inducing from unsorted valleys sorts stretches."""
         count = len(self.valleys)
         number_at = self.spill.full(len(self.text), -1, self.dtype)
 
@@ -192,6 +241,11 @@ class _BucketQueue:
         self._next_rank = ends
         self.tuples = RankQueue(self._size, level.spill, level.dtype)
 
+    def next_of(self, bucket: int) -> int:
+        """The priority that the bucket's next suffix will get."""
+        rank = self._next_rank[bucket]
+        return rank if self.direction == FALLING else self._size - 1 - rank
+
     def push(self, buckets: np.ndarray, positions: np.ndarray, prefixes: np.ndarray) -> None:
         """Append suffixes of one direction to their buckets. Those of one bucket lie together."""
         if not len(buckets):

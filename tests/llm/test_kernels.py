@@ -12,7 +12,7 @@ from shelfscout.llm.kernels.sampling import sample_suffixes
 from shelfscout.llm.kernels.spill import RankQueue, Spill
 from shelfscout.llm.kernels.subtrees import internal_nodes, repeats_of_earlier_texts
 from tests.llm import brute_force
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, words
 
 texts = st.lists(st.text("aAb \n\x00é", max_size=60), min_size=1, max_size=6)
 sequences = st.lists(st.lists(st.integers(0, 1), max_size=40), min_size=1, max_size=6)
@@ -61,6 +61,11 @@ def test_induced_sorting_gives_the_suffix_order_and_common_prefixes(symbols, tim
     assert_sorts(symbols * times, Spill("unused:", 1 << 16))
 
 
+def test_induced_sorting_of_long_stretches_and_many_symbols_in_memory():
+    symbols = [*prose(150, 1).encode(), *range(1, 400), *[9] * 300, *range(1, 390), *[9] * 299]
+    assert_sorts(symbols * 2, Spill("unused:", 1 << 16))
+
+
 def fibonacci_word(length):
     short, long = [1], [1, 2]
     while len(long) < length:
@@ -70,8 +75,15 @@ def fibonacci_word(length):
 
 @pytest.mark.parametrize(
     "symbols",
-    [list((prose(200, 1) * 2).encode()), fibonacci_word(1500), [7] * 700, list(range(1, 700))],
-    ids=["prose", "deep recursion", "one run", "ascending"],
+    [
+        list((prose(200, 1) * 2).encode()),
+        fibonacci_word(1500),
+        [7] * 700,
+        [number * number % 5 + 1 for number in range(150) for _ in range(number * 7 % 23)],
+        list("".join(f"{word} " * (5 + len(word)) for word in words(40, 1)).encode()),
+        list(range(1, 700)),
+    ],
+    ids=["prose", "deep recursion", "one run", "many runs", "repeated words", "ascending"],
 )
 def test_induced_sorting_of_a_shard_far_larger_than_memory(symbols, tmp_path, monkeypatch):
     spill, written = Spill(tmp_path.as_uri(), capacity=32), []
