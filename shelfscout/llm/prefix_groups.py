@@ -30,6 +30,8 @@ from shelfscout.sources.scratch import Measured
 
 # A passage holds the windows of about one block of 2 ** 12 units, which bounds a group's text.
 _BLOCK_BITS = 12
+# Periodic text is cut every 2 ** 6 windows. The pieces fold as copies, and none is slow to sort.
+_PERIODIC_BITS = 6
 # Longer texts are sampled piece by piece.
 _PIECE_UNITS = 1 << 17
 SPANS = "digest binary, start bigint, end bigint, source bigint"
@@ -129,8 +131,13 @@ def _spans(
             ready = ready.join(oversized.join_side, key, "left_anti")
             size -= oversized.totals["bytes"]
     if size:
-        shards = ready.select("digest", "text", "first", "group")
-        shards = shards.repartition(math.ceil(size / plan.shard_bytes), "group")
+        # A passage that meets nothing but its own copies has no more to tell.
+        shards = (
+            ready.repartition(math.ceil(size / plan.shard_bytes), "group")
+            .withColumn("in_group", F.count("*").over(Window.partitionBy("group")))
+            .where("in_group > 1 OR copies = 1")
+            .select("digest", "text", "first")
+        )
         found = found.union(work.stage(shards.mapInArrow(partial(solve, prefix), SPANS)).frame)
     return (
         pieces.frame.select("digest", "parent", "offset")
@@ -181,11 +188,9 @@ def _grouped_runs(texts: DataFrame, prefix: int, plan: Partitioning, work: Works
             crowded.alias("crowded"),
         )
     )
-    return (
-        runs.join(groups.frame.hint("merge"), "prefix")
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("start", "stop", "group", "crowded")).alias("runs"))
-    )
+    run = F.struct("start", "stop", "periodic", "group", "crowded")
+    grouped = runs.join(groups.frame.hint("merge"), "prefix")
+    return grouped.groupBy("digest").agg(F.collect_set(run).alias("runs"))
 
 
 def _sampled_runs(texts: DataFrame, prefix: int, plan: Partitioning) -> DataFrame:
@@ -204,7 +209,8 @@ def _sampled_runs(texts: DataFrame, prefix: int, plan: Partitioning) -> DataFram
         for batch, own in small_batches(batches, _PIECE_UNITS):
             for rows, offset, piece in pieces(own):
                 found = sample_suffixes(*unit.codes(piece), prefix, window)
-                firsts, lasts = _runs_of(found.text, found.prefix_hash, found.start >> _BLOCK_BITS)
+                stretch = found.start >> _PERIODIC_BITS
+                firsts, lasts = _runs_of(found.text, found.prefix_hash, stretch)
                 yield pa.record_batch(
                     {
                         "digest": batch["digest"].take(np.array(rows, int)[found.text[firsts]]),
@@ -228,9 +234,9 @@ def _cut_passages(texts: DataFrame, runs: DataFrame, plan: Partitioning) -> Data
             rows = owners_of(lengths_of(batch["runs"]))
             fields = [np.asarray(field) for field in batch["runs"].flatten().flatten()]
             order = np.lexsort((fields[0], rows))
-            start, stop, group, crowded = (field[order] for field in fields)
-            gaps = np.cumsum(start != np.roll(stop, 1))
-            firsts, lasts = _runs_of(rows, gaps, group, crowded, start >> _BLOCK_BITS)
+            start, stop, periodic, group, crowded = (field[order] for field in fields)
+            cuts = np.cumsum((start != np.roll(stop, 1)) | periodic)
+            firsts, lasts = _runs_of(rows, cuts, group, crowded, start >> _BLOCK_BITS)
             rows, start, end = rows[firsts], start[firsts], stop[lasts] + window - 1
             units = [unit.split(text) for text in own]
             bounds = zip(rows.tolist(), start.tolist(), end.tolist(), strict=True)
