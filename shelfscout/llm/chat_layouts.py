@@ -28,6 +28,13 @@ def _member(value: Column, path: str) -> Column:
     return reduce(lambda parent, name: parent[name], path.split("."), value)
 
 
+def _plain_or_parts(value: Column, path: str) -> Column:
+    """The text of a variant that is either a plain value or a list of parts."""
+    parts = value.try_cast("array<variant>")
+    texts = F.transform(parts, lambda part: F.try_variant_get(part, f"$.{path}", "string"))
+    return F.coalesce(F.array_join(texts, ""), value.cast("string"))
+
+
 @dataclass(frozen=True)
 class FieldTurn:
     """One turn of a fixed role, from the text at ``path`` and any that is ``appended`` to it."""
@@ -57,17 +64,22 @@ class FieldTurn:
 
 @dataclass(frozen=True)
 class ListTurns:
-    """One turn per element of the list at ``path``. ``roles`` translates its role names."""
+    """One turn per element of the list at ``path``. ``roles`` translates its role names.
+
+    With ``part``, each text is either plain or a list of parts that have theirs at that path.
+    """
 
     path: str
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
+    part: str | None = None
 
     @property
     def paths(self) -> list[str]:
         """The paths that are read, all of which a record of this layout has."""
-        return [f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"]
+        in_parts = [f"{self.text}[].{self.part}"] if self.part else []
+        return [f"{self.path}[].{member}" for member in (self.role, self.text, *in_parts)]
 
     required_paths = paths
 
@@ -77,7 +89,8 @@ class ListTurns:
 
         def convert(message: Column) -> Column:
             role = _member(message, self.role)
-            text = F.concat_ws("", _member(message, self.text.replace("[]", "")))
+            said = _member(message, self.text.replace("[]", ""))
+            text = _plain_or_parts(said, self.part) if self.part else F.concat_ws("", said)
             return _turn(F.coalesce(names[role], role) if self.roles else role, text)
 
         return F.transform(_member(record, self.path), convert)
@@ -90,6 +103,7 @@ _SYSTEM = FieldTurn("system", "system", optional=True)
 LAYOUTS: Mapping[str, Layout] = {
     "messages": (_SYSTEM, ListTurns("messages", "role", "content")),
     "message_parts": (_SYSTEM, ListTurns("messages", "role", "content[].text")),
+    "mixed_messages": (_SYSTEM, ListTurns("messages", "role", "content", part="text")),
     "speakers": (
         _SYSTEM,
         ListTurns("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
@@ -183,10 +197,12 @@ def _convert(body: Column, layout: Layout) -> Column:
 
 
 def _type_of(paths: list[list[str]]) -> str:
-    """The type of a value in which the given paths lead to strings."""
+    """The type of a value in which the paths lead to strings: a variant, if only some go on."""
     below: dict[str, list[list[str]]] = {}
     for first, *rest in filter(None, paths):
         below.setdefault(first, []).append(rest)
+    if below and [] in paths:
+        return "variant"
     if "[]" in below:
         return f"array<{_type_of(below['[]'])}>"
     members = ", ".join(f"`{name}`: {_type_of(rest)}" for name, rest in below.items())

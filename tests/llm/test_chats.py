@@ -31,6 +31,16 @@ def test_each_layout_gives_canonical_turns(spark):
         (messages(EXCHANGE), "messages", EXCHANGE),
         (messages([(None, None)]), "messages", [("", "")]),
         (messages([("user", parts)]), "message_parts", EXCHANGE[:1]),
+        (
+            messages([("system", "be brief"), ("user", parts), ("assistant", "hello")]),
+            "mixed_messages",
+            briefed,
+        ),
+        (
+            messages([("user", parts), ("assistant", None), ("tool", json.dumps(parts))]),
+            "mixed_messages",
+            [("user", "hi"), ("assistant", ""), ("tool", json.dumps(parts))],
+        ),
         ({"conversations": speakers, "system": "be brief"}, "speakers", briefed),
         ({"thread": {"posts": posts}, "meta": {"votes": [1]}}, "thread", EXCHANGE),
         ({"instruction": "hi", "output": "hello"}, "instruction", EXCHANGE),
