@@ -89,6 +89,21 @@ class Recognizer:
 _DIGIT = "[0-9]"
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "fax")
 _ARTICLE_WORDS = ("order", "invoice", "tracking", "serial", "isbn", "sku")
+# The countries whose account numbers end with a full group of four, by the length of the number.
+# Only that length tells such a number from a word in capitals or a figure that follows it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_GROUP = "(?: [A-Z0-9]{4})"
+_IBAN_BODIES = (
+    "[A-Z0-9]{11,30}",
+    *(f"(?<=(?:{codes})..){_IBAN_GROUP}{{{n // 4 - 1}}}" for n, codes in _IBAN_COUNTRIES.items()),
+    _IBAN_GROUP + "{2,7}(?: [A-Z0-9]{1,3})?",
+)
 
 RECOGNIZERS = (
     Recognizer(
@@ -130,7 +145,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join(_IBAN_BODIES)})\b",
         _DIGIT,
         0.8,
         passes_mod97,
