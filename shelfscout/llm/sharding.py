@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shelfscout.llm.columns import doublings, let
 
 BUCKET_BYTES = 32 << 20
+# A shuffle cannot have millions of tasks. Beyond this many, a task takes several buckets in turn.
+MAX_TASKS = 1 << 16
 # What a record takes in its bucket besides its text.
 _ROW_BYTES = 256
 
@@ -54,19 +56,25 @@ def shuffle_into_shards(
     stand_in = [F.when(F.isnull("doc_id"), F.col("text"))] if unnamed else []
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", *stand_in), F.lit(buckets)).cast("int")
     scattered = documents.select(bucket.alias("bucket"), F.struct("*").alias("row"))
-    in_bucket = Window.partitionBy("bucket").orderBy("row.doc_id", F.xxhash64("row.text"))
-    numbered = scattered.repartitionById(buckets, "bucket").withColumn(
-        "arrival", F.row_number().over(in_bucket) - 1
-    )
+    keys = ["task", "bucket"]
+    in_bucket = Window.partitionBy(*keys).orderBy("row.doc_id", F.xxhash64("row.text"))
+    numbered = _dealt(scattered, buckets).withColumn("arrival", F.row_number().over(in_bucket) - 1)
     orders = _bucket_orders(scattered, buckets, seed)
     position = F.col("rows_before") + F.col("places")[F.col("arrival")]
-    placed = numbered.join(orders.hint("merge"), "bucket").select("row", position.alias("position"))
+    placed = numbered.join(orders.hint("merge"), keys).select("row", position.alias("position"))
     kept = [name for name in documents.columns if name.lower() not in ("shard", "slot")]
     return placed.select(
         *(F.col("row")[name].alias(name) for name in kept), *_shard_and_slot(total, shards)
     )
 
 
+def _dealt(rows: DataFrame, buckets: int) -> DataFrame:
+    """Move each row to its ``task``. Tasks take runs of buckets, so their files stay in order."""
+    tasks = min(buckets, MAX_TASKS)
+    task = F.expr(f"int(bucket * {tasks}L div {buckets})")
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+
 def _bucket_orders(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:
     """One row per bucket: how many records lie before it, and where each of its own goes."""
     through = F.sum("count").over(Window.orderBy("bucket"))
@@ -75,8 +83,8 @@ def _bucket_orders(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:
         lambda step: F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1).cast("int"),
     )
     sizes = scattered.groupBy("bucket").count().withColumn("rows_before", through - F.col("count"))
-    return sizes.repartitionById(buckets, "bucket").select(
-        "bucket", "rows_before", let(draws, fisher_yates).alias("places")
+    return _dealt(sizes, buckets).select(
+        "task", "bucket", "rows_before", let(draws, fisher_yates).alias("places")
     )
 
 

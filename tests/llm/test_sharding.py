@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.llm import queries
+from shelfscout.llm import queries, sharding
 from shelfscout.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.comparing import plan_of
 from tests.llm.conftest import assert_same_rows
@@ -60,7 +60,20 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert 0.46 < np.mean(np.diff(first) > 0) < 0.54
 
 
-def test_files_hold_each_shard_in_the_order_of_its_slots(spark, tmp_path):
+def test_buckets_that_share_a_task_keep_their_places_and_move_once(spark, monkeypatch):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    expected = shuffle_into_shards(documents, 3, bucket_bytes=50_000).collect()
+    monkeypatch.setattr(sharding, "MAX_TASKS", 4)
+    placed = shuffle_into_shards(documents, 3, bucket_bytes=50_000)
+    assert "hashpartitioning(task" not in plan_of(placed)
+    found = placed.select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected))
+    assert {row[-1] for row in found} == set(range(4))
+
+
+@pytest.mark.parametrize("tasks", [5, sharding.MAX_TASKS])
+def test_files_hold_each_shard_in_the_order_of_its_slots(spark, tmp_path, monkeypatch, tasks):
+    monkeypatch.setattr(sharding, "MAX_TASKS", tasks)
     documents = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text")
     assert write_shards(documents, str(tmp_path / "out"), 3, bucket_bytes=20_000).count() == 500
     for folder in (tmp_path / "out").glob("shard=*"):
