@@ -43,6 +43,12 @@ def required_sets(query: str) -> Column:
     return F.expr(f"filter({sets}, words -> size(words) > 0)")
 
 
+def candidate_sets(query: str) -> Column:
+    """The :func:`required_sets`, and last an empty one if the query :func:`is_open`."""
+    no_words = F.array_repeat(F.array().cast("array<string>"), is_open(query).cast("int"))
+    return F.concat(required_sets(query), no_words)
+
+
 def excluding_sets(query: str) -> Column:
     """Lexeme sets of which a document must hold at least one to escape an open query."""
     group = f"get(filter({query}, {_ONLY_EXCLUDES}), 0)"
@@ -56,12 +62,12 @@ def scoring_terms(query: str) -> Column:
     return F.expr(f"flatten(transform({query}, {per_group}))")
 
 
-def lexeme_list() -> Column:
+def lexeme_list(lexemes: str = "lexemes") -> Column:
     """A document's ``lexemes`` as one comma-separated text; no lexeme holds a comma.
 
     Inside a lambda Spark searches such a text about ten times as fast as an array.
     """
-    return F.concat_ws(",", "lexemes")
+    return F.concat_ws(",", lexemes)
 
 
 def trimmed_to(pairs: DataFrame, lexemes: str) -> DataFrame:
@@ -108,9 +114,10 @@ def weight_at(lexeme: str, pos: str) -> Column:
     return F.expr(f"substr({_weights(lexeme)}, {nth}, 1)")
 
 
-def matches(query: str) -> Column:
-    """Whether the document satisfies the query."""
-    occurs = f"coalesce(size({_phrase_starts('c.terms')}) > 0, false)"
+def matches(query: str, document: str | None = None) -> Column:
+    """Whether the row's document, or the one in the struct ``document``, satisfies the query."""
+    starts = _phrase_starts("c.terms", f"{document}." if document else "")
+    occurs = f"coalesce(size({starts}) > 0, false)"
     return F.expr(f"exists({query}, clauses -> forall(clauses, c -> {occurs} != c.negated))")
 
 
@@ -165,24 +172,24 @@ def _tenths(letters: str) -> str:
     return f"coalesce(octet_length({letters}), 0D)"
 
 
-def _slot(lexeme: str) -> str:
-    return f"find_in_set({lexeme}, lexeme_list) - 1"
+def _slot(lexeme: str, within: str = "") -> str:
+    return f"find_in_set({lexeme}, {within}lexeme_list) - 1"
 
 
 def _holds_all(lexemes: str) -> str:
     return f"forall({lexemes}, word -> find_in_set(word, lexeme_list) > 0)"
 
 
-def _positions(lexeme: str) -> str:
-    return f"get(positions, {_slot(lexeme)})"
+def _positions(lexeme: str, within: str = "") -> str:
+    return f"get({within}positions, {_slot(lexeme, within)})"
 
 
 def _weights(lexeme: str) -> str:
     return f"get(weights, {_slot(lexeme)})"
 
 
-def _phrase_starts(terms: str) -> str:
-    first = _positions(f"get({terms}, 0).lexeme")
-    shifted = f"transform({_positions('t.lexeme')}, p -> p - t.shift)"
+def _phrase_starts(terms: str, within: str = "") -> str:
+    first = _positions(f"get({terms}, 0).lexeme", within)
+    shifted = f"transform({_positions('t.lexeme', within)}, p -> p - t.shift)"
     others = f"slice({terms}, 2, size({terms}))"
     return f"aggregate({others}, {first}, (found, t) -> array_intersect(found, {shifted}))"

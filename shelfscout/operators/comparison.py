@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.config import TextConfig
+from shelfscout.functions import query as Q
+from shelfscout.functions.analysis import product_fields, search_document
 from shelfscout.operators import substring
+from shelfscout.operators.containment import containment_join, containment_probes
 from shelfscout.operators.index import CatalogTables
+from shelfscout.operators.indexing import lexeme_counts
+from shelfscout.operators.joins import look_up
 from shelfscout.operators.matching import match_batch
+from shelfscout.operators.requests import WHOLE_CATALOG, digest, with_query, with_scope
+from shelfscout.parallel import in_parallel
+from shelfscout.sources.scratch import materialize
 
 
 def substring_counts(products: DataFrame, terms: DataFrame) -> DataFrame:
@@ -40,23 +47,57 @@ def fulltext_counts(index: CatalogTables, terms: DataFrame) -> DataFrame:
     )
 
 
-def compare_matches(
-    terms: DataFrame, found: Mapping[str, DataFrame], counts: Mapping[str, str]
-) -> DataFrame:
-    """One row per ``term_id`` with a column of product counts for each entry of ``counts``.
+class Readings:
+    """Products and standing terms as several named text configurations read them.
 
-    ``found`` gives each matcher's (term_id, id) by name. A count is defined by an SQL condition
-    in which a matcher's name stands for "it found the product".
+    All readings of a product or term lie in one row. A match under one configuration is thus
+    tested under the others where it arises, and only counts are shuffled.
     """
-    flagged = (
-        pairs.select("term_id", "id", *(F.lit(other == name).alias(other) for other in found))
-        for name, pairs in found.items()
-    )
-    totals = (
-        reduce(DataFrame.unionByName, flagged)
-        .groupBy("term_id", "id")
-        .agg(*(F.bool_or(name).alias(name) for name in found))
-        .groupBy("term_id")
-        .agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()))
-    )
-    return terms.select("term_id").join(totals, "term_id", "left").fillna(0, list(counts))
+
+    def __init__(self, products: DataFrame, terms: DataFrame, **configs: TextConfig):
+        self._names = list(configs)
+        self._terms = terms.selectExpr("term_id", "term AS q").withColumn("search_key", digest("q"))
+        texts = with_scope(self._terms.drop("term_id").distinct())
+        for name, config in configs.items():
+            texts = with_query(texts, config).withColumnRenamed("query", f"{name}_query")
+        read = [search_document(product_fields(), own).alias(name) for name, own in configs.items()]
+        self._documents, self._searches = in_parallel(
+            products.sparkSession,
+            lambda: materialize(products.select("id", "category", *read)),
+            lambda: materialize(texts.drop("q")),
+        )
+
+    def count(self, name: str, **setups: tuple[str, str]) -> DataFrame:
+        """Per ``term_id``, the ``{name}_matches`` when index and query use that configuration.
+
+        Each setup names the configurations of an index and of a query, and adds a column: how
+        many of those matches it finds too.
+        """
+
+        def packed(other: str) -> Column:
+            listed = Q.lexeme_list(f"{other}.lexemes").alias("lexeme_list")
+            return F.struct(listed, f"{other}.positions").alias(other)
+
+        others = sorted({indexed for indexed, _ in setups.values()} - {name})
+        documents = self._documents.select("id", "category", f"{name}.*", *map(packed, others))
+        words = F.array_distinct(F.concat(*(Q.all_lexemes(f"{own}_query") for own in self._names)))
+        probes = containment_probes(
+            self._searches.withColumn("words", words),
+            Q.candidate_sets(f"{name}_query"),
+            materialize(lexeme_counts(documents)),
+        )
+        found_too = {
+            column: Q.matches(f"{asked}_query", None if indexed == name else indexed)
+            for column, (indexed, asked) in setups.items()
+        }
+        pairs = containment_join(
+            documents,
+            probes,
+            open_scopes=F.lit([WHOLE_CATALOG]),
+            condition=Q.matches(f"{name}_query"),
+            **found_too,
+        )
+        counts = {f"{name}_matches": F.count("*")} | {own: F.count_if(own) for own in setups}
+        totals = pairs.groupBy("search_key").agg(*(n.alias(own) for own, n in counts.items()))
+        by_term = look_up(self._terms, totals, ["search_key"])
+        return by_term.select("term_id", *counts).fillna(0, list(counts))

@@ -22,10 +22,8 @@ from shelfscout.sources.scratch import Measured, materialize, measure
 
 def match_probes(corpus: Corpus, searches: DataFrame) -> Measured:
     """The probes by which :func:`matching_pairs` finds the searches' documents."""
-    no_words = F.array_repeat(F.array().cast("array<string>"), Q.is_open("query").cast("int"))
     described = _described(searches).withColumn("_terms", Q.scoring_terms("query"))
-    sets = F.concat(Q.required_sets("query"), no_words)
-    return containment_probes(described, sets, corpus.lexeme_counts)
+    return containment_probes(described, Q.candidate_sets("query"), corpus.lexeme_counts)
 
 
 def matching_pairs(

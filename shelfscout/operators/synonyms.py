@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +10,7 @@ from pyspark.sql import functions as F
 from shelfscout.config import TextConfig
 from shelfscout.functions.analysis import analyze_passages
 from shelfscout.functions.text import tokens
-from shelfscout.operators.comparison import compare_matches
-from shelfscout.operators.index import CatalogTables
-from shelfscout.operators.matching import match_batch
-from shelfscout.operators.requests import parse_batch
+from shelfscout.operators.comparison import Readings
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
 
@@ -109,48 +104,33 @@ def resolve_chains(rules: DataFrame) -> DataFrame:
 
 def synonym_impact(products: DataFrame, terms: DataFrame, config: TextConfig) -> DataFrame:
     """Per standing term, its matches without and with the synonyms, and those gained and lost."""
-    setups = {"old": (False, False), "new": (True, True)}
-    counts = {
-        "old_matches": "old",
-        "new_matches": "new",
-        "gained": "new AND NOT old",
-        "lost": "old AND NOT new",
-    }
-    return compare_matches(terms, _match_setups(products, terms, config, setups), counts)
+    readings = Readings(products, terms, plain=config.without_synonyms(), rewritten=config)
+    old, new = in_parallel(
+        products.sparkSession,
+        lambda: readings.count("plain"),
+        lambda: readings.count("rewritten", kept=("plain", "plain")),
+    )
+    return old.join(new, "term_id").selectExpr(
+        "term_id",
+        "plain_matches AS old_matches",
+        "rewritten_matches AS new_matches",
+        "rewritten_matches - kept AS gained",
+        "plain_matches - kept AS lost",
+    )
 
 
 def mismatch_losses(products: DataFrame, terms: DataFrame, config: TextConfig) -> DataFrame:
     """Per standing term, the matches lost if only the index or only the query has the synonyms."""
-    setups = {"agreed": (True, True), "plain_index": (False, True), "plain_query": (True, False)}
-    counts = {
-        "right_matches": "agreed",
-        "lost_plain_index": "agreed AND NOT plain_index",
-        "lost_plain_query": "agreed AND NOT plain_query",
-    }
-    return compare_matches(terms, _match_setups(products, terms, config, setups), counts)
-
-
-def _match_setups(
-    products: DataFrame,
-    terms: DataFrame,
-    config: TextConfig,
-    setups: Mapping[str, tuple[bool, bool]],
-) -> dict[str, DataFrame]:
-    """The matches of each setup, which says whether the index and the query use the synonyms."""
-    spark, plain = products.sparkSession, config.without_synonyms()
-    requests = terms.selectExpr("term_id", "term AS q")
-    plain_corpus, corpus, plain_batch, batch = in_parallel(
-        spark,
-        lambda: CatalogTables(products, plain).corpus,
-        lambda: CatalogTables(products, config).corpus,
-        lambda: parse_batch(requests, plain),
-        lambda: parse_batch(requests, config),
+    readings = Readings(products, terms, plain=config.without_synonyms(), rewritten=config)
+    counts = readings.count(
+        "rewritten", by_plain_index=("plain", "rewritten"), by_plain_query=("rewritten", "plain")
+    )
+    return counts.selectExpr(
+        "term_id",
+        "rewritten_matches AS right_matches",
+        "rewritten_matches - by_plain_index AS lost_plain_index",
+        "rewritten_matches - by_plain_query AS lost_plain_query",
     )
-    steps = [
-        partial(match_batch, corpus if indexed else plain_corpus, batch if asked else plain_batch)
-        for indexed, asked in setups.values()
-    ]
-    return dict(zip(setups, in_parallel(spark, *steps)))
 
 
 def _collect(entries: Measured, what: str) -> dict[str, list]:

@@ -36,6 +36,7 @@ SMALL_TOP_K = {"spark.sql.optimizer.windowGroupLimitThreshold": 5}
         search_checks.test_substring_search,
         report_checks.test_category_facets,
         report_checks.test_brand_spelling_groups,
+        report_checks.test_config_mismatch_audit,
     ],
 )
 def test_results_are_the_same_with_salted_joins(spark, run, shop, check):
