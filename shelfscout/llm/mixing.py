@@ -79,6 +79,10 @@ def with_tokens_and_topic(
     Tokens are the words of the whole text. The topic is the one whose words occur most often, the
     first listed in a tie, or 'general' without any, as for null and empty texts.
     """
+    return documents.withColumns(_tokens_and_topic(topics))
+
+
+def _tokens_and_topic(topics: Mapping[str, Sequence[str]]) -> dict[str, Column]:
     text = F.coalesce("text", F.lit(""))
     vocabulary = "|".join(re.escape(word) for words in topics.values() for word in words)
     mentions = F.regexp_extract_all(
@@ -95,9 +99,7 @@ def with_tokens_and_topic(
     counts = let(
         mentions, lambda found: F.array(F.lit(0), *(count_of(w, found) for w in topics.values()))
     )
-    return documents.withColumns(
-        {"n_tokens": F.regexp_count(text, F.lit(WORD)).cast("long"), "topic": let(counts, best)}
-    )
+    return {"n_tokens": F.regexp_count(text, F.lit(WORD)).cast("long"), "topic": let(counts, best)}
 
 
 def calibrated_sample(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFrame:
@@ -109,18 +111,10 @@ def calibrated_sample(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> Da
     tokens is not sampled. The draw depends on the seed and ``doc_id`` alone, so repeated rows share
     their fate, as do rows without an id. An empty table gives no rows.
     """
-    values = [F.col(marginal.column).cast("string") for marginal in recipe.marginals]
-    rows = documents.select(F.array(*values).alias("cell"), F.struct("*").alias("row"))
-    cells = rows.groupBy("cell").agg(F.sum("row.n_tokens").alias("tokens")).where("tokens > 0")
-    with workspace(documents.sparkSession) as work:
-        fitted = stage(_rake(cells, recipe, work).select("cell", "probability"))
-    probability = F.coalesce("probability", F.lit(0.0))
-    kept = [name for name in documents.columns if name.lower() not in ("probability", "sampled")]
-    return rows.join(fitted.join_side, "cell", "left").select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        probability.alias("probability"),
-        (lottery(recipe.seed, "row.doc_id") < probability).alias("sampled"),
-    )
+    added = ("probability", "sampled")
+    kept = [name for name in documents.columns if name.lower() not in added]
+    drawn = _drawn(documents, recipe, derived={})
+    return drawn.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
 def mix_decisions(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFrame:
@@ -130,10 +124,32 @@ def mix_decisions(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFr
 
 
 def keep_mix(documents: DataFrame, recipe: Recipe = BALANCED_MIX) -> DataFrame:
-    """The rows, unchanged, whose id :func:`mix_decisions` samples. Rows without an id go."""
-    sampled = stage(mix_decisions(documents, recipe).where("sampled").select("doc_id"))
-    ids = sampled.join_side
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_semi")
+    """The rows, unchanged, that :func:`mix_decisions` samples. Rows without an id go.
+
+    The texts are read twice, and each is decided where it lies, from the table of cells alone.
+    """
+    drawn = _drawn(documents, recipe, _tokens_and_topic(TOPIC_WORDS))
+    return drawn.where("sampled AND row.doc_id IS NOT NULL").select("row.*")
+
+
+def _drawn(documents: DataFrame, recipe: Recipe, derived: Mapping[str, Column]) -> DataFrame:
+    """(row, probability, sampled). ``derived`` values stand in for the columns of their names."""
+
+    def value(name: str) -> Column:
+        return derived.get(name, F.col(name))
+
+    cell = F.array(*(value(own.column).cast("string") for own in recipe.marginals)).alias("cell")
+    counted = documents.select(cell, value("n_tokens").alias("tokens"))
+    cells = counted.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    with workspace(documents.sparkSession) as work:
+        fitted = stage(_rake(cells, recipe, work).select("cell", "probability"))
+    probability = F.coalesce("probability", F.lit(0.0))
+    rows = documents.select(cell, F.struct("*").alias("row"))
+    return rows.join(fitted.join_side, "cell", "left").select(
+        "row",
+        probability.alias("probability"),
+        (lottery(recipe.seed, "row.doc_id") < probability).alias("sampled"),
+    )
 
 
 def _rake(cells: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:

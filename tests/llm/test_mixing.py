@@ -3,14 +3,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shelfscout import tuning
 from shelfscout.llm import queries
 from shelfscout.llm.mixing import (
     Marginal,
     Recipe,
     calibrated_sample,
     keep_mix,
+    mix_decisions,
     with_tokens_and_topic,
 )
+from tests.comparing import plan_of, settings
 from tests.llm import brute_force
 from tests.llm.conftest import assert_same_rows, with_clashing_columns
 
@@ -87,6 +90,18 @@ def test_awkward_rows_are_kept_unchanged_or_not_at_all(documents, rows):
     assert_same_rows(kept.select(kept.columns[:5]), [row for row in rows if row[0] in ids])
 
 
+def test_keeping_follows_the_decisions_and_shuffles_no_text_when_ids_outgrow_a_broadcast(spark):
+    documents = spark.range(5000).selectExpr(
+        "id AS doc_id", "repeat(if(id % 4 = 0, 'court ', 'word '), int(id % 9)) AS text"
+    )
+    recipe = Recipe([Marginal("topic", exponent=0.0)], 0.3)
+    with settings(spark, {tuning.BROADCAST_BYTES.key: 2000}):
+        kept = keep_mix(documents, recipe)
+        assert "Exchange" not in plan_of(kept).replace("BroadcastExchange", "")
+    sampled = mix_decisions(documents, recipe).where("sampled").select("doc_id")
+    assert_same_rows(kept.select("doc_id"), sampled.collect())
+
+
 def test_the_sample(spark, sample_dir, sample):
     rows = queries.raked_mix(spark, sample_dir).collect()
     words = {row[0]: len(brute_force.words_of(row[1])) for row in sample("documents")}
