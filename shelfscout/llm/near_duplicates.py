@@ -85,18 +85,21 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Rows without an id go. If several rows have that least id, the first by text stays.
     """
-    leaders = stage(
+    # Only the ids that lose a row are listed, so the join's side grows with the duplicates alone.
+    losing = stage(
         near_duplicate_classes(documents, similarity)
         .groupBy("doc_id")
         .agg(F.expr("any(doc_id = component_id) AS leads"), F.expr("count(*) > 1 AS shared"))
-        .where("leads"),
-        shared=F.count_if("shared"),
+        .where("shared OR NOT leads")
+        .drop("shared"),
+        leaders=F.count_if("leads"),
     )
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(leaders.join_side, "doc_id")
-    if leaders.totals["shared"]:
-        firsts = first_per_group(rows.where("shared"), ["doc_id"], ["row.text"])
-        rows = rows.where("NOT shared").unionByName(firsts)
-    return rows.select("row.*")
+    named = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    rows = named.join(losing.join_side, "doc_id", "left")
+    kept = rows.where("leads IS NULL")
+    if losing.totals["leaders"]:
+        kept = kept.unionByName(first_per_group(rows.where("leads"), ["doc_id"], ["row.text"]))
+    return kept.select("row.*")
 
 
 def _least_overlap(threshold: Fraction) -> Column:
