@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.operators.joins import look_up, probe_join
+from shelfscout.operators.joins import fan_out_join, look_up
 from shelfscout.operators.ordering import first_per_group
 from shelfscout.sources.scratch import materialize, measure
 from shelfscout.sources.store import Store
@@ -55,9 +55,9 @@ def train(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def predict(rows: DataFrame, row_id: str, model: DataFrame) -> DataFrame:
     """The ``predicted`` label for each row's distinct ``features``; ties go to the smallest."""
-    keys = F.array_append("features", _ALWAYS)
+    keys, measured = F.array_append("features", _ALWAYS), measure(model)
     scores = (
-        probe_join(rows.select(row_id, keys.alias("key")), F.col("key"), measure(model))
+        fan_out_join(rows.select(row_id, F.explode_outer(keys).alias("key")), measured, ["key"])
         .groupBy(row_id, "label")
         .agg(F.expr("max(prior) + sum(evidence) AS score"))
     )
