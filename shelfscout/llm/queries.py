@@ -10,7 +10,7 @@ from shelfscout.llm.columns import utf8
 from shelfscout.llm.near_duplicates import near_duplicate_classes
 from shelfscout.llm.suffix_arrays import remove_repeated_bytes
 from shelfscout.llm.suffix_trees import remove_repeated_passages
-from shelfscout.llm.tables import read_corpus_table
+from shelfscout.llm.tables import has_corpus_table, read_corpus_table
 from shelfscout.sources.scratch import output_folder
 
 SHARDS = 16
@@ -24,9 +24,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fitted_quality_rules(documents: DataFrame, data_dir: str) -> quality.QualityRules:
+    """The rules fitted to the documents that the folder's labels call clean, if it has labels."""
+    spark = documents.sparkSession
+    if not has_corpus_table(spark, data_dir, "labels"):
+        quality.LOG.warning("%s holds no labels to fit the quality floors to", data_dir)
+        return quality.QualityRules()
+    return quality.fit_rules(documents, read_corpus_table(spark, data_dir, "labels"))
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and quality verdict."""
-    judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(documents, fitted_quality_rules(documents, data_dir))
     return judged.select("doc_id", *quality.COUNTS, *quality.VERDICT)
 
 

@@ -9,11 +9,17 @@ from shelfscout.sources.files import Location
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
+def has_corpus_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether ``data_dir`` holds the table."""
+    return Location(spark, f"{data_dir}/{table}.parquet").exists()
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the tables in ``data_dir``."""
     location = Location(spark, f"{data_dir}/{table}.parquet").require(table)

@@ -3,9 +3,13 @@ import random
 from importlib.resources import files
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
-from shelfscout.llm import queries
+import corpus_pipeline
+from shelfscout.llm import quality, queries
 from shelfscout.llm.quality import COUNTS, Band, QualityRules, judge_quality, keep_quality
+from shelfscout.llm.tables import read_corpus_table
 from tests.comparing import plan_of
 from tests.llm import brute_force
 from tests.llm.conftest import assert_same_rows
@@ -33,6 +37,56 @@ def test_the_bands_reject_no_document_that_is_labelled_good(spark, data_root):
     assert {row.kept for row in judged.where("NOT base_failed").collect()} == {True}
 
 
+@pytest.fixture(scope="module")
+def labelled(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return read_corpus_table(spark, folder, "documents").join(labels, "doc_id")
+
+
+def rejected_shares(judged):
+    """By label, how many of the documents that pass the base rule the bands reject."""
+    groups = judged.where("NOT base_failed").groupBy("quality")
+    return dict(groups.agg(F.avg((~F.col("kept")).cast("int"))).collect())
+
+
+def test_the_query_and_the_stage_reject_symbol_spam_and_lists(spark, data_root, labelled):
+    folder = str(data_root / "sf0.1")
+    judged = queries.compression_quality(spark, folder)
+    shares = rejected_shares(judged.join(labelled, "doc_id"))
+    assert shares[0] > 0.6 and shares[1] < 0.002
+    kept = {row.doc_id for row in judged.where("kept").collect()}
+    assert not kept & {1805, 2021, 4314, 8260}
+    documents = read_corpus_table(spark, folder, "documents")
+    staged = corpus_pipeline.quality_rules(spark, documents, folder)
+    assert {row.doc_id for row in staged.select("doc_id").collect()} == kept
+
+
+def test_fitted_floors_hold_for_documents_that_the_fit_did_not_see(labelled, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_SAMPLE", 1000)
+    rules = quality.fit_rules(labelled, labelled.where("doc_id % 2 = 0"))
+    shares = rejected_shares(judge_quality(labelled.where("doc_id % 2 = 1"), rules))
+    assert shares[0] > 0.6 and shares[1] < 0.002
+    assert quality.fit_rules(labelled.repartition(3), labelled.where("doc_id % 2 = 0")) == rules
+
+
+def test_clean_documents_far_longer_than_the_sample_stay(spark, labelled):
+    # These long documents are made up for the test, from all clean texts of a language.
+    by_language = {}
+    for row in labelled.where("quality = 1").orderBy("doc_id").collect():
+        by_language.setdefault(row.lang, {}).update(dict.fromkeys(row.text.splitlines()))
+    sizes = (30_000, 100_000, 500_000, 4_000_000)
+    texts = [("\n".join(lines)[:size],) for lines in by_language.values() for size in sizes]
+    rules = quality.fit_rules(labelled, labelled)
+    judged = judge_quality(spark.createDataFrame(texts, "text string"), rules)
+    assert [row.reason for row in judged.select("reason").collect()] == [None] * len(texts)
+
+
+def test_too_few_clean_documents_leave_the_rules_as_they_are(labelled, caplog):
+    assert quality.fit_rules(labelled, labelled.where("doc_id < 40")) == QualityRules()
+    assert "too few" in caplog.text
+
+
 def test_each_rule_has_its_reason(spark):
     # The junk is made up for the test.
     def noise(lines):
