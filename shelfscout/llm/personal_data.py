@@ -220,9 +220,7 @@ def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) ->
     """One recognizer's spans, or null. Positions follow from the lengths of matches and gaps."""
 
     def span(match: Column, end: Column, before: Column, after: Column) -> Column:
-        near = F.concat_ws(
-            " ", F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER))
-        )
+        near = F.concat_ws(" ", before, after)
         evidence = _mentions(near, recognizer.supports) - _mentions(near, recognizer.doubts)
         score = F.least(F.round(recognizer.score + CONTEXT_WEIGHT * evidence, 2), F.lit(1.0))
         found = F.struct(
@@ -234,11 +232,17 @@ def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) ->
         )
         return F.when(recognizer.valid(match), found) if recognizer.valid else found
 
+    def scored(matches: Column, ends: Column) -> Column:
+        def with_context(near: Column) -> Column:
+            return F.transform(
+                ends, lambda end, i: span(matches[i], end, near[2 * i], near[2 * i + 1])
+            )
+
+        return let(cut_out(text, F.flatten(F.zip_with(matches, ends, _around))), with_context)
+
     def located(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        proposed = F.transform(
-            running_totals(steps), lambda end, i: span(matches[i], end, gaps[i], gaps[i + 1])
-        )
+        proposed = let(running_totals(steps), lambda ends: scored(matches, ends))
         if recognizer.base:
             return F.filter(proposed, lambda found: found.isNotNull())
         return F.filter(proposed, lambda found: found["score"] >= min_score)
@@ -250,6 +254,13 @@ def _spans(text: Column, recognizer: Recognizer, rank: int, min_score: float) ->
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), with_gaps)
 
 
+def _around(match: Column, end: Column) -> Column:
+    """The context (start, end) before and after a match, which may reach over other matches."""
+    start = end - F.length(match)
+    sides = ((F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start), (end, end + CONTEXT_AFTER))
+    return F.array(*(F.struct(first.alias("start"), last.alias("end")) for first, last in sides))
+
+
 def _mentions(text: Column, words: Sequence[str]) -> Column:
     if not words:
         return F.lit(0)
