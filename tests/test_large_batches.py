@@ -5,6 +5,7 @@ import pytest
 from shelfscout import tuning
 from shelfscout.operators import containment, joins, overlap
 from shelfscout.sources.scratch import Measured, measure
+from tests import test_report_queries as report_checks
 from tests import test_search_queries as search_checks
 from tests.comparing import assert_rows, settings
 
@@ -45,6 +46,7 @@ def test_shares_fit_a_broadcast_and_keep_equal_keys_together(spark):
     "check",
     [
         search_checks.test_highlight_snippets,
+        report_checks.test_product_exposure,
     ],
 )
 def test_no_pairs_are_shuffled(run, shop, small_broadcasts, check):
