@@ -14,11 +14,11 @@ from shelfscout.functions.analysis import analyze
 from shelfscout.operators.containment import containment_join, containment_probes
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import search_documents
-from shelfscout.operators.joins import look_up, rarest_first
+from shelfscout.operators.joins import in_passes, look_up, rarest_first
 from shelfscout.operators.matching import match_totals
 from shelfscout.operators.requests import digest, with_scope
 from shelfscout.parallel import in_parallel
-from shelfscout.sources.scratch import materialize
+from shelfscout.sources.scratch import Measured, materialize
 
 # With this many matches in a sample, the estimate has a standard error of at most 7 %.
 ENOUGH_SAMPLED_MATCHES = 200
@@ -43,7 +43,8 @@ def relax_requests(index: CatalogTables, requests: DataFrame) -> DataFrame:
     """(request_id, kept, dropped, matches) for the requests whose words no product has together.
 
     Lexemes are dropped from the rarest on until some product in the request's scope has the rest.
-    All the remainders are counted in one pass, and equal ones only once.
+    Short remainders hold common words and cost most, so they are only counted for the requests
+    that longer ones have left unanswered.
     """
     words = F.sort_array(F.array_distinct(analyze(F.col("q"), index.config)["lexeme"]))
     asked = with_scope(requests).select("request_id", "scope", words.alias("words"))
@@ -60,14 +61,25 @@ def relax_requests(index: CatalogTables, requests: DataFrame) -> DataFrame:
         .selectExpr("asked_key", "drops", "scope", "slice(words, drops + 1, size(words)) AS kept")
         .withColumn("search_key", digest("kept", "scope"))
     )
-    searches = attempts.selectExpr("search_key", "scope", "kept AS words").distinct()
-    probes = containment_probes(searches, F.array("words"), corpus.lexeme_counts)
-    counts = containment_join(corpus.documents, probes).groupBy("search_key").count()
-    first_success = (
-        look_up(attempts, counts, ["search_key"], "inner")
-        .groupBy("asked_key")
-        .agg(F.expr("min(drops) AS drops"), F.expr("min_by(count, drops) AS matches"))
-    )
+
+    def counted(documents: DataFrame, share: Measured) -> DataFrame:
+        return containment_join(documents, share).groupBy("search_key").count()
+
+    def first_successes(tried: DataFrame) -> DataFrame:
+        searches = tried.selectExpr("search_key", "scope", "kept AS words").distinct()
+        probes = containment_probes(searches, F.array("words"), corpus.lexeme_counts)
+        counts = in_passes(corpus.documents, probes, counted, stored=corpus.stored)
+        return materialize(
+            look_up(tried, counts, ["search_key"], "inner")
+            .groupBy("asked_key")
+            .agg(F.expr("min(drops) AS drops"), F.expr("min_by(count, drops) AS matches"))
+        )
+
+    successes = []
+    for turn in ("drops = 0", "drops = 1", "drops > 1"):
+        successes.append(first_successes(attempts.where(turn)))
+        attempts = attempts.join(successes[-1].select("asked_key"), "asked_key", "left_anti")
+    first_success = reduce(DataFrame.union, successes)
     relaxed = (
         ordered.join(first_success, "asked_key", "left")
         .withColumn("drops", F.expr("nvl(drops, size(words))"))
