@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +13,10 @@ from shelfscout.functions import patterns
 from shelfscout.functions.text import ALPHANUMERIC_RUN, find_all, fold_lower, is_blank
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import name_dictionary
-from shelfscout.operators.joins import fan_out_join, look_up, probe_join
-from shelfscout.operators.ordering import in_order, top_k
-from shelfscout.sources.scratch import Measured, measure
+from shelfscout.operators.joins import fan_out_join, in_passes, look_up, probe_join
+from shelfscout.operators.ordering import growing_slices, in_order, top_k
+from shelfscout.parallel import in_parallel
+from shelfscout.sources.scratch import Measured, materialize, measure
 
 DEFAULT_SUGGESTIONS = 8
 # A typed text finds its names by one substring of such a length. Long ones are nearly unique, so
@@ -41,14 +46,19 @@ def with_suggestions(index: CatalogTables, requests: DataFrame) -> DataFrame:
 
 def precomputed_suggestions(names: DataFrame, longest: int = LONGEST_PRECOMPUTED) -> DataFrame:
     """(typed, names, candidates) for every word start of up to ``longest`` characters."""
-    names = name_dictionary(names).select("name", "folded")
-    words = names.select(F.explode(find_all(F.col("folded"), ALPHANUMERIC_RUN)).alias("word"))
+    listed = _measure_names(name_dictionary(names))
+    word = F.explode_outer(find_all(F.col("folded"), ALPHANUMERIC_RUN)).alias("word")
+    words = listed.spread("name").select(word).dropna().distinct()
     starts = words.selectExpr(f"explode(transform(sequence(1, {longest}), n -> left(word, n))) key")
-    typed = measure(starts.distinct().withColumn("typed", F.col("key")))
-    pairs = probe_join(names, patterns.grams("folded", range(1, longest + 1)), typed)
-    counts = pairs.groupBy("typed").agg(F.count("*").alias("candidates"))
-    plain = pairs.withColumn("pattern", patterns.plain_pattern("typed"))
-    best = _first_names(plain, DEFAULT_SUGGESTIONS, F.lit(DEFAULT_SUGGESTIONS))
+    texts = starts.distinct().selectExpr("key", "key AS typed", f"{DEFAULT_SUGGESTIONS} AS depth")
+    typed = measure(texts.withColumn("pattern", patterns.plain_pattern("typed")))
+    sizes = range(1, longest + 1)
+
+    def counted(rows: DataFrame, share: Measured) -> DataFrame:
+        return _holders(rows, share, sizes).groupBy("typed").agg(F.count("*").alias("candidates"))
+
+    counts = in_passes(listed.spread("name"), typed, counted, by="typed")
+    best = _first_fitting(listed, typed, sizes, DEFAULT_SUGGESTIONS)
     return best.groupBy("typed").agg(in_order("name").alias("names")).join(counts, "typed")
 
 
@@ -81,28 +91,78 @@ def _best_names(index: CatalogTables, asked: DataFrame) -> DataFrame:
         indexed_sizes=F.collect_set(F.when(indexed, F.length("key"))),
         short_sizes=F.collect_set(F.when(short, F.length("key"))),
     )
+    deepest = probes.totals["deepest"] or 0
 
     def fitting(names: DataFrame, which: Column, sizes: list[int]) -> DataFrame:
         own = Measured(probes.frame.where(which).drop("listed"), probes.rows, probes.size, {})
-        pairs = probe_join(names, patterns.grams("folded", sorted(sizes)), own)
-        return pairs.where(patterns.fits_inside("folded", "pattern")).select(*found.columns)
+        return _first_fitting(_measure_names(names), own, sorted(sizes), deepest)
 
     found = probes.frame.select("typed", "depth", "pattern", F.explode("listed").alias("name"))
-    found = found.withColumn("folded", fold_lower(F.col("name")))
+    found = _first_names(_tiered(found.withColumn("folded", fold_lower(F.col("name")))), deepest)
+    steps = []
     if sizes := probes.totals["indexed_sizes"]:
         trigrams = probes.frame.where(indexed).select("trigram").distinct()
-        found = found.union(fitting(index.folded_names(trigrams), indexed, sizes))
+        steps.append(partial(fitting, index.folded_names(trigrams), indexed, sizes))
     if sizes := probes.totals["short_sizes"]:
-        found = found.union(fitting(index.folded_names(), short, sizes))
-    return _first_names(found, probes.totals["deepest"] or 0, F.col("depth"))
+        steps.append(partial(fitting, index.folded_names(), short, sizes))
+    return reduce(DataFrame.union, in_parallel(asked.sparkSession, *steps), found).drop("depth")
+
+
+def _measure_names(names: DataFrame) -> Measured:
+    return measure(names.select("name", "folded"), letters=F.expr("nvl(sum(length(folded)), 0)"))
+
+
+def _first_fitting(
+    names: Measured, probes: Measured, sizes: Sequence[int], deepest: int
+) -> DataFrame:
+    """Search the names slice by slice. Once a list is full, only what would enter it is sorted."""
+    place = F.expr("(tier, length(name) AS length, name)")
+
+    def fitting(rows: DataFrame, share: Measured, *keep: str) -> DataFrame:
+        pairs = _holders(rows, share, sizes)
+        return _tiered(pairs.where(patterns.fits_inside("folded", "pattern")), *keep)
+
+    def better(rows: DataFrame, share: Measured) -> DataFrame:
+        clears_bar = F.isnull("bar") | (place < F.col("bar"))
+        return fitting(rows, share, "bar").where(clears_bar).drop("bar")
 
+    pairs = min(names.totals["letters"] * len(sizes), names.rows * probes.rows)
+    opening, *later = growing_slices(names.spread("name"), "name", pairs)
+    best = _first_names(in_passes(opening, probes, fitting, by="typed"), deepest)
+    for rows in later:
+        best = materialize(best)
+        bars = best.where("pos = depth").select("typed", place.alias("bar"))
+        barred = measure(probes.frame.join(bars, "typed", "left"))
+        more = in_passes(rows, barred, better, by="typed", stored=True)
+        best = _first_names(best.drop("pos").union(more), deepest)
+    return best
 
-def _first_names(pairs: DataFrame, deepest: int, depth: Column) -> DataFrame:
+
+def _holders(names: DataFrame, probes: Measured, sizes: Sequence[int]) -> DataFrame:
+    """Pair each probe with the names that hold its ``key``, which has one of the ``sizes``.
+
+    One window is cut at each place of a name, and its beginnings are the keys. A pair comes only
+    from the key's first occurrence.
+    """
+    windows = find_all("folded", rf"(?s)(?=(.{{0,{max(sizes)}}}))(?:.|\A)", 1)
+    placed = names.select("name", "folded", F.posexplode_outer(windows).alias("_start", "_window"))
+    keys = (
+        f"if({f'length(_window) >= {size}' if size else '_start = 0'}, left(_window, {size}), NULL)"
+        for size in sizes
+    )
+    keyed = replace(probes, frame=probes.frame.withColumn("_gram", F.col("key")))
+    pairs = probe_join(placed, F.array(*map(F.expr, keys)), keyed)
+    return pairs.where("_start = 0 OR instr(folded, _gram) = _start + 1")
+
+
+def _tiered(pairs: DataFrame, *keep: str) -> DataFrame:
     tier = (
         F.when(patterns.fits_start("folded", "pattern"), 0)
         .when(patterns.fits_after_space("folded", "pattern"), 1)
         .otherwise(2)
     )
-    tiered = pairs.select("typed", depth.alias("depth"), tier.alias("tier"), "name")
-    best = top_k(tiered, ["typed"], ["tier", F.length("name"), "name"], deepest, F.col("depth"))
-    return best.select("typed", "pos", "name", "tier")
+    return pairs.select("typed", "depth", tier.alias("tier"), "name", *keep)
+
+
+def _first_names(tiered: DataFrame, deepest: int) -> DataFrame:
+    return top_k(tiered, ["typed"], ["tier", F.length("name"), "name"], deepest, F.col("depth"))
