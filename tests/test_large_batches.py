@@ -47,6 +47,7 @@ def test_shares_fit_a_broadcast_and_keep_equal_keys_together(spark):
     [
         search_checks.test_highlight_snippets,
         report_checks.test_product_exposure,
+        search_checks.test_replay_search_history,
     ],
 )
 def test_no_pairs_are_shuffled(run, shop, small_broadcasts, check):
