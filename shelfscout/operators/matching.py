@@ -13,7 +13,7 @@ from shelfscout.operators.containment import (
     containment_probes,
 )
 from shelfscout.operators.index import CatalogTables, Corpus
-from shelfscout.operators.joins import fan_out_join, look_up, verify
+from shelfscout.operators.joins import fan_out_join, in_passes, look_up, verify
 from shelfscout.operators.ordering import growing_slices
 from shelfscout.operators.requests import Batch, scopes_of, with_phrase, with_scope
 from shelfscout.parallel import in_parallel
@@ -78,12 +78,17 @@ def match_counts(corpus: Corpus, batch: Batch) -> DataFrame:
     is_open = F.col("_open")
     searches = _described(batch.searches).withColumn("_open", Q.is_open("query"))
     sets = F.when(is_open, Q.excluding_sets("query")).otherwise(Q.required_sets("query"))
-    deviations = containment_join(
-        corpus.documents,
-        containment_probes(searches, sets, corpus.lexeme_counts),
-        condition=F.col("_plain") | (Q.matches("query") != is_open),
-    )
-    counts = deviations.selectExpr("search_key", "category", "in_stock", "if(_open, -1, 1) AS n")
+
+    def deviations(documents: DataFrame, share: Measured) -> DataFrame:
+        deviates = F.col("_plain") | (Q.matches("query") != is_open)
+        return (
+            containment_join(documents, share, condition=deviates)
+            .groupBy("search_key", "category", "in_stock")
+            .agg(F.expr("sum(if(_open, -1, 1)) AS n"))
+        )
+
+    probes = containment_probes(searches, sets, corpus.lexeme_counts)
+    counts = in_passes(corpus.documents, probes, deviations, stored=corpus.stored)
     if batch.open_texts:
         totals = corpus.documents.groupBy("category", "in_stock").agg(F.count("*").alias("n"))
         totals = totals.withColumn("scope", F.explode(scopes_of("category")))
