@@ -127,11 +127,11 @@ def with_has_match(index: CatalogTables, requests: DataFrame) -> DataFrame:
         return matching_pairs(documents, left, ranked=False).select("search_key").distinct()
 
     opening, *later = growing_slices(corpus.documents, "id", probes.totals["pairs"] + open_pairs)
-    found = matched(opening, probes)
+    found = in_passes(opening, probes, matched)
     for documents in later:
         found = materialize(found)
         left = measure(probes.frame.join(found, "search_key", "left_anti"))
-        found = found.union(matched(documents, left))
+        found = found.union(in_passes(documents, left, matched, stored=True))
     flagged = look_up(batch.requests, found.withColumn("matched", F.lit(True)), ["search_key"])
     return flagged.fillna({"matched": False}).drop("search_key")
 

@@ -49,6 +49,7 @@ def test_shares_fit_a_broadcast_and_keep_equal_keys_together(spark):
         report_checks.test_product_exposure,
         search_checks.test_replay_search_history,
         report_checks.test_request_outcomes,
+        report_checks.test_query_reformulations,
     ],
 )
 def test_no_pairs_are_shuffled(run, shop, small_broadcasts, check):
