@@ -13,10 +13,10 @@ from shelfscout.functions.trigrams import jaccard, padded_words, trigram_set
 from shelfscout.operators.components import component_roots
 from shelfscout.operators.index import CatalogTables
 from shelfscout.operators.indexing import vocabulary
-from shelfscout.operators.joins import look_up, rarest_first, verify
+from shelfscout.operators.joins import in_passes, look_up, rarest_first, verify
 from shelfscout.operators.matching import with_has_match, with_match_count
 from shelfscout.operators.ordering import first_per_group, in_order
-from shelfscout.operators.overlap import overlap_join, overlap_probes
+from shelfscout.operators.overlap import overlap_join, overlap_probes, with_signature
 from shelfscout.operators.requests import digest, distinct_requests, normalize_requests
 from shelfscout.parallel import in_parallel
 from shelfscout.sources.scratch import Measured, materialize, measure
@@ -38,11 +38,15 @@ def word_corrections(index: CatalogTables, log: DataFrame) -> DataFrame:
     typed = unknown.select("word", _trigrams("word").alias("typed"))
     typed = rarest_first(typed, ["word"], "typed", _trigram_counts(candidates))
     probes = overlap_probes(typed.withColumn("ordered", F.col("typed")), "ordered", share)
-    similar = _similar(candidates, probes, "typed", share)
     order = [F.desc("similarity"), F.desc("products"), "correction"]
-    best = first_per_group(
-        similar.select("word", "correction", "similarity", "products"), ["word"], order
-    )
+
+    def closest(words: DataFrame, some: Measured) -> DataFrame:
+        similar = _similar(words, some, "typed", share)
+        return first_per_group(
+            similar.select("word", "correction", "similarity", "products"), ["word"], order
+        )
+
+    best = in_passes(with_signature(candidates), probes, closest, by="word")
     return unknown.join(best, "word", "left").select("word", "requests", "correction", "similarity")
 
 
