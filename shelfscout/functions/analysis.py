@@ -21,6 +21,7 @@ from shelfscout.functions.kernels.lexemes import (
     group_by_lexeme,
     place_lexemes,
 )
+from shelfscout.functions.kernels.ragged import in_parts, inner_lengths
 from shelfscout.functions.text import words
 
 # A search document is three parallel lists: its distinct lexemes in order, the ascending positions
@@ -90,9 +91,12 @@ def search_document(fields: Mapping[str, Column], config: TextConfig) -> Column:
     """A struct of :data:`DOCUMENT_COLUMNS` for texts that are given by weight letter."""
     lexicon, weights = _lexicon(config), "".join(fields)
 
+    def grouped(rows: pa.Array) -> pa.Array:
+        return group_by_lexeme(place_lexemes(rows, lexicon), weights)
+
     @F.arrow_udf(_DOCUMENT)
     def to_document(rows: pa.Array) -> pa.Array:
-        return group_by_lexeme(place_lexemes(rows, lexicon), weights)
+        return in_parts(grouped, rows, inner_lengths(rows, rows.flatten()))
 
     return to_document(F.transform(F.array(*fields.values()), words))
 

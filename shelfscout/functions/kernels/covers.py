@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 from shelfscout.functions.kernels.ragged import (
+    in_parts,
+    inner_lengths,
     joined,
     lengths_of,
     offsets_of,
@@ -26,6 +28,11 @@ _NEVER = _POSITION
 
 def cover_density(terms: pa.ListArray) -> pa.FloatArray:
     """Score each pair from its list of (grp, shift, positions, weights), one per query term."""
+    _, _, positions, _ = terms.flatten().flatten()
+    return in_parts(_density, terms, inner_lengths(terms, positions))
+
+
+def _density(terms: pa.ListArray) -> pa.FloatArray:
     row_of_term = owners_of(lengths_of(terms))
     grp, shift, positions, weights = terms.flatten().flatten()
     term, pos = owners_of(lengths_of(positions)), positions.flatten().to_numpy()

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfscout.functions.kernels import stemmer
+from shelfscout.functions.kernels import ragged, stemmer
 from shelfscout.functions.kernels.covers import cover_density
 from shelfscout.functions.kernels.lexemes import Lexicon, group_by_lexeme, place_lexemes
 from shelfscout.functions.kernels.similarity import best_run_similarity
@@ -133,3 +133,27 @@ def test_known_word_similarities():
 @given(st.lists(st.tuples(st.text("ab𠮷 ", max_size=8), st.text("ab𠮷 ", max_size=20)), max_size=6))
 def test_word_similarity(pairs):
     assert similarities(pairs) == [float(T.word_similarity(*pair)) for pair in pairs]
+
+
+def test_long_texts_are_analysed_a_bounded_number_of_words_at_a_time(monkeypatch):
+    monkeypatch.setattr(ragged, "PART_ELEMENTS", 100)
+    lexicon, seen = Lexicon(lambda: (frozenset(), {})), []
+    texts = [[[f"w{n % 7}" for n in range(length)], None] for length in (60, 0, 45, 30) * 20]
+    rows = pa.array(texts, pa.list_(pa.list_(pa.string())))
+
+    def grouped(part):
+        seen.append(len(part.flatten().flatten()))
+        return group_by_lexeme(place_lexemes(part, lexicon), "AD")
+
+    found = ragged.in_parts(grouped, rows, ragged.inner_lengths(rows, rows.flatten()))
+    assert max(seen) < 160
+    assert found == grouped(rows)
+
+
+def test_ranks_do_not_depend_on_how_a_batch_is_cut(monkeypatch):
+    rows = [[(0, 0, [*range(1, n + 1)], "D" * n)] for n in (9, 0, 4) * 9]
+    number = pa.int32()
+    term = {"grp": number, "shift": number, "positions": pa.list_(number), "weights": pa.string()}
+    monkeypatch.setattr(ragged, "PART_ELEMENTS", 5)
+    ranks = cover_density(pa.array(rows, pa.list_(pa.struct(term))))
+    assert ranks.to_pylist() == pytest.approx([0.9, 0, 0.4] * 9)
