@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfscout import tuning
 from shelfscout.llm import quality, queries
 from shelfscout.llm.quality import COUNTS, Band, QualityRules, judge_quality, keep_quality
 from shelfscout.llm.tables import read_corpus_table
-from tests.comparing import plan_of
+from tests.comparing import plan_of, settings
 from tests.llm import brute_force
 from tests.llm.conftest import assert_same_rows
 from tests.llm.corpus import prose
@@ -62,14 +63,27 @@ def test_the_query_and_the_stage_reject_symbol_spam_and_lists(spark, data_root,
     assert {row.doc_id for row in staged.select("doc_id").collect()} == kept
 
 
-def test_fitted_floors_hold_for_documents_that_the_fit_did_not_see(labelled, monkeypatch):
-    monkeypatch.setattr(quality, "MAX_SAMPLE", 1000)
+def test_fitted_floors_hold_for_documents_that_the_fit_did_not_see(labelled):
     rules = quality.fit_rules(labelled, labelled.where("doc_id % 2 = 0"))
     shares = rejected_shares(judge_quality(labelled.where("doc_id % 2 = 1"), rules))
     assert shares[0] > 0.6 and shares[1] < 0.002
     assert quality.fit_rules(labelled.repartition(3), labelled.where("doc_id % 2 = 0")) == rules
 
 
+def test_every_clean_document_takes_part_in_the_fit(spark):
+    # The texts are made up for the test: 21,000 lists of numbers, of which one is much shorter.
+    ids = spark.range(21_000).selectExpr("id AS doc_id", "1 AS quality")
+    short = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    places = f"sequence(1, if(doc_id = {short}, 25, 50 + int(doc_id % 40)))"
+    text = f"array_join(transform({places}, n -> left(md5(doc_id || '-' || n), 8)), ' ')"
+    documents = ids.withColumn("text", F.expr(text))
+    loose = QualityRules(bands=(Band(0, 0.0, 1.0),))
+    rules = quality.fit_rules(documents, documents, loose)
+    assert 200 < min(band.from_bytes for band in rules.bands if band.lowest > 0) < 230
+    with settings(spark, {tuning.BROADCAST_BYTES.key: -1}):
+        assert quality.fit_rules(documents, documents, loose) == rules
+
+
 def test_clean_documents_far_longer_than_the_sample_stay(spark, labelled):
     # These long documents are made up for the test, from all clean texts of a language.
     by_language = {}
