@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -67,3 +68,22 @@ def frame(spark):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def scratch(spark, monkeypatch):
+    """The frames that go to the scratch space, as compressed ``tables`` or as ``checkpoints``."""
+    kept, rows = SimpleNamespace(tables=[], checkpoints=[]), spark.range(0)
+    parquet, checkpoint = type(rows.write).parquet, type(rows).checkpoint
+
+    def written(writer, *arguments, **options):
+        kept.tables.append(writer._df)
+        return parquet(writer, *arguments, **options)
+
+    def checkpointed(frame):
+        kept.checkpoints.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(rows.write), "parquet", written)
+    monkeypatch.setattr(type(rows), "checkpoint", checkpointed)
+    return kept
