@@ -31,3 +31,12 @@ def whole_copies(frames):
 def test_ranking_in_slices_stores_the_documents_once(run, shop, sliced, scratch):
     search_checks.test_search_ranked(run, shop)
     assert whole_copies(holding(scratch.tables, "lexemes")) == 1
+
+
+def test_descriptions_are_cut_into_words_after_their_shuffle(spark, run, scratch):
+    expected = sorted(run(search.highlight_with_synonyms).collect())
+    with settings(spark, NOTHING_FITS):
+        assert sorted(run(search.highlight_with_synonyms).collect()) == expected
+        (dressed,) = holding(scratch.tables + scratch.checkpoints, "snippet")
+        plan = plan_of(dressed)
+    assert plan.index("to_carried") < plan.index("Exchange")
