@@ -50,7 +50,7 @@ def reseed_and_compare(
         "substring_terms": substring_matches(index.products, terms),
         "fulltext_terms": match_terms(index, terms),
     }
-    rows = index.products.select(
+    rows = index.table("products").select(
         "id", "sku", "name", "brand", "category", "subcategory", "description"
     )
     for name, pairs in found.items():

@@ -41,3 +41,15 @@ def test_compaction_keeps_each_name_in_one_file(tables):
     assert_rows(entries, map(tuple, pending.table("name_trigrams").collect()))
     files = entries.selectExpr("name", "input_file_name()").distinct()
     assert files.count() == entries.select("name").distinct().count()
+
+
+def test_equal_postings_are_shuffled_as_short_lists(spark):
+    entries = spark.range(6000).selectExpr(
+        "'milk' AS lexeme",
+        "id DIV 2 AS id",
+        "array(array(1, 23), array(12, 3), NULL)[int(id % 3)] AS positions",
+    )
+    arranged = catalog.TABLES["postings"].layout.arrange(entries)
+    assert sorted(map(repr, arranged.collect())) == sorted(map(repr, entries.collect()))
+    sizes = [len(row.id) for row in layouts._gathered(entries, "id").collect()]
+    assert len(sizes) < 200 and max(sizes) <= 64
