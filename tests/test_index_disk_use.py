@@ -53,3 +53,11 @@ def test_equal_postings_are_shuffled_as_short_lists(spark):
     assert sorted(map(repr, arranged.collect())) == sorted(map(repr, entries.collect()))
     sizes = [len(row.id) for row in layouts._gathered(entries, "id").collect()]
     assert len(sizes) < 200 and max(sizes) <= 64
+
+
+def test_compaction_stores_no_copy_of_the_search_documents(tables, scratch):
+    tables.build({"products", "lexeme_statistics"}, tables.config)
+    maintenance.apply_changes(tables.store, tables.read("product_changes"))
+    scratch.tables.clear()
+    assert maintenance.compact(tables.store).table("lexeme_statistics").count()
+    assert not any("lexemes" in frame.columns for frame in scratch.tables + scratch.checkpoints)
