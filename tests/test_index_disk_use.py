@@ -43,6 +43,16 @@ def test_compaction_keeps_each_name_in_one_file(tables):
     assert files.count() == entries.select("name").distinct().count()
 
 
+def test_pending_edits_shuffle_no_trigram_entries(spark, tables):
+    tables.build({"products", *catalog.NAME_TABLES})
+    index = maintenance.apply_changes(tables.store, tables.read("product_changes"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        entries = index.table("name_trigrams")
+        assert "hashpartitioning" not in plan_of(entries)
+    expected = catalog.derive("name_trigrams", index.names, index.config)
+    assert_rows(entries, map(tuple, expected.collect()))
+
+
 def test_equal_postings_are_shuffled_as_short_lists(spark):
     entries = spark.range(6000).selectExpr(
         "'milk' AS lexeme",
