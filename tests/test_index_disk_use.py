@@ -53,6 +53,21 @@ def test_pending_edits_shuffle_no_trigram_entries(spark, tables):
     assert_rows(entries, map(tuple, expected.collect()))
 
 
+def test_a_stream_of_broad_batches_regroups_the_word_index_once(run, shop, monkeypatch):
+    calls, regroup = [], indexing.documents_from_postings
+    monkeypatch.setattr(
+        indexing, "documents_from_postings", lambda own: calls.append(own) or regroup(own)
+    )
+    stream_checks.test_stream_search(run, shop)
+    assert len(calls) == 1
+
+
+def test_many_keys_are_summarized_by_one_range(spark):
+    keys = spark.range(900).selectExpr("array('1', 'a', 'm', 'é')[int(id % 4)] || id AS lexeme")
+    _, in_range = catalog.TABLES["postings"].layout.summarize(keys)
+    assert keys.where(in_range).count() == 900 and " OR " not in str(in_range)
+
+
 def test_equal_postings_are_shuffled_as_short_lists(spark):
     entries = spark.range(6000).selectExpr(
         "'milk' AS lexeme",
