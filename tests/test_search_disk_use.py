@@ -40,3 +40,14 @@ def test_descriptions_are_cut_into_words_after_their_shuffle(spark, run, scratch
         (dressed,) = holding(scratch.tables + scratch.checkpoints, "snippet")
         plan = plan_of(dressed)
     assert plan.index("to_carried") < plan.index("Exchange")
+
+
+def assert_slim_probes(scratch):
+    probes = holding(scratch.checkpoints, "_plain")
+    assert probes and not holding(probes, "_terms")
+    assert all(own.where("_plain AND query IS NOT NULL").isEmpty() for own in probes)
+
+
+def test_unranked_probes_carry_only_what_matching_needs(run, shop, sliced, scratch):
+    search_checks.test_search_unranked(run, shop)
+    assert_slim_probes(scratch)
