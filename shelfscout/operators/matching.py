@@ -92,7 +92,7 @@ def match_counts(corpus: Corpus, batch: Batch) -> DataFrame:
             .agg(F.expr("sum(if(_open, -1, 1)) AS n"))
         )
 
-    probes = containment_probes(searches, sets, corpus.lexeme_counts)
+    probes = containment_probes(searches, sets, corpus.lexeme_counts, query=_query_to_check())
     counts = in_passes(corpus.documents, probes, deviations, stored=corpus.stored)
     if batch.open_texts:
         totals = corpus.documents.groupBy("category", "in_stock").agg(F.count("*").alias("n"))

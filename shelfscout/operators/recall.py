@@ -110,7 +110,7 @@ def with_match_estimate(index: CatalogTables, requests: DataFrame) -> DataFrame:
         stride *= SAMPLE_GROWTH
     while stride > 1:
         sample = corpus.documents.where(f"pmod(xxhash64(id), {stride}) = 0")
-        counts = match_totals(replace(corpus, documents=sample), batch)
+        counts = match_totals(replace(corpus, documents=sample, stored=False), batch)
         settled = materialize(counts.where(f"matches >= {ENOUGH_SAMPLED_MATCHES}"))
         estimates.append(
             settled.withColumn("matches", F.expr(f"least(matches * {stride}, {size})"))

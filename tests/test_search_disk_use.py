@@ -51,3 +51,8 @@ def assert_slim_probes(scratch):
 def test_unranked_probes_carry_only_what_matching_needs(run, shop, sliced, scratch):
     search_checks.test_search_unranked(run, shop)
     assert_slim_probes(scratch)
+
+
+def test_probes_for_estimates_carry_only_what_counting_needs(run, scratch):
+    assert run(reports.estimate_match_counts).where("estimate > 0").count()
+    assert_slim_probes(scratch)
