@@ -131,7 +131,8 @@ def with_has_match(index: CatalogTables, requests: DataFrame) -> DataFrame:
     def matched(documents: DataFrame, left: Measured) -> DataFrame:
         return matching_pairs(documents, left, ranked=False).select("search_key").distinct()
 
-    opening, *later = growing_slices(corpus.documents, "id", probes.totals["pairs"] + open_pairs)
+    pairs = probes.totals["pairs"] + open_pairs
+    opening, *later = growing_slices(corpus.documents, "id", pairs, corpus.stored)
     found = in_passes(opening, probes, matched)
     for documents in later:
         found = materialize(found)

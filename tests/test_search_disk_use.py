@@ -56,3 +56,8 @@ def test_unranked_probes_carry_only_what_matching_needs(run, shop, sliced, scrat
 def test_probes_for_estimates_carry_only_what_counting_needs(run, scratch):
     assert run(reports.estimate_match_counts).where("estimate > 0").count()
     assert_slim_probes(scratch)
+
+
+def test_learning_synonyms_stores_the_documents_once(run, sliced, scratch):
+    run(models.learn_synonym_rules)
+    assert whole_copies(holding(scratch.tables, "lexemes")) == 1
