@@ -125,7 +125,7 @@ def with_has_match(index: CatalogTables, requests: DataFrame) -> DataFrame:
     broad search thus sees hardly any of the products that a count would visit.
     """
     corpus, batch = index.prepare(requests)
-    probes = match_probes(corpus, batch.searches)
+    probes = match_probes(corpus, batch.searches, ranked=False)
     open_pairs = batch.open_texts and batch.open_texts * corpus.documents.count()
 
     def matched(documents: DataFrame, left: Measured) -> DataFrame:

@@ -61,3 +61,8 @@ def test_probes_for_estimates_carry_only_what_counting_needs(run, scratch):
 def test_learning_synonyms_stores_the_documents_once(run, sliced, scratch):
     run(models.learn_synonym_rules)
     assert whole_copies(holding(scratch.tables, "lexemes")) == 1
+
+
+def test_probes_for_misses_carry_only_what_matching_needs(run, scratch):
+    assert run(reports.failed_query_report).count()
+    assert_slim_probes(scratch)
