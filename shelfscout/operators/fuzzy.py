@@ -78,8 +78,8 @@ def best_names(
         more = in_passes(names, _barred(probes, _bars(best)), _score_barred, stored=True)
         return first(best.drop("pos").union(more))
 
-    def searched(probes: Measured) -> DataFrame:
-        opening, *later = growing_slices(candidates, "name", probes.totals["pairs"])
+    def searched(probes: Measured, stored: bool = False) -> DataFrame:
+        opening, *later = growing_slices(candidates, "name", probes.totals["pairs"], stored)
         best = in_passes(opening, probes, lambda names, share: first(_score(names, share)))
         for names in later:
             best = improved(best, names, probes)
@@ -88,10 +88,10 @@ def best_names(
     candidates, probes = _names_and_probes(index, requests, approximate)
     if not approximate:
         return searched(probes)
-    rare = in_prefix(CERTAIN_SIMILARITY)
-    best = materialize(searched(measure_probes(probes.frame.where(rare))))
+    candidates, rare = write_scratch(candidates), in_prefix(CERTAIN_SIMILARITY)
+    best = write_scratch(searched(measure_probes(probes.frame.where(rare)), stored=True))
     unfilled = probes.frame.where(~rare).join(_bars(best), "search_key", "left_anti")
-    return first(best.union(searched(measure_probes(unfilled))).drop("pos"))
+    return first(best.union(searched(measure_probes(unfilled), stored=True)).drop("pos"))
 
 
 def similar_products(

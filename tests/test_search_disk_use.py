@@ -66,3 +66,11 @@ def test_learning_synonyms_stores_the_documents_once(run, sliced, scratch):
 def test_probes_for_misses_carry_only_what_matching_needs(run, scratch):
     assert run(reports.failed_query_report).count()
     assert_slim_probes(scratch)
+
+
+def test_approximate_typo_matching_stores_the_names_once(spark, run, scratch):
+    expected = sorted(run(search.approx_fuzzy_fallback).collect())
+    scratch.tables.clear()
+    with settings(spark, {tuning.UNSLICED_PAIRS.key: 200}):
+        assert sorted(run(search.approx_fuzzy_fallback).collect()) == expected
+    assert whole_copies(holding(scratch.tables, "padded")) == 1
