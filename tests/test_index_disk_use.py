@@ -86,3 +86,10 @@ def test_compaction_stores_no_copy_of_the_search_documents(tables, scratch):
     scratch.tables.clear()
     assert maintenance.compact(tables.store).table("lexeme_statistics").count()
     assert not any("lexemes" in frame.columns for frame in scratch.tables + scratch.checkpoints)
+
+
+def test_trigram_entries_are_sorted_without_comparing_names(tables):
+    entries = catalog.derive("folded_trigrams", tables.index.names, tables.config)
+    plan = plan_of(catalog.TABLES["folded_trigrams"].layout.arrange(entries))
+    (sort,) = [line for line in plan.splitlines() if "Sort [trigram" in line]
+    assert "name#" not in sort
