@@ -42,6 +42,15 @@ def test_descriptions_are_cut_into_words_after_their_shuffle(spark, run, scratch
     assert plan.index("to_carried") < plan.index("Exchange")
 
 
+def test_responses_are_compressed_lines_of_json(run, scratch):
+    responses, lines = run(search.search_responses), []
+    for file in responses.inputFiles():
+        with gzip.open(unquote(urlparse(file).path)) as opened:
+            lines += map(json.loads, opened)
+    assert sorted(tuple(line.values()) for line in lines) == sorted(responses.collect())
+    assert not holding(scratch.checkpoints, "hits")
+
+
 def assert_slim_probes(scratch):
     probes = holding(scratch.checkpoints, "_plain")
     assert probes and not holding(probes, "_terms")
