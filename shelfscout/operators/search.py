@@ -152,5 +152,5 @@ def _with_snippets(
 
 
 def _hand_out(hits: DataFrame, requests: Measured) -> DataFrame:
-    answers = fan_out_join(hits, requests, ["search_key"]).where("pos <= max_hits")
+    answers = fan_out_join(hits, requests, ["search_key"], write_scratch).where("pos <= max_hits")
     return answers.drop("search_key", "scope", "_answered")

@@ -77,6 +77,13 @@ def test_probes_for_misses_carry_only_what_matching_needs(run, scratch):
     assert_slim_probes(scratch)
 
 
+def test_hits_wait_compressed_for_a_shuffled_join(spark, run, shop, scratch):
+    with settings(spark, NOTHING_FITS):
+        search_checks.test_fuzzy_fallback(run, shop)
+    assert holding(holding(scratch.tables, "source"), "name")
+    assert not holding(holding(scratch.checkpoints, "source"), "name")
+
+
 def test_approximate_typo_matching_stores_the_names_once(spark, run, scratch):
     expected = sorted(run(search.approx_fuzzy_fallback).collect())
     scratch.tables.clear()
